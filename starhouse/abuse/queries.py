@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.abuse import bursts, lockstep
+from starhouse.abuse import accounts, bursts, lockstep
 from starhouse.sources.tables import Tables
 
 
@@ -16,3 +16,15 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lockstep_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of accounts that gave five movies the same stars within 15 minutes."""
     return lockstep.lockstep_raters(Tables(spark, data_dir).facts)
+
+
+def fake_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every account by how unusual its timing, stars and choice of movies are."""
+    return accounts.account_scores(Tables(spark, data_dir).facts)
+
+
+def trusted_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated movies once the votes of suspect accounts are left out."""
+    tables = Tables(spark, data_dir)
+    scores = accounts.account_scores(tables.facts)
+    return accounts.trusted_top_movies(tables.facts, tables.movies, scores)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.graph import biases, core, islands, pagerank
+from starhouse.graph import biases, communities, core, islands, pagerank
 from starhouse.sources.tables import Tables
 
 
@@ -27,3 +27,8 @@ def user_and_movie_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each movie's quality from the generosity of its raters."""
     with biases.vote_graph(Tables(spark, data_dir).facts) as graph:
         return biases.fit_biases(graph).adjusted_ratings()
+
+
+def movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group movies into communities that share an audience, as an alternative to genres."""
+    return communities.movie_communities(Tables(spark, data_dir).facts)

@@ -53,11 +53,11 @@ class Salting:
         """The columns on which ``spread`` rows meet ``replicate``d ones."""
         return [*self.keys, SALT] if self.buckets_by_ways else list(self.keys)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt each row from its own content, so that a retried task salts it the same way."""
+    def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Salt each row ``by`` its columns, by default all, so that a retry salts it the same."""
         if not self.buckets_by_ways:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._ways()))
+        return rows.withColumn(SALT, F.pmod(F.hash(*(by or rows.columns)), self._ways()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the rows of hot keys once for each salt."""

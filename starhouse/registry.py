@@ -21,6 +21,7 @@ PACKAGES = (
     "graph",
     "sketches",
     "streaming",
+    "learning",
 )
 
 

@@ -11,10 +11,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from starhouse.sources.parquet import counted, write_table
+from starhouse.sources.parquet import write_table
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -44,10 +46,19 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_observed(
+    rows: DataFrame, label: str, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and also the named aggregates of the rows, taken during the write."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named), label), observation.get
+
+
 def materialize_counted(rows: DataFrame, label: str = "step") -> tuple[DataFrame, int]:
-    """Like ``materialize``, and also the number of rows, counted during the write."""
-    observed, counter = counted(rows)
-    return materialize(observed, label), counter.get["rows"]
+    """Like ``materialize``, and also the number of rows."""
+    stored, measures = materialize_observed(rows, label, rows=F.count("*"))
+    return stored, measures["rows"]
 
 
 @contextmanager

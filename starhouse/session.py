@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session without the web page. Whatever is not named comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("starhouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("starhouse").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=settings or {}).getOrCreate()

@@ -26,9 +26,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Equal as bags of rows; floats may differ by the order in which they were summed."""
-    found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
+    found = sorted(rows_of(actual), key=_sort_key)
     wanted = sorted(expected, key=_sort_key)
     for row, other in zip(found, wanted):
         assert row == other or (len(row) == len(other) and all(map(_close, row, other))), (
@@ -37,13 +37,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The same names, types and rows as the statement gives over the folder's tables."""
-    found = actual.toArrow()
-    with connect(data_dir) as connection:
-        wanted = connection.sql(sql).to_arrow_table()
+def assert_same_table(found: pa.Table, wanted: pa.Table) -> None:
+    """The same column names, types and rows."""
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
-    assert_same_rows(rows_of(found), rows_of(wanted))
+    assert_same_rows(found, rows_of(wanted))
 
 
 def _columns(table: pa.Table) -> list[str]:

@@ -14,7 +14,7 @@ from starhouse.abuse.bursts import rating_bursts
 from starhouse.concurrency import run_together
 from starhouse.functions.dates import time_slot
 from starhouse.functions.ratings import MAX_STARS, MIN_VOTES, is_vote
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import lookup, lookups
 from starhouse.reports import rankings
 from starhouse.scratch import materialize
 
@@ -103,9 +103,12 @@ def _signal_totals(facts: DataFrame) -> DataFrame:
         .join(echoes, "movie_id", "left")
     )
 
-    votes = lookup(votes, materialize(movies), ["movie_id"])
-    votes = lookup(votes, shared_moments, moment, "left")
-    votes = lookup(votes, floods, ["movie_id", "rating_date"], "left")
+    context = [
+        (shared_moments, moment),
+        (floods, ["movie_id", "rating_date"]),
+        (materialize(movies), ["movie_id"]),
+    ]
+    votes = lookups(votes, context, "left")
     usual_echo = F.zeroifnull("movie_echoes") / F.col("movie_votes")
     return votes.groupBy("user_id").agg(
         F.count("*").alias("votes"),

@@ -8,14 +8,16 @@ pair is found there. The held-back movies are checked only for pairs found that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions.dates import time_slot
 from starhouse.functions.ratings import is_vote
 from starhouse.operators.ranking import top_k_per_group
-from starhouse.operators.reshape import both_ways, suffixed
+from starhouse.operators.reshape import both_sides, both_ways
 from starhouse.operators.sequences import slot_spans
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import lookup, lookups
+from starhouse.schemas import FACT_KEY
 from starhouse.scratch import materialize
 
 _CELL = ["movie_id", "rating", "cell"]
@@ -26,34 +28,24 @@ def lockstep_raters(facts: DataFrame, seconds: int = 900, min_movies: int = 5) -
     """All pairs of users with equal votes at most ``seconds`` apart on enough movies."""
     votes = facts.where(is_vote())
     spans = _hold_back_crowded(_spans_in_company(votes, seconds), min_movies)
-    open_spans = spans.where("NOT held_back")
-    in_step = F.greatest("start_ts_a", "start_ts_b") - F.least("end_ts_a", "end_ts_b") <= seconds
-
-    found = (
-        lookup(_side(open_spans, "_a"), _side(open_spans, "_b"), _CELL)
-        .where(in_step & (F.col("user_id_a") < F.col("user_id_b")))
-        .select(*_PAIR, "movie_id")
-        .distinct()
-    )
-    found = materialize(found, "matches")
-    candidates = both_ways(found.select(*_PAIR).distinct(), *_PAIR)
-    confirmed = (
-        lookup(candidates, _side(spans.where("held_back"), "_a"), ["user_id_a"])
-        .join(_side(spans, "_b"), ["user_id_b", *_CELL])
-        .where(in_step)
-        .select(F.least(*_PAIR), F.greatest(*_PAIR), "movie_id")
-    )
+    found = materialize(_open_matches(spans, seconds), "matches")
     pairs = (
-        found.union(confirmed)
+        found.union(_held_back_matches(found.select(*_PAIR).distinct(), spans, seconds))
         .groupBy(*_PAIR)
         .agg(F.count_distinct("movie_id").alias("matched_movies"))
         .where(F.col("matched_movies") >= min_movies)
     )
+    pairs = materialize(pairs, "pairs")
 
-    voted = votes.groupBy("user_id").agg(F.count_distinct("movie_id").alias("movies"))
-    for side in ("_a", "_b"):
-        pairs = pairs.join(suffixed(voted, side), f"user_id{side}")
-    return pairs.select(*_PAIR, "matched_movies", "movies_a", "movies_b")
+    members = pairs.select(F.explode(F.array(*_PAIR)).alias("user_id")).distinct()
+    voted = (
+        lookup(votes.select(*FACT_KEY), members, ["user_id"])
+        .groupBy("user_id")
+        .agg(F.count_distinct("movie_id").alias("movies"))
+    )
+    return lookups(pairs, both_sides(voted, "user_id")).select(
+        *_PAIR, "matched_movies", "movies_a", "movies_b"
+    )
 
 
 def _spans_in_company(votes: DataFrame, seconds: int) -> DataFrame:
@@ -61,32 +53,72 @@ def _spans_in_company(votes: DataFrame, seconds: int) -> DataFrame:
 
     A cell covers two successive slots, so any two votes that match have a cell in common.
     """
-    spans = slot_spans(votes, ["user_id", "movie_id", "rating"], "rating_ts", seconds)
-    placed = spans.withColumn("cell", F.explode(F.array("slot", F.col("slot") + 1))).drop("slot")
-    shared = (
-        placed.groupBy(*_CELL)
-        .agg(F.count("*").alias("crowd"), (F.min("user_id") < F.max("user_id")).alias("shared"))
-        .where("shared")
-    )
-    return materialize(lookup(placed, shared.drop("shared"), _CELL), "spans")
+    slot = time_slot(seconds)
+    placed = votes.select(*FACT_KEY, "rating", F.explode(F.array(slot, slot + 1)).alias("cell"))
+    cells = placed.groupBy(*_CELL).agg((F.min("user_id") < F.max("user_id")).alias("shared"))
+    in_company = lookup(placed, cells.where("shared"), _CELL)
+    spans = slot_spans(in_company, [*_CELL, "user_id"], "rating_ts", seconds)
+    return materialize(spans.drop("slot"), "spans")
 
 
 def _hold_back_crowded(spans: DataFrame, min_movies: int) -> DataFrame:
     """Mark each user's most crowded movies as ``held_back``; drop users with too few movies."""
-    crowding = spans.groupBy("movie_id").agg(F.sum(F.col("crowd").cast("double")).alias("crowding"))
-    spans = lookup(spans, materialize(crowding, "crowding"), ["movie_id"])
-    spans = spans.withColumn("rank", F.struct("crowding", "movie_id"))
-    ranks = spans.select("user_id", "rank").distinct()
+    crowding = (
+        spans.groupBy(*_CELL)
+        .count()
+        .groupBy("movie_id")
+        .agg(F.sum(F.col("count") ** 2).alias("pairings"))
+        .select("movie_id", F.struct("pairings", "movie_id").alias("crowding"))
+    )
+    crowding = materialize(crowding, "crowding")
+    voted = lookup(spans.select("user_id", "movie_id").distinct(), crowding, ["movie_id"])
     limits = (
-        top_k_per_group(ranks, ["user_id"], [F.desc("rank")], min_movies)
+        top_k_per_group(voted, ["user_id"], [F.desc("crowding")], min_movies)
         .where(F.col("place") == min_movies)
-        .select("user_id", F.col("rank").alias("last_open"))
+        .select("user_id", F.col("crowding").alias("most_open"))
+    )
+    marked = lookups(spans, [(materialize(limits), ["user_id"]), (crowding, ["movie_id"])])
+    held_back = F.col("crowding") > F.col("most_open")
+    return materialize(marked.select(*spans.columns, held_back.alias("held_back")), "spans")
+
+
+def _open_matches(spans: DataFrame, seconds: int) -> DataFrame:
+    """The distinct pairs and movies that match where neither user holds the movie back."""
+    open_spans = spans.where("NOT held_back")
+    return (
+        lookup(_side(open_spans, "_a"), _side(open_spans, "_b"), _CELL)
+        .where(_in_step(seconds) & (F.col("user_id_a") < F.col("user_id_b")))
+        .select(*_PAIR, "movie_id")
+        .distinct()
+    )
+
+
+def _held_back_matches(candidates: DataFrame, spans: DataFrame, seconds: int) -> DataFrame:
+    """The candidates' matches on the movies that one of the two holds back.
+
+    Each check goes through the spans of whoever has fewer on that movie. Otherwise an account that
+    votes on it around the clock would have all its spans read again for each of its partners.
+    """
+    voted = spans.groupBy("user_id", "movie_id", "held_back").count()
+    held = lookup(both_ways(candidates, *_PAIR), _side(voted.where("held_back"), "_a"), [_PAIR[0]])
+    a_has_fewer = F.col("count_a") <= F.col("count_b")
+    checks = lookup(held, _side(voted, "_b"), ["user_id_b", "movie_id"]).select(
+        F.when(a_has_fewer, F.col("user_id_a")).otherwise(F.col("user_id_b")).alias("user_id_a"),
+        F.when(a_has_fewer, F.col("user_id_b")).otherwise(F.col("user_id_a")).alias("user_id_b"),
+        "movie_id",
     )
-    held_back = (F.col("rank") > F.col("last_open")).alias("held_back")
-    marked = lookup(spans, limits, ["user_id"])
-    return materialize(marked.select(*_CELL, "user_id", "start_ts", "end_ts", held_back), "spans")
+    probes = lookup(materialize(checks, "checks"), _side(spans, "_a"), ["user_id_a", "movie_id"])
+    return (
+        lookup(probes, _side(spans, "_b"), ["user_id_b", *_CELL])
+        .where(_in_step(seconds))
+        .select(F.least(*_PAIR), F.greatest(*_PAIR), "movie_id")
+    )
+
+
+def _in_step(seconds: int) -> Column:
+    """Whether two spans have votes within ``seconds``. Spans are shorter, so their ends decide."""
+    return F.greatest("start_ts_a", "start_ts_b") - F.least("end_ts_a", "end_ts_b") <= seconds
 
 
-def _side(spans: DataFrame, suffix: str) -> DataFrame:
-    names = ("user_id", "start_ts", "end_ts")
-    return spans.select(*_CELL, *(F.col(name).alias(f"{name}{suffix}") for name in names))
+def _side(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.toDF(*(name if name in _CELL else f"{name}{suffix}" for name in rows.columns))

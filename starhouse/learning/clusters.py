@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.scratch import materialize, materialize_counted
+from starhouse.session import shuffle_partitions
 
 
 def assign_clusters(
-    rows: DataFrame, vector: str, clusters: int, iterations: int
+    rows: DataFrame, key: str, vector: str, clusters: int, iterations: int
 ) -> tuple[DataFrame, list[list[float]]]:
     """The rows with their ``cluster``, numbered from 0, and the centres of the clusters.
 
     There are fewer clusters than asked for if there are too few distinct vectors.
     """
-    rows, size = materialize_counted(rows, "points")
+    # The first centres are drawn by position, so a fixed layout makes the result repeatable.
+    laid_out = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    rows, size = materialize_counted(laid_out.sortWithinPartitions(key), "points")
     if not size:
         return rows.withColumn("cluster", F.lit(0)), []
     points = rows.withColumn("features", array_to_vector(F.col(vector)))

@@ -33,7 +33,7 @@ def taste_segments(
         .agg(F.count("*").alias("movies"), F.array(*shares).cast("array<double>").alias("mix"))
         .where(F.col("movies") >= min_movies)
     )
-    users, _ = assign_clusters(mixes, "mix", segments, iterations=30)
+    users, _ = assign_clusters(mixes, "user_id", "mix", segments, iterations=30)
     users = users.withColumnRenamed("cluster", "segment")
 
     summary = users.groupBy("segment").agg(

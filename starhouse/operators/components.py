@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.reshape import both_ways
-from starhouse.operators.skew import lookup
+from starhouse.operators.reshape import both_sides, both_ways
+from starhouse.operators.skew import lookup, lookups
 from starhouse.scratch import materialize, materialize_counted
 
 # Merging into the lowest id collapses hubs faster than a hash does, but it can stall on chains.
@@ -21,14 +21,12 @@ PASSES_BY_ID = 3
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``label``: some node of its component."""
-    edges, remaining = materialize_counted(_simplified(edges.toDF("a", "b")), "edges")
+    edges, remaining = materialize_counted(_simplified(edges), "edges")
     merges: list[DataFrame] = []
     while remaining:
         merges.append(materialize(_merge_targets(edges, len(merges)), "merges"))
-        for end in ("a", "b"):
-            edges = lookup(edges, merges[-1].toDF(end, f"new_{end}"), [end])
-        contracted = _simplified(edges.select("new_a", "new_b").toDF("a", "b"))
-        edges, remaining = materialize_counted(contracted, "edges")
+        contracted = lookups(edges, both_sides(merges[-1], "node")).select("label_a", "label_b")
+        edges, remaining = materialize_counted(_simplified(contracted), "edges")
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
     while merges:
@@ -38,16 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where("a != b").select(*ends).distinct()
+    ends = F.least("a", "b").alias("node_a"), F.greatest("a", "b").alias("node_b")
+    return edges.toDF("a", "b").where("a != b").select(*ends).distinct()
 
 
 def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     option = F.col("option")
     priority = option if pass_no < PASSES_BY_ID else F.xxhash64(F.lit(pass_no), option)
     return (
-        both_ways(edges, "a", "b")
-        .select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("option"))
+        both_ways(edges.toDF("node", "neighbour"), "node", "neighbour")
+        .withColumn("option", F.explode(F.array("node", "neighbour")))
         .groupBy("node")
         .agg(F.min_by(option, priority).alias("label"))
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.reshape import suffixed
-from starhouse.operators.skew import lookup
+from starhouse.operators.reshape import both_sides
+from starhouse.operators.skew import lookups
 from starhouse.scratch import materialize
 from starhouse.session import shuffle_partitions
 
@@ -30,11 +30,9 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
         .union(edited.join(whole_texts, "shortened").select("edited", key, "at"))
     )
 
-    key_a, key_b = f"{key}_a", f"{key}_b"
-    pairs = matches.groupBy(
-        F.least("edited", key).alias(key_a), F.greatest("edited", key).alias(key_b)
-    ).agg(F.min("at").alias("at"))
-    pairs = lookup(lookup(pairs, suffixed(rows, "_a"), [key_a]), suffixed(rows, "_b"), [key_b])
+    ends = F.least("edited", key).alias(f"{key}_a"), F.greatest("edited", key).alias(f"{key}_b")
+    pairs = matches.groupBy(*ends).agg(F.min("at").alias("at"))
+    pairs = lookups(materialize(pairs, "matches"), both_sides(rows, key))
 
     def cut(whole: Column) -> Column:
         return F.overlay(whole, F.lit(""), "at", F.lit(1))

@@ -24,6 +24,11 @@ def suffixed(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.toDF(*(f"{name}{suffix}" for name in rows.columns))
 
 
+def both_sides(table: DataFrame, key: str) -> list[tuple[DataFrame, list[str]]]:
+    """The table and its key for the ``_a`` and the ``_b`` side, as ``lookups`` takes them."""
+    return [(suffixed(table, suffix), [f"{key}{suffix}"]) for suffix in ("_a", "_b")]
+
+
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Each row twice, once with the two columns swapped. Unlike a union it reads them once."""
     swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))

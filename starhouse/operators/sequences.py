@@ -1,7 +1,7 @@
 """Operators over events in time order.
 
 A window over all events of a key would put a hot key into one task. These operators first reduce
-the events to time slots, so a window holds at most one row per slot of the calendar.
+such events to time slots, so a window holds at most one row per slot of the calendar.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import SECONDS_PER_DAY, time_slot
+from starhouse.operators.skew import Salting, lookup
 
 
 def slot_spans(
@@ -42,6 +43,31 @@ def number_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) ->
     )
 
 
+def sessionize(
+    events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, *measures: Column
+) -> DataFrame:
+    """One row per key and ``session_no``, with ``start_ts``, ``end_ts`` and the measures.
+
+    Ordinary keys take a single shuffle. A hot key's sessions are numbered on its time slots, and
+    the numbers joined back to its events.
+    """
+
+    def summed(numbered: DataFrame) -> DataFrame:
+        bounds = F.min(time).alias("start_ts"), F.max(time).alias("end_ts")
+        return numbered.groupBy(*keys, "session_no").agg(*bounds, *measures)
+
+    salting = Salting.measure(events, keys)
+    instants = events.withColumns({"start_ts": F.col(time), "end_ts": F.col(time)})
+    sessions = summed(number_sessions(instants.where(~salting.is_hot()), keys, gap_seconds))
+    if not salting.has_hot_keys:
+        return sessions
+
+    hot = events.where(salting.is_hot())
+    slots = number_sessions(slot_spans(hot, keys, time, gap_seconds), keys, gap_seconds)
+    slotted = hot.withColumn("slot", time_slot(gap_seconds, time))
+    return sessions.unionByName(summed(lookup(slotted, slots, [*keys, "slot"])))
+
+
 def successive_pairs(events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Pair each event with the one before it: the keys and the structs ``earlier`` and ``later``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.ranking import number_rows
 from starhouse.operators.reshape import suffixed
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import lookup, lookups
 from starhouse.scratch import materialize
 
 # Each set is summed up in this many 64-bit words, with one bit set per token.
@@ -33,7 +33,7 @@ def jaccard_pairs(entries: DataFrame, threshold: float, min_size: int = 1) -> Da
     sets = entries.groupBy("id").agg(F.count("*").alias("size"), *_signature())
     sets = materialize(sets.where(F.col("size") >= min_size), "sets")
     frequencies = entries.groupBy("token").agg(F.count("*").alias("frequency"))
-    members = lookup(lookup(entries, sets.select("id"), ["id"]), frequencies, ["token"])
+    members = lookups(entries, [(sets.select("id"), ["id"]), (frequencies, ["token"])])
     ordered = lookup(number_rows(members, ["frequency", "token"], "at", group=["id"]), sets, ["id"])
 
     # In whole numbers, so that a pair exactly at the threshold is never lost to rounding.
@@ -44,8 +44,9 @@ def jaccard_pairs(entries: DataFrame, threshold: float, min_size: int = 1) -> Da
 
     size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
     ordered = ordered.withColumn("rest", size - F.col("at") + 1).drop("at", "frequency")
-    as_smaller = suffixed(ordered.where(enough(F.col("rest"), size, size)), "_a")
-    as_larger = suffixed(ordered.where(F.col("rest") * whole >= size * part), "_b")
+    prefixes = materialize(ordered.where(F.col("rest") * whole >= size * part), "prefixes")
+    as_smaller = suffixed(prefixes.where(enough(F.col("rest"), size, size)), "_a")
+    as_larger = suffixed(prefixes, "_b")
     # Every bit in which two signatures differ proves a token that only one of the sets has.
     unshared = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in _WORDS)
     candidates = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,8 @@ SALT = "_salt"
 _BUCKETS = 65_536
 _SHARES_PER_PARTITION = 2
 _MAX_SHARES = 4_096
+# Salts are hashed to partitions at random, so it takes several per share to fill them evenly.
+_SALTS_PER_SHARE = 4
 
 
 def _bucket(keys: Sequence[str]) -> Column:
@@ -45,23 +47,33 @@ class Salting:
         buckets_by_ways = defaultdict(list)
         for bucket, count in zip(histogram["bucket"], histogram["count"]):
             if count > fair_share:
-                buckets_by_ways[2 ** math.ceil(math.log2(4 * count / fair_share))].append(bucket)
+                ways = 2 ** math.ceil(math.log2(_SALTS_PER_SHARE * count / fair_share))
+                buckets_by_ways[ways].append(bucket)
         return cls(keys, dict(buckets_by_ways))
 
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether anything needs splitting."""
+        return bool(self.buckets_by_ways)
+
     @property
     def join_keys(self) -> list[str]:
         """The columns on which ``spread`` rows meet ``replicate``d ones."""
-        return [*self.keys, SALT] if self.buckets_by_ways else list(self.keys)
+        return [*self.keys, SALT] if self.has_hot_keys else list(self.keys)
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot, or happens to share a bucket with one that is."""
+        return self._ways() > 1
 
     def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Salt each row ``by`` its columns, by default all, so that a retry salts it the same."""
-        if not self.buckets_by_ways:
+        if not self.has_hot_keys:
             return rows
         return rows.withColumn(SALT, F.pmod(F.hash(*(by or rows.columns)), self._ways()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the rows of hot keys once for each salt."""
-        if not self.buckets_by_ways:
+        if not self.has_hot_keys:
             return table
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
 
@@ -84,7 +96,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     shuffle with the hot keys salted, at the price of one more pass over the keys of ``rows``.
     Equal rows get equal salts, so aggregate copies first. ``how`` is an inner or a left join.
     """
-    if fits_broadcast(table):
-        return rows.join(table, list(keys), how)
-    salting = Salting.measure(rows, keys)
-    return salting.spread(rows).join(salting.replicate(table), salting.join_keys, how).drop(SALT)
+    return lookups(rows, [(table, keys)], how)
+
+
+def lookups(
+    rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` in several tables. All keys are measured on ``rows``, so no join runs twice."""
+    joined = rows
+    for table, keys in tables:
+        if fits_broadcast(table):
+            joined = joined.join(table, list(keys), how)
+            continue
+        # Equal values of different types hash differently, and would be salted apart.
+        if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+            raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+        salting = Salting.measure(rows, keys)
+        spread = salting.spread(joined, by=rows.columns)
+        joined = spread.join(salting.replicate(table), salting.join_keys, how).drop(SALT)
+    return joined

@@ -15,7 +15,7 @@ from starhouse.functions.ratings import known_rating
 from starhouse.operators.reshape import union_all
 from starhouse.plans.delivery import run_delivery
 from starhouse.sources.archive import Delivery
-from starhouse.sources.parquet import read_parquet
+from starhouse.sources.parquet import empty_table
 from starhouse.sources.raw import RAW_MOVIES, RAW_RATINGS, RawZone
 from starhouse.warehouse.load import load_deliveries
 from starhouse.warehouse.metrics import materialize_daily_metrics
@@ -39,8 +39,8 @@ def land(spark: SparkSession, deliveries: Sequence[Delivery], root: str) -> dict
 
 def landed_rows(spark: SparkSession, zones: dict[int, RawZone]) -> tuple[DataFrame, DataFrame]:
     """The ratings and the movies of all snapshots, each row with its ``batch_no``."""
-    ratings = [read_parquet(spark, f"{RAW_RATINGS}, batch_no int")]
-    movies = [read_parquet(spark, f"{RAW_MOVIES}, batch_no int")]
+    ratings = [empty_table(spark, f"{RAW_RATINGS}, batch_no int")]
+    movies = [empty_table(spark, f"{RAW_MOVIES}, batch_no int")]
     for batch_no, zone in zones.items():
         ratings.append(zone.ratings().withColumn("batch_no", F.lit(batch_no)))
         movies.append(zone.movies().withColumn("batch_no", F.lit(batch_no)))

@@ -20,7 +20,7 @@ from starhouse.functions.ratings import (
     vote_totals,
 )
 from starhouse.operators.ranking import top_k_per_group
-from starhouse.operators.sequences import number_sessions, slot_spans
+from starhouse.operators.sequences import sessionize
 from starhouse.operators.skew import lookup
 from starhouse.schemas import FACT_KEY
 
@@ -91,19 +91,14 @@ def genre_affinity(facts: DataFrame, movies: DataFrame, limit: int = 3) -> DataF
 
 def sessions(facts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's sittings: runs of facts without a pause of more than ``gap_seconds``."""
-    spans = slot_spans(facts, ["user_id"], "rating_ts", gap_seconds)
-    slots = number_sessions(spans, ["user_id"], gap_seconds).select("user_id", "slot", "session_no")
-    slotted = facts.select(*FACT_KEY, "rating", time_slot(gap_seconds).alias("slot"))
-    return (
-        lookup(slotted, slots, ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("rating_ts").alias("start_ts"),
-            F.max("rating_ts").alias("end_ts"),
-            F.count("*").alias("facts"),
-            F.count_distinct("movie_id").alias("movies"),
-            rounded_mean(vote_rating()).alias("avg_rating"),
-        )
+    return sessionize(
+        facts.select(*FACT_KEY, "rating"),
+        ["user_id"],
+        "rating_ts",
+        gap_seconds,
+        F.count("*").alias("facts"),
+        F.count_distinct("movie_id").alias("movies"),
+        rounded_mean(vote_rating()).alias("avg_rating"),
     )
 
 

@@ -9,9 +9,14 @@ from pyspark.sql.types import StructType
 from starhouse.sources import files
 
 
-def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) -> DataFrame:
-    """A scan with a fixed schema. No paths give an empty table of that schema."""
-    return spark.read.schema(schema).parquet(*paths)
+def read_parquet(spark: SparkSession, schema: str | StructType, path: str) -> DataFrame:
+    """A scan with a fixed schema, which spares the job that would infer it."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.sources import files
-from starhouse.sources.parquet import conform, is_complete, read_parquet, write_table
+from starhouse.sources.parquet import conform, empty_table, is_complete, read_parquet, write_table
 
 # Superseded versions that a writer leaves in place for readers that are still running.
 KEPT_VERSIONS = 5
@@ -21,6 +22,11 @@ KEPT_VERSIONS = 5
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
+class _Version(NamedTuple):
+    number: int
+    path: str
+
+
 class VersionedTable:
     """The newest complete version under ``path``.
 
@@ -37,26 +43,36 @@ class VersionedTable:
         """Whether any version is complete."""
         return self._newest() is not None
 
+    def create(self) -> None:
+        """Publish an empty version, unless there is one already."""
+        if not self.exists():
+            self.replace(self.read())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest numbered below ``before``; no rows without one."""
         newest = self._newest(before)
-        return read_parquet(self._spark, self._schema, *([newest[1]] if newest else []))
+        if newest is None:
+            return empty_table(self._spark, self._schema)
+        return read_parquet(self._spark, self._schema, newest.path)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish ``rows`` as the next version, or under the number of a micro-batch."""
         if version is None:
             newest = self._newest()
-            version = newest[0] + 1 if newest else 0
+            version = newest.number + 1 if newest else 0
         folder = files.OwnFolder(self._spark, self._path, f"v{version:010d}")
         write_table(conform(rows, self._schema), folder.path)
         self._written.append(folder)
         if len(self._written) > KEPT_VERSIONS + 1:
             self._written.popleft().remove()
 
-    def _newest(self, before: int | None = None) -> tuple[int, str] | None:
+    def _newest(self, before: int | None = None) -> _Version | None:
         for name in reversed(files.child_names(self._spark, self._path)):
             match = _VERSION_NAME.fullmatch(name)
-            if match and (before is None or int(match[1]) < before):
-                if is_complete(self._spark, f"{self._path}/{name}"):
-                    return int(match[1]), f"{self._path}/{name}"
+            if not match:
+                continue
+            version = _Version(int(match[1]), f"{self._path}/{name}")
+            in_range = before is None or version.number < before
+            if in_range and is_complete(self._spark, version.path):
+                return version
         return None

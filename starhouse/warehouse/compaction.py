@@ -11,6 +11,7 @@ rewrite has ended. The next compaction restores whatever an interrupted one left
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,46 +19,45 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import month_start
 from starhouse.functions.ratings import known_rating
 from starhouse.schemas import FACT_RATING
+from starhouse.session import shuffle_partitions
 from starhouse.sources import files
 from starhouse.sources.parquet import is_complete, read_parquet, write_table
 from starhouse.warehouse.facts import MONTH, FactTable
 
 logger = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 16 * 2**20
-MAX_SPARE_FILES = 3
+TARGET_FILE_BYTES = 128 * 2**20
+# A month may have this many files for each one that its size calls for.
+TOLERATED_FILES = 3
 
 _RESTORED = "_RESTORED"
 
 
-def fragmented_months(
-    table: FactTable, target_bytes: int = TARGET_FILE_BYTES, max_spare: int = MAX_SPARE_FILES
-) -> list[int]:
-    """Months with over twice the files that their size calls for, and ``max_spare`` too many.
-
-    Only the file listing is read.
-    """
+def fragmented_months(table: FactTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[int, int]:
+    """The size in bytes of each month that has too many files. Only the listing is read."""
     listing = table.spark.read.format("binaryFile").load(table.path)
     if MONTH not in listing.columns:
-        return []
-    needed = F.ceil(F.sum("length") / target_bytes)
-    fragmented = (F.count("*") > 2 * needed) & (F.count("*") - needed >= max_spare)
-    months = listing.groupBy(MONTH).agg(fragmented.alias("fragmented")).where("fragmented")
-    return sorted(int(row[MONTH]) for row in months.collect())
+        return {}
+    months = listing.groupBy(MONTH).agg(F.sum("length").alias("bytes"), F.count("*").alias("files"))
+    too_many = F.col("files") > TOLERATED_FILES * F.ceil(F.col("bytes") / target_bytes)
+    return dict(months.where(too_many).select(MONTH, "bytes").collect())
 
 
-def compact(
-    table: FactTable, target_bytes: int = TARGET_FILE_BYTES, max_spare: int = MAX_SPARE_FILES
-) -> list[int]:
+def compact(table: FactTable, target_bytes: int = TARGET_FILE_BYTES) -> list[int]:
     """Rewrite the fragmented months in movie order, and return them. No fact changes."""
     restore_interrupted(table)
-    months = fragmented_months(table, target_bytes, max_spare)
-    if months:
-        aside = files.OwnFolder(table.spark, _copies_folder(table), "months")
-        table.replace_months(write_table(table.scan().where(F.col(MONTH).isin(months)), aside.path))
-        aside.remove()
-        logger.info("compacted %d months", len(months))
-    return months
+    sizes = fragmented_months(table, target_bytes)
+    if not sizes:
+        return []
+    side_by_side = min(len(sizes), shuffle_partitions(table.spark))
+    tasks = max(math.ceil(sum(sizes.values()) / target_bytes), side_by_side)
+
+    aside = files.OwnFolder(table.spark, _copies_folder(table), "months")
+    copy = write_table(table.scan().where(F.col(MONTH).isin(*sizes)), aside.path)
+    table.replace_months(copy, tasks)
+    aside.remove()
+    logger.info("compacted %d months", len(sizes))
+    return sorted(sizes)
 
 
 def restore_interrupted(table: FactTable) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import accumulate
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import as_date, epoch_date, month_key
 from starhouse.operators.merge import new_rows
 from starhouse.schemas import FACT_KEY, FACT_RATING
+from starhouse.session import shuffle_partitions
 from starhouse.sources import files
-from starhouse.sources.parquet import conform, counted, read_parquet
+from starhouse.sources.parquet import conform, counted, empty_table, read_parquet, write_table
 
 MONTH = "rating_month"
 
@@ -24,6 +26,9 @@ MISDATED = 0
 # At 24 bytes each, this many keys are safe to broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# An append splits a month among tasks, but not into files smaller than this.
+MIN_ROWS_PER_FILE = 50_000
+
 
 def partition_month() -> Column:
     """The partition that a fact belongs in."""
@@ -31,6 +36,11 @@ def partition_month() -> Column:
     return F.when(by_date == month_key(epoch_date()), by_date).otherwise(MISDATED)
 
 
+def in_months(months: Iterable[int]) -> Column:
+    """A filter on a ``scan`` that keeps at least the facts of the months, given as 199701."""
+    return F.col(MONTH).isin(MISDATED, *months)
+
+
 class FactTable:
     """``fact_rating`` under ``path``. Rows are only ever added, by one writer at a time."""
 
@@ -40,7 +50,8 @@ class FactTable:
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        files.make_folder(self.spark, self.path)
+        if not files.exists(self.spark, self.path):
+            write_table(empty_table(self.spark, FACT_RATING), f"{self.path}/{MONTH}={MISDATED}")
 
     def scan(self) -> DataFrame:
         """All facts, with their partition column."""
@@ -50,61 +61,73 @@ class FactTable:
         """All facts, or those from a date on; earlier months are not opened."""
         facts, start = self.scan(), as_date(since)
         if start:
-            in_months = (F.col(MONTH) >= month_key(F.lit(start))) | (F.col(MONTH) == MISDATED)
-            facts = facts.where(in_months & (F.col("rating_date") >= start))
+            opened = (F.col(MONTH) >= month_key(F.lit(start))) | in_months([])
+            facts = facts.where(opened & (F.col("rating_date") >= start))
         return facts.drop(MONTH)
 
-    def read_months(self, months: Iterable[int]) -> DataFrame:
-        """At least the facts whose date or time falls in one of the months, given as 199701."""
-        return self.scan().where(F.col(MONTH).isin(MISDATED, *months)).drop(MONTH)
-
     def bulk_load(self, facts: DataFrame) -> int:
         """Add facts that are known to be new, in files that each cover a narrow range of movies."""
-        return self._write(self._by_movie_range(facts), "append")
+        return self._write(_by_movie_range(facts, shuffle_partitions(self.spark)), "append")
 
-    def replace_months(self, facts: DataFrame) -> int:
+    def replace_months(self, facts: DataFrame, tasks: int) -> int:
         """Replace just the months that occur in ``facts``, laid out as by ``bulk_load``."""
-        return self._write(self._by_movie_range(facts), "overwrite")
-
-    def append(self, facts: DataFrame) -> int:
-        """Add facts that are known to be new, in one pass. A small month gains a single file."""
-        return self._write(self._with_month(facts).hint("rebalance", MONTH), "append")
+        return self._write(_by_movie_range(facts, tasks), "overwrite")
 
     def insert(self, batch: DataFrame, order: Sequence[str]) -> int:
         """Add the first row of each unseen key and return their number. Replays add nothing."""
-        return self.append(new_rows(self.keys_near(batch), batch, FACT_KEY, order))
+        sizes = _month_sizes(batch)
+        unseen = new_rows(self._keys_near(batch, sizes), batch, FACT_KEY, order)
+        return self._write(_by_month(unseen, sizes), "append")
+
+    def append(self, facts: DataFrame) -> int:
+        """Add facts that are known to be new, without ordering them across files."""
+        return self._write(_by_month(facts, _month_sizes(facts)), "append")
 
     def keys_near(self, batch: DataFrame) -> DataFrame:
-        """Stored keys that include all those which ``batch`` repeats.
-
-        A batch is mostly recent rows, plus a few late ones scattered over all of history. Months
-        with few batch rows are filtered against a broadcast of those rows, so only the months
-        in which the batch is dense are shuffled.
-        """
-        sizes = batch.groupBy(partition_month().alias(MONTH)).count().collect()
-        sizes.sort(key=lambda row: row["count"])
-        totals = accumulate(row["count"] for row in sizes)
-        sparse = [row[MONTH] for row, total in zip(sizes, totals) if total <= MAX_BROADCAST_KEYS]
-        sparse = [month for month in sparse if month != MISDATED]
-        dense = {MISDATED, *(row[MONTH] for row in sizes)}.difference(sparse)
-
-        stored = self.scan().select(*FACT_KEY, MONTH)
-        scattered = batch.where(partition_month().isin(sparse)).select(*FACT_KEY)
-        repeated = stored.where(F.col(MONTH).isin(sparse)).join(
-            F.broadcast(scattered), FACT_KEY, "left_semi"
-        )
-        return repeated.unionByName(stored.where(F.col(MONTH).isin(*dense)))
-
-    @staticmethod
-    def _with_month(facts: DataFrame) -> DataFrame:
-        return conform(facts, FACT_RATING).withColumn(MONTH, partition_month())
-
-    def _by_movie_range(self, facts: DataFrame) -> DataFrame:
-        # The rest of the key lets a range boundary fall inside a hot movie.
-        return self._with_month(facts).repartitionByRange(MONTH, "movie_id", "rating_ts", "user_id")
+        """Stored keys that include all those which ``batch`` repeats."""
+        return self._keys_near(batch, _month_sizes(batch))
+
+    def _keys_near(self, batch: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        # A batch is mostly recent rows, plus a few late ones scattered over all of history. Months
+        # with few batch rows are filtered against a broadcast of those rows, so only the months in
+        # which the batch is dense are shuffled.
+        months = sorted(sizes.keys() - {MISDATED}, key=sizes.get)
+        fitting = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, months)))
+        sparse, dense = months[:fitting], months[fitting:]
+
+        stored = self.scan()
+        scattered = F.broadcast(batch.where(partition_month().isin(sparse)).select(*FACT_KEY))
+        repeated = stored.where(F.col(MONTH).isin(sparse)).join(scattered, FACT_KEY, "left_semi")
+        return repeated.unionByName(stored.where(in_months(dense))).select(*FACT_KEY)
 
     def _write(self, facts: DataFrame, mode: str) -> int:
         observed, counter = counted(facts.sortWithinPartitions(MONTH, "movie_id", "rating_ts"))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy=MONTH)
         return counter.get["rows"]
+
+
+def _with_month(facts: DataFrame) -> DataFrame:
+    return conform(facts, FACT_RATING).withColumn(MONTH, partition_month())
+
+
+def _month_sizes(facts: DataFrame) -> dict[int, int]:
+    return dict(facts.groupBy(partition_month()).count().collect())
+
+
+def _by_movie_range(facts: DataFrame, tasks: int) -> DataFrame:
+    # The rest of the key lets a range boundary fall inside a hot movie.
+    return _with_month(facts).repartitionByRange(tasks, MONTH, "movie_id", "rating_ts", "user_id")
+
+
+def _by_month(facts: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """A small month in one task, so that it gains one file, and a large one salted over several."""
+    tasks = shuffle_partitions(facts.sparkSession)
+    rows_per_file = max(sum(sizes.values()) / tasks, MIN_ROWS_PER_FILE)
+    split = [
+        F.when(F.col(MONTH) == month, math.ceil(size / rows_per_file))
+        for month, size in sizes.items()
+        if size > rows_per_file
+    ]
+    salt = F.pmod(F.xxhash64(*FACT_KEY), F.coalesce(*split, F.lit(1)))
+    return _with_month(facts).repartition(tasks, MONTH, salt)

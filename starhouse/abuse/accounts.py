@@ -2,7 +2,8 @@
 
 There are no labelled fakes to learn from. Each vote is instead measured on a few signals, and an
 account is compared with all others on its mean of each. Means are damped toward the overall mean,
-so that one odd vote does not make an account unusual unless the signal itself is rare.
+so that one odd vote weighs little. Any one signal has innocent causes, such as a coincidence or a
+niche taste, so none can make an account suspect by itself.
 """
 
 from __future__ import annotations
@@ -29,14 +30,15 @@ SIGNALS = {
 
 ECHO_SECONDS = 900
 DAMPING_VOTES = 5
-SUSPECT_SCORE = 5.0
+SIGNAL_CEILING = 4.0
+SUSPECT_SCORE = 4.75
 
 
 def account_scores(facts: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Each voter's ``score``, whether that is ``suspect``, its main ``reason``, and all signals.
 
     A signal's column gives the standard deviations by which the account exceeds the average one.
-    The score is the Euclidean length of the positive ones.
+    The score is the Euclidean length of the positive ones, each levelling off at the ceiling.
     """
     totals = materialize(_signal_totals(facts), "signals")
     usual = totals.agg(*(F.sum(name) / F.sum("votes") for name in SIGNALS)).first()
@@ -51,7 +53,8 @@ def account_scores(facts: DataFrame, suspect_score: float = SUSPECT_SCORE) -> Da
         {name: _standardized(name, *spread) for name, spread in zip(SIGNALS, spreads)}
     )
 
-    score = F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in SIGNALS))
+    levelled = (F.tanh(F.greatest(name, F.lit(0.0)) / SIGNAL_CEILING) for name in SIGNALS)
+    score = SIGNAL_CEILING * F.sqrt(sum(signal**2 for signal in levelled))
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in SIGNALS)
     )

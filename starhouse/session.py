@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time spent building plans.
+    # Recording the Python call site costs several calls into the JVM for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -90,7 +90,7 @@ class CsvInput:
         records = (
             self._spark.read.schema(", ".join(f"`{name}` string" for name in [*names, _RAGGED]))
             .options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
-            .csv(paths, header=True, escape='"', multiLine=multi_line)
+            .csv(list(map(files.literal, paths)), header=True, escape='"', multiLine=multi_line)
         )
 
         def field(name: str) -> Column:

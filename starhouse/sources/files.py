@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 from typing import Any
@@ -43,9 +44,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def literal(path: str) -> str:
+    """The path for a Spark reader, which would take brackets and stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The file at ``path``, or all files that Spark would read below it, sorted by name."""
-    listing = spark.read.option("recursiveFileLookup", True).text(path)
+    listing = spark.read.option("recursiveFileLookup", True).text(literal(path))
     return sorted(unquote(uri) for uri in listing.inputFiles())
 
 

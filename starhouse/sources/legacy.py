@@ -64,7 +64,7 @@ def read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Each ``line`` of a Latin-1 file or folder, its ``fields`` and its ``position``."""
     files.require_paths(spark, path)
     decoded = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(files.literal(path), lineSep="\n").select(
         F.rtrim(decoded, F.lit("\r")).alias("line"), files.scan_position().alias("position")
     )
     return lines.withColumn("fields", F.split("line", separator))

@@ -2,10 +2,6 @@
 
 Every load adds a small file to each month that it touches, and that file spans all movies. Reads
 by date then open many files, and reads by movie can skip none. Compaction rewrites such months.
-
-Spark replaces a partition by deleting it and then moving the new one in, so a crash between the
-two would lose it. The months are therefore copied aside first, and the copy is kept until the
-rewrite has ended. The next compaction restores whatever an interrupted one left missing.
 """
 
 from __future__ import annotations
@@ -18,10 +14,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import month_start
 from starhouse.functions.ratings import known_rating
-from starhouse.schemas import FACT_RATING
 from starhouse.session import shuffle_partitions
-from starhouse.sources import files
-from starhouse.sources.parquet import is_complete, read_parquet, write_table
 from starhouse.warehouse.facts import MONTH, FactTable
 
 logger = logging.getLogger(__name__)
@@ -30,8 +23,6 @@ TARGET_FILE_BYTES = 128 * 2**20
 # A month may have this many files for each one that its size calls for.
 TOLERATED_FILES = 3
 
-_RESTORED = "_RESTORED"
-
 
 def fragmented_months(table: FactTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[int, int]:
     """The size in bytes of each month that has too many files. Only the listing is read."""
@@ -45,50 +36,26 @@ def fragmented_months(table: FactTable, target_bytes: int = TARGET_FILE_BYTES) -
 
 def compact(table: FactTable, target_bytes: int = TARGET_FILE_BYTES) -> list[int]:
     """Rewrite the fragmented months in movie order, and return them. No fact changes."""
-    restore_interrupted(table)
+    table.recover()
     sizes = fragmented_months(table, target_bytes)
-    if not sizes:
-        return []
-    side_by_side = min(len(sizes), shuffle_partitions(table.spark))
-    tasks = max(math.ceil(sum(sizes.values()) / target_bytes), side_by_side)
-
-    aside = files.OwnFolder(table.spark, _copies_folder(table), "months")
-    copy = write_table(table.scan().where(F.col(MONTH).isin(*sizes)), aside.path)
-    table.replace_months(copy, tasks)
-    aside.remove()
-    logger.info("compacted %d months", len(sizes))
+    if sizes:
+        side_by_side = min(len(sizes), shuffle_partitions(table.spark))
+        table.rewrite(list(sizes), max(math.ceil(sum(sizes.values()) / target_bytes), side_by_side))
+        logger.info("compacted %d months", len(sizes))
     return sorted(sizes)
 
 
-def restore_interrupted(table: FactTable) -> int:
-    """Insert the facts that an interrupted compaction holds and the table lacks; count them.
-
-    Inserting, unlike overwriting, also keeps whatever was loaded after the interruption.
-    """
-    spark, restored = table.spark, 0
-    for name in files.child_names(spark, _copies_folder(table)):
-        copy = f"{_copies_folder(table)}/{name}"
-        if is_complete(spark, copy) and not files.exists(spark, f"{copy}/{_RESTORED}"):
-            restored += table.insert(read_parquet(spark, FACT_RATING, copy), ["rating_ts"])
-            files.write_line(spark, f"{copy}/{_RESTORED}", "This copy is no longer needed.")
-    return restored
-
-
 def month_totals(facts: DataFrame) -> DataFrame:
     """Control totals per month, which a compaction must leave as they were."""
     return facts.groupBy(month_start().alias("month_start")).agg(
         F.count("*").alias("facts"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("movie_id").alias("movies"),
-        F.coalesce(F.sum(known_rating()), F.lit(0.0)).alias("rating_sum"),
+        F.zeroifnull(F.sum(known_rating())).alias("rating_sum"),
     )
 
 
 def file_counts(table: FactTable) -> DataFrame:
     """The number of data ``files`` that hold each month's rows."""
-    holders = table.scan().select(month_start().alias("month_start"), "_metadata.file_path")
+    holders = table.scan_in_place().select(month_start().alias("month_start"), "_metadata.file_path")
     return holders.groupBy("month_start").agg(F.count_distinct("file_path").alias("files"))
-
-
-def _copies_folder(table: FactTable) -> str:
-    return f"{table.path}_compaction"

@@ -15,7 +15,14 @@ from starhouse.operators.merge import new_rows
 from starhouse.schemas import FACT_KEY, FACT_RATING
 from starhouse.session import shuffle_partitions
 from starhouse.sources import files
-from starhouse.sources.parquet import conform, counted, empty_table, read_parquet, write_table
+from starhouse.sources.parquet import (
+    conform,
+    counted,
+    empty_table,
+    is_complete,
+    read_parquet,
+    write_table,
+)
 
 MONTH = "rating_month"
 
@@ -29,6 +36,9 @@ MAX_BROADCAST_KEYS = 1_000_000
 # An append splits a month among tasks, but not into files smaller than this.
 MIN_ROWS_PER_FILE = 50_000
 
+_SCHEMA = f"{FACT_RATING}, {MONTH} int"
+_RECOVERED = "_RECOVERED"
+
 
 def partition_month() -> Column:
     """The partition that a fact belongs in."""
@@ -47,6 +57,7 @@ class FactTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._copies = f"{path}_rewrites"
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -54,8 +65,15 @@ class FactTable:
             write_table(empty_table(self.spark, FACT_RATING), f"{self.path}/{MONTH}={MISDATED}")
 
     def scan(self) -> DataFrame:
-        """All facts, with their partition column."""
-        return read_parquet(self.spark, f"{FACT_RATING}, {MONTH} int", self.path)
+        """All facts with their partition column, including any that a crashed rewrite displaced."""
+        facts = self.scan_in_place()
+        for copy in self._abandoned_copies():
+            facts = facts.unionByName(self._displaced(copy, facts))
+        return facts
+
+    def scan_in_place(self) -> DataFrame:
+        """The plain scan of the table's folder."""
+        return read_parquet(self.spark, _SCHEMA, self.path)
 
     def read(self, since: date | str | None = None) -> DataFrame:
         """All facts, or those from a date on; earlier months are not opened."""
@@ -69,10 +87,6 @@ class FactTable:
         """Add facts that are known to be new, in files that each cover a narrow range of movies."""
         return self._write(_by_movie_range(facts, shuffle_partitions(self.spark)), "append")
 
-    def replace_months(self, facts: DataFrame, tasks: int) -> int:
-        """Replace just the months that occur in ``facts``, laid out as by ``bulk_load``."""
-        return self._write(_by_movie_range(facts, tasks), "overwrite")
-
     def insert(self, batch: DataFrame, order: Sequence[str]) -> int:
         """Add the first row of each unseen key and return their number. Replays add nothing."""
         sizes = _month_sizes(batch)
@@ -87,6 +101,31 @@ class FactTable:
         """Stored keys that include all those which ``batch`` repeats."""
         return self._keys_near(batch, _month_sizes(batch))
 
+    def rewrite(self, months: Sequence[int], tasks: int) -> None:
+        """Replace the partitions with their own rows, laid out as by ``bulk_load``.
+
+        Spark replaces a partition by deleting it and then moving the new one in, so a crash between
+        the two would lose it. The rows are therefore copied aside until the rewrite has ended.
+        """
+        aside = files.OwnFolder(self.spark, self._copies, "months")
+        copy = write_table(self.scan().where(F.col(MONTH).isin(*months)), aside.path)
+        self._write(_by_movie_range(copy, tasks), "overwrite")
+        aside.remove()
+
+    def recover(self) -> None:
+        """Put back the facts that a crashed rewrite displaced, keeping any loaded since."""
+        for copy in self._abandoned_copies():
+            self.append(self._displaced(copy, self.scan_in_place()))
+            files.write_line(self.spark, f"{copy}/{_RECOVERED}", "This copy is no longer needed.")
+
+    def _abandoned_copies(self) -> list[str]:
+        copies = (f"{self._copies}/{name}" for name in files.child_names(self.spark, self._copies))
+        complete = (copy for copy in copies if is_complete(self.spark, copy))
+        return [copy for copy in complete if not files.exists(self.spark, f"{copy}/{_RECOVERED}")]
+
+    def _displaced(self, copy: str, present: DataFrame) -> DataFrame:
+        return read_parquet(self.spark, _SCHEMA, copy).join(present, FACT_KEY, "left_anti")
+
     def _keys_near(self, batch: DataFrame, sizes: dict[int, int]) -> DataFrame:
         # A batch is mostly recent rows, plus a few late ones scattered over all of history. Months
         # with few batch rows are filtered against a broadcast of those rows, so only the months in

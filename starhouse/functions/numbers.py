@@ -38,4 +38,4 @@ def format_decimal(number: Column) -> Column:
 
 def zero_if_null(name: str) -> Column:
     """The column under its own name, with 0 where an outer join or an empty sum left a null."""
-    return F.coalesce(F.col(name), F.lit(0)).alias(name)
+    return F.zeroifnull(name).alias(name)

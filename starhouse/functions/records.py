@@ -17,7 +17,8 @@ def is_blank(text: Column) -> Column:
 
 def is_well_quoted(record: Column) -> Column:
     """Whether every quoted field is closed, and line breaks occur only inside quotes."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    plain = ~record.contains('"') & ~record.contains("\n")
+    return plain | record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def csv_fields(record: Column) -> Column:

@@ -1 +1 @@
-"""Models learned from the facts, each judged on data that it has not seen."""
+"""Models learned from the facts, each tested on data that it has not seen."""

@@ -23,7 +23,7 @@ RECENT_DAYS = 30
 
 
 def predict_lapses(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> DataFrame:
-    """The users active in the horizon before ``cutoff``, and their risk of not returning in the next.
+    """The users active in the horizon before ``cutoff``, and their risk of missing the next.
 
     ``lapsed`` is what then happened. The area under the ROC curve is logged.
     """

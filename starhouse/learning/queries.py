@@ -19,7 +19,7 @@ from starhouse.learning import (
 from starhouse.scratch import scratch_folder
 from starhouse.sources.tables import Tables
 
-# Models learn from the facts before this day and are judged on the rest.
+# Models learn from the facts before this day and are tested on the rest.
 CUTOFF = date(1999, 7, 1)
 
 

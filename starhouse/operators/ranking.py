@@ -29,7 +29,8 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit:
     """The first ``limit`` rows of each group, numbered from 1 in ``place``.
 
     Spark plans a filter on a row number as a group limit ahead of the shuffle, so each task
-    passes on at most ``limit`` rows of a group, however large the group is.
+    passes on at most ``limit`` rows of a group, however large the group is. By default it does so
+    for limits up to 1,000; for longer lists use ``number_rows``.
     """
     _check_limit(limit)
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -25,6 +25,7 @@ _SHARES_PER_PARTITION = 2
 _MAX_SHARES = 4_096
 # Salts are hashed to partitions at random, so it takes several per share to fill them evenly.
 _SALTS_PER_SHARE = 4
+_STABLE_TYPES = {"int", "bigint", "float", "date", "string"}
 
 
 def _bucket(keys: Sequence[str]) -> Column:
@@ -66,10 +67,16 @@ class Salting:
         return self._ways() > 1
 
     def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Salt each row ``by`` its columns, by default all, so that a retry salts it the same."""
+        """Salt each row from its own content: ``by`` the named columns, or else all of them.
+
+        A retried task must salt a row the same way, or the row could be lost or doubled. A sum of
+        doubles or a collected list may come out differently, so such columns are left out.
+        """
         if not self.has_hot_keys:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*(by or rows.columns)), self._ways()))
+        chosen = rows.select(*by) if by else rows
+        stable = [name for name, kind in chosen.dtypes if kind in _STABLE_TYPES]
+        return rows.withColumn(SALT, F.pmod(F.hash(*self.keys, *stable), self._ways()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the rows of hot keys once for each salt."""

@@ -15,7 +15,7 @@ from starhouse.functions.ratings import known_rating
 from starhouse.operators.reshape import union_all
 from starhouse.plans.delivery import run_delivery
 from starhouse.sources.archive import Delivery
-from starhouse.sources.parquet import empty_table
+from starhouse.sources.parquet import empty_table, small_table
 from starhouse.sources.raw import RAW_MOVIES, RAW_RATINGS, RawZone
 from starhouse.warehouse.load import load_deliveries
 from starhouse.warehouse.metrics import materialize_daily_metrics
@@ -31,7 +31,7 @@ RUN_LOG = (
 
 def land(spark: SparkSession, deliveries: Sequence[Delivery], root: str) -> dict[int, RawZone]:
     """Ingest each delivery as its own raw snapshot under ``root``, replacing any earlier one."""
-    zones = {item.batch_no: RawZone(spark, f"{root}/delivery-{item.batch_no}") for item in deliveries}
+    zones = {d.batch_no: RawZone(spark, f"{root}/delivery-{d.batch_no}") for d in deliveries}
     ingests = (partial(zones[d.batch_no].ingest, d.ratings_csv, d.movies_csv) for d in deliveries)
     run_together(spark, *ingests)
     return zones
@@ -47,7 +47,9 @@ def landed_rows(spark: SparkSession, zones: dict[int, RawZone]) -> tuple[DataFra
     return union_all(ratings), union_all(movies)
 
 
-def bootstrap(deliveries: Sequence[Delivery], raw_root: str, warehouse: Warehouse) -> dict[int, str]:
+def bootstrap(
+    deliveries: Sequence[Delivery], raw_root: str, warehouse: Warehouse
+) -> dict[int, str]:
     """Fill a warehouse from many deliveries in one load, without the quality gate.
 
     Returns the refused deliveries, each with its reason.
@@ -73,14 +75,14 @@ def catch_up(deliveries: Sequence[Delivery], raw: RawZone, warehouse: Warehouse)
         if size is None or not refusal:
             size = _measure(warehouse.create())
         log.append((delivery.batch_no, refusal.reason if refusal else "loaded", *size))
-    return warehouse.spark.createDataFrame(log, RUN_LOG)
+    return small_table(warehouse.spark, RUN_LOG, log)
 
 
 def _measure(warehouse: Warehouse) -> Row:
     of_facts = warehouse.facts.read().agg(
         F.count("*").alias("facts"),
         F.count_distinct("rating_date").alias("days"),
-        F.coalesce(F.sum(known_rating()), F.lit(0.0)).alias("rating_sum"),
+        F.zeroifnull(F.sum(known_rating())).alias("rating_sum"),
     )
     return of_facts.select(
         warehouse.movies.read().agg(F.count("*")).scalar().alias("movies"),

@@ -60,10 +60,10 @@ def run_delivery(
         "load": load,
         "admin": lambda: materialize_daily_metrics(warehouse.create()),
     }
-    chosen = [only] if only else [name for name in STAGES if name != "validate" or not skip_validate]
+    routine = [name for name in STAGES if name != "validate" or not skip_validate]
 
     report = RunReport()
-    for name in chosen:
+    for name in [only] if only else routine:
         started = time.monotonic()
         try:
             actions[name]()

@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.concurrency import run_together
-from starhouse.operators.skew import lookup
 from starhouse.operators.reshape import stack
+from starhouse.operators.skew import lookup
 from starhouse.plans import backlog, migration
 from starhouse.quality.integrity import movie_reconciliation
 from starhouse.reports import rankings
 from starhouse.schemas import FACT_KEY, MOVIES_HEADER, RATINGS_HEADER
 from starhouse.scratch import scratch_folder
 from starhouse.sources.archive import restore_deliveries, restore_lines
+from starhouse.sources.parquet import write_table
 from starhouse.sources.raw import RawZone
 from starhouse.sources.tables import Tables
 from starhouse.warehouse import load
@@ -45,7 +46,8 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: restore_deliveries(tables.rating_records, tables.movie_records, f"{work}/inbox"),
         lambda: scratch_warehouse(spark, tables.facts, tables.movies, tables.users),
     )
-    return backlog.catch_up(deliveries, RawZone(spark, f"{work}/raw"), warehouse)
+    outcomes = backlog.catch_up(deliveries, RawZone(spark, f"{work}/raw"), warehouse)
+    return write_table(outcomes, f"{work}/run_log")
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

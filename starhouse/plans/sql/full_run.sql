@@ -18,11 +18,11 @@ WITH rating_fields AS (
 ),
 ratings AS (
     SELECT batch_no, line_id, names, rating::DOUBLE AS rating,
-           try_cast(trunc(try_cast(COLUMNS('^(user_id|movie_id|rating_ts)$') AS DECIMAL(38, 18))) AS BIGINT)
+           try_cast(trunc(try_cast(COLUMNS('user_id|movie_id|_ts') AS DECIMAL(38, 18))) AS BIGINT)
     FROM (
         SELECT batch_no, line_id, names,
                nullif(regexp_extract(COLUMNS('^(user_id|movie_id|rating|rating_ts)$'),
-                                     '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)) *$', 1), '')
+                                     '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1), '')
         FROM rating_fields
     )
 ),
@@ -45,7 +45,8 @@ movie_fields AS (
 ),
 movies AS (
     SELECT batch_no, line_id, title, genres,
-           nullif(regexp_extract(movie_fields.movie_id, '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)) *$', 1), '') AS id_text,
+           nullif(regexp_extract(movie_fields.movie_id, '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1), '')
+               AS id_text,
            try_cast(trunc(try_cast(id_text AS DECIMAL(38, 18))) AS BIGINT) AS movie_id
     FROM movie_fields
 ),

@@ -14,7 +14,7 @@ ratings AS (
            try_cast(trunc(try_cast(numbers[4] AS DECIMAL(38, 18))) AS BIGINT) AS rating_ts
     FROM (
         SELECT line_id, list_transform(fields, lambda f:
-                   nullif(regexp_extract(f, '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)) *$', 1), '')) AS numbers
+                   nullif(regexp_extract(f, '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1), '')) AS numbers
         FROM rating_lines
         WHERE trim(line, ' ') <> ''
     )
@@ -42,7 +42,7 @@ vocabulary AS (
 ),
 items AS (
     SELECT line_id, names, nullif(fields[2], '') AS title, list_transform(fields, lambda f:
-               nullif(regexp_extract(f, '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)) *$', 1), '')) AS numbers
+               nullif(regexp_extract(f, '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1), '')) AS numbers
     FROM item_lines, vocabulary
     WHERE len(fields) >= 5 + len(names)
 ),

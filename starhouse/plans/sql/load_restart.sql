@@ -4,7 +4,8 @@ WITH first_rows AS (
            DATE '1970-01-01' + floor(rating_ts / 86400)::INT AS rating_date
     FROM ratings_raw
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating_ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id, rating_ts ORDER BY row_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id, rating_ts ORDER BY row_id) = 1
 ),
 added AS (
     SELECT * FROM first_rows ANTI JOIN fact_rating USING (user_id, movie_id, rating_ts)

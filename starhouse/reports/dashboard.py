@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.ratings import MIN_VOTES
 from starhouse.operators.reshape import stack
 from starhouse.reports import daily, rankings
+from starhouse.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,18 @@ def build_dashboard(
     title_limit: int = 15,
     genre_limit: int = 10,
 ) -> Dashboard:
-    """The datasets from the facts, the catalog and the daily ``metrics``; empty if none match."""
+    """The datasets from the facts, the catalog and the daily ``metrics``; empty if none match.
+
+    The facts are summed once, for both rankings.
+    """
     trend = daily.daily_series(metrics, since)
+    totals = materialize(rankings.movie_totals(facts, since), "movie-totals")
+    titles, genres = rankings.title_stats(totals, movies), rankings.genre_stats(totals, movies)
     return Dashboard(
         trend=trend,
         latest=daily.latest_days(trend),
-        titles=rankings.top_titles(facts, movies, title_limit, min_votes, since),
-        genres=rankings.top_genres(facts, movies, genre_limit, min_votes, since),
+        titles=rankings.best_rated(titles, "title", "ratings", title_limit, min_votes),
+        genres=rankings.best_rated(genres, "genre", "total_ratings", genre_limit, min_votes),
     )
 
 
@@ -56,7 +62,7 @@ def _day_section(days: DataFrame) -> DataFrame:
     return days.select(
         F.row_number().over(Window.orderBy("rating_date")).alias("place"),
         F.col("rating_date").cast("string").alias("label"),
-        F.col("ratings_cnt").cast("long").alias("ratings"),
-        F.col("users_active").cast("long"),
+        F.col("ratings_cnt").alias("ratings"),
+        "users_active",
         "avg_rating",
     )

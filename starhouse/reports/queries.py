@@ -14,7 +14,7 @@ from starhouse.reports.dashboard import build_dashboard
 from starhouse.scratch import materialize, scratch_folder
 from starhouse.sources.json_files import write_json
 from starhouse.sources.tables import Tables
-from starhouse.warehouse.metrics import daily_metrics
+from starhouse.warehouse.metrics import daily_metrics, with_int_counts
 
 # Where the date filter of the reports starts when it is switched on.
 REPORT_START = date(1997, 1, 1)
@@ -47,7 +47,7 @@ def top_genres_since(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, active users and mean per day since 1997, served from the stored daily metrics."""
     stored = materialize(daily_metrics(Tables(spark, data_dir).facts), "daily_metrics")
-    return daily.daily_series(stored, since=REPORT_START)
+    return daily.daily_series(with_int_counts(stored), since=REPORT_START)
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:

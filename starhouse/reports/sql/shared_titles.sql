@@ -3,7 +3,8 @@ WITH rated AS (
 ),
 pools AS (
     SELECT title, count(DISTINCT movie_id) AS movies, count(user_id) AS title_ratings,
-           round(avg(if(isnan(rating), NULL, rating))::DECIMAL(38, 12), 2)::DOUBLE AS title_avg_rating
+           round(avg(if(isnan(rating), NULL, rating))::DECIMAL(38, 12), 2)::DOUBLE
+               AS title_avg_rating
     FROM rated
     GROUP BY title
     HAVING movies > 1

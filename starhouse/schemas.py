@@ -3,7 +3,7 @@
 FACT_RATING = "user_id bigint, movie_id bigint, rating float, rating_ts bigint, rating_date date"
 DIM_MOVIE = "movie_id bigint, title string, genres string"
 DIM_USER = "user_id bigint"
-DAILY_METRICS = "rating_date date, ratings_cnt int, users_active int, avg_rating double"
+DAILY_METRICS = "rating_date date, ratings_cnt bigint, users_active bigint, avg_rating double"
 
 # A user may rate a movie many times, but only once in any one second.
 FACT_KEY = ["user_id", "movie_id", "rating_ts"]

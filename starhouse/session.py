@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site costs several calls into the JVM for every expression.
@@ -22,5 +24,17 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session wants a shuffle to feed."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a shuffle of fixed width should feed.
+
+    This is the session's setting if it has one. Spark's default of 200 is meant to be merged at
+    run time; as a fixed width it would swamp a laptop and leave a large cluster idle.
+    """
+    chosen, cores = spark.conf.get(SHUFFLE_PARTITIONS, None), spark.sparkContext.defaultParallelism
+    if chosen:
+        return int(chosen)
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -47,7 +47,7 @@ def restore_csv(records: DataFrame, folder: str) -> None:
 
     ranges = shuffle_partitions(records.sparkSession)
     in_order = Window.partitionBy("batch_no", "range").orderBy("line_id")
-    part = F.format_string("%06d-%09d", "range", F.count_if("opens").over(in_order))
+    part = F.concat(F.lpad("range", 7, "0"), F.lpad(F.count_if("opens").over(in_order), 10, "0"))
     (
         records.repartitionByRange(ranges, "batch_no", "line_id")
         .withColumn("range", F.spark_partition_id())

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starhouse.sources import files
@@ -14,9 +18,16 @@ def read_parquet(spark: SparkSession, schema: str | StructType, path: str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows, passed through Arrow so that the optimizer sees them and no worker starts."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    """No rows, with the given columns."""
+    return small_table(spark, schema, [])
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

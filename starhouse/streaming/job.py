@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
+
 # Ratings of any age count, so no watermark ever evicts a key, and state must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,7 +50,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.apply)
         )
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        state_partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        with _defaults(self.spark, _STATE_DEFAULTS | state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> None:

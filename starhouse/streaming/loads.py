@@ -26,6 +26,8 @@ def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        # A file that is moved in keeps its old date, and by default Spark would pass it over.
+        .option("maxFileAge", "36500d")
         .load(inbox)
         .select("path")
     )

@@ -14,6 +14,7 @@ from starhouse.sources.archive import restore_csv
 from starhouse.sources.tables import Tables
 from starhouse.streaming import aggregates, alerts, loads, orphans, sessions
 from starhouse.streaming.replay import instalments, publish, replay
+from starhouse.warehouse.metrics import with_int_counts
 from starhouse.warehouse.store import scratch_warehouse
 
 
@@ -49,7 +50,7 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily metrics current from a stream with late and repeated ratings."""
     job = aggregates.DailyMetrics(spark, scratch_folder(spark, "daily-metrics"))
     replay(Tables(spark, data_dir).raw_ratings, job)
-    return job.metrics()
+    return with_int_counts(job.metrics())
 
 
 def stream_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:

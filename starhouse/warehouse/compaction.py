@@ -57,5 +57,5 @@ def month_totals(facts: DataFrame) -> DataFrame:
 
 def file_counts(table: FactTable) -> DataFrame:
     """The number of data ``files`` that hold each month's rows."""
-    holders = table.scan_in_place().select(month_start().alias("month_start"), "_metadata.file_path")
-    return holders.groupBy("month_start").agg(F.count_distinct("file_path").alias("files"))
+    by_month = table.scan_in_place().groupBy(month_start().alias("month_start"))
+    return by_month.agg(F.count_distinct("_metadata.file_path").alias("files"))

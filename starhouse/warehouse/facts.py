@@ -140,9 +140,9 @@ class FactTable:
         return repeated.unionByName(stored.where(in_months(dense))).select(*FACT_KEY)
 
     def _write(self, facts: DataFrame, mode: str) -> int:
-        observed, counter = counted(facts.sortWithinPartitions(MONTH, "movie_id", "rating_ts"))
-        writer = observed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy=MONTH)
+        observed, counter = counted(facts)
+        writer = observed.sortWithinPartitions(MONTH, "movie_id", "rating_ts").write.mode(mode)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
         return counter.get["rows"]
 
 

@@ -18,8 +18,9 @@ from starhouse.concurrency import run_together
 from starhouse.errors import MissingColumns, MissingKeys
 from starhouse.functions.dates import epoch_date
 from starhouse.functions.ratings import known_rating
-from starhouse.operators.merge import upsert
-from starhouse.schemas import MOVIES_HEADER, RATINGS_HEADER
+from starhouse.operators.merge import new_rows, upsert
+from starhouse.schemas import FACT_KEY, MOVIES_HEADER, RATINGS_HEADER
+from starhouse.scratch import materialize
 from starhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -84,6 +85,18 @@ def load_facts(warehouse: Warehouse, ratings: DataFrame, order: Sequence[str] =
     return warehouse.facts.insert(as_facts(ratings, *order), order)
 
 
+def append_by_delivery(warehouse: Warehouse, ratings: DataFrame) -> None:
+    """Like ``load_facts``, but each delivery is committed by itself, in order.
+
+    The stored keys are searched once for all deliveries.
+    """
+    batch = as_facts(ratings, *BY_DELIVERY)
+    unseen = materialize(new_rows(warehouse.facts.keys_near(batch), batch, FACT_KEY, BY_DELIVERY))
+    for (batch_no,) in sorted(unseen.select("batch_no").distinct().collect()):
+        added = warehouse.facts.append(unseen.where(F.col("batch_no") == batch_no))
+        logger.info("delivery %d added %d facts", batch_no, added)
+
+
 def load_rows(
     warehouse: Warehouse, ratings: DataFrame, movies: DataFrame, order: Sequence[str] = BY_ROW
 ) -> Loaded:

@@ -48,18 +48,20 @@ def load_with_quarantine(warehouse: Warehouse, raw_ratings: DataFrame) -> DataFr
 
     The quarantine table is keyed by ``row_id``, so a rerun doubles nothing in either table.
     """
-    stored_keys = warehouse.facts.keys_near(as_facts(raw_ratings))
+    stored_keys = warehouse.create().facts.keys_near(as_facts(raw_ratings))
     rows = materialize(classify(raw_ratings, stored_keys), "outcomes")
     faulty = raw_ratings.withColumn("reason", fault()).dropna(subset="reason")
 
     path = quarantine_path(warehouse)
     files.make_folder(warehouse.spark, path)
     unseen = faulty.join(read_parquet(warehouse.spark, faulty.schema, path), "row_id", "left_anti")
+    inserted = as_facts(rows.where("outcome = 'inserted'"))
     run_together(
         warehouse.spark,
         lambda: unseen.write.parquet(path, mode="append"),
-        lambda: warehouse.facts.append(as_facts(rows.where("outcome = 'inserted'"))),
+        lambda: warehouse.users.insert(inserted),
     )
+    warehouse.facts.append(inserted)
     return rows
 
 

@@ -7,7 +7,6 @@ scratch root, works there, and returns what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starhouse.functions.ratings import known_rating
 from starhouse.operators.reshape import stack
@@ -36,7 +35,7 @@ def warehouse_admin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the facts for reads by date and by movie, and store their daily metrics."""
     warehouse = scratch_warehouse(spark, Tables(spark, data_dir).facts)
     metrics.materialize_daily_metrics(warehouse)
-    return warehouse.daily_metrics.read()
+    return metrics.with_int_counts(warehouse.daily_metrics.read())
 
 
 def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.daily_metrics.read()
     load.load_facts(warehouse, tables.raw_ratings)
     metrics.materialize_daily_metrics(warehouse)
-    return metrics.metric_changes(before, warehouse.daily_metrics.read())
+    return metrics.with_int_counts(metrics.metric_changes(before, warehouse.daily_metrics.read()))
 
 
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,7 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the deliveries one by one, compact the fact table, and total each month."""
     tables = Tables(spark, data_dir)
     warehouse = scratch_warehouse(spark, tables.facts)
-    for (batch_no,) in sorted(tables.raw_ratings.select("batch_no").distinct().collect()):
-        load.load_facts(warehouse, tables.raw_ratings.where(F.col("batch_no") == batch_no))
+    load.append_by_delivery(warehouse, tables.raw_ratings)
     before = materialize(compaction.file_counts(warehouse.facts), "file-counts")
     compaction.compact(warehouse.facts)
     return (

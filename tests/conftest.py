@@ -21,13 +21,14 @@ PARALLEL_QUERIES = 6
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session, in a time zone far from UTC so that no result can depend on it."""
+    """A local session that rejects implicit cross joins, in a time zone far from UTC."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

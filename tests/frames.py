@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from starhouse import schemas
+from starhouse.sources.parquet import small_table
 from tests.odd_tables import utc_day
 
 DATASETS = ("small", "odd", "empty")
@@ -21,21 +19,14 @@ def on(query: str, *datasets: str) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("query, dataset", [(query, d) for d in datasets or DATASETS])
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of the rows, built through Arrow so that no Python worker has to start."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
-
-
 def facts(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Facts from tuples of user, movie, rating and seconds."""
-    return frame(spark, schemas.FACT_RATING, [(*row, utc_day(row[3])) for row in rows])
+    return small_table(spark, schemas.FACT_RATING, [(*row, utc_day(row[3])) for row in rows])
 
 
 def movies(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A catalog from tuples of id, title and genres."""
-    return frame(spark, schemas.DIM_MOVIE, rows)
+    return small_table(spark, schemas.DIM_MOVIE, rows)
 
 
 def raw_ratings(spark: SparkSession, rows: Iterable[tuple], batch_no: int = 1) -> DataFrame:
@@ -51,4 +42,4 @@ def raw_movies(spark: SparkSession, rows: Iterable[tuple], batch_no: int = 1) ->
 
 def _landed(spark: SparkSession, columns: str, rows: Iterable[tuple], batch_no: int) -> DataFrame:
     numbered = [(row_id, batch_no, *row) for row_id, row in enumerate(rows, 1_000 * batch_no)]
-    return frame(spark, f"row_id bigint, batch_no int, {columns}", numbered)
+    return small_table(spark, f"row_id bigint, batch_no int, {columns}", numbered)

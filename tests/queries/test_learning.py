@@ -214,7 +214,9 @@ GENRE_DAYS = """
 def test_every_genre_with_a_past_gets_four_weeks_of_forecasts(result, sql):
     expected = sql(f"""{GENRE_DAYS}
         SELECT genre, rating_date, coalesce(count, 0)
-        FROM (SELECT DISTINCT genre, h.rating_date FROM days d, horizon h WHERE d.rating_date < start)
+        FROM (
+            SELECT DISTINCT genre, h.rating_date FROM days d, horizon h WHERE d.rating_date < start
+        )
         LEFT JOIN days USING (genre, rating_date)
     """)
     assert_same_rows(result.drop_columns("forecast"), expected)

@@ -94,7 +94,10 @@ def test_the_gate_names_every_failed_check(spark):
 
 def test_a_bootstrap_reports_what_it_refuses(spark, tmp_path):
     contents = [RATINGS, RATINGS.replace("userId", "userid"), RATINGS + "77,1,1.0,\n"]
-    deliveries = [Delivery(n, *write_delivery(tmp_path / f"{n}", c)) for n, c in enumerate(contents)]
+    deliveries = [
+        Delivery(batch_no, *write_delivery(tmp_path / str(batch_no), ratings))
+        for batch_no, ratings in enumerate(contents)
+    ]
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     refused = backlog.bootstrap(deliveries, f"{tmp_path}/raw", warehouse)
     assert refused == {1: "columns", 2: "missing_keys"}

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.functions import dates, genres, numbers, ratings, records, vectors
+from starhouse.sources.parquet import small_table
 from tests.compare import rows_of
-from tests.frames import frame
 
 VALUE = "value"
 
@@ -18,7 +18,7 @@ def check(spark):
     """Asserts that an expression over ``value`` maps each input to its expected output."""
 
     def run(kind, expression, cases):
-        inputs = frame(spark, f"{VALUE} {kind}", [(given,) for given, _ in cases])
+        inputs = small_table(spark, f"{VALUE} {kind}", [(given,) for given, _ in cases])
         assert [out for (out,) in rows_of(inputs.select(expression))] == [out for _, out in cases]
 
     return run
@@ -59,7 +59,7 @@ def test_missing_and_out_of_range_ratings_are_bad(check):
 
 
 def test_means_round_halves_away_from_zero(spark):
-    votes = frame(spark, "rating float", [(1.0,)] * 19 + [(1.5,)])
+    votes = small_table(spark, "rating float", [(1.0,)] * 19 + [(1.5,)])
     means = votes.agg(ratings.rounded_mean("rating"), ratings.rounded_mean(-F.col("rating")))
     assert rows_of(means) == [(1.03, -1.03)]
 

@@ -60,7 +60,8 @@ def test_communities_follow_audiences_despite_a_movie_that_everyone_rates(spark)
     chance = random.Random(2)
     votes = [(user, 999, 3.0, 0) for user in range(120)]
     votes += [(u, u % 3 * 100 + m, 3.0, 0) for u in range(120) for m in chance.sample(range(9), 8)]
-    found = dict(rows_of(movie_communities(frames.facts(spark, votes)).select("movie_id", "community_id")))
+    communities = movie_communities(frames.facts(spark, votes))
+    found = dict(rows_of(communities.select("movie_id", "community_id")))
     per_audience = [{found[base + movie] for movie in range(9)} for base in (0, 100, 200)]
     assert len(set().union(*per_audience)) == sum(map(len, per_audience)) == 3
 

@@ -7,19 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators import merge, ranking, sequences, skew
+from starhouse.sources.parquet import small_table
 from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.frames import frame
 
 
 @pytest.fixture
 def stored(spark):
-    return frame(spark, "id int, value string", [(1, "kept"), (2, "old")])
+    return small_table(spark, "id int, value string", [(1, "kept"), (2, "old")])
 
 
 @pytest.fixture
 def batch(spark):
     rows = [(3, "last", 9), (2, "first", 1), (3, None, 2), (2, None, 8)]
-    return frame(spark, "id int, value string, arrival int", rows).repartition(3)
+    return small_table(spark, "id int, value string, arrival int", rows).repartition(3)
 
 
 def test_an_upsert_takes_the_last_row_even_if_it_is_null(stored, batch):
@@ -53,7 +53,7 @@ def test_a_limit_below_one_is_rejected(spark):
 def test_running_totals_continue_across_ranges(spark):
     sizes = {0: 3, 1: 700, 2: 1, 3: 296}
     rows = [(group, n) for group, size in sizes.items() for n in range(size)]
-    shuffled = frame(spark, "group int, n int", random.Random(1).sample(rows, len(rows)))
+    shuffled = small_table(spark, "group int, n int", random.Random(1).sample(rows, len(rows)))
     totals = ranking.running_total(shuffled, F.col("n"), ["n"], "total", group=["group"])
     expected = [
         (group, n, total)
@@ -102,7 +102,7 @@ def test_keys_of_different_types_are_not_salted_apart(shuffling_spark):
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark, other_users):
     events = [(0, time) for time in (-11, -1, 0, 0, 10, 21, 29, 39, 60)]
     events += [(user + 1, 5) for user in range(other_users)]
-    rows = frame(spark, "user bigint, time bigint", events)
+    rows = small_table(spark, "user bigint, time bigint", events)
     sessions = sequences.sessionize(rows, ["user"], "time", 10, F.count("*").alias("events"))
     expected = [(0, 1, -11, 10, 5), (0, 2, 21, 39, 3), (0, 3, 60, 60, 1)]
     assert_same_rows(sessions.where("user = 0"), expected)
@@ -110,6 +110,7 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark, other_users):
 
 def test_successive_pairs_reach_across_days(spark):
     times = [-1, 0, 5, 86_399, 86_400, 900_000]
-    events = frame(spark, "key int, time bigint, value int", [(1, t, 0) for t in times] + [(2, 3, 0)])
+    rows = [(1, time, 0) for time in times] + [(2, 3, 0)]
+    events = small_table(spark, "key int, time bigint, value int", rows)
     pairs = sequences.successive_pairs(events, ["key"], "time", "value")
     assert_same_rows(pairs.selectExpr("earlier.time AS a", "later.time AS b"), pairwise(times))

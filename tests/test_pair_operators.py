@@ -12,8 +12,8 @@ from starhouse.operators.cooccurrence import Cooccurrence
 from starhouse.operators.edit_distance import one_edit_pairs
 from starhouse.operators.neighbours import nearest_neighbours
 from starhouse.operators.set_similarity import jaccard_pairs
+from starhouse.sources.parquet import small_table
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import frame
 
 ENTRIES = "basket bigint, item bigint, weight double"
 
@@ -26,7 +26,7 @@ def test_tiled_counts_equal_plain_counts(spark, min_support):
         for size in [20, 19, 17, 15, 14, 14, *[1, 2, 3, 5] * 6]
     ]
     entries = [(n, *entry) for n, basket in enumerate(baskets) for entry in basket.items()]
-    together = Cooccurrence(frame(spark, ENTRIES, entries), min_support, tile_items=4)
+    together = Cooccurrence(small_table(spark, ENTRIES, entries), min_support, tile_items=4)
 
     def frequent(size):
         counts = Counter(items for basket in baskets for items in combinations(basket, size))
@@ -59,8 +59,8 @@ def test_the_jaccard_join_misses_nothing(spark, threshold):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if min(len(a), len(b)) >= 3 and len(a & b) / len(a | b) >= threshold
     ]
-    found = jaccard_pairs(frame(spark, "id bigint, token bigint", entries), threshold, min_size=3)
-    assert_same_rows(found, expected)
+    rows = small_table(spark, "id bigint, token bigint", entries)
+    assert_same_rows(jaccard_pairs(rows, threshold, min_size=3), expected)
 
 
 def test_the_edit_join_equals_comparing_every_two_texts(spark):
@@ -74,14 +74,14 @@ def test_the_edit_join_equals_comparing_every_two_texts(spark):
 
     expected = [(a, b) for a, b in combinations(texts, 2) if one_edit_apart(a, b)]
     long_pair = ("xy" * 30_000, "xy" * 29_999 + "xzy")
-    rows = frame(spark, "id bigint, text string", enumerate([*texts, *long_pair]))
+    rows = small_table(spark, "id bigint, text string", enumerate([*texts, *long_pair]))
     found = one_edit_pairs(rows, "id", "text").select("text_a", "text_b")
     assert_same_rows(found, [*expected, long_pair])
 
 
 def test_long_chains_collapse_into_their_components(spark):
     edges = [(n, n + 1) for n in range(400) if n != 250] + [(900, 900)]
-    labels = dict(rows_of(connected_components(frame(spark, "a bigint, b bigint", edges))))
+    labels = dict(rows_of(connected_components(small_table(spark, "a bigint, b bigint", edges))))
     assert labels == {n: labels[0 if n <= 250 else 400] for n in range(401)}
     assert labels[0] <= 250 < labels[400]
 
@@ -90,7 +90,7 @@ def unit_vectors(spark, count):
     chance = np.random.default_rng(5)
     points = chance.normal(size=(9, 6))[np.arange(count) % 9] + chance.normal(size=(count, 6)) / 2
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    return points, frame(spark, "id bigint, vector array<double>", enumerate(points.tolist()))
+    return points, small_table(spark, "id bigint, vector array<double>", enumerate(points.tolist()))
 
 
 def test_blocked_search_finds_most_true_neighbours_with_exact_cosines(spark):

@@ -12,9 +12,9 @@ from starhouse.errors import MissingColumns
 from starhouse.sources import archive, legacy, versioned
 from starhouse.sources.csv_files import CsvInput, write_csv
 from starhouse.sources.json_files import write_json
+from starhouse.sources.parquet import small_table
 from starhouse.sources.raw import Ingested, RawZone
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import frame
 from tests.odd_tables import TITLES
 
 RECORDS = "line_id bigint, batch_no int, header_text string, line_text string"
@@ -73,7 +73,7 @@ def test_file_order_survives_many_splits(spark, tmp_path, file):
 
 
 def test_written_csv_is_read_back_by_another_parser(spark, tmp_path):
-    rows = frame(spark, "id int, title string", enumerate(TITLES))
+    rows = small_table(spark, "id int, title string", enumerate(TITLES))
     write_csv(spark.range(3), str(tmp_path / "new" / "out"))
     assert write_csv(rows, str(tmp_path / "new" / "out")) == len(TITLES)
     titles = {}
@@ -84,7 +84,8 @@ def test_written_csv_is_read_back_by_another_parser(spark, tmp_path):
 
 
 def test_json_records_spell_out_their_nulls(spark, tmp_path):
-    write_json(frame(spark, "id bigint, title string", [(2**63 - 1, None)]), str(tmp_path / "out"))
+    rows = small_table(spark, "id bigint, title string", [(2**63 - 1, None)])
+    write_json(rows, str(tmp_path / "out"))
     assert list(map(json.loads, lines_in(tmp_path / "out"))) == [{"id": 2**63 - 1, "title": None}]
 
 
@@ -113,7 +114,7 @@ def test_a_later_stage_learns_of_a_column_in_the_wrong_case(spark, tmp_path, fil
 
 def test_a_restored_record_with_an_open_quote_does_not_swallow_the_next(spark, tmp_path):
     records = [(n, 1, "a,b", text) for n, text in enumerate(['1,"open', "2,two\nlines", '3,"ok"'])]
-    archive.restore_csv(frame(spark, RECORDS, records), str(tmp_path))
+    archive.restore_csv(small_table(spark, RECORDS, records), str(tmp_path))
     rows = CsvInput.at(spark, str(tmp_path)).read(["a"])
     assert in_file_order(rows, "a") == [("1",), ("2",), ("3",)]
 
@@ -142,7 +143,7 @@ def test_legacy_flags_are_counted_from_the_end_of_each_line(spark, tmp_path, fil
 
 def test_a_missing_legacy_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        legacy.convert_ratings(spark, f"{tmp_path}/absent", f"{tmp_path}/csv", f"{tmp_path}/rejects")
+        legacy.convert_ratings(spark, f"{tmp_path}/none", f"{tmp_path}/csv", f"{tmp_path}/rejects")
 
 
 def test_a_versioned_table_can_be_replaced_from_itself_and_survives_a_failure(spark, tmp_path):

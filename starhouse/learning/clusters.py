@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.scratch import materialize, materialize_counted
+from starhouse.scratch import materialize, materialize_observed
 from starhouse.session import shuffle_partitions
 
 
@@ -20,9 +20,12 @@ def assign_clusters(
     """
     # The first centres are drawn by position, so a fixed layout makes the result repeatable.
     laid_out = rows.repartition(shuffle_partitions(rows.sparkSession), key)
-    rows, size = materialize_counted(laid_out.sortWithinPartitions(key), "points")
-    if not size:
-        return rows.withColumn("cluster", F.lit(0)), []
+    rows, ends = materialize_observed(
+        laid_out.sortWithinPartitions(key), "points", low=F.min(vector), high=F.max(vector)
+    )
+    # MLlib fails on fewer than two distinct vectors.
+    if ends["low"] == ends["high"]:
+        return rows.withColumn("cluster", F.lit(0)), [ends["low"]] if ends["low"] else []
     points = rows.withColumn("features", array_to_vector(F.col(vector)))
     model = KMeans(k=clusters, maxIter=iterations, predictionCol="cluster", seed=0).fit(points)
     assigned = materialize(model.transform(points).drop("features"), "clusters")

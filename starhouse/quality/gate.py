@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.errors import FailedChecks
 from starhouse.functions.ratings import MAX_STARS, MIN_STARS
+from starhouse.operators.reshape import union_all
 from starhouse.schemas import FACT_KEY
 
 # The checks, from the most to the least telling, with the reason given when one refuses a delivery.
@@ -51,8 +52,9 @@ def check_deliveries(raw_ratings: DataFrame, raw_movies: DataFrame) -> DataFrame
         count_nulls("movie_id").alias("movie_id"), count_nulls("title").alias("movie_title")
     )
     return (
-        of_ratings.join(of_movies, "batch_no", "full")
-        .fillna(0, list(REASONS))
+        union_all([of_ratings, of_movies])
+        .groupBy("batch_no")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in REASONS))
         .withColumn("delivery_passed", F.greatest(*REASONS) == 0)
         .unpivot(["batch_no", "delivery_passed"], list(REASONS), "check_name", "violations")
         .withColumn("passed", F.col("violations") == 0)

@@ -40,9 +40,9 @@ def restore_csv(records: DataFrame, folder: str) -> None:
 
     Part names sort in record order. A new part starts wherever the header changes.
     """
-    # An unclosed quote would swallow the records after it, so such a record loses its quotes.
+    # An unclosed quote would swallow the records after it, so such a record gets apostrophes.
     text = F.col("line_text")
-    record = F.when(is_well_quoted(text), text).otherwise(F.translate(text, '\n"', " "))
+    record = F.when(is_well_quoted(text), text).otherwise(F.translate(text, '\n"', " '"))
     header = F.when(is_blank(F.col("header_text")), '""').otherwise(F.col("header_text"))
 
     ranges = shuffle_partitions(records.sparkSession)

@@ -70,7 +70,8 @@ class CsvInput:
         A field is null if it is empty, one of ``na_values``, or absent from header or record.
         ``extra`` maps the header's other names to their fields, and ``row_id`` sorts the records
         in file order. With ``multi_line`` fields may hold line breaks, but each file is read by
-        one task; turn it off for a single huge file that has none.
+        one task; turn it off for a single huge file that has none. In a file whose lines end in
+        CR LF, Spark shortens that pair to LF inside fields too.
         """
         groups = self._paths or {tuple(columns): []}
         return union_all(
@@ -90,6 +91,8 @@ class CsvInput:
         records = (
             self._spark.read.schema(", ".join(f"`{name}` string" for name in [*names, _RAGGED]))
             .options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
+            # Left unset, this is the NUL character, which would then vanish from quoted fields.
+            .option("charToEscapeQuoteEscaping", '"')
             .csv(list(map(files.literal, paths)), header=True, escape='"', multiLine=multi_line)
         )
 

@@ -10,6 +10,7 @@ from starhouse.abuse import accounts, lockstep
 from starhouse.concurrency import run_together
 from starhouse.graph.communities import movie_communities
 from starhouse.learning import genres, queries
+from starhouse.learning.clusters import assign_clusters
 from starhouse.sources.tables import Tables
 from tests import frames
 from tests.compare import assert_same_rows, rows_of
@@ -56,6 +57,13 @@ def test_a_movies_own_genres_do_not_influence_its_prediction(spark, folders):
     assert len(set(run_together(spark, *variants))) == 1
 
 
+def test_identical_vectors_form_one_cluster(spark):
+    points = spark.range(3).withColumn("vector", F.lit([1.0, 2.0]))
+    assigned, centres = assign_clusters(points, "id", "vector", clusters=8, iterations=5)
+    assert rows_of(assigned.select("cluster")) == [(0,)] * 3
+    assert centres == [[1.0, 2.0]]
+
+
 def test_communities_follow_audiences_despite_a_movie_that_everyone_rates(spark):
     chance = random.Random(2)
     votes = [(user, 999, 3.0, 0) for user in range(120)]

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -83,6 +84,17 @@ def test_written_csv_is_read_back_by_another_parser(spark, tmp_path):
     assert titles == {str(n): title or "" for n, title in enumerate(TITLES)}
 
 
+def test_any_mix_of_awkward_characters_survives_both_formats(spark, tmp_path):
+    characters = 'a",\\\n\r \t\0#\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
+    texts = ["".join(text) for size in (1, 2, 3) for text in product(characters, repeat=size)]
+    expected = [(text, text) for text in texts]
+    rows = small_table(spark, "first string, last string", expected)
+    write_csv(rows, f"{tmp_path}/csv")
+    read_back = CsvInput.at(spark, f"{tmp_path}/csv").read(rows.columns)
+    assert_same_rows(read_back.select(*rows.columns), expected)
+    assert_same_rows(write_json(rows, f"{tmp_path}/json"), expected)
+
+
 def test_json_records_spell_out_their_nulls(spark, tmp_path):
     rows = small_table(spark, "id bigint, title string", [(2**63 - 1, None)])
     write_json(rows, str(tmp_path / "out"))

@@ -107,7 +107,7 @@ def _held_back_matches(candidates: DataFrame, spans: DataFrame, seconds: int) ->
         F.when(a_has_fewer, F.col("user_id_b")).otherwise(F.col("user_id_a")).alias("user_id_b"),
         "movie_id",
     )
-    probes = lookup(materialize(checks, "checks"), _side(spans, "_a"), ["user_id_a", "movie_id"])
+    probes = lookup(_side(spans, "_a"), materialize(checks, "checks"), ["user_id_a", "movie_id"])
     return (
         lookup(probes, _side(spans, "_b"), ["user_id_b", *_CELL])
         .where(_in_step(seconds))

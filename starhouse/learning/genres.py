@@ -68,14 +68,15 @@ def suggest_genres(facts: DataFrame, movies: DataFrame, suggestions_path: str) -
 
 def _evidence(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per movie and genre: its voters' weighted movies of the genre, and what one movie adds."""
-    weight = F.floor(VOTER_WEIGHT / (F.sum("first_genres") + VOTER_DAMPING))
+    # A movie is in one row per genre, or in one without any; its first rows count the movies.
+    weight = F.floor(VOTER_WEIGHT / (F.sum("first_rows") + VOTER_DAMPING))
     profiles = (
         lookup(pairs, catalog, ["movie_id"], "left")
         .select("user_id", F.posexplode_outer("genres").alias("index", "genre"))
         .groupBy("user_id", "genre")
         .agg(
             F.count("*").alias("movies"),
-            F.count_if(F.zeroifnull("index") == 0).alias("first_genres"),
+            F.count_if(F.zeroifnull("index") == 0).alias("first_rows"),
         )
         .groupBy("user_id")
         .agg(weight.alias("weight"), F.collect_list(F.struct("genre", "movies")).alias("mix"))

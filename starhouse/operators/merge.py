@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.skew import fits_broadcast
+
 
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
@@ -56,5 +58,8 @@ def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
     This is an anti join, spelled as an outer join and a filter. The optimizer moves a real anti
     join below an aggregation, where it would send every copy of a hot key to the same task.
     """
-    present = target.select(*keys, F.lit(True).alias("_present"))
+    present, wanted = target.select(*keys, F.lit(True).alias("_present")), rows.select(*keys)
+    # An outer join cannot broadcast its own rows, but they can filter a large target in place.
+    if not fits_broadcast(present) and fits_broadcast(wanted):
+        present = present.join(wanted, list(keys), "left_semi")
     return rows.join(present, list(keys), "left").where(F.isnull("_present")).select(*rows.columns)

@@ -1,6 +1,8 @@
 """The sketch queries stay within their error bounds of the exact answers."""
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from datetime import timedelta
 from itertools import combinations
 
 from tests.compare import rows_of
@@ -16,11 +18,13 @@ WITH_GENRES = """
 
 @on("approx_active_users", "medium", "odd", "empty")
 def test_active_users_are_within_five_percent(result, db):
-    periods = db.sql("""
-        SELECT grain, date_trunc(grain, rating_date)::DATE, count(*), count(DISTINCT user_id)
-        FROM fact_rating, unnest(['day', 'week', 'month', 'year']) AS grains(grain) GROUP BY ALL
-    """)
-    exact = {row[:3]: row[3] for row in periods.fetchall()}
+    raters = defaultdict(list)
+    for user, day in db.sql("SELECT user_id, rating_date FROM fact_rating").fetchall():
+        raters["day", day].append(user)
+        raters["week", day - timedelta(day.weekday())].append(user)
+        raters["month", day.replace(day=1)].append(user)
+        raters["year", day.replace(month=1, day=1)].append(user)
+    exact = {(*period, len(users)): len(set(users)) for period, users in raters.items()}
     assert sorted(row[:3] for row in rows_of(result)) == sorted(exact)
     for row in rows_of(result):
         assert abs(row[3] - exact[row[:3]]) <= max(0.05 * exact[row[:3]], 2)

@@ -32,6 +32,12 @@ def test_an_insert_takes_the_first_row_of_unstored_keys(stored, batch):
     assert_same_rows(merge.new_keys(stored, batch, ["id"]), [(3,)])
 
 
+def test_a_small_batch_filters_a_large_target_instead_of_shuffling_it(spark):
+    unseen = merge.new_keys(spark.range(5_000_000), spark.range(-2, 2), ["id"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(unseen)
+    assert_same_rows(unseen, [(-2,), (-1,)])
+
+
 def test_top_k_is_ordered_and_never_sorts_the_whole_input(spark):
     top = ranking.top_k(spark.range(100).repartition(5), [F.desc("id")], 3)
     assert rows_of(top) == [(1, 99), (2, 98), (3, 97)]

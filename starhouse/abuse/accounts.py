@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.abuse.bursts import rating_bursts
+from starhouse.abuse.bursts import MOVIE_DAY, burst_days
 from starhouse.concurrency import run_together
 from starhouse.functions.dates import time_slot
 from starhouse.functions.ratings import MAX_STARS, MIN_VOTES, is_vote
@@ -95,7 +95,7 @@ def _signal_totals(facts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("voices"), (F.min("user_id") < F.max("user_id")).alias("echoed"))
         .where("echoed")
     )
-    floods = rating_bursts(facts).select("movie_id", "rating_date", F.lit(True).alias("flooded"))
+    floods = burst_days(facts).select(*MOVIE_DAY, F.lit(True).alias("flooded"))
     shared_moments, floods = run_together(
         facts.sparkSession, lambda: materialize(shared_moments), lambda: materialize(floods)
     )
@@ -106,11 +106,7 @@ def _signal_totals(facts: DataFrame) -> DataFrame:
         .join(echoes, "movie_id", "left")
     )
 
-    context = [
-        (shared_moments, moment),
-        (floods, ["movie_id", "rating_date"]),
-        (materialize(movies), ["movie_id"]),
-    ]
+    context = [(shared_moments, moment), (floods, MOVIE_DAY), (materialize(movies), ["movie_id"])]
     votes = lookups(votes, context, "left")
     usual_echo = F.zeroifnull("movie_echoes") / F.col("movie_votes")
     return votes.groupBy("user_id").agg(

@@ -6,29 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.ratings import MIN_VOTES, is_vote, mean_from_totals, vote_totals
+from starhouse.operators.skew import lookup
+from starhouse.schemas import FACT_KEY
+from starhouse.scratch import materialize
 
+MOVIE_DAY = ["movie_id", "rating_date"]
 
-def rating_bursts(
+
+def burst_days(
     facts: DataFrame, min_votes: int = MIN_VOTES, factor: int = 5, prior_days: int = 28
 ) -> DataFrame:
     """The days with enough votes, and ``factor`` times the daily average of the days before."""
     prior = Window.partitionBy("movie_id").orderBy("day_no").rangeBetween(-prior_days, -1)
-    prior_votes = F.coalesce(F.sum("votes").over(prior), F.lit(0))
+    prior_votes = F.zeroifnull(F.sum("votes").over(prior))
+    days = materialize(facts.where(is_vote()).groupBy(*MOVIE_DAY).agg(*vote_totals()), "days")
+    # Most movies never have such a day, and need not go through the window.
+    contenders = days.where(F.col("votes") >= min_votes).select("movie_id").distinct()
     return (
-        facts.where(is_vote())
-        .groupBy("movie_id", "rating_date")
-        .agg(*vote_totals(), F.count_distinct("user_id").alias("users"))
+        days.join(contenders, "movie_id")
         .withColumn("day_no", F.unix_date("rating_date"))
         .withColumns({"prior_votes": prior_votes, "prior_sum": F.sum("vote_sum").over(prior)})
         .where(F.col("votes") >= min_votes)
         .where(prior_days * F.col("votes") >= factor * F.col("prior_votes"))
         .select(
-            "movie_id",
-            "rating_date",
+            *MOVIE_DAY,
             "votes",
-            "users",
             "prior_votes",
             mean_from_totals("vote_sum", "votes").alias("avg_rating"),
             mean_from_totals("prior_sum", "prior_votes").alias("prior_avg_rating"),
         )
     )
+
+
+def with_voters(bursts: DataFrame, facts: DataFrame) -> DataFrame:
+    """``burst_days`` with their distinct ``users``, which are counted for those days alone."""
+    bursts = materialize(bursts, "bursts")
+    votes = facts.where(is_vote()).select(*FACT_KEY, "rating_date")
+    return (
+        lookup(votes, bursts.select(*MOVIE_DAY), MOVIE_DAY)
+        .groupBy(*MOVIE_DAY)
+        .agg(F.count_distinct("user_id").alias("users"))
+        .join(bursts, MOVIE_DAY)
+        .select(*MOVIE_DAY, "votes", "users", "prior_votes", "avg_rating", "prior_avg_rating")
+    )

@@ -10,7 +10,8 @@ from starhouse.sources.tables import Tables
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a movie was flooded with votes, and how those votes differ."""
-    return bursts.rating_bursts(Tables(spark, data_dir).facts)
+    facts = Tables(spark, data_dir).facts
+    return bursts.with_voters(bursts.burst_days(facts), facts)
 
 
 def lockstep_raters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,18 +20,15 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
     Rows meet only if their fingerprints say that they match, so the joins produce the answer and
     not a block of candidates. The texts are still compared, to rule out hash collisions.
     """
-    prints = materialize(_fingerprints(rows, key, text), "fingerprints")
-    edited = prints.select(F.col(key).alias("edited"), "at", "masked", "shortened")
-    replaced = edited.join(prints.select(key, "at", "masked"), ["at", "masked"])
-    whole_texts = prints.where("at = 1").select(key, F.col("whole").alias("shortened"))
-    matches = (
-        replaced.where(F.col("edited") < F.col(key))
-        .select("edited", key, "at")
-        .union(edited.join(whole_texts, "shortened").select("edited", key, "at"))
-    )
+    prints = materialize(_fingerprints(rows.select(key, text).toDF("id", "text")), "fingerprints")
+    cuts = prints.select("id", "at", "shortened")
+    whole_texts = prints.where("at = 1").select("id", F.col("whole").alias("shortened"))
+    replaced = cuts.alias("x").join(cuts.alias("y"), ["shortened", "at"]).where("x.id < y.id")
+    deleted = cuts.alias("x").join(whole_texts.alias("y"), "shortened")
 
-    ends = F.least("edited", key).alias(f"{key}_a"), F.greatest("edited", key).alias(f"{key}_b")
-    pairs = matches.groupBy(*ends).agg(F.min("at").alias("at"))
+    match = [f"least(x.id, y.id) AS {key}_a", f"greatest(x.id, y.id) AS {key}_b", "at"]
+    matches = replaced.selectExpr(*match).union(deleted.selectExpr(*match))
+    pairs = matches.groupBy(f"{key}_a", f"{key}_b").agg(F.min("at").alias("at"))
     pairs = lookups(materialize(pairs, "matches"), both_sides(rows, key))
 
     def cut(whole: Column) -> Column:
@@ -41,23 +38,23 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
     return pairs.where((a != b) & ((cut(a) == cut(b)) | (cut(a) == b) | (a == cut(b)))).drop("at")
 
 
-def _fingerprints(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """Per text and position: hashes of the ``whole``, ``masked`` there, and ``shortened`` there.
+def _fingerprints(rows: DataFrame) -> DataFrame:
+    """Per text and position: the hash of the ``whole`` text, and of it ``shortened`` there.
 
-    A text's hash is the XOR of one hash per position and character. Masking a position takes its
-    term out. Deleting it also moves all later characters one place to the left.
+    A text's hash is the XOR of one hash per position and character. Deleting a position takes its
+    term out and moves all later characters one place to the left.
     """
     characters = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), key)
-        .select(key, F.posexplode(F.split(text, "")).alias("before", "character"))
+        rows.repartition(shuffle_partitions(rows.sparkSession), "id")
+        .select("id", F.posexplode(F.split("text", "")).alias("before", "character"))
         .select(
-            key,
+            "id",
             (F.col("before") + 1).alias("at"),
             F.xxhash64(F.col("before") + 1, "character").alias("in_place"),
             F.xxhash64("before", "character").alias("moved"),
         )
     )
-    in_order = Window.partitionBy(key).orderBy("at")
+    in_order = Window.partitionBy("id").orderBy("at")
     head = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return characters.withColumns(
@@ -68,9 +65,5 @@ def _fingerprints(rows: DataFrame, key: str, text: str) -> DataFrame:
             "head_moved": F.bit_xor("moved").over(head),
         }
     ).selectExpr(
-        key,
-        "at",
-        "whole",
-        "whole ^ in_place AS masked",
-        "(head ^ in_place) ^ (whole_moved ^ head_moved) AS shortened",
+        "id", "at", "whole", "(head ^ in_place) ^ (whole_moved ^ head_moved) AS shortened"
     )

@@ -1,7 +1,7 @@
 """Operators over events in time order.
 
-A window over all events of a key would put a hot key into one task. These operators first reduce
-such events to time slots, so a window holds at most one row per slot of the calendar.
+One window per key is the cheapest plan, but it would put a hot key into one task. So ordinary keys
+take that plan, and hot keys are first cut into time slots, of which the calendar has only so many.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import SECONDS_PER_DAY, time_slot
-from starhouse.operators.skew import Salting, lookup
+from starhouse.functions.dates import time_slot
+from starhouse.operators.skew import lookup, treat_hot_keys_apart
+from starhouse.scratch import materialize
+
+_PAIRING_SLOT_SECONDS = 6 * 3_600
 
 
 def slot_spans(
@@ -35,10 +38,9 @@ def number_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) ->
     in_time = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.try_subtract(F.col("start_ts"), reached) <= gap_seconds
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session_no", F.sum("_opens").over(so_far).cast("int"))
+        .withColumn("session_no", F.sum("_opens").over(in_time).cast("int"))
         .drop("_opens")
     )
 
@@ -46,46 +48,44 @@ def number_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) ->
 def sessionize(
     events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, *measures: Column
 ) -> DataFrame:
-    """One row per key and ``session_no``, with ``start_ts``, ``end_ts`` and the measures.
-
-    Ordinary keys take a single shuffle. A hot key's sessions are numbered on its time slots, and
-    the numbers joined back to its events.
-    """
+    """One row per key and ``session_no``, with ``start_ts``, ``end_ts`` and the measures."""
 
     def summed(numbered: DataFrame) -> DataFrame:
         bounds = F.min(time).alias("start_ts"), F.max(time).alias("end_ts")
         return numbered.groupBy(*keys, "session_no").agg(*bounds, *measures)
 
-    salting = Salting.measure(events, keys)
-    instants = events.withColumns({"start_ts": F.col(time), "end_ts": F.col(time)})
-    sessions = summed(number_sessions(instants.where(~salting.is_hot()), keys, gap_seconds))
-    if not salting.has_hot_keys:
-        return sessions
+    def by_event(rows: DataFrame) -> DataFrame:
+        instants = rows.withColumns({"start_ts": F.col(time), "end_ts": F.col(time)})
+        return summed(number_sessions(instants, keys, gap_seconds))
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        slots = number_sessions(slot_spans(rows, keys, time, gap_seconds), keys, gap_seconds)
+        slotted = rows.withColumn("slot", time_slot(gap_seconds, time))
+        return summed(lookup(slotted, materialize(slots, "slots"), [*keys, "slot"]))
 
-    hot = events.where(salting.is_hot())
-    slots = number_sessions(slot_spans(hot, keys, time, gap_seconds), keys, gap_seconds)
-    slotted = hot.withColumn("slot", time_slot(gap_seconds, time))
-    return sessions.unionByName(summed(lookup(slotted, slots, [*keys, "slot"])))
+    return treat_hot_keys_apart(events, keys, ordinary=by_event, hot=by_slot)
 
 
 def successive_pairs(events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Pair each event with the one before it: the keys and the structs ``earlier`` and ``later``.
 
-    ``time`` is in seconds and unique within a key. The first window pairs events within a day.
-    The second sees only each day's first event, and pairs it with the end of the day before.
+    ``time`` is in seconds and unique within a key.
     """
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     event = F.struct(time, value)
-    paired = events.withColumn("_day", time_slot(SECONDS_PER_DAY, time)).select(
-        *keys,
-        "_day",
-        F.lag(event).over(in_day).alias("earlier"),
-        event.alias("later"),
-        F.last(event).over(whole_day).alias("_closing"),
-    )
-    overnight = paired.where(F.isnull("earlier")).withColumn(
-        "earlier", F.lag("_closing").over(Window.partitionBy(*keys).orderBy("_day"))
-    )
-    pairs = paired.unionByName(overnight).where(F.isnotnull("earlier"))
-    return pairs.select(*keys, "earlier", "later")
+
+    def by_event(rows: DataFrame) -> DataFrame:
+        earlier = F.lag(event).over(Window.partitionBy(*keys).orderBy(time))
+        return rows.select(*keys, earlier.alias("earlier"), event.alias("later"))
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        slotted = rows.withColumn("slot", time_slot(_PAIRING_SLOT_SECONDS, time))
+        in_slot = F.lag(event).over(Window.partitionBy(*keys, "slot").orderBy(time))
+        ends = slotted.groupBy(*keys, "slot").agg(
+            F.min(event).alias("opening"), F.max(event).alias("closing")
+        )
+        slot_before = F.lag("closing").over(Window.partitionBy(*keys).orderBy("slot"))
+        within = slotted.select(*keys, in_slot.alias("earlier"), event.alias("later"))
+        return within.union(ends.select(*keys, slot_before, "opening"))
+
+    pairs = treat_hot_keys_apart(events, keys, ordinary=by_event, hot=by_slot)
+    return pairs.where(F.isnotnull("earlier"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +90,19 @@ class Salting:
         return F.coalesce(*split, F.lit(1))
 
 
+def treat_hot_keys_apart(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The union of two plans for the same result: one for the ordinary keys, one for the hot."""
+    salting = Salting.measure(rows, keys)
+    if not salting.has_hot_keys:
+        return ordinary(rows)
+    return ordinary(rows.where(~salting.is_hot())).unionByName(hot(rows.where(salting.is_hot())))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size for ``table`` is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

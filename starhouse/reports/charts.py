@@ -10,6 +10,7 @@ from starhouse.functions.genres import distinct_genres
 from starhouse.functions.ratings import MIN_VOTES, is_vote, mean_from_totals, rounded_mean
 from starhouse.operators.ranking import number_rows, top_k, top_k_per_group
 from starhouse.reports.movies import movie_votes
+from starhouse.scratch import materialize
 
 
 def top_movies_per_genre(
@@ -30,27 +31,37 @@ def top_movies_per_genre(
 
 
 def monthly_chart(facts: DataFrame, movies: DataFrame, limit: int = 10) -> DataFrame:
-    """Each month's most-voted movies, with their place in the month before, however low."""
+    """Each month's most-voted movies, with their place in the month before, however low.
+
+    No month is ranked in full: a previous place is a count of the movies that were at least as
+    good. The chart has ``limit`` rows per month of the calendar, so it is safe to broadcast.
+    """
+    entry = ["month_start", "movie_id"]
     monthly = (
         facts.where(is_vote())
         .groupBy(month_start().alias("month_start"), "movie_id")
         .agg(F.count("*").alias("votes"), rounded_mean("rating").alias("avg_rating"))
         .join(movies.select("movie_id"), "movie_id")
     )
-    order = [F.desc("votes"), F.desc("avg_rating"), "movie_id"]
-    places = number_rows(monthly, order, "place", group=["month_start"])
-    previous = places.select(
+    monthly = materialize(monthly, "monthly-votes")
+    order = [-F.col("votes"), -F.col("avg_rating"), F.col("movie_id")]
+    chart = top_k_per_group(monthly, ["month_start"], order, limit)
+
+    month_before = monthly.select(
         F.add_months("month_start", 1).alias("month_start"),
         "movie_id",
-        F.col("place").alias("previous_place"),
+        F.struct(*order).alias("standing"),
     )
-    chart = (
-        places.where(F.col("place") <= limit)
-        .withColumn("place", F.col("place").cast("int"))
-        .join(previous, ["month_start", "movie_id"], "left")
-        .join(movies, "movie_id")
+    charted_before = month_before.join(F.broadcast(chart), entry, "left_semi")
+    previous_places = (
+        month_before.select("month_start", F.col("standing").alias("rival"))
+        .join(F.broadcast(charted_before), "month_start")
+        .where("rival <= standing")
+        .groupBy(*entry)
+        .agg(F.count("*").alias("previous_place"))
     )
-    return chart.select(
+    chart = chart.join(previous_places, entry, "left")
+    return movies.join(F.broadcast(chart), "movie_id").select(
         "month_start", "place", "movie_id", "title", "votes", "avg_rating", "previous_place"
     )
 

@@ -128,13 +128,13 @@ def _field(position: int) -> Column:
 
 def _convert(lines: DataFrame, columns: list[Column], csv_path: str, rejects: str) -> Conversion:
     # The order of lines decides conflicts in the load, so the CSV parts must keep it.
-    kept = lines.where("NOT rejected AND NOT skipped").select(*columns, "position")
+    kept = lines.where("NOT rejected AND NOT skipped").orderBy("position").select(*columns)
     left_out = Observation()
     tallies = [F.count_if(name).alias(name) for name in ("rejected", "skipped")]
     rejected = lines.observe(left_out, *tallies).where("rejected").select("line")
     written, _ = run_together(
         lines.sparkSession,
-        lambda: write_csv(kept.orderBy("position").drop("position"), csv_path),
+        lambda: write_csv(kept, csv_path),
         lambda: rejected.write.mode("overwrite").text(rejects),
     )
     conversion = Conversion(written, **left_out.get)

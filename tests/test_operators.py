@@ -114,9 +114,10 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark, other_users):
     assert_same_rows(sessions.where("user = 0"), expected)
 
 
-def test_successive_pairs_reach_across_days(spark):
+@pytest.mark.parametrize("other_keys", [1, 200], ids=["hot", "ordinary"])
+def test_successive_pairs_reach_across_time_slots(spark, other_keys):
     times = [-1, 0, 5, 86_399, 86_400, 900_000]
-    rows = [(1, time, 0) for time in times] + [(2, 3, 0)]
+    rows = [(1, time, 0) for time in times] + [(key + 2, 3, 0) for key in range(other_keys)]
     events = small_table(spark, "key int, time bigint, value int", rows)
     pairs = sequences.successive_pairs(events, ["key"], "time", "value")
     assert_same_rows(pairs.selectExpr("earlier.time AS a", "later.time AS b"), pairwise(times))

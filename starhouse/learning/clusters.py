@@ -23,10 +23,13 @@ def assign_clusters(
     rows, ends = materialize_observed(
         laid_out.sortWithinPartitions(key), "points", low=F.min(vector), high=F.max(vector)
     )
-    # MLlib fails on fewer than two distinct vectors.
     if ends["low"] == ends["high"]:
-        return rows.withColumn("cluster", F.lit(0)), [ends["low"]] if ends["low"] else []
-    points = rows.withColumn("features", array_to_vector(F.col(vector)))
-    model = KMeans(k=clusters, maxIter=iterations, predictionCol="cluster", seed=0).fit(points)
-    assigned = materialize(model.transform(points).drop("features"), "clusters")
-    return assigned, [centre.tolist() for centre in model.clusterCenters()]
+        # MLlib fails on fewer than two distinct vectors.
+        assigned = rows.withColumn("cluster", F.lit(0))
+        centres = [ends["low"]] if ends["low"] else []
+    else:
+        points = rows.withColumn("features", array_to_vector(F.col(vector)))
+        model = KMeans(k=clusters, maxIter=iterations, predictionCol="cluster", seed=0).fit(points)
+        assigned = model.transform(points).drop("features")
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return materialize(assigned, "clusters"), centres

@@ -18,12 +18,12 @@ from tests.compare import assert_same_rows, rows_of
 ENTRIES = "basket bigint, item bigint, weight double"
 
 
-@pytest.mark.parametrize("min_support", [1, 5])
-def test_tiled_counts_equal_plain_counts(spark, min_support):
+@pytest.mark.parametrize("min_support, repeats", [(1, 6), (5, 6), (12, 70)])
+def test_tiled_counts_equal_plain_counts(spark, min_support, repeats):
     chance = random.Random(min_support)
     baskets = [
         {item: chance.randrange(11) / 2 for item in sorted(chance.sample(range(-3, 17), size))}
-        for size in [20, 19, 17, 15, 14, 14, *[1, 2, 3, 5] * 6]
+        for size in [20, 19, 17, 15, 14, 14, *[1, 2, 3, 5] * repeats]
     ]
     entries = [(n, *entry) for n, basket in enumerate(baskets) for entry in basket.items()]
     together = Cooccurrence(small_table(spark, ENTRIES, entries), min_support, tile_items=4)
@@ -41,10 +41,11 @@ def test_tiled_counts_equal_plain_counts(spark, min_support):
     assert_same_rows(together.triples(), frequent(3))
 
 
-def test_a_basket_that_holds_everything_is_counted_but_never_paired(spark):
-    everything = spark.range(200_000).selectExpr("-1L", "id", "1")
+@pytest.mark.parametrize("size", [200_000, 50_000])
+def test_huge_baskets_that_cannot_qualify_a_pair_are_counted_but_never_paired(spark, size):
+    huge = spark.range(200_000).selectExpr(f"-1 - id div {size}", "id", "1")
     couples = spark.range(200_000).selectExpr("id div 2", "id", "1")
-    pairs = Cooccurrence(everything.union(couples), min_support=2).pairs()
+    pairs = Cooccurrence(huge.union(couples), min_support=2).pairs()
     assert rows_of(pairs.groupBy("support").count()) == [(2, 100_000)]
 
 

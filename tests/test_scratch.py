@@ -1,10 +1,13 @@
-"""Where working tables go."""
+"""Where working tables go, and what they protect against."""
 
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse import scratch
+from starhouse.graph.bipartite import RatingGraph
+from tests.compare import assert_same_rows
 
 
 def session_without_checkpoints(master):
@@ -21,6 +24,20 @@ def test_working_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_an_iteration_survives_the_loss_of_all_cached_blocks(spark):
+    links = spark.range(12).selectExpr("id div 3 AS user_id", "id % 3 AS movie_id")
+    with RatingGraph(links) as graph:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+        cached = list(spark._jsc.getPersistentRDDs())
+        newest = spark._jvm.org.apache.spark.storage.RDDBlockId(max(cached), 0)
+        assert blocks.getStatus(newest).isDefined()
+        for rdd_id in cached:
+            blocks.removeRdd(rdd_id)
+        assert blocks.getStatus(newest).isEmpty()
+        raters = graph.to_movies(spark.range(4).toDF("user_id"), F.count("*"))
+        assert_same_rows(raters, [(0, 4), (1, 4), (2, 4)])
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,10 +16,12 @@ from starhouse.plans.delivery import STAGES, run_delivery
 from starhouse.registry import named_queries
 from starhouse.reports import daily, rankings
 from starhouse.session import build_session
+from starhouse.sources.database import Database
 from starhouse.sources.files import require_paths
+from starhouse.sources.json_files import write_json
 from starhouse.sources.parquet import write_table
 from starhouse.sources.raw import RawZone
-from starhouse.warehouse import compaction
+from starhouse.warehouse import compaction, transfer
 from starhouse.warehouse.store import Warehouse
 
 RANKINGS = {
@@ -27,6 +29,7 @@ RANKINGS = {
     "titles": rankings.top_titles,
     "genres": rankings.top_genres,
 }
+WRITERS = {"parquet": write_table, "json": write_json}
 PREVIEW_ROWS = 50
 
 
@@ -54,6 +57,23 @@ def convert(args: argparse.Namespace) -> int:
     return 0
 
 
+def adopt(args: argparse.Namespace) -> int:
+    """Copy a warehouse out of a relational database, and show the copy's control totals."""
+    database = Database(args.url, connections=args.connections)
+    copy = transfer.import_database(build_session(), database, args.warehouse)
+    transfer.control_totals(copy.facts.read(), copy.movies.read(), copy.users.read()).show()
+    return 0
+
+
+def export(args: argparse.Namespace) -> int:
+    """Write a warehouse as the two CSV files that another installation can ingest."""
+    warehouse = _existing_warehouse(args)
+    paths = f"{args.output}/ratings.csv", f"{args.output}/movies.csv"
+    transfer.export_csv(warehouse.facts.read(), warehouse.movies.read(), *paths)
+    print(*paths, sep="\n")
+    return 0
+
+
 def compact(args: argparse.Namespace) -> int:
     """Rewrite the months of the fact table that loads have left in many small files."""
     months = compaction.compact(_existing_warehouse(args).facts)
@@ -65,18 +85,18 @@ def top(args: argparse.Namespace) -> int:
     """Rank the best-rated movies, titles or genres of a warehouse."""
     warehouse = _existing_warehouse(args)
     facts, movies = warehouse.facts.read(args.since), warehouse.movies.read()
-    return _emit(RANKINGS[args.what](facts, movies, args.limit, args.min_votes), args.output)
+    return _emit(RANKINGS[args.what](facts, movies, args.limit, args.min_votes), args)
 
 
 def series(args: argparse.Namespace) -> int:
     """Give ratings, active users and mean rating per day, from the stored daily metrics."""
     metrics = _existing_warehouse(args).daily_metrics.read()
-    return _emit(daily.daily_series(metrics, args.since), args.output)
+    return _emit(daily.daily_series(metrics, args.since), args)
 
 
 def query(args: argparse.Namespace) -> int:
     """Run a named query over a folder of Parquet tables."""
-    return _emit(named_queries()[args.name](build_session(), args.data), args.output)
+    return _emit(named_queries()[args.name](build_session(), args.data), args)
 
 
 def queries(_: argparse.Namespace) -> int:
@@ -92,9 +112,9 @@ def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
-def _emit(rows: DataFrame, output: str | None) -> int:
-    if output:
-        write_table(rows, output)
+def _emit(rows: DataFrame, args: argparse.Namespace) -> int:
+    if args.output:
+        WRITERS[args.format](rows, args.output)
     else:
         rows.show(PREVIEW_ROWS, truncate=60)
     return 0
@@ -108,12 +128,13 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(handler.__name__, help=handler.__doc__)
         sub.description = handler.__doc__
         sub.set_defaults(handler=handler)
-        if handler in (run, compact, top, series):
+        if handler in (run, adopt, export, compact, top, series):
             sub.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         if handler in (top, series):
             sub.add_argument("--since", type=date.fromisoformat, help="first day, as YYYY-MM-DD")
         if handler in (top, series, query):
-            sub.add_argument("--output", help="write a new Parquet table instead of a preview")
+            sub.add_argument("--output", help="write all rows to this folder instead of a preview")
+            sub.add_argument("--format", choices=WRITERS, default="parquet")
         return sub
 
     sub = command(run)
@@ -133,6 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--vocabulary", help="the genre names, if not the standard ones")
     sub.add_argument("--output", required=True, help="folder for the CSVs and rejected lines")
 
+    sub = command(adopt)
+    sub.add_argument("--url", required=True, help="JDBC address; its jar must be on Spark's path")
+    sub.add_argument("--connections", type=int, default=Database.connections)
+
+    command(export).add_argument("--output", required=True, help="folder for the two CSVs")
     command(compact)
     sub = command(top)
     sub.add_argument("what", choices=RANKINGS)
@@ -155,5 +181,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starhouse").setLevel(logging.INFO)
     try:
         return args.handler(args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, ValueError) as problem:
         parser.error(str(problem))

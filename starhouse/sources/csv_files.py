@@ -123,11 +123,10 @@ def _spark_names(header: Header) -> list[str]:
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
-    """Replace the folder at ``path`` with CSV parts that each have a header; return the rows."""
+    """Replace the output at ``path`` with CSV parts that each have a header; count the rows."""
     observed, counter = counted(rows)
-    observed.write.csv(
+    files.replacing(observed, path).csv(
         path,
-        mode="overwrite",
         header=True,
         escape='"',
         emptyValue="",

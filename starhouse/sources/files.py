@@ -8,9 +8,12 @@ from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+# What a write leaves in its folder: parts, markers and their checksums.
+_OUTPUT_FILE = re.compile(r"\.?(part-|_).*")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -76,6 +79,18 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         stream.write(bytearray(f"{line}\n", "utf-8"))
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and nothing else.
+
+    Spark's overwrite empties whatever folder it is given, so a mistyped path is refused here.
+    """
+    names = child_names(rows.sparkSession, path)
+    foreign = [name for name in names if not _OUTPUT_FILE.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+    return rows.write.mode("overwrite")
+
+
 class OwnFolder:
     """A folder under a fresh name: the only kind of path that the library ever removes."""
 

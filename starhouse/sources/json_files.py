@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starhouse.sources.files import replacing
+
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the folder at ``path`` with the rows, and return a scan of it with their schema.
+    """Replace the output at ``path`` with the rows, and return a scan of it with their schema.
 
     Nulls are written out, so that every object has the same members.
     """
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    replacing(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")

@@ -46,8 +46,8 @@ def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
 
     An existing path is an error, unless the caller asks to ``replace`` it.
     """
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite" if replace else "errorifexists")
+    writer = files.replacing(rows, path) if replace else rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 

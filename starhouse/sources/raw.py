@@ -103,6 +103,6 @@ class RawZone:
 
     def _replace(self, path: str, rows: DataFrame, headers: list[Header]) -> int:
         observed, counter = counted(rows)
-        observed.write.parquet(path, mode="overwrite")
+        files.replacing(observed, path).parquet(path)
         files.write_line(self._spark, f"{path}/{_HEADERS_FILE}", json.dumps(headers))
         return counter.get["rows"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import run_together
-from starhouse.operators.merge import last_per_key
+from starhouse.operators.merge import last_per_key, upsert
 from starhouse.schemas import DIM_MOVIE, RATINGS_HEADER
 from starhouse.scratch import cached
 from starhouse.sources.csv_files import CsvInput
@@ -104,6 +104,10 @@ class MovieUpsert(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         current = self.movies.before(batch_id)
         arrived = batch.dropna(subset="movie_id").withColumnRenamed("row_id", "last_row_id")
-        rows = current.unionByName(arrived.select(*current.columns))
-        rows = rows.withColumn("streamed", F.isnotnull("last_row_id"))
-        self.movies.commit(batch_id, last_per_key(rows, ["movie_id"], ["streamed", "last_row_id"]))
+        applied = current.select("movie_id", F.col("last_row_id").alias("applied_row_id"))
+        newer = (
+            last_per_key(arrived, ["movie_id"], ["last_row_id"])
+            .join(applied, "movie_id", "left")
+            .where("applied_row_id IS NULL OR applied_row_id < last_row_id")
+        )
+        self.movies.commit(batch_id, upsert(current, newer, ["movie_id"], ["last_row_id"]))

@@ -16,7 +16,7 @@ from starhouse.sources.archive import Delivery
 from starhouse.sources.raw import RawZone
 from starhouse.warehouse.store import Warehouse
 from tests import frames
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 MOVIES = '''movieId,title,genres
 1,Old name,Drama
@@ -166,6 +166,21 @@ def test_the_command_line_ranks_a_warehouse(warehouse, capsys):
     assert "Drama" in capsys.readouterr().out
 
 
+def test_the_command_line_serves_json(spark, warehouse, tmp_path):
+    options = ["--since", "1970-01-03", "--output", f"{tmp_path}/days", "--format", "json"]
+    assert cli.main(["series", "--warehouse", warehouse.root, *options]) == 0
+    assert rows_of(spark.read.json(f"{tmp_path}/days").select("rating_date")) == [("1970-01-03",)]
+
+
+def test_another_installation_can_load_an_export(spark, warehouse, tables, tmp_path):
+    assert cli.main(["export", "--warehouse", warehouse.root, "--output", str(tmp_path)]) == 0
+    files = ["--ratings", f"{tmp_path}/ratings.csv", "--movies", f"{tmp_path}/movies.csv"]
+    assert cli.main(["run", *files, "--warehouse", f"{tmp_path}/other", "--split-ratings"]) == 0
+    other = Warehouse(spark, f"{tmp_path}/other")
+    assert_same_rows(other.facts.read(), rows_of(tables[0]))
+    assert_same_rows(other.movies.read(), rows_of(tables[1]))
+
+
 def test_the_command_line_describes_every_query(capsys):
     assert cli.main(["queries"]) == 0
     assert all(line.endswith(".") for line in capsys.readouterr().out.splitlines())

@@ -84,6 +84,13 @@ def test_written_csv_is_read_back_by_another_parser(spark, tmp_path):
     assert titles == {str(n): title or "" for n, title in enumerate(TITLES)}
 
 
+def test_an_export_never_replaces_a_folder_of_other_things(spark, tmp_path, file):
+    file("notes.txt", "keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_any_mix_of_awkward_characters_survives_both_formats(spark, tmp_path):
     characters = 'a",\\\n\r \t\0#\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
     texts = ["".join(text) for size in (1, 2, 3) for text in product(characters, repeat=size)]

@@ -7,6 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from starhouse.operators import sparse_product
 from starhouse.operators.components import connected_components
 from starhouse.operators.cooccurrence import Cooccurrence
 from starhouse.operators.edit_distance import one_edit_pairs
@@ -41,6 +42,19 @@ def test_tiled_counts_equal_plain_counts(spark, min_support, repeats):
     assert_same_rows(together.triples(), frequent(3))
 
 
+def test_blocks_and_passes_change_nothing_for_rare_items_or_for_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(sparse_product, "WORK_PER_BLOCK", 4_000)
+    monkeypatch.setattr(sparse_product, "PAIRS_PER_PASS", 300)
+    chance = random.Random(6)
+    baskets = [sorted({150, *chance.sample(range(300), 5)}) for _ in range(1_200)]
+    supports = Counter(item for basket in baskets for item in basket)
+    entries = [(n, i, 2.0, 0, 0, supports[i]) for n, basket in enumerate(baskets) for i in basket]
+    rows = small_table(spark, f"{ENTRIES}, scope bigint, mask bigint, support bigint", entries)
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = [(0, *pair, count, 4.0 * count) for pair, count in counts.items() if count >= 3]
+    assert_same_rows(sparse_product.frequent_products(rows, 3, tile_items=100), expected)
+
+
 @pytest.mark.parametrize("size", [200_000, 50_000])
 def test_huge_baskets_that_cannot_qualify_a_pair_are_counted_but_never_paired(spark, size):
     huge = spark.range(200_000).selectExpr(f"-1 - id div {size}", "id", "1")

@@ -114,7 +114,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     A table within the broadcast limit is left for Spark to broadcast. A larger one is joined by
     shuffle with the hot keys salted, at the price of one more pass over the keys of ``rows``.
-    Equal rows get equal salts, so aggregate copies first. ``how`` is an inner or a left join.
+    Equal rows get equal salts, so aggregate copies first. ``how`` must not be a right or full join.
     """
     return lookups(rows, [(table, keys)], how)
 
@@ -129,9 +129,10 @@ def lookups(
             joined = joined.join(table, list(keys), how)
             continue
         # Equal values of different types hash differently, and would be salted apart.
-        if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-            raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-        salting = Salting.measure(rows, keys)
-        spread = salting.spread(joined, by=rows.columns)
-        joined = spread.join(salting.replicate(table), salting.join_keys, how).drop(SALT)
+        common_types = rows.select(*keys).union(table.select(*keys)).dtypes
+        widened = {name: F.col(name).cast(kind) for name, kind in common_types}
+        salting = Salting.measure(rows.withColumns(widened), keys)
+        spread = salting.spread(joined.withColumns(widened), by=rows.columns)
+        copies = salting.replicate(table.withColumns(widened))
+        joined = spread.join(copies, salting.join_keys, how).drop(SALT)
     return joined

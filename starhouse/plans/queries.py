@@ -68,12 +68,13 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = Warehouse(spark, stopped.root)
     load.load_rows(restarted, tables.raw_ratings, tables.raw_movies)
+    finished_movies = restarted.movies.read()
+
     repeated = load.load_rows(restarted, tables.raw_ratings, tables.raw_movies)
-    if repeated.users or repeated.facts:
-        raise RuntimeError(f"repeating a finished load added rows: {repeated}")
-    return movie_reconciliation(
-        restarted.facts.read(), restarted.movies.read(), restarted.users.read()
-    )
+    movies = restarted.movies.read()
+    if repeated.users or repeated.facts or not movies.exceptAll(finished_movies).isEmpty():
+        raise RuntimeError("repeating a finished load changed the warehouse")
+    return movie_reconciliation(restarted.facts.read(), movies, restarted.users.read())
 
 
 def legacy_to_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:

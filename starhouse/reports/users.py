@@ -1,7 +1,7 @@
 """How users behave: profiles, favourite genres, sittings and retention.
 
-Facts are reduced to days, months, time slots or genres before any window by user, so the busiest
-account puts no more rows into a window than the calendar or the genre list has entries.
+A busy account's facts are reduced to days, months, time slots or genres before any window, so it
+puts no more rows into one than the calendar or the genre list has entries.
 """
 
 from __future__ import annotations

@@ -100,8 +100,7 @@ def test_a_small_table_is_broadcast_without_salting(spark):
 
 def test_keys_of_different_types_are_not_salted_apart(shuffling_spark):
     table = shuffling_spark.range(9).selectExpr("int(id) AS key")
-    with pytest.raises(TypeError, match="same types"):
-        skew.lookup(skewed(shuffling_spark), table, ["key"])
+    assert skew.lookup(skewed(shuffling_spark), table, ["key"]).where("key = 7").count() == 1_000
 
 
 @pytest.mark.parametrize("other_users", [0, 200], ids=["hot", "ordinary"])

@@ -1,8 +1,8 @@
 """Live rating sessions, which a late rating can extend or join.
 
-Spark's session windows need a watermark, which would drop late ratings, and they sort all events
-of a user in one task. Here each micro-batch is reduced to time slots, merged with just the stored
-sessions near it, and written as a log of the sessions that it opens and supersedes.
+Spark's session windows either drop late ratings or emit every session again in each micro-batch,
+and they sort all events of a user in one task. Here a micro-batch is reduced to time slots, merged
+with just the stored sessions near it, and logged as the sessions that it opens and supersedes.
 """
 
 from __future__ import annotations

@@ -46,19 +46,14 @@ def classify(raw_ratings: DataFrame, stored_keys: DataFrame) -> DataFrame:
 def load_with_quarantine(warehouse: Warehouse, raw_ratings: DataFrame) -> DataFrame:
     """Insert the good rows, quarantine the faulty ones, and return every row with its outcome.
 
-    The quarantine table is keyed by ``row_id``, so a rerun doubles nothing in either table.
+    A rerun doubles nothing in either table.
     """
     stored_keys = warehouse.create().facts.keys_near(as_facts(raw_ratings))
     rows = materialize(classify(raw_ratings, stored_keys), "outcomes")
-    faulty = raw_ratings.withColumn("reason", fault()).dropna(subset="reason")
-
-    path = quarantine_path(warehouse)
-    files.make_folder(warehouse.spark, path)
-    unseen = faulty.join(read_parquet(warehouse.spark, faulty.schema, path), "row_id", "left_anti")
     inserted = as_facts(rows.where("outcome = 'inserted'"))
     run_together(
         warehouse.spark,
-        lambda: unseen.write.parquet(path, mode="append"),
+        lambda: _set_aside(raw_ratings, quarantine_path(warehouse)),
         lambda: warehouse.users.insert(inserted),
     )
     warehouse.facts.append(inserted)
@@ -68,3 +63,12 @@ def load_with_quarantine(warehouse: Warehouse, raw_ratings: DataFrame) -> DataFr
 def quarantine_path(warehouse: Warehouse) -> str:
     """Where the quarantined rows are kept."""
     return f"{warehouse.root}/rating_quarantine"
+
+
+def _set_aside(raw_ratings: DataFrame, path: str) -> None:
+    faulty = raw_ratings.withColumn("reason", fault()).dropna(subset="reason")
+    files.make_folder(faulty.sparkSession, path)
+    # A later file at the same path has the same row ids, so the content is compared as well.
+    record = F.struct("row_id", *FACT_KEY, "rating")
+    kept = read_parquet(faulty.sparkSession, faulty.schema, path).select(record.alias("kept"))
+    faulty.join(kept, record == F.col("kept"), "left_anti").write.parquet(path, mode="append")

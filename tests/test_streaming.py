@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starhouse.registry import named_queries, sql_definitions
-from starhouse.streaming import loads, queries, replay, sessions
+from starhouse.sources import versioned
+from starhouse.streaming import aggregates, loads, queries, replay, sessions
 from starhouse.streaming.job import StreamJob
 from starhouse.streaming.sinks import LogTable
 from tests import frames
@@ -59,6 +60,26 @@ def test_a_late_rating_joins_two_sessions_in_a_new_process(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_running_stream_counts_each_key_once_and_keeps_few_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+
+    def arrive(user):
+        ratings = frames.raw_ratings(spark, [(0, 1, float(user), 0), (user, 1, 2.0, 0)], user)
+        return replay.publish(ratings, f"{tmp_path}/inbox")
+
+    job = aggregates.DailyMetrics(spark, f"{tmp_path}/job")
+    running = job.start(arrive(1), processingTime="0 seconds")
+    try:
+        running.processAllAvailable()
+        for user in (2, 3, 4):
+            arrive(user)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job.metrics().drop("rating_date"), [(5, 5, 1.8)])
+    assert len(list((tmp_path / "job" / "daily_metrics").iterdir())) == 2
+
+
 def test_an_older_movie_row_sent_again_does_not_undo_a_newer_one(spark, tmp_path):
     for batch_no, title in ((2, "Newer"), (1, "Older")):
         job = loads.MovieUpsert(frames.movies(spark, [(1, "Stored", None)]), f"{tmp_path}/job")

@@ -68,8 +68,8 @@ def restore_deliveries(ratings: DataFrame, movies: DataFrame, folder: str) -> li
     A file without records left nothing in its archive, and comes back as a bare header.
     """
     spark = ratings.sparkSession
-    headers = {f"{folder}/ratings": RATINGS_HEADER, f"{folder}/movies": MOVIES_HEADER}
-    ratings_folder, movies_folder = headers
+    ratings_folder, movies_folder = f"{folder}/ratings", f"{folder}/movies"
+    headers = {ratings_folder: RATINGS_HEADER, movies_folder: MOVIES_HEADER}
     run_together(
         spark,
         lambda: restore_csv(ratings, ratings_folder),

@@ -47,6 +47,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def literal(path: str) -> str:
     """The path for a Spark reader, which would take brackets and stars in it for a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -178,7 +178,8 @@ def _merged_spans(words: Words, first_words: np.ndarray, lengths: np.ndarray) ->
     continues[words.offsets] = False
     first = np.flatnonzero(is_hit & ~continues)
     end = np.flatnonzero(is_hit[:-1] & ~continues[1:]) + 1
-    columns = [first, end, *words.character_spans(first, end)]
+    origins = words.offsets[words.text_of(first)]
+    columns = [first - origins, end - origins, *words.character_spans(first, end)]
     spans = pa.StructArray.from_arrays(columns, ["first_word", "end_word", "start", "end"])
     return as_lists(spans, np.searchsorted(first, words.offsets))
 

@@ -193,12 +193,12 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A compressed file is never split, so its parts reach one task, in order."""
+    """A compressed file is never split, so the parts between its blank lines come in order."""
     parts = (
         (file.as_py(), part.as_py()) for batch in batches for file, part in zip(*batch.columns)
     )
     for _, of_file in groupby(parts, key=itemgetter(0)):
-        yield from _as_batches(parse_records(part for _, part in of_file))
+        yield from _as_batches(parse_records(part + BLANK_LINE for _, part in of_file))
 
 
 def _as_batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HEADER = re.compile(rb"\s*(\S.*?)\r\n\r\n", re.DOTALL)
+
 
 class Record(NamedTuple):
     """The header fields of a record, by lower-case name, and its content block."""
@@ -41,23 +44,30 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def parse_records(parts: Iterable[bytes]) -> Iterator[Record]:
-    """The records of a file that was split at its blank lines.
-
-    A block may hold blank lines too, so its parts are joined up to its stated length. A file that
-    is damaged or cut short raises ``ValueError``.
-    """
-    parts = iter(parts)
-    for header in parts:
-        fields = _parse_header(header)
-        length = int(fields["content-length"])
-        pieces, size = [], -len(BLANK_LINE)
-        while size < length and (piece := next(parts, None)) is not None:
-            pieces.append(piece)
-            size += len(BLANK_LINE) + len(piece)
-        if size != length:
-            raise ValueError(f"record {fields.get('warc-record-id')} is not {length} bytes long")
-        yield Record(fields, BLANK_LINE.join(pieces))
+def parse_records(chunks: Iterable[bytes]) -> Iterator[Record]:
+    """The records of a file that comes in chunks of any size. Damage raises ``ValueError``."""
+    unread, fields = bytearray(), None
+    for chunk in chunks:
+        unread += chunk
+        while fields or (header := _HEADER.match(unread)):
+            if not fields:
+                fields = _parse_header(header[1])
+                del unread[: header.end()]
+            length = int(fields["content-length"])
+            if len(unread) < length + len(BLANK_LINE):
+                break
+            if not unread.startswith(BLANK_LINE, length):
+                raise _wrong_length(fields)
+            yield Record(fields, bytes(unread[:length]))
+            del unread[: length + len(BLANK_LINE)]
+            fields = None
+    if fields or unread.strip():
+        raise _wrong_length(fields or _parse_header(unread.strip()))
+
+
+def _wrong_length(fields: dict[str, str]) -> ValueError:
+    name, length = fields.get("warc-record-id"), fields["content-length"]
+    return ValueError(f"record {name} is not {length} bytes long")
 
 
 def _parse_header(header: bytes) -> dict[str, str]:

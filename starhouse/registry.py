@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,10 @@ PACKAGES = (
 )
 
 
-def named_queries() -> dict[str, Query]:
+def named_queries(packages: Iterable[str] = PACKAGES) -> dict[str, Query]:
     """Every function of a package's ``queries`` module. Each takes a session and a data folder."""
     found = {}
-    for package in PACKAGES:
+    for package in packages:
         module = import_module(f"starhouse.{package}.queries")
         for name, member in vars(module).items():
             if inspect.isfunction(member) and member.__module__ == module.__name__:
@@ -36,12 +36,12 @@ def named_queries() -> dict[str, Query]:
     return {name: query for name, query in found.items() if not name.startswith("_")}
 
 
-def sql_definitions() -> dict[str, str]:
+def sql_definitions(packages: Iterable[str] = PACKAGES) -> dict[str, str]:
     """Plain DuckDB statements of what queries return, from each package's ``sql`` folder.
 
     They favour clarity over speed, and the tests compare the Spark jobs with them.
     """
-    folders = (resources.files(f"starhouse.{package}") / "sql" for package in PACKAGES)
+    folders = (resources.files(f"starhouse.{package}") / "sql" for package in packages)
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for folder in folders

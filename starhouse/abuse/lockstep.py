@@ -16,7 +16,7 @@ from starhouse.functions.ratings import is_vote
 from starhouse.operators.ranking import top_k_per_group
 from starhouse.operators.reshape import both_sides, both_ways
 from starhouse.operators.sequences import slot_spans
-from starhouse.operators.skew import lookup, lookups
+from starhouse.operators.skew import lookup, lookups, pair_join
 from starhouse.schemas import FACT_KEY
 from starhouse.scratch import materialize
 
@@ -86,7 +86,7 @@ def _open_matches(spans: DataFrame, seconds: int) -> DataFrame:
     """The distinct pairs and movies that match where neither user holds the movie back."""
     open_spans = spans.where("NOT held_back")
     return (
-        lookup(_side(open_spans, "_a"), _side(open_spans, "_b"), _CELL)
+        pair_join(_side(open_spans, "_a"), _side(open_spans, "_b"), _CELL)
         .where(_in_step(seconds) & (F.col("user_id_a") < F.col("user_id_b")))
         .select(*_PAIR, "movie_id")
         .distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.reshape import both_sides
-from starhouse.operators.skew import lookups
+from starhouse.operators.skew import lookups, pair_join
 from starhouse.scratch import materialize
 from starhouse.session import shuffle_partitions
 
@@ -23,10 +23,11 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
     prints = materialize(_fingerprints(rows.select(key, text).toDF("id", "text")), "fingerprints")
     cuts = prints.select("id", "at", "shortened")
     whole_texts = prints.where("at = 1").select("id", F.col("whole").alias("shortened"))
-    replaced = cuts.alias("x").join(cuts.alias("y"), ["shortened", "at"]).where("x.id < y.id")
-    deleted = cuts.alias("x").join(whole_texts.alias("y"), "shortened")
+    replaced = pair_join(cuts, cuts.withColumnRenamed("id", "other"), ["shortened", "at"])
+    replaced = replaced.where("id < other")
+    deleted = cuts.join(whole_texts.withColumnRenamed("id", "other"), "shortened")
 
-    match = [f"least(x.id, y.id) AS {key}_a", f"greatest(x.id, y.id) AS {key}_b", "at"]
+    match = [f"least(id, other) AS {key}_a", f"greatest(id, other) AS {key}_b", "at"]
     matches = replaced.selectExpr(*match).union(deleted.selectExpr(*match))
     pairs = matches.groupBy(f"{key}_a", f"{key}_b").agg(F.min("at").alias("at"))
     pairs = lookups(materialize(pairs, "matches"), both_sides(rows, key))

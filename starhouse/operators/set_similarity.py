@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.ranking import number_rows
 from starhouse.operators.reshape import suffixed
-from starhouse.operators.skew import lookup, lookups
+from starhouse.operators.skew import lookup, lookups, pair_join
 from starhouse.scratch import materialize
 
 # Each set is summed up in this many 64-bit words, with one bit set per token.
@@ -50,7 +50,7 @@ def jaccard_pairs(entries: DataFrame, threshold: float, min_size: int = 1) -> Da
     # Every bit in which two signatures differ proves a token that only one of the sets has.
     unshared = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in _WORDS)
     candidates = (
-        lookup(as_larger.withColumnRenamed("token_b", "token_a"), as_smaller, ["token_a"])
+        pair_join(as_larger.withColumnRenamed("token_b", "token_a"), as_smaller, ["token_a"])
         .where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
         .where(enough(F.least("rest_a", "rest_b"), size_a, size_b))
         .where(enough(size_a + size_b - unshared, 2 * size_a, 2 * size_b))

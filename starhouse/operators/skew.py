@@ -19,6 +19,9 @@ from starhouse.session import shuffle_partitions
 
 SALT = "_salt"
 
+# At 24 bytes each, this many keys are safe to broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 # Keys are counted in this many hash buckets, so measuring shuffles a histogram and not the keys.
 _BUCKETS = 65_536
 _SHARES_PER_PARTITION = 2
@@ -40,10 +43,11 @@ class Salting:
     buckets_by_ways: dict[int, list[int]]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find the buckets that exceed a fair share of ``rows``; at most 4,096 can."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], work: str | None = None) -> Salting:
+        """Find the buckets above a fair share of the rows, or of their ``work``; 4,096 at most."""
         shares = min(_SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SHARES)
-        histogram = rows.groupBy(_bucket(keys).alias("bucket")).count().toArrow().to_pydict()
+        load = (F.sum(work) if work else F.count("*")).alias("count")
+        histogram = rows.groupBy(_bucket(keys).alias("bucket")).agg(load).toArrow().to_pydict()
         fair_share = max(sum(histogram["count"]) / shares, 1)
         buckets_by_ways = defaultdict(list)
         for bucket, count in zip(histogram["bucket"], histogram["count"]):
@@ -136,3 +140,18 @@ def lookups(
         copies = salting.replicate(table.withColumns(widened))
         joined = spread.join(copies, salting.join_keys, how).drop(SALT)
     return joined
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, with the same types.
+
+    The work of a key is the product of its two counts, so it may be hot with few of the rows. Keys
+    are salted by that work, and the tasks are fixed, since small inputs would be merged into one.
+    """
+    sides = left.select(*keys, F.lit(1).alias("_left")).union(right.select(*keys, F.lit(0)))
+    n_left = F.sum("_left").cast("double")
+    work = sides.groupBy(*keys).agg(((n_left + 1) * (F.count("*") - n_left + 1)).alias("work"))
+    salting = Salting.measure(work, keys, "work")
+    layout = shuffle_partitions(left.sparkSession), *salting.join_keys
+    copies = salting.replicate(right).repartition(*layout).hint("merge")
+    return salting.spread(left).repartition(*layout).join(copies, salting.join_keys).drop(SALT)

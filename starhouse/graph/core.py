@@ -6,32 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.ratings import MIN_VOTES, is_vote
-from starhouse.graph.bipartite import RatingGraph, as_nodes
-from starhouse.scratch import materialize, materialize_counted
+from starhouse.operators.skew import MAX_BROADCAST_KEYS, lookup, lookups
+from starhouse.scratch import materialize_counted, materialize_observed
+
+_NODE = ["node_type", "node_id"]
 
 
 def rating_core(facts: DataFrame, min_links: int = MIN_VOTES) -> DataFrame:
     """The members of the largest subgraph in which every node has ``min_links`` links.
 
-    Each side is recounted against the survivors of the other. The survivors can only shrink, so
-    the core is reached as soon as a pass leaves the number of movies as it was.
+    Nodes with too few links leave in waves, and only their links are subtracted from their
+    neighbours. The link table is rewritten whenever half of it has gone, so waves get cheaper.
     """
-    core_links = F.count("*").alias("core_links")
-    survives = F.col("core_links") >= min_links
-    with RatingGraph(facts.where(is_vote()).select("user_id", "movie_id").distinct()) as graph:
-        movies, size = materialize_counted(
-            graph.links.groupBy("movie_id").agg(core_links).where(survives), "core"
+    voted = facts.where(is_vote()).select("user_id", "movie_id").distinct()
+    links, n_stored = materialize_counted(voted, "links")
+    degree = F.count("*")
+    nodes = _ends(links).groupBy(*_NODE).agg(degree.alias("core_links"), degree.alias("all_links"))
+    leaves = F.col("core_links") < min_links
+    while True:
+        nodes, totals = materialize_observed(
+            nodes, "core", leaving=F.count_if(leaves), links=F.sum("core_links") / 2
+        )
+        if not totals["leaving"]:
+            return nodes
+        if totals["links"] <= n_stored / 2:
+            links, n_stored = materialize_counted(_among(links, nodes), "links")
+
+        frontier = nodes.where(leaves).select(*_NODE)
+        if totals["leaving"] <= MAX_BROADCAST_KEYS:
+            cut = _ends(links).join(F.broadcast(frontier), _NODE)
+        else:
+            cut = lookup(_ends(links), frontier, _NODE)
+        lost = cut.groupBy("other_type", "other_id").count().toDF(*_NODE, "lost")
+        nodes = (
+            nodes.where(~leaves)
+            .join(lost, _NODE, "left")
+            .withColumn("core_links", F.col("core_links") - F.zeroifnull("lost"))
+            .drop("lost")
         )
-        previous_size = None
-        while size != previous_size:
-            previous_size = size
-            users = graph.to_users(movies, core_links).where(survives)
-            movies, size = materialize_counted(
-                graph.to_movies(users, core_links).where(survives), "core"
-            )
-        users = materialize(users, "core")
-
-    def with_all_links(members: DataFrame, side: str) -> DataFrame:
-        return members.join(graph.links.groupBy(side).agg(F.count("*").alias("all_links")), side)
-
-    return as_nodes(with_all_links(users, "user_id"), with_all_links(movies, "movie_id"))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    """Each link as seen from either end."""
+    return links.selectExpr(
+        """stack(2, 'user', user_id, 'movie', movie_id, 'movie', movie_id, 'user', user_id)
+           AS (node_type, node_id, other_type, other_id)"""
+    )
+
+
+def _among(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    def side(kind: str) -> tuple[DataFrame, list[str]]:
+        key = f"{kind}_id"
+        return nodes.where(F.col("node_type") == kind).select(F.col("node_id").alias(key)), [key]
+
+    return lookups(links, [side("user"), side("movie")], "left_semi")

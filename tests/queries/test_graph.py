@@ -88,3 +88,16 @@ def test_communities_rediscover_the_genres_that_they_never_saw(result, db):
     named_by_community = sum(max(count.values(), default=0) for count in counts.values())
     named_by_one_genre = max(sum(counts.values(), Counter()).values())
     assert named_by_community > 2 * named_by_one_genre
+
+
+@on("movie_communities", "medium", "odd")
+def test_no_community_reaches_beyond_the_component_of_its_leader(result, db):
+    graph, component = neighbours_of(db), {}
+    for start in graph:
+        reached = [] if start in component else [start]
+        for node in reached:
+            fresh = [other for other in graph[node] if other not in component]
+            component |= dict.fromkeys(fresh, start)
+            reached += fresh
+    for row in result.to_pylist():
+        assert component["movie", row["movie_id"]] == component["movie", row["community_id"]]

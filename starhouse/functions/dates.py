@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -31,6 +32,21 @@ def month_key(day: Column | str = "rating_date") -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def month_key_of(day: int) -> int:
+    """The ``month_key`` of a day that is counted from 1970, in whatever year it lies."""
+    years, month = divmod(int(np.datetime64(day, "D").astype("datetime64[M]").astype(int)), 12)
+    return (1970 + years) * 100 + month + 1
+
+
+def latest_day(facts: DataFrame) -> Column:
+    """The last ``rating_date`` as a constant; null without facts.
+
+    It is fetched as a number, because a time in milliseconds gives a year that Python cannot hold.
+    """
+    number = facts.agg(F.unix_date(F.max("rating_date"))).first()[0]
+    return F.date_from_unix_date(F.lit(number).cast("int"))
+
+
 def as_date(value: date | str | None) -> date | None:
     """A date parameter given as a date or as ISO text; absent or empty gives ``None``."""
     if not value:

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +30,15 @@ def unit(name: str, length: int) -> Column:
     """The vector scaled to length 1; a zero vector stays zero."""
     norm = F.sqrt(dot(name, name, length))
     return elementwise(lambda value: F.zeroifnull(F.try_divide(value, norm)), name, length)
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long vectors as the rows of a matrix."""
+    values = pc.list_flatten(vectors).to_numpy()
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of vectors."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -1,11 +1,13 @@
-"""K-means over an array column."""
+"""K-means over a column of dense or sparse vectors."""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starhouse.scratch import materialize, materialize_observed
 from starhouse.session import shuffle_partitions
@@ -16,20 +18,29 @@ def assign_clusters(
 ) -> tuple[DataFrame, list[list[float]]]:
     """The rows with their ``cluster``, numbered from 0, and the centres of the clusters.
 
-    There are fewer clusters than asked for if there are too few distinct vectors.
+    A vector is an array, or a struct of its ``size``, ``indices`` and ``values``. There are fewer
+    clusters than asked for if there are too few distinct vectors.
     """
     # The first centres are drawn by position, so a fixed layout makes the result repeatable.
     laid_out = rows.repartition(shuffle_partitions(rows.sparkSession), key)
     rows, ends = materialize_observed(
         laid_out.sortWithinPartitions(key), "points", low=F.min(vector), high=F.max(vector)
     )
+    points = rows.withColumn("features", _features(rows, vector))
     if ends["low"] == ends["high"]:
         # MLlib fails on fewer than two distinct vectors.
         assigned = rows.withColumn("cluster", F.lit(0))
-        centres = [ends["low"]] if ends["low"] else []
+        centres = [point.features.toArray().tolist() for point in points.take(1)]
     else:
-        points = rows.withColumn("features", array_to_vector(F.col(vector)))
         model = KMeans(k=clusters, maxIter=iterations, predictionCol="cluster", seed=0).fit(points)
         assigned = model.transform(points).drop("features")
         centres = [centre.tolist() for centre in model.clusterCenters()]
     return materialize(assigned, "clusters"), centres
+
+
+def _features(rows: DataFrame, vector: str) -> Column:
+    if not isinstance(rows.schema[vector].dataType, StructType):
+        return array_to_vector(F.col(vector))
+    # No function builds a sparse MLlib vector, but the JSON reader knows how one is stored.
+    stored = F.struct(F.col(vector).withField("type", F.lit(0)).alias("vector"))
+    return F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]

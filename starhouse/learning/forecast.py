@@ -7,17 +7,15 @@ weekly rhythm is common and stable; the volume is the genre's own and fades fast
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions.dates import latest_day
 from starhouse.functions.genres import distinct_genres
 from starhouse.functions.ratings import is_vote
+from starhouse.learning.measures import write_measures
 from starhouse.scratch import materialize, materialize_observed
 
-logger = logging.getLogger(__name__)
-
 # The weight that a week keeps with each further week of age.
 VOLUME_DECAY = 0.75
 RHYTHM_DECAY = 0.97
@@ -25,12 +23,14 @@ RHYTHM_DECAY = 0.97
 WEEK_DAYS = 7
 
 
-def forecast_genre_votes(facts: DataFrame, movies: DataFrame, horizon_days: int = 28) -> DataFrame:
+def forecast_genre_votes(
+    facts: DataFrame, movies: DataFrame, measures_path: str, horizon_days: int = 28
+) -> DataFrame:
     """Forecast the last ``horizon_days`` of the facts from the days before, beside the true votes.
 
-    Logs the absolute error beside that of repeating the last week before the horizon.
+    The absolute error goes to ``measures_path``, with that of repeating the last week before.
     """
-    last_day = F.lit(facts.agg(F.max("rating_date")).first()[0]).cast("date")
+    last_day = latest_day(facts)
     start = F.date_sub(last_day, horizon_days - 1)
     daily = (
         facts.where(is_vote())
@@ -56,9 +56,13 @@ def forecast_genre_votes(facts: DataFrame, movies: DataFrame, horizon_days: int
             F.col("last_week")[weekday].alias("repeated"),
         )
     )
-    errors = {name: F.sum(F.abs(F.col(name) - F.col("votes"))) for name in ("forecast", "repeated")}
-    rows, totals = materialize_observed(rows, "forecast", **errors)
-    logger.info("absolute error: %(forecast)s; of the repeated week: %(repeated)s", totals)
+    rows, errors = materialize_observed(
+        rows,
+        "forecast",
+        error=F.expr("sum(abs(forecast - votes))"),
+        baseline_error=F.expr("sum(abs(repeated - votes))"),
+    )
+    write_measures(facts.sparkSession, measures_path, **errors)
     return rows.drop("repeated")
 
 

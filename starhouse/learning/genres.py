@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.genres import named_genres
 from starhouse.functions.ratings import MIN_VOTES, is_vote
-from starhouse.operators.ranking import top_k_per_group
-from starhouse.operators.skew import lookup
-from starhouse.scratch import materialize
+from starhouse.operators.ranking import number_rows, top_k_per_group
+from starhouse.operators.reshape import union_all
+from starhouse.operators.skew import lookup, lookups
+from starhouse.scratch import materialize, materialize_observed
 from starhouse.sources.parquet import write_table
 
 # A voter spreads this much weight over their movies, so a prolific one has no more say.
@@ -31,31 +32,39 @@ def predict_genres(facts: DataFrame, movies: DataFrame, min_voters: int = MIN_VO
         .select("movie_id", "genres", F.zeroifnull("count").alias("voters"))
     )
     catalog = materialize(catalog, "catalog")
-    overall = (
+    volumes = (
         catalog.select(F.explode("genres").alias("genre"), "voters")
         .groupBy("genre")
         .agg(F.sum(F.col("voters") + 1).alias("volume"))
-        .agg(F.collect_list(F.struct("genre", "volume")))
+    )
+    volumes, sums = materialize_observed(
+        number_rows(volumes, [F.desc("volume"), "genre"], "rank"), "volumes", all=F.sum("volume")
+    )
+    known = catalog.where(F.col("voters") >= min_voters)
+
+    # Without evidence the largest genre wins, once the movie's own part is taken out. It is among
+    # the first few, since that part lowers only the movie's own genres.
+    ranks = F.sequence(F.lit(1), F.size("genres").cast("long") + 1)
+    fallbacks = lookup(known.select("movie_id", F.explode(ranks).alias("rank")), volumes, ["rank"])
+    options = (
+        union_all([_evidence(pairs, catalog), fallbacks])
+        .groupBy("movie_id", "genre")
+        .agg(F.max("evidence").alias("evidence"), F.max("own_part").alias("own_part"))
     )
 
-    movie = Window.partitionBy("movie_id")
+    movie, own_volume = Window.partitionBy("movie_id"), F.col("voters") + 1
     own = F.array_contains("genres", F.col("genre")).cast("long")
-    expected_share = F.try_divide("volume", F.sum("volume").over(movie))
+    expected_share = F.try_divide("volume", (sums["all"] or 0) - F.size("genres") * own_volume)
     options = (
-        catalog.where(F.col("voters") >= min_voters)
-        .withColumn("overall", overall.scalar())
-        .select(*catalog.columns, F.inline("overall"))
-        .join(_evidence(pairs, catalog), ["movie_id", "genre"], "left")
+        lookups(materialize(options, "options"), [(volumes, ["genre"]), (known, ["movie_id"])])
         .withColumn("evidence", F.zeroifnull(F.col("evidence") - own * F.col("own_part")))
-        .withColumn("volume", F.col("volume") - own * (F.col("voters") + 1))
+        .withColumn("volume", F.col("volume") - own * own_volume)
         .withColumn("excess", F.col("evidence") - F.sum("evidence").over(movie) * expected_share)
     )
     order = [(F.col("volume") > 0).desc(), F.desc("excess"), F.desc("volume"), "genre"]
     best = top_k_per_group(options, ["movie_id"], order, 1).select("movie_id", "genre")
-    return (
-        catalog.where(F.col("voters") >= min_voters)
-        .join(best, "movie_id", "left")
-        .selectExpr("movie_id", "voters", "size(genres) > 0 labelled", "genre predicted_genre")
+    return known.join(best, "movie_id", "left").selectExpr(
+        "movie_id", "voters", "size(genres) > 0 AS labelled", "genre AS predicted_genre"
     )
 
 

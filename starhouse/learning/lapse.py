@@ -6,7 +6,6 @@ cutoff. Nothing from the cutoff on reaches it.
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,17 +14,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.learning.measures import write_measures
 from starhouse.scratch import materialize, materialize_observed
 
-logger = logging.getLogger(__name__)
-
 RECENT_DAYS = 30
 
 
-def predict_lapses(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> DataFrame:
+def predict_lapses(
+    facts: DataFrame, cutoff: date, measures_path: str, horizon_days: int = 180
+) -> DataFrame:
     """The users active in the horizon before ``cutoff``, and their risk of missing the next.
 
-    ``lapsed`` is what then happened. The area under the ROC curve is logged.
+    ``lapsed`` is what then happened. The area under the ROC curve goes to ``measures_path``.
     """
     visits = materialize(facts.groupBy("user_id", "rating_date").count(), "visits")
     known = visits.where(F.col("rating_date") < cutoff)
@@ -34,8 +34,8 @@ def predict_lapses(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> D
         "user_id", "days_idle", "lapsed", probability.alias("lapse_probability")
     )
     predictions, outcomes = materialize_observed(predictions, "lapses", **_outcome_counts())
-    if all(outcomes.values()):
-        logger.info("area under the ROC curve: %.4f", roc_area(predictions))
+    area = roc_area(predictions) if all(outcomes.values()) else None
+    write_measures(facts.sparkSession, measures_path, roc_area=area)
     return predictions
 
 

@@ -30,7 +30,7 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare rating models on the last three quarters in turn, and keep the best."""
+    """Compare rating models on the last three twentieths of the votes in turn, and keep the best."""
     model_path = scratch_folder(spark, "rating-model")
     return selection.select_model(Tables(spark, data_dir).facts, model_path)
 
@@ -55,7 +55,8 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which users active in the first half of 1999 stay away for the next 180 days."""
-    return lapse.predict_lapses(Tables(spark, data_dir).facts, CUTOFF)
+    path = scratch_folder(spark, "lapse-measures")
+    return lapse.predict_lapses(Tables(spark, data_dir).facts, CUTOFF, path)
 
 
 def missing_genre_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +67,5 @@ def missing_genre_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last four weeks of daily votes per genre, beside what happened."""
-    tables = Tables(spark, data_dir)
-    return forecast.forecast_genre_votes(tables.facts, tables.movies)
+    tables, path = Tables(spark, data_dir), scratch_folder(spark, "forecast-measures")
+    return forecast.forecast_genre_votes(tables.facts, tables.movies, path)

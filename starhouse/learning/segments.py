@@ -7,49 +7,73 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.genres import named_genres
 from starhouse.functions.ratings import is_vote
-from starhouse.functions.vectors import elementwise
 from starhouse.learning.clusters import assign_clusters
+from starhouse.operators.ranking import number_rows
 from starhouse.operators.skew import lookup
+from starhouse.scratch import materialize_counted
 from starhouse.sources.parquet import write_table
 
-# Each genre is a dimension; a catalog with more has free text in its genre lists.
-MAX_GENRES = 1_000
-
 
 def taste_segments(
     facts: DataFrame, movies: DataFrame, summary_path: str, segments: int = 8, min_movies: int = 10
 ) -> DataFrame:
     """Each user with enough movies, their segment, and their distance from its mean mix.
 
-    The size and the mean mix of each segment are written to a new table at ``summary_path``.
+    A new table at ``summary_path`` gets a row per segment and genre, with the segment's ``users``
+    and their ``mean_share`` of the genre. Mixes are sparse, so any number of genres will do.
     """
     catalog = movies.select("movie_id", named_genres().alias("genres")).where("size(genres) > 0")
-    genres = _vocabulary(catalog)
-    shares = [F.count_if(F.array_contains("genres", name)) / F.sum("size") for name in genres]
-    rated = facts.where(is_vote()).select("user_id", "movie_id").distinct()
-    mixes = (
-        lookup(rated, catalog.withColumn("size", F.size("genres")), ["movie_id"])
-        .groupBy("user_id")
-        .agg(F.count("*").alias("movies"), F.array(*shares).cast("array<double>").alias("mix"))
-        .where(F.col("movies") >= min_movies)
-    )
+    names = catalog.select(F.explode("genres").alias("genre")).distinct()
+    genres = number_rows(names, ["genre"], "number").selectExpr("genre", "int(number - 1) AS index")
+    genres, n_genres = materialize_counted(genres, "genres")
+    mixes = _mixes(facts, catalog, genres, n_genres).where(F.col("movies") >= min_movies)
     users, _ = assign_clusters(mixes, "user_id", "mix", segments, iterations=30)
     users = users.withColumnRenamed("cluster", "segment")
 
-    summary = users.groupBy("segment").agg(
-        F.count("*").alias("users"),
-        F.lit(genres).cast("array<string>").alias("genres"),
-        elementwise(F.avg, "mix", len(genres)).cast("array<double>").alias("mean_mix"),
+    entries = F.inline(F.arrays_zip("mix.indices", "mix.values")).alias("index", "share")
+    shares = users.select("user_id", "movies", "segment", entries)
+    sizes = users.groupBy("segment").agg(F.count("*").alias("users"))
+    summary = (
+        shares.groupBy("segment", "index")
+        .agg(F.sum("share").alias("total"))
+        .join(F.broadcast(sizes), "segment")
+        .join(genres, "index")
+        .selectExpr("segment", "users", "index", "genre", "total / users AS mean_share")
     )
-    squares = F.zip_with("mix", "mean_mix", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term))
-    return users.join(F.broadcast(write_table(summary, summary_path)), "segment").select(
-        "user_id", "movies", "segment", distance.alias("distance")
+    summary = write_table(summary, summary_path)
+
+    # The genres that a user lacks add the mean's own squares to the distance.
+    mean_squares = F.sum(F.col("mean_share") ** 2)
+    whole = summary.groupBy("segment").agg(mean_squares.alias("whole"))
+    distance = F.expr("sqrt(own + greatest(whole - shared, 0)) AS distance")
+    return (
+        lookup(shares, summary, ["segment", "index"])
+        .groupBy("user_id", "movies", "segment")
+        .agg(F.expr("sum(pow(share - mean_share, 2)) AS own"), mean_squares.alias("shared"))
+        .join(F.broadcast(whole), "segment")
+        .select("user_id", "movies", "segment", distance)
     )
 
 
-def _vocabulary(catalog: DataFrame) -> list[str]:
-    names = catalog.select(F.explode("genres")).distinct().take(MAX_GENRES + 1)
-    if len(names) > MAX_GENRES:
-        raise ValueError(f"the catalog names more than {MAX_GENRES} genres")
-    return sorted(name for (name,) in names)
+def _mixes(facts: DataFrame, catalog: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
+    """Each user's number of ``movies`` with a genre, and the genres' shares as a sparse ``mix``."""
+    rated = facts.where(is_vote()).select("user_id", "movie_id").distinct()
+    placed = catalog.select("movie_id", F.posexplode("genres").alias("place", "genre"))
+    # A movie is in one row per genre; its first rows count the movies.
+    counts = (
+        lookup(rated, lookup(placed, genres, ["genre"]).drop("genre"), ["movie_id"])
+        .groupBy("user_id", "index")
+        .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("first_rows"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("first_rows").alias("movies"),
+            F.sum("count").alias("total"),
+            F.sort_array(F.collect_list(F.struct("index", "count"))).alias("entries"),
+        )
+    )
+    mix = F.struct(
+        F.lit(n_genres).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.transform("entries.count", lambda count: count / F.col("total")).alias("values"),
+    )
+    return counts.select("user_id", "movies", mix.alias("mix"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import month_start
+from starhouse.functions.dates import latest_day, month_start
 from starhouse.functions.genres import distinct_genres
 from starhouse.functions.ratings import MIN_VOTES, is_vote, mean_from_totals, rounded_mean
 from starhouse.operators.ranking import number_rows, top_k, top_k_per_group
@@ -84,7 +84,7 @@ def trending_movies(
     ``damping`` users are added to both periods, so that growth from one to three is no trend.
     """
     # As a literal, the last day reaches the scan, which then skips all but two periods.
-    last_day = F.lit(facts.agg(F.max("rating_date")).first()[0]).cast("date")
+    last_day = latest_day(facts)
     is_recent = F.col("rating_date") > F.date_sub(last_day, days)
     growth = (F.col("recent_users") + damping) / (F.col("earlier_users") + damping)
     audiences = (

@@ -19,6 +19,18 @@ def on(query: str, *datasets: str) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("query, dataset", [(query, d) for d in datasets or DATASETS])
 
 
+def spy(monkeypatch: pytest.MonkeyPatch, owner: object, name: str) -> list:
+    """A list that collects what a module's function, or an object's method, returns from now on."""
+    results, original = [], getattr(owner, name)
+
+    def recording(*arguments: object, **options: object) -> object:
+        results.append(original(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, recording)
+    return results
+
+
 def facts(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Facts from tuples of user, movie, rating and seconds."""
     return small_table(spark, schemas.FACT_RATING, [(*row, utc_day(row[3])) for row in rows])

@@ -1,9 +1,14 @@
 """The learned queries cover the right rows on any data, and beat their baselines on enough."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from starhouse.abuse.queries import fake_account_scores
+from starhouse.learning.measures import read_measures
 from starhouse.registry import sql_definitions
+from starhouse.scratch import scratch_root
 from tests.compare import assert_same_rows
 from tests.frames import on
 
@@ -36,6 +41,17 @@ def sql(db, result):
     return lambda statement: db.sql(statement).fetchall()
 
 
+@pytest.fixture
+def reported(spark, result):
+    """The tables of measures that the queries have finished writing, under a name pattern."""
+
+    def read(pattern):
+        markers = Path(scratch_root(spark)).glob(f"{pattern}/_SUCCESS")
+        return [read_measures(spark, str(marker.parent)) for marker in markers]
+
+    return read
+
+
 def assert_ranked(result, owner, entry, score):
     for _, rows in result.to_pandas().sort_values("place").groupby(owner):
         assert list(rows.place) == list(range(1, len(rows) + 1))
@@ -58,12 +74,14 @@ def test_every_later_vote_gets_a_prediction_in_range(result, sql):
 
 
 @on("rating_prediction", "medium")
-def test_predictions_beat_the_training_mean(sql):
-    [(ratio,)] = sql("""
-        SELECT sqrt(avg((rating - predicted) ** 2) / avg((rating - mean) ** 2))
+def test_predictions_beat_the_training_mean(sql, reported):
+    [(error, baseline)] = sql("""
+        SELECT sqrt(avg((rating - predicted) ** 2)), sqrt(avg((rating - mean) ** 2))
         FROM result, (SELECT avg(rating) AS mean FROM votes WHERE rating_date < cutoff())
     """)
-    assert ratio < 0.86
+    assert error < 0.86 * baseline
+    measures = {"rmse": error, "baseline_rmse": baseline}
+    assert pytest.approx(measures) in reported("rating-model-*/measures")
 
 
 @on("rating_model_selection")
@@ -74,9 +92,15 @@ def test_the_model_with_the_lowest_mean_error_is_chosen(result, sql):
     per_candidate = scores.groupby(["damping", "rank", "regularization"]).rmse.transform("mean")
     assert np.allclose(scores.mean_rmse, per_candidate)
     assert not sql("""
-        SELECT * FROM result WHERE test_votes <> (
-            SELECT count(*) FROM votes WHERE rating_date - test_start BETWEEN 0 AND 89)
+        WITH folds AS (
+            SELECT test_start, lead(test_start, 1, 'infinity') OVER (ORDER BY test_start) AS next
+            FROM result GROUP BY test_start
+        )
+        SELECT * FROM result JOIN folds USING (test_start) WHERE test_votes <> (
+            SELECT count(*) FROM votes WHERE rating_date >= test_start AND rating_date < next)
     """)
+    [(n_votes,)] = sql("SELECT count(*) FROM votes")
+    assert scores.test_votes.between(0.04 * n_votes, 0.06 * n_votes).all()
 
 
 @on("user_recommendations", *ANY_DATA)
@@ -89,7 +113,7 @@ def test_every_liker_gets_ten_unseen_movies_or_all_that_are_left(result, sql):
 
 
 @on("user_recommendations", "medium")
-def test_recommendations_beat_the_most_liked_movies(sql):
+def test_recommendations_beat_the_most_liked_movies(sql, reported):
     [(personal, baseline)] = sql("""
         WITH later AS (SELECT * FROM votes WHERE rating >= 4 AND rating_date >= cutoff()),
         popular AS (
@@ -100,6 +124,7 @@ def test_recommendations_beat_the_most_liked_movies(sql):
                (SELECT count(*) FROM popular SEMI JOIN later USING (user_id, movie_id))
     """)
     assert personal > 1.2 * baseline
+    assert {"hits": personal, "baseline_hits": baseline} in reported("recommendations-*/measures")
 
 
 @on("learned_similar_movies", *ANY_DATA)
@@ -174,12 +199,13 @@ def test_every_recent_user_gets_a_probability(result, sql):
 
 
 @on("user_lapse_prediction", "medium")
-def test_lapsed_users_get_higher_probabilities(sql):
+def test_lapsed_users_get_higher_probabilities(sql, reported):
     [(area,)] = sql("""
         SELECT avg((sign(gone.lapse_probability - stayed.lapse_probability) + 1) / 2)
         FROM result gone, result stayed WHERE gone.lapsed AND NOT stayed.lapsed
     """)
     assert area > 0.8
+    assert pytest.approx({"roc_area": area}) in reported("lapse-measures-*")
 
 
 @on("missing_genre_prediction", *ANY_DATA)
@@ -224,7 +250,7 @@ def test_every_genre_with_a_past_gets_four_weeks_of_forecasts(result, sql):
 
 
 @on("genre_volume_forecast", "medium")
-def test_forecasts_beat_the_repeated_week(sql):
+def test_forecasts_beat_the_repeated_week(sql, reported):
     [(error, repeated_error)] = sql(f"""{GENRE_DAYS}
         SELECT sum(abs(forecast - r.votes)), sum(abs(coalesce(count, 0) - r.votes))
         FROM result r JOIN horizon h ON h.rating_date = r.rating_date
@@ -232,6 +258,8 @@ def test_forecasts_beat_the_repeated_week(sql):
           ON d.genre = r.genre AND d.rating_date = start - 7 + ((r.rating_date - start) % 7)::INT
     """)
     assert error < 0.85 * repeated_error
+    measures = {"error": error, "baseline_error": repeated_error}
+    assert pytest.approx(measures) in reported("forecast-measures-*")
 
 
 @on("fake_account_scores", *ANY_DATA)
@@ -253,3 +281,12 @@ def test_accounts_that_vote_in_step_score_above_the_others(sql):
         SELECT avg((a.score > b.score)::INT) FROM marked a, marked b WHERE a.in_step > b.in_step
     """)
     assert area > 0.95
+
+
+@on("trusted_top_movies", *ANY_DATA)
+def test_the_trusted_ranking_is_the_plain_one_without_suspects(spark, folders, dataset, result, db):
+    db.register("scores", fake_account_scores(spark, folders[dataset]).toArrow())
+    trusted = "(SELECT * FROM fact_rating ANTI JOIN (FROM scores WHERE suspect) USING (user_id))"
+    expected = db.sql(sql_definitions()["top_movies"].replace("fact_rating", trusted))
+    columns = ["place", "movie_id", "title", "ratings", "avg_rating"]
+    assert_same_rows(result.select(columns), expected.select(*columns).fetchall())

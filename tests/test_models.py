@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from starhouse.abuse import accounts, lockstep
 from starhouse.concurrency import run_together
+from starhouse.graph import core
 from starhouse.graph.communities import movie_communities
-from starhouse.learning import genres, queries
+from starhouse.learning import forecast, genres, queries, ratings, segments, selection
 from starhouse.learning.clusters import assign_clusters
+from starhouse.reports.charts import trending_movies
 from starhouse.sources.tables import Tables
 from tests import frames
 from tests.compare import assert_same_rows, rows_of
@@ -74,6 +76,63 @@ def test_communities_follow_audiences_despite_a_movie_that_everyone_rates(spark)
     assert len(set().union(*per_audience)) == sum(map(len, per_audience)) == 3
 
 
+def test_sixty_separate_audiences_are_sixty_communities(spark):
+    chance = random.Random(3)
+    votes = [(u, u % 60 * 10 + m, 3.0, 0) for u in range(1_800) for m in chance.sample(range(9), 3)]
+    found = movie_communities(frames.facts(spark, votes))
+    found = rows_of(found.selectExpr("movie_id div 10", "community_id", "loyalty").distinct())
+    assert sorted((own, leader // 10, loyalty) for own, leader, loyalty in found) == [
+        (audience, audience, 1.0) for audience in range(60)
+    ]
+
+
+def test_a_band_is_peeled_wave_by_wave_from_ever_fewer_links(spark, monkeypatch):
+    stored_links = frames.spy(monkeypatch, core, "materialize_counted")
+    band = [(user, user + step, 3.0, 0) for user in range(30) for step in range(3)]
+    block = [(user, movie, 3.0, 0) for user in (-1, -2, -3) for movie in (-1, -2, -3)]
+    members = core.rating_core(frames.facts(spark, [*band, *block, (-1, 0, 3.0, 0)]), min_links=3)
+    expected = [(kind, node, 3, 3) for kind in ("user", "movie") for node in (-1, -2, -3)]
+    assert_same_rows(members, [("user", -1, 3, 4), *expected[1:]])
+    sizes = [size for _, size in stored_links]
+    assert len(sizes) > 2 and sizes == sorted(sizes, reverse=True)
+
+
+def test_a_factor_model_is_the_same_on_any_number_of_partitions(spark, folders):
+    def predictions(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        votes = ratings.valid_votes(Tables(session, folders["odd"]).facts)
+        biases = ratings.train_biases(votes, damping=5.0)
+        with biases.residuals(votes) as graph:
+            factors = ratings.factorize(graph, rank=3, regularization=0.05, iterations=2)
+        return rows_of(biases.with_factors(factors, 3).predict(votes))
+
+    few, many = map(sorted, run_together(spark, partial(predictions, 4), partial(predictions, 200)))
+    assert [row[-1] for row in many] == pytest.approx([row[-1] for row in few], abs=1e-9)
+
+
+def test_segments_take_any_number_of_genres(spark, tmp_path):
+    catalog = [(m, None, f"Side {m % 2}|Stray {m}") for m in range(1_500)]
+    votes = [(user, user + 100 * n, 4.0, 0) for user in range(100) for n in range(12)]
+    tables = frames.facts(spark, votes), frames.movies(spark, catalog)
+    users = segments.taste_segments(*tables, f"{tmp_path}/summary", segments=2)
+    assert users.selectExpr("user_id % 2", "segment").distinct().count() == 2
+    summary = spark.read.parquet(f"{tmp_path}/summary").groupBy("segment", "users")
+    assert_same_rows(summary.sum("mean_share"), [(0, 50, 1.0), (1, 50, 1.0)])
+
+
+def test_a_time_in_milliseconds_breaks_no_report_and_moves_no_fold(spark, tmp_path):
+    usual = frames.facts(spark, [(day, 1, 3.0, day * DAY) for day in range(199)])
+    stray = spark.sql("SELECT 1L, 2L, 4F, 978300760000L, date_from_unix_date(11322925)")
+    facts, movies = usual.union(stray), frames.movies(spark, [(1, "A", "Noir"), (2, "B", "Noir")])
+    assert rows_of(trending_movies(facts, movies).select("title")) == [("B",)]
+    days = forecast.forecast_genre_votes(facts, movies, f"{tmp_path}/measures")
+    assert rows_of(days.selectExpr("count(*)", "sum(votes)")) == [(28, 1)]
+    scores = selection.select_model(facts, f"{tmp_path}/model", selection.CANDIDATES[:1])
+    folds = scores.select(F.unix_date("test_start"), "test_votes")
+    assert_same_rows(folds, [(170, 10), (180, 10), (190, 10)])
+
+
 def test_a_ring_of_fakes_is_suspect_and_loses_its_hold_on_the_ranking(spark):
     chance, ring, pushed = random.Random(4), range(1_000, 1_012), 7
     votes = [

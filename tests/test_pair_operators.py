@@ -6,14 +6,17 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starhouse.operators import sparse_product
+from starhouse.operators import neighbours, sparse_product
 from starhouse.operators.components import connected_components
 from starhouse.operators.cooccurrence import Cooccurrence
 from starhouse.operators.edit_distance import one_edit_pairs
-from starhouse.operators.neighbours import nearest_neighbours
+from starhouse.operators.neighbours import best_products, nearest_neighbours
 from starhouse.operators.set_similarity import jaccard_pairs
+from starhouse.operators.skew import pair_join
 from starhouse.sources.parquet import small_table
+from tests import frames
 from tests.compare import assert_same_rows, rows_of
 
 ENTRIES = "basket bigint, item bigint, weight double"
@@ -41,6 +44,32 @@ def test_tiled_counts_equal_plain_counts(spark, min_support, repeats):
     assert_same_rows(found, pairs)
     assert_same_rows(together.triples(), frequent(3))
 
+    def norm(item):
+        return sum(basket.get(item, 0) ** 2 for basket in baskets) ** 0.5
+
+    def best(order):
+        rows = [(*ends, n, p) for a, b, n, p in pairs for ends in ((a, b), (b, a))]
+        rows = sorted(((a, b, n, round(p / norm(a) / norm(b), 2)) for a, b, n, p in rows), key=order)
+        lists = ([row for row in rows if row[0] == item][:3] for item in range(-3, 17))
+        return [(a, place, *rest) for own in lists for place, (a, *rest) in enumerate(own, 1)]
+
+    assert_same_rows(together.most_frequent(3), [row[:4] for row in best(lambda r: (-r[2], r[1]))])
+    assert_same_rows(together.most_similar(3, places=2), best(lambda r: (-r[3], -r[2], r[1])))
+
+
+def test_twin_baskets_pass_on_only_each_items_shortlist(spark, monkeypatch):
+    passed_on = frames.spy(monkeypatch, sparse_product, "_block_rows")
+    twins = spark.range(6_000).selectExpr("id % 2", "id div 2", "1")
+    assert Cooccurrence(twins, min_support=2).most_frequent(10).count() == 30_000
+    assert [rows.count() for rows in passed_on] == [30_000]
+
+
+def test_a_key_with_few_rows_but_most_pairs_is_spread_over_all_tasks(shuffling_spark):
+    rows = shuffling_spark.range(40_000).selectExpr("if(id < 800, 0, id) AS key", "id")
+    pairs = pair_join(rows, rows.withColumnRenamed("id", "other"), ["key"])
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 800**2 + 39_200 and max(per_task) < sum(per_task) / 2
+
 
 def test_blocks_and_passes_change_nothing_for_rare_items_or_for_a_hot_one(spark, monkeypatch):
     monkeypatch.setattr(sparse_product, "WORK_PER_BLOCK", 4_000)
@@ -108,14 +137,41 @@ def unit_vectors(spark, count):
     return points, small_table(spark, "id bigint, vector array<double>", enumerate(points.tolist()))
 
 
-def test_blocked_search_finds_most_true_neighbours_with_exact_cosines(spark):
-    points, vectors = unit_vectors(spark, 1_030)
+def test_the_bounded_search_equals_brute_force_but_skips_most_cells(spark, monkeypatch):
+    meetings = frames.spy(monkeypatch, neighbours, "lookup")
+    points, vectors = unit_vectors(spark, 5_000)
     cosines = points @ points.T
-    true_neighbours = np.argsort(-cosines, axis=1)[:, 1:6]
-    found = rows_of(nearest_neighbours(vectors, limit=5, block_size=64))
-    assert len(found) == 5 * len(points)
-    assert all(cosine == pytest.approx(cosines[a, b]) for a, _, b, cosine in found)
-    assert np.mean([b in true_neighbours[a] for a, _, b, _ in found]) > 0.9
+    expected = [
+        (a, place, int(b), float(cosines[a, b]))
+        for a, nearest in enumerate(np.argsort(-cosines, axis=1)[:, 1:6])
+        for place, b in enumerate(nearest, 1)
+    ]
+    assert_same_rows(nearest_neighbours(vectors, limit=5, cell_size=64), expected)
+    work = (rows.selectExpr("sum(size(queries) * size(members))").first()[0] for rows in meetings)
+    assert sum(work) < cosines.size / 3
+
+
+def test_best_products_skip_any_number_of_excluded_items_and_survive_copies(shuffling_spark):
+    chance = np.random.default_rng(8)
+    queries, items = chance.normal(size=(60, 4)), chance.normal(size=(900, 4)) * [1, 1, 1, 5]
+    items[::3], queries[1] = items[0], 0
+    scores = queries @ items.T
+    ranked = np.argsort(-scores, axis=1)
+    skipped = [900, 897, *range(0, 580, 10)]
+    excluded = [(q, int(item)) for q, n in enumerate(skipped) for item in ranked[q, :n]]
+    tables = [
+        small_table(shuffling_spark, "id bigint, vector array<double>", enumerate(rows.tolist()))
+        for rows in (queries, items)
+    ]
+    barred = small_table(shuffling_spark, "id bigint, item bigint", excluded)
+    found = best_products(*tables, barred, limit=5, cell_size=32).toArrow()
+    expected = [
+        (q, place, float(scores[q, item]))
+        for q, n in enumerate(skipped)
+        for place, item in enumerate(ranked[q, n : n + 5], 1)
+    ]
+    assert_same_rows(found.drop_columns("item"), expected)
+    assert not set(rows_of(found.select(["id", "item"]))) & set(excluded)
 
 
 @pytest.mark.parametrize("count", [1, 3])

@@ -25,7 +25,8 @@ def named_genres(name: str = "genres") -> Column:
     return F.array_remove(distinct_genres(name), NO_GENRES)
 
 
-def flags_to_genres(flags: Sequence[Column], names: Sequence[str]) -> Column:
-    """Join the names whose numeric flag equals 1, or give the placeholder if none does."""
-    chosen = [F.when(flag == 1, F.lit(name)) for flag, name in zip(flags, names, strict=True)]
-    return F.coalesce(F.nullif(F.concat_ws("|", *chosen), F.lit("")), F.lit(NO_GENRES))
+def flags_to_genres(flags: Column, names: Sequence[str]) -> Column:
+    """Join the names whose number in the array of flags is 1, or give the placeholder."""
+    vocabulary = F.split(F.lit("|".join(names)), r"\|")
+    chosen = F.zip_with(flags, vocabulary, lambda flag, name: F.when(flag == 1, name))
+    return F.coalesce(F.nullif(F.array_join(chosen, "|"), F.lit("")), F.lit(NO_GENRES))

@@ -47,8 +47,6 @@ STANDARD_GENRES = (
 RATING_FIELDS = 4
 # Id, title, two dates and a link precede the flags of a movie line.
 LEADING_MOVIE_FIELDS = 5
-# Each genre becomes a term of one expression; a longer list means the wrong file was named.
-MAX_GENRES = 1_000
 
 
 @dataclass(frozen=True)
@@ -80,11 +78,9 @@ def read_vocabulary(spark: SparkSession, path: str | None) -> list[str]:
         .where((F.size("fields") > 1) & (F.col("name") != ""))
         .orderBy("position")
         .select("name")
-        .take(MAX_GENRES + 1)
     )
-    if len(names) > MAX_GENRES:
-        raise ValueError(f"{path} names more than {MAX_GENRES} genres")
-    return [row.name for row in names]
+    # Every movie line has a flag for each name, so the list is about as large as one line.
+    return [row.name for row in names.collect()]
 
 
 def convert_ratings(spark: SparkSession, source: str, csv_path: str, rejects: str) -> Conversion:
@@ -110,7 +106,7 @@ def convert_movies(
     """
     lines = read_lines(spark, source, r"\|")
     names = read_vocabulary(spark, vocabulary)
-    flags = [parse_decimal(_field(position)) for position in range(-len(names), 0)]
+    flags = F.transform(F.slice("fields", -max(len(names), 1), len(names)), parse_decimal)
     columns = [
         parse_whole(_field(1)).alias("movieId"),
         _field(2).alias("title"),

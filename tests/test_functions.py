@@ -73,10 +73,10 @@ def test_the_three_readings_of_a_genre_list(check):
 
 
 def test_only_flags_equal_to_one_name_a_genre(check):
-    joined = genres.flags_to_genres([F.col(VALUE)[0], F.col(VALUE)[1]], ["A", "B"])
+    joined = genres.flags_to_genres(F.col(VALUE), ["A", "B"])
     cases = [([1.0, 1.0], "A|B"), ([0.0, 1.0], "B"), ([2.0, None], genres.NO_GENRES)]
     check("array<double>", joined, cases)
-    check("int", genres.flags_to_genres([], []), [(0, genres.NO_GENRES)])
+    check("array<double>", genres.flags_to_genres(F.col(VALUE), []), [([], genres.NO_GENRES)])
 
 
 def test_records_split_into_unquoted_fields(check):

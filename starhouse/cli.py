@@ -15,7 +15,9 @@ from starhouse.plans import migration
 from starhouse.plans.delivery import STAGES, run_delivery
 from starhouse.registry import named_queries
 from starhouse.reports import daily, rankings
+from starhouse.reports.dashboard import GENRE_LIMIT, TITLE_LIMIT, serve_dashboard
 from starhouse.session import build_session
+from starhouse.sources.csv_files import COMMON_MISSING_WORDS
 from starhouse.sources.database import Database
 from starhouse.sources.files import require_paths
 from starhouse.sources.json_files import write_json
@@ -43,7 +45,7 @@ def run(args: argparse.Namespace) -> int:
         Warehouse(spark, args.warehouse),
         only=args.only,
         skip_validate=args.skip_validate,
-        split_ratings=args.split_ratings,
+        na_values=COMMON_MISSING_WORDS if args.missing_words == [] else args.missing_words or (),
     )
     for stage, status in outcome.stages.items():
         print(f"{stage}: {status}")
@@ -57,6 +59,14 @@ def convert(args: argparse.Namespace) -> int:
     return 0
 
 
+def migrate(args: argparse.Namespace) -> int:
+    """Convert a legacy archive and load it into a warehouse."""
+    source = migration.LegacyFiles(args.ratings, args.items, args.vocabulary)
+    loaded = migration.migrate(source, args.output, Warehouse(build_session(), args.warehouse))
+    print(f"added {loaded.users} users and {loaded.facts} facts")
+    return 0
+
+
 def adopt(args: argparse.Namespace) -> int:
     """Copy a warehouse out of a relational database, and show the copy's control totals."""
     database = Database(args.url, connections=args.connections)
@@ -85,7 +95,7 @@ def top(args: argparse.Namespace) -> int:
     """Rank the best-rated movies, titles or genres of a warehouse."""
     warehouse = _existing_warehouse(args)
     facts, movies = warehouse.facts.read(args.since), warehouse.movies.read()
-    return _emit(RANKINGS[args.what](facts, movies, args.limit, args.min_votes), args)
+    return _emit(RANKINGS[args.what](facts, movies, args.limit, args.min_votes), args, args.limit)
 
 
 def series(args: argparse.Namespace) -> int:
@@ -94,6 +104,18 @@ def series(args: argparse.Namespace) -> int:
     return _emit(daily.daily_series(metrics, args.since), args)
 
 
+def dashboard(args: argparse.Namespace) -> int:
+    """Give the daily trend, the latest days, and the best titles and genres under one filter."""
+    limits = args.title_limit, args.genre_limit
+    report = serve_dashboard(_existing_warehouse(args), args.since, args.min_votes, *limits)
+    if args.output:
+        return _emit(report.as_table(), args)
+    for name, rows in vars(report).items():
+        print(name)
+        _emit(rows, args, max(PREVIEW_ROWS, *limits))
+    return 0
+
+
 def query(args: argparse.Namespace) -> int:
     """Run a named query over a folder of Parquet tables."""
     return _emit(named_queries()[args.name](build_session(), args.data), args)
@@ -112,11 +134,11 @@ def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
-def _emit(rows: DataFrame, args: argparse.Namespace) -> int:
+def _emit(rows: DataFrame, args: argparse.Namespace, shown: int = PREVIEW_ROWS) -> int:
     if args.output:
         WRITERS[args.format](rows, args.output)
     else:
-        rows.show(PREVIEW_ROWS, truncate=60)
+        rows.show(shown, truncate=60)
     return 0
 
 
@@ -128,31 +150,34 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(handler.__name__, help=handler.__doc__)
         sub.description = handler.__doc__
         sub.set_defaults(handler=handler)
-        if handler in (run, adopt, export, compact, top, series):
+        if handler in (run, migrate, adopt, export, compact, top, series, dashboard):
             sub.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-        if handler in (top, series):
+        if handler in (top, series, dashboard):
             sub.add_argument("--since", type=date.fromisoformat, help="first day, as YYYY-MM-DD")
-        if handler in (top, series, query):
+        if handler in (top, dashboard):
+            sub.add_argument("--min-votes", type=int, default=MIN_VOTES)
+        if handler in (top, series, dashboard, query):
             sub.add_argument("--output", help="write all rows to this folder instead of a preview")
             sub.add_argument("--format", choices=WRITERS, default="parquet")
         return sub
 
     sub = command(run)
-    sub.add_argument("--ratings", required=True, help="CSV file or folder of parts")
-    sub.add_argument("--movies", required=True, help="CSV file or folder of parts")
+    sub.add_argument("--ratings", help="CSV file or folder of parts; only the ingest needs it")
+    sub.add_argument("--movies", help="CSV file or folder of parts; only the ingest needs it")
     sub.add_argument("--only", choices=STAGES, help="run just this stage")
     sub.add_argument("--skip-validate", action="store_true", help="leave out the quality gate")
     sub.add_argument(
-        "--split-ratings",
-        action="store_true",
-        help="read one large ratings file in parallel; it must have no quoted line breaks",
+        "--missing-words",
+        nargs="*",
+        metavar="WORD",
+        help="land these words as null; without any, the common ones such as NA and null",
     )
 
-    sub = command(convert)
-    sub.add_argument("--ratings", required=True, help="the tab-separated ratings")
-    sub.add_argument("--items", required=True, help="the pipe-separated movies")
-    sub.add_argument("--vocabulary", help="the genre names, if not the standard ones")
-    sub.add_argument("--output", required=True, help="folder for the CSVs and rejected lines")
+    for sub in (command(convert), command(migrate)):
+        sub.add_argument("--ratings", required=True, help="the tab-separated ratings")
+        sub.add_argument("--items", required=True, help="the pipe-separated movies")
+        sub.add_argument("--vocabulary", help="the genre names, if not the standard ones")
+        sub.add_argument("--output", required=True, help="folder for the CSVs and rejected lines")
 
     sub = command(adopt)
     sub.add_argument("--url", required=True, help="JDBC address; its jar must be on Spark's path")
@@ -163,8 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(top)
     sub.add_argument("what", choices=RANKINGS)
     sub.add_argument("--limit", type=int, default=10)
-    sub.add_argument("--min-votes", type=int, default=MIN_VOTES)
     command(series)
+    sub = command(dashboard)
+    sub.add_argument("--title-limit", type=int, default=TITLE_LIMIT)
+    sub.add_argument("--genre-limit", type=int, default=GENRE_LIMIT)
 
     sub = command(query)
     sub.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -21,6 +21,12 @@ def is_well_quoted(record: Column) -> Column:
     return plain | record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on, inside a quoted field."""
+    field = r'(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+'
+    return line.contains('"') & ~line.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
 def csv_fields(record: Column) -> Column:
     """The record's fields as an array of any length, with their quoting removed."""
 

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import run_together
-from starhouse.errors import MissingColumns
-from starhouse.functions.ratings import known_rating
-from starhouse.operators.reshape import union_all
+from starhouse.errors import DeliveryRefused, MissingColumns
+from starhouse.operators.reshape import stack, union_all
 from starhouse.plans.delivery import run_delivery
+from starhouse.quality.deliveries import field_report
+from starhouse.schemas import MOVIES_HEADER, RATINGS_HEADER
 from starhouse.sources.archive import Delivery
+from starhouse.sources.csv_files import CsvInput
 from starhouse.sources.parquet import empty_table, small_table
-from starhouse.sources.raw import RAW_MOVIES, RAW_RATINGS, RawZone
+from starhouse.sources.raw import RAW_MOVIES, RAW_RATINGS, LandedDelivery, RawZone
 from starhouse.warehouse.load import load_deliveries
-from starhouse.warehouse.metrics import materialize_daily_metrics
+from starhouse.warehouse.metrics import fact_totals, materialize_daily_metrics
 from starhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,14 +31,40 @@ RUN_LOG = (
 )
 
 
-def land(spark: SparkSession, deliveries: Sequence[Delivery], root: str) -> dict[int, RawZone]:
+def land(
+    spark: SparkSession, deliveries: Sequence[Delivery], root: str, na_values: Sequence[str] = ()
+) -> dict[int, RawZone]:
     """Ingest each delivery as its own raw snapshot under ``root``, replacing any earlier one."""
     zones = {d.batch_no: RawZone(spark, f"{root}/delivery-{d.batch_no}") for d in deliveries}
-    ingests = (partial(zones[d.batch_no].ingest, d.ratings_csv, d.movies_csv) for d in deliveries)
-    run_together(spark, *ingests)
+
+    def ingest(delivery: Delivery) -> None:
+        zones[delivery.batch_no].ingest(delivery.ratings_csv, delivery.movies_csv, na_values)
+
+    run_together(spark, *(partial(ingest, delivery) for delivery in deliveries))
     return zones
 
 
+def audit_fields(
+    spark: SparkSession, deliveries: Sequence[Delivery], na_values: Sequence[str]
+) -> DataFrame:
+    """Per file and required column: the fields that an ingest lands as null, by their cause."""
+
+    def report(paths: list[str], columns: list[str]) -> DataFrame:
+        sources = run_together(spark, *(partial(CsvInput.at, spark, path) for path in paths))
+        numbered = dict(zip((d.batch_no for d in deliveries), sources)) or {0: CsvInput(spark, {})}
+        fields = union_all(
+            source.read(columns, keep_empty=True).select(F.lit(number).alias("batch_no"), *columns)
+            for number, source in numbered.items()
+        )
+        return field_report(fields, ["title", "genres"], na_values)
+
+    return stack(
+        "table_name",
+        ratings=report([d.ratings_csv for d in deliveries], list(RATINGS_HEADER)),
+        movies=report([d.movies_csv for d in deliveries], list(MOVIES_HEADER)),
+    )
+
+
 def landed_rows(spark: SparkSession, zones: dict[int, RawZone]) -> tuple[DataFrame, DataFrame]:
     """The ratings and the movies of all snapshots, each row with its ``batch_no``."""
     ratings = [empty_table(spark, f"{RAW_RATINGS}, batch_no int")]
@@ -78,13 +106,29 @@ def catch_up(deliveries: Sequence[Delivery], raw: RawZone, warehouse: Warehouse)
     return small_table(warehouse.spark, RUN_LOG, log)
 
 
+def load_in_stages(ratings: DataFrame, movies: DataFrame, warehouse: Warehouse) -> dict[int, str]:
+    """Take landed deliveries through validate, load and admin, each stage started by itself.
+
+    All are validated side by side, the sound ones are loaded in order, and the daily metrics are
+    refreshed once. Returns the refused deliveries, each with its reason.
+    """
+
+    def start(stage: str, batch_no: int) -> DeliveryRefused | None:
+        landed = LandedDelivery(ratings, movies, batch_no)
+        return run_delivery(None, None, landed, warehouse, only=stage).refusal
+
+    landed = ratings.select("batch_no").union(movies.select("batch_no")).distinct()
+    numbers = sorted(batch_no for (batch_no,) in landed.collect())
+    verdicts = run_together(warehouse.spark, *(partial(start, "validate", n) for n in numbers))
+    refusals = {n: verdict or start("load", n) for n, verdict in zip(numbers, verdicts)}
+    start("admin", max(numbers, default=0))
+    refused = {batch_no: refusal.reason for batch_no, refusal in refusals.items() if refusal}
+    logger.info("loaded %d deliveries; refused: %s", len(numbers) - len(refused), refused)
+    return refused
+
+
 def _measure(warehouse: Warehouse) -> Row:
-    of_facts = warehouse.facts.read().agg(
-        F.count("*").alias("facts"),
-        F.count_distinct("rating_date").alias("days"),
-        F.zeroifnull(F.sum(known_rating())).alias("rating_sum"),
-    )
-    return of_facts.select(
+    return fact_totals(warehouse).select(
         warehouse.movies.read().agg(F.count("*")).scalar().alias("movies"),
         warehouse.users.read().agg(F.count("*")).scalar().alias("users"),
         "*",

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from starhouse.errors import DeliveryRefused
 from starhouse.quality import gate
-from starhouse.sources.raw import RawZone
+from starhouse.sources.raw import LandedDelivery, RawZone
 from starhouse.warehouse.load import load_delivery
 from starhouse.warehouse.metrics import materialize_daily_metrics
 from starhouse.warehouse.store import Warehouse
@@ -28,23 +28,25 @@ class RunReport:
 
 
 def run_delivery(
-    ratings_csv: str,
-    movies_csv: str,
-    raw: RawZone,
+    ratings_csv: str | None,
+    movies_csv: str | None,
+    raw: RawZone | LandedDelivery,
     warehouse: Warehouse,
     *,
     only: str | None = None,
     skip_validate: bool = False,
-    split_ratings: bool = False,
+    na_values: Sequence[str] = (),
 ) -> RunReport:
     """Run all stages in order, or ``only`` one, which then runs whatever ``skip_validate`` says.
 
-    Stages share nothing but what they store, so each can be run by itself. A refused delivery
-    stops the later stages and is reported; any other failure is raised. Required columns and
-    missing keys refuse a delivery even when validation is skipped.
+    Stages share nothing but what they store, so each can be run by itself, and only the ingest
+    needs the files. A refused delivery stops the later stages and is reported; any other failure
+    is raised. Required columns and missing keys refuse a delivery even without validation.
     """
     if only is not None and only not in STAGES:
         raise ValueError(f"unknown stage {only!r}; choose from {', '.join(STAGES)}")
+    if only in (None, "ingest") and not (ratings_csv and movies_csv):
+        raise ValueError("the ingest needs a ratings file and a movies file")
 
     def validate() -> None:
         raw.require_columns()
@@ -55,7 +57,7 @@ def run_delivery(
         load_delivery(warehouse, raw.ratings(), raw.movies())
 
     actions: dict[str, Callable[[], object]] = {
-        "ingest": lambda: raw.ingest(ratings_csv, movies_csv, split_ratings),
+        "ingest": lambda: raw.ingest(ratings_csv, movies_csv, na_values),
         "validate": validate,
         "load": load,
         "admin": lambda: materialize_daily_metrics(warehouse.create()),

@@ -11,6 +11,7 @@ from starhouse.sources import legacy
 from starhouse.sources.files import require_paths
 from starhouse.sources.raw import RawZone
 from starhouse.warehouse.load import Loaded, load_rows
+from starhouse.warehouse.metrics import materialize_daily_metrics
 from starhouse.warehouse.store import Warehouse
 
 
@@ -40,7 +41,7 @@ def convert(spark: SparkSession, source: LegacyFiles, folder: str) -> tuple[str,
 
 
 def migrate(source: LegacyFiles, folder: str, warehouse: Warehouse) -> Loaded:
-    """Convert, ingest and load an archive, keeping the CSVs and raw tables in ``folder``.
+    """Load an archive and build the daily metrics. The CSVs and raw tables stay in ``folder``.
 
     An archive cannot be sent again with corrections, so validation is skipped, and rows without
     a key are left out instead of refusing it all. They remain in the raw tables.
@@ -48,4 +49,6 @@ def migrate(source: LegacyFiles, folder: str, warehouse: Warehouse) -> Loaded:
     raw = RawZone(warehouse.spark, folder)
     raw.ingest(*convert(warehouse.spark, source, folder))
     raw.require_columns()
-    return load_rows(warehouse, raw.ratings(), raw.movies())
+    loaded = load_rows(warehouse, raw.ratings(), raw.movies())
+    materialize_daily_metrics(warehouse)
+    return loaded

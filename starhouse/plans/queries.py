@@ -16,9 +16,11 @@ from starhouse.operators.skew import lookup
 from starhouse.plans import backlog, migration
 from starhouse.quality.integrity import movie_reconciliation
 from starhouse.reports import rankings
+from starhouse.reports.dashboard import serve_dashboard
 from starhouse.schemas import FACT_KEY, MOVIES_HEADER, RATINGS_HEADER
 from starhouse.scratch import scratch_folder
 from starhouse.sources.archive import restore_deliveries, restore_lines
+from starhouse.sources.csv_files import COMMON_MISSING_WORDS
 from starhouse.sources.parquet import write_table
 from starhouse.sources.raw import RawZone
 from starhouse.sources.tables import Tables
@@ -38,6 +40,22 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the CSV deliveries with words such as NA as null, and account for every null field."""
+    tables, work = Tables(spark, data_dir), scratch_folder(spark, "audit")
+    deliveries = restore_deliveries(tables.rating_records, tables.movie_records, f"{work}/inbox")
+    backlog.land(spark, deliveries, f"{work}/raw", COMMON_MISSING_WORDS)
+    return backlog.audit_fields(spark, deliveries, COMMON_MISSING_WORDS)
+
+
+def staged_load_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and load the landed deliveries stage by stage, and serve the dashboard from 1997."""
+    tables = Tables(spark, data_dir)
+    warehouse = scratch_warehouse(spark, tables.facts, tables.movies, tables.users)
+    backlog.load_in_stages(tables.raw_ratings, tables.raw_movies, warehouse)
+    return serve_dashboard(warehouse, since="1997-01-01").as_table()
+
+
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each CSV delivery through ingest, validation, load and daily metrics."""
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "run")

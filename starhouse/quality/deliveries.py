@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions.numbers import decimal_text
 from starhouse.functions.ratings import MAX_STARS, MIN_STARS, half_stars, is_vote, known_rating
 from starhouse.functions.records import csv_fields, is_blank
 from starhouse.schemas import FACT_KEY
@@ -34,6 +35,32 @@ def header_report(records: DataFrame, required: Iterable[str]) -> DataFrame:
     )
 
 
+def field_report(
+    fields: DataFrame, text_columns: Sequence[str], na_values: Sequence[str]
+) -> DataFrame:
+    """Per delivery and column: how many fields gave a value, and why the others gave none.
+
+    ``fields`` has a ``batch_no`` and the columns as delivered, null only where a field is absent.
+    All but the ``text_columns`` must hold decimal numbers.
+    """
+    field, is_text = F.col("field"), F.col("column_name").isin(*text_columns)
+    state = (
+        F.when(field.isNull(), "absent")
+        .when(field == "", "empty")
+        .when(field.isin(*na_values), "word")
+        .when(~is_text & decimal_text(field).isNull(), "unreadable")
+        .otherwise("present")
+    )
+    states = ("absent", "empty", "word", "unreadable", "present")
+    return (
+        fields.unpivot("batch_no", None, "column_name", "field")
+        .groupBy("batch_no", "column_name", state.alias("state"))
+        .count()
+        .groupBy("batch_no", "column_name")
+        .agg(*(F.expr(f"sum(if(state = '{s}', count, 0)) AS {s}_fields") for s in states))
+    )
+
+
 def duplicate_keys(raw_ratings: DataFrame) -> DataFrame:
     """The keys that occur more than once in a delivery, and whether their ratings disagree."""
     rating = known_rating()

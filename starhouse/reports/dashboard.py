@@ -11,6 +11,10 @@ from starhouse.functions.ratings import MIN_VOTES
 from starhouse.operators.reshape import stack
 from starhouse.reports import daily, rankings
 from starhouse.scratch import materialize
+from starhouse.warehouse.store import Warehouse
+
+TITLE_LIMIT = 15
+GENRE_LIMIT = 10
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,8 @@ def build_dashboard(
     metrics: DataFrame,
     since: rankings.Since = None,
     min_votes: int = MIN_VOTES,
-    title_limit: int = 15,
-    genre_limit: int = 10,
+    title_limit: int = TITLE_LIMIT,
+    genre_limit: int = GENRE_LIMIT,
 ) -> Dashboard:
     """The datasets from the facts, the catalog and the daily ``metrics``; empty if none match.
 
@@ -57,6 +61,18 @@ def build_dashboard(
     )
 
 
+def serve_dashboard(
+    warehouse: Warehouse,
+    since: rankings.Since = None,
+    min_votes: int = MIN_VOTES,
+    title_limit: int = TITLE_LIMIT,
+    genre_limit: int = GENRE_LIMIT,
+) -> Dashboard:
+    """The dashboard of a warehouse. The days come from its stored metrics, which must exist."""
+    tables = warehouse.facts.read(since), warehouse.movies.read(), warehouse.daily_metrics.read()
+    return build_dashboard(*tables, since, min_votes, title_limit, genre_limit)
+
+
 def _day_section(days: DataFrame) -> DataFrame:
     # The window holds one row per day.
     return days.select(

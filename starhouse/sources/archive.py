@@ -43,7 +43,9 @@ def restore_csv(records: DataFrame, folder: str) -> None:
     # An unclosed quote would swallow the records after it, so such a record gets apostrophes.
     text = F.col("line_text")
     record = F.when(is_well_quoted(text), text).otherwise(F.translate(text, '\n"', " '"))
-    header = F.when(is_blank(F.col("header_text")), '""').otherwise(F.col("header_text"))
+    # Readers drop a file's byte-order mark, so a header that itself starts with one gets another.
+    header = F.regexp_replace("header_text", "^\N{BYTE ORDER MARK}", "$0$0")
+    header = F.when(is_blank(header), '""').otherwise(header)
 
     ranges = shuffle_partitions(records.sparkSession)
     in_order = Window.partitionBy("batch_no", "range").orderBy("line_id")

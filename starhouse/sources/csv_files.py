@@ -5,44 +5,88 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import partial
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.concurrency import run_together
-from starhouse.functions.records import is_blank
+from starhouse.functions.records import csv_fields, is_blank
 from starhouse.operators.reshape import union_all
 from starhouse.sources import files
+from starhouse.sources.csv_lines import FileShape, file_shapes, joined_records
 from starhouse.sources.parquet import counted
 
 Header = tuple[str, ...]
 
+# The words that spreadsheets and data-frame libraries commonly write for a missing value.
+COMMON_MISSING_WORDS = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
 _RAGGED = "_ragged_record"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_DIALECT = {
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "columnNameOfCorruptRecord": _RAGGED,
+    "columnPruning": "false",
+}
+
+
+class _Reading(Enum):
+    """How the records of a file are found."""
+
+    BY_LINE = auto()
+    BY_JOINING_LINES = auto()
+    # A small or compressed file is one task anyway, so Spark's own parser can follow its quotes.
+    WHOLE = auto()
+
+    @classmethod
+    def of(cls, shape: FileShape) -> _Reading:
+        if shape.line_per_record:
+            return cls.BY_LINE
+        return cls.BY_JOINING_LINES if shape.split else cls.WHOLE
 
 
 class CsvInput:
-    """A set of CSV files, each bound to columns by its own header.
+    """A set of CSV files, each bound to columns by its own header, and each read in parallel.
 
-    Spark's reader takes one header for a whole scan and matches names without regard to case.
-    Here the files are grouped by header, and each group is scanned with its own layout.
+    Spark's reader takes one header for a whole scan, matches names without regard to case, and
+    must be told beforehand whether fields hold line breaks. Here a first scan of the lines finds
+    that out, and groups the files accordingly. A file's byte-order mark is no part of its header.
     """
 
-    def __init__(self, spark: SparkSession, paths_by_header: dict[Header, list[str]]) -> None:
+    def __init__(
+        self, spark: SparkSession, groups: dict[tuple[Header, _Reading], list[str]]
+    ) -> None:
         self._spark = spark
-        self._paths = paths_by_header
+        self._groups = groups
 
     @classmethod
     def of_files(cls, spark: SparkSession, paths: Sequence[str]) -> CsvInput:
-        """The given files. Only their first lines are read here; empty files are left out."""
-        by_header = defaultdict(list)
-        lines = run_together(spark, *(partial(files.first_line, spark, path) for path in paths))
-        for path, line in zip(paths, lines):
-            if line is not None:
-                names = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
-                by_header[tuple(names or [""])].append(path)
-        return cls(spark, by_header)
+        """The given files; empty ones are left out."""
+        groups = defaultdict(list)
+        for shape in file_shapes(spark, paths) if paths else []:
+            header = tuple(next(csv.reader([shape.header])) or [""])
+            groups[header, _Reading.of(shape)].append(shape.path)
+        return cls(spark, groups)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> CsvInput:
@@ -53,65 +97,70 @@ class CsvInput:
     @property
     def headers(self) -> list[Header]:
         """The distinct headers of the files."""
-        return list(self._paths)
+        return list(dict.fromkeys(header for header, _ in self._groups))
 
     def split_by_columns(self, required: Iterable[str]) -> tuple[CsvInput, CsvInput]:
         """The files whose header has all the names, and the other files."""
         complete, incomplete = {}, {}
-        for header, paths in self._paths.items():
-            (complete if set(header).issuperset(required) else incomplete)[header] = paths
+        for (header, reading), paths in self._groups.items():
+            (complete if set(header).issuperset(required) else incomplete)[header, reading] = paths
         return CsvInput(self._spark, complete), CsvInput(self._spark, incomplete)
 
     def read(
-        self, columns: Sequence[str], multi_line: bool = True, na_values: Sequence[str] = ()
+        self, columns: Sequence[str], na_values: Sequence[str] = (), keep_empty: bool = False
     ) -> DataFrame:
         """One row per non-blank record: ``columns`` as text, ``extra`` and ``row_id``.
 
-        A field is null if it is empty, one of ``na_values``, or absent from header or record.
-        ``extra`` maps the header's other names to their fields, and ``row_id`` sorts the records
-        in file order. With ``multi_line`` fields may hold line breaks, but each file is read by
-        one task; turn it off for a single huge file that has none. In a file whose lines end in
-        CR LF, Spark shortens that pair to LF inside fields too.
+        A field is null if it is absent from header or record, one of ``na_values``, or empty
+        without ``keep_empty``. ``extra`` maps the header's other names to their fields, and
+        ``row_id`` sorts the records in file order.
         """
-        groups = self._paths or {tuple(columns): []}
+        groups = self._groups or {(tuple(columns), _Reading.BY_LINE): []}
         return union_all(
-            self._scan(header, paths, columns, multi_line, na_values)
-            for header, paths in groups.items()
+            _bind(self._parse(header, reading, paths), header, columns, na_values, keep_empty)
+            for (header, reading), paths in groups.items()
         )
 
-    def _scan(
-        self,
-        header: Header,
-        paths: list[str],
-        columns: Sequence[str],
-        multi_line: bool,
-        na_values: Sequence[str],
-    ) -> DataFrame:
-        names = _spark_names(header)
-        records = (
-            self._spark.read.schema(", ".join(f"`{name}` string" for name in [*names, _RAGGED]))
-            .options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
-            # Left unset, this is the NUL character, which would then vanish from quoted fields.
-            .option("charToEscapeQuoteEscaping", '"')
-            .csv(list(map(files.literal, paths)), header=True, escape='"', multiLine=multi_line)
-        )
-
-        def field(name: str) -> Column:
-            if name not in header:
-                return F.lit(None).cast("string")
-            text = F.col(names[header.index(name)])
-            return F.when(~text.isin(*na_values), text) if na_values else text
-
-        # A line of spaces parses as one field, so under a wider header it is a ragged record.
-        first = F.col(names[0])
-        blank = is_blank(first) & is_blank(F.col(_RAGGED) if len(names) > 1 else first)
-        others = [name for name in dict.fromkeys(header) if name and name not in columns]
-        extra = F.create_map(*(part for name in others for part in (F.lit(name), field(name))))
-        return records.where(~blank.eqNullSafe(True)).select(
-            *(field(name).alias(name) for name in columns),
-            extra.cast("map<string,string>").alias("extra"),
-            files.scan_position().alias("row_id"),
-        )
+    def _parse(self, header: Header, reading: _Reading, paths: list[str]) -> DataFrame:
+        """A column per name of the header, the text of a ragged record, and the ``row_id``."""
+        schema = ", ".join(f"`{name}` string" for name in [*_spark_names(header), _RAGGED])
+        if reading is _Reading.BY_JOINING_LINES:
+            records = joined_records(self._spark, paths)
+            parsed = records.withColumn("fields", F.from_csv("text", schema, _DIALECT))
+            return parsed.select("fields.*", "row_id")
+        reader = self._spark.read.schema(schema).options(**_DIALECT, header=True)
+        records = reader.csv(list(map(files.literal, paths)), multiLine=reading is _Reading.WHOLE)
+        return records.withColumn("row_id", files.scan_position())
+
+
+def _bind(
+    records: DataFrame,
+    header: Header,
+    columns: Sequence[str],
+    na_values: Sequence[str],
+    keep_empty: bool,
+) -> DataFrame:
+    names, ragged = _spark_names(header), F.col(_RAGGED)
+    width = F.size(csv_fields(F.ltrim(ragged, F.lit("\r\n"))))
+
+    def field(name: str) -> Column:
+        if name not in header:
+            return F.lit(None).cast("string")
+        text = F.col(names[header.index(name)])
+        if keep_empty:
+            text = F.coalesce(text, F.when(ragged.isNull() | (width > header.index(name)), ""))
+        return F.when(~text.isin(*na_values), text) if na_values else text
+
+    # A line of spaces parses as one field, so under a wider header it is a ragged record.
+    first = F.col(names[0])
+    blank = is_blank(first) & is_blank(ragged if len(names) > 1 else first)
+    others = [name for name in dict.fromkeys(header) if name and name not in columns]
+    extra = F.create_map(*(part for name in others for part in (F.lit(name), field(name))))
+    return records.where(~blank.eqNullSafe(True)).select(
+        *(field(name).alias(name) for name in columns),
+        extra.cast("map<string,string>").alias("extra"),
+        "row_id",
+    )
 
 
 def _spark_names(header: Header) -> list[str]:

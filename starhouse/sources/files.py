@@ -66,15 +66,10 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first non-empty line of a UTF-8 file, which may be compressed; ``None`` without one."""
+    """The first non-empty line of a UTF-8 file; ``None`` without one."""
     jvm = spark._jvm
     file_system, location = _locate(spark, path)
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec = codecs.getCodec(location)
-    stream = file_system.open(location)
-    if codec:
-        stream = codec.createInputStream(stream)
-    text = jvm.java.io.InputStreamReader(stream, "UTF-8")
+    text = jvm.java.io.InputStreamReader(file_system.open(location), "UTF-8")
     with closing(jvm.java.io.BufferedReader(text)) as reader:
         return next((line for line in iter(reader.readLine, None) if line), None)
 
@@ -115,6 +110,11 @@ class OwnFolder:
         file_system, location = _locate(self._spark, self._path)
         file_system.delete(location, True)
 
+    def remove_bucket(self, number: int) -> None:
+        """Remove one numbered partition of what was written to the folder."""
+        file_system, location = _locate(self._spark, f"{self._path}/bucket={number:d}")
+        file_system.delete(location, True)
+
 
 def scan_position() -> Column:
     """A value that sorts the rows of a file scan by file name, then by place in the file.

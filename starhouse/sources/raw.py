@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from starhouse.errors import MissingColumns
 from starhouse.functions.numbers import parse_decimal, parse_whole
 from starhouse.schemas import DIM_MOVIE, MOVIES_HEADER, RATINGS_HEADER
 from starhouse.sources import files
-from starhouse.sources.csv_files import CsvInput, Header
+from starhouse.sources.csv_files import CsvInput
 from starhouse.sources.parquet import counted, read_parquet
 
 logger = logging.getLogger(__name__)
@@ -34,9 +35,16 @@ class Ingested:
     movies: int
 
 
-def read_ratings(source: CsvInput, multi_line: bool = True) -> DataFrame:
+def require_columns(rows: DataFrame, names: Sequence[str], source: str) -> None:
+    """Raise ``MissingColumns`` unless ``rows`` has all the names. Case matters."""
+    missing = [name for name in names if name not in rows.columns]
+    if missing:
+        raise MissingColumns(source, missing)
+
+
+def read_ratings(source: CsvInput, na_values: Sequence[str] = ()) -> DataFrame:
     """The records of ratings files, typed; what is not a number becomes null."""
-    return source.read(list(RATINGS_HEADER), multi_line).select(
+    return source.read(list(RATINGS_HEADER), na_values).select(
         parse_whole(F.col("userId")).alias("user_id"),
         parse_whole(F.col("movieId")).alias("movie_id"),
         parse_decimal(F.col("rating")).alias("rating"),
@@ -46,13 +54,35 @@ def read_ratings(source: CsvInput, multi_line: bool = True) -> DataFrame:
     )
 
 
-def read_movies(source: CsvInput) -> DataFrame:
+def read_movies(source: CsvInput, na_values: Sequence[str] = ()) -> DataFrame:
     """The records of movies files, with a typed id and verbatim text."""
-    return source.read(list(MOVIES_HEADER)).select(
+    return source.read(list(MOVIES_HEADER), na_values).select(
         parse_whole(F.col("movieId")).alias("movie_id"), "title", "genres", "extra", "row_id"
     )
 
 
+@dataclass(frozen=True)
+class LandedDelivery:
+    """One delivery within tables of many, which the later stages can read like a ``RawZone``."""
+
+    all_ratings: DataFrame
+    all_movies: DataFrame
+    batch_no: int
+
+    def ratings(self) -> DataFrame:
+        """The delivery's ratings."""
+        return self.all_ratings.where(F.col("batch_no") == self.batch_no)
+
+    def movies(self) -> DataFrame:
+        """The delivery's movies."""
+        return self.all_movies.where(F.col("batch_no") == self.batch_no)
+
+    def require_columns(self) -> None:
+        """Raise ``MissingColumns`` if a table lacks a required name."""
+        require_columns(self.all_ratings, list(RATINGS_HEADER.values()), "ratings_raw")
+        require_columns(self.all_movies, list(MOVIES_HEADER.values()), "movies_raw")
+
+
 class RawZone:
     """The tables ``ratings_raw`` and ``movies_raw`` under one folder.
 
@@ -65,18 +95,16 @@ class RawZone:
         self._ratings_path = f"{root}/ratings_raw"
         self._movies_path = f"{root}/movies_raw"
 
-    def ingest(self, ratings_csv: str, movies_csv: str, split_ratings: bool = False) -> Ingested:
+    def ingest(self, ratings_csv: str, movies_csv: str, na_values: Sequence[str] = ()) -> Ingested:
         """Replace both tables with the given files. Nothing is written unless both exist.
 
-        ``split_ratings`` lets many tasks read one ratings file that has no quoted line breaks.
+        A field that is exactly one of ``na_values`` lands as null, also in a text column.
         """
         files.require_paths(self._spark, ratings_csv, movies_csv)
-        ratings, movies = (CsvInput.at(self._spark, path) for path in (ratings_csv, movies_csv))
-        rating_rows = read_ratings(ratings, multi_line=not split_ratings)
         counts = run_together(
             self._spark,
-            lambda: self._replace(self._ratings_path, rating_rows, ratings.headers),
-            lambda: self._replace(self._movies_path, read_movies(movies), movies.headers),
+            lambda: self._replace(self._ratings_path, ratings_csv, read_ratings, na_values),
+            lambda: self._replace(self._movies_path, movies_csv, read_movies, na_values),
         )
         logger.info("landed %d ratings and %d movies", *counts)
         return Ingested(*counts)
@@ -101,8 +129,9 @@ class RawZone:
             if missing:
                 raise MissingColumns(source, missing)
 
-    def _replace(self, path: str, rows: DataFrame, headers: list[Header]) -> int:
-        observed, counter = counted(rows)
+    def _replace(self, path: str, csv_path: str, read: Callable, na_values: Sequence[str]) -> int:
+        source = CsvInput.at(self._spark, csv_path)
+        observed, counter = counted(read(source, na_values))
         files.replacing(observed, path).parquet(path)
-        files.write_line(self._spark, f"{path}/{_HEADERS_FILE}", json.dumps(headers))
+        files.write_line(self._spark, f"{path}/{_HEADERS_FILE}", json.dumps(source.headers))
         return counter.get["rows"]

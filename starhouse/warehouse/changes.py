@@ -10,6 +10,7 @@ from starhouse.functions.numbers import zero_if_null
 from starhouse.functions.ratings import known_rating
 from starhouse.operators.merge import absent_from
 from starhouse.schemas import FACT_KEY
+from starhouse.warehouse.facts import facts_near
 from starhouse.warehouse.load import as_facts
 
 
@@ -63,6 +64,7 @@ def ignored_corrections(facts: DataFrame, raw_ratings: DataFrame) -> DataFrame:
             F.max("row_id").alias("latest_row_id"),
         )
     )
+    facts = facts_near(facts, as_facts(raw_ratings))
     stored = facts.select(*FACT_KEY, known_rating().alias("rating"), F.lit(True).alias("stored"))
     kept = F.when(F.col("stored"), F.col("rating")).otherwise(F.col("first_rating"))
     return (
@@ -93,7 +95,7 @@ def late_arrivals(facts: DataFrame, raw_ratings: DataFrame) -> DataFrame:
     first_seen = delivered.groupBy(*FACT_KEY).agg(F.min("batch_no").alias("batch_no"))
     is_late = F.col("rating_ts") < F.col("mark")
     return (
-        absent_from(first_seen, facts, FACT_KEY)
+        absent_from(first_seen, facts_near(facts, delivered), FACT_KEY)
         .join(F.broadcast(marks), "batch_no")
         .withColumn("rating_date", epoch_date())
         .groupBy("batch_no", month_start().alias("month_start"))

@@ -6,23 +6,20 @@ import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import as_date, epoch_date, month_key
 from starhouse.operators.merge import new_rows
+from starhouse.operators.skew import MAX_BROADCAST_KEYS
 from starhouse.schemas import FACT_KEY, FACT_RATING
 from starhouse.session import shuffle_partitions
 from starhouse.sources import files
-from starhouse.sources.parquet import (
-    conform,
-    counted,
-    empty_table,
-    is_complete,
-    read_parquet,
-    write_table,
-)
+from starhouse.sources.parquet import conform, counted, empty_table, read_parquet, write_table
+from starhouse.sources.safety import SafetyCopies
+from starhouse.warehouse.journal import ChangeJournal
 
 MONTH = "rating_month"
 
@@ -30,14 +27,10 @@ MONTH = "rating_month"
 # it, so pruning is right both by date and by key even if an earlier load dated rows wrongly.
 MISDATED = 0
 
-# At 24 bytes each, this many keys are safe to broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
-
 # An append splits a month among tasks, but not into files smaller than this.
 MIN_ROWS_PER_FILE = 50_000
 
 _SCHEMA = f"{FACT_RATING}, {MONTH} int"
-_RECOVERED = "_RECOVERED"
 
 
 def partition_month() -> Column:
@@ -51,13 +44,20 @@ def in_months(months: Iterable[int]) -> Column:
     return F.col(MONTH).isin(MISDATED, *months)
 
 
+def facts_near(facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """``FactTable.rows_near`` for facts from anywhere. They are scanned, but few are passed on."""
+    month = F.coalesce(month_key(epoch_date()), F.lit(MISDATED))
+    return _near(facts.withColumn(MONTH, month), batch, _Extent.of(batch).month_sizes)
+
+
 class FactTable:
-    """``fact_rating`` under ``path``. Rows are only ever added, by one writer at a time."""
+    """``fact_rating`` under ``path``, with one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._copies = f"{path}_rewrites"
+        self.journal = ChangeJournal(spark, f"{path}_changes")
+        self._copies = SafetyCopies(spark, f"{path}_rewrites", _SCHEMA)
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -67,8 +67,8 @@ class FactTable:
     def scan(self) -> DataFrame:
         """All facts with their partition column, including any that a crashed rewrite displaced."""
         facts = self.scan_in_place()
-        for copy in self._abandoned_copies():
-            facts = facts.unionByName(self._displaced(copy, facts))
+        for copy in self._copies.abandoned().values():
+            facts = facts.unionByName(copy.join(facts, FACT_KEY, "left_anti"))
         return facts
 
     def scan_in_place(self) -> DataFrame:
@@ -85,59 +85,55 @@ class FactTable:
 
     def bulk_load(self, facts: DataFrame) -> int:
         """Add facts that are known to be new, in files that each cover a narrow range of movies."""
+        self.journal.note(None)
         return self._write(_by_movie_range(facts, shuffle_partitions(self.spark)), "append")
 
     def insert(self, batch: DataFrame, order: Sequence[str]) -> int:
         """Add the first row of each unseen key and return their number. Replays add nothing."""
-        sizes = _month_sizes(batch)
-        unseen = new_rows(self._keys_near(batch, sizes), batch, FACT_KEY, order)
+        sizes, days = _Extent.of(batch)
+        unseen = new_rows(self._rows_near(batch, sizes), batch, FACT_KEY, order)
+        self.journal.note(days)
         return self._write(_by_month(unseen, sizes), "append")
 
     def append(self, facts: DataFrame) -> int:
         """Add facts that are known to be new, without ordering them across files."""
-        return self._write(_by_month(facts, _month_sizes(facts)), "append")
+        sizes, days = _Extent.of(facts)
+        self.journal.note(days)
+        return self._write(_by_month(facts, sizes), "append")
 
-    def keys_near(self, batch: DataFrame) -> DataFrame:
-        """Stored keys that include all those which ``batch`` repeats."""
-        return self._keys_near(batch, _month_sizes(batch))
+    def rows_near(self, batch: DataFrame) -> DataFrame:
+        """Stored facts that include all those whose key ``batch`` repeats."""
+        return self._rows_near(batch, _Extent.of(batch).month_sizes)
 
     def rewrite(self, months: Sequence[int], tasks: int) -> None:
-        """Replace the partitions with their own rows, laid out as by ``bulk_load``.
+        """Replace the partitions with their own rows, laid out as by ``bulk_load``."""
+        with self._copies.holding(self.scan().where(F.col(MONTH).isin(*months))) as copy:
+            self._write(_by_movie_range(copy, tasks), "overwrite")
 
-        Spark replaces a partition by deleting it and then moving the new one in, so a crash between
-        the two would lose it. The rows are therefore copied aside until the rewrite has ended.
+    def correct(self, old: DataFrame, new: DataFrame) -> None:
+        """Take the stored ``old`` facts out, and put ``new`` ones in for some of their keys.
+
+        Only the months of those facts are rewritten.
         """
-        aside = files.OwnFolder(self.spark, self._copies, "months")
-        copy = write_table(self.scan().where(F.col(MONTH).isin(*months)), aside.path)
-        self._write(_by_movie_range(copy, tasks), "overwrite")
-        aside.remove()
+        self.recover()
+        months, days = _Extent.of(old)
+        self.journal.note(days)
+        others = self.scan().where(F.col(MONTH).isin(*months)).join(old, FACT_KEY, "left_anti")
+        with self._copies.holding(others.unionByName(_with_month(new))) as copy:
+            self._write(_by_movie_range(copy, shuffle_partitions(self.spark)), "overwrite")
+            for emptied in months.keys() - _Extent.of(copy).month_sizes.keys():
+                nothing = empty_table(self.spark, FACT_RATING)
+                write_table(nothing, f"{self.path}/{MONTH}={emptied}", replace=True)
 
     def recover(self) -> None:
         """Put back the facts that a crashed rewrite displaced, keeping any loaded since."""
-        for copy in self._abandoned_copies():
-            self.append(self._displaced(copy, self.scan_in_place()))
-            files.write_line(self.spark, f"{copy}/{_RECOVERED}", "This copy is no longer needed.")
-
-    def _abandoned_copies(self) -> list[str]:
-        copies = (f"{self._copies}/{name}" for name in files.child_names(self.spark, self._copies))
-        complete = (copy for copy in copies if is_complete(self.spark, copy))
-        return [copy for copy in complete if not files.exists(self.spark, f"{copy}/{_RECOVERED}")]
-
-    def _displaced(self, copy: str, present: DataFrame) -> DataFrame:
-        return read_parquet(self.spark, _SCHEMA, copy).join(present, FACT_KEY, "left_anti")
-
-    def _keys_near(self, batch: DataFrame, sizes: dict[int, int]) -> DataFrame:
-        # A batch is mostly recent rows, plus a few late ones scattered over all of history. Months
-        # with few batch rows are filtered against a broadcast of those rows, so only the months in
-        # which the batch is dense are shuffled.
-        months = sorted(sizes.keys() - {MISDATED}, key=sizes.get)
-        fitting = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, months)))
-        sparse, dense = months[:fitting], months[fitting:]
-
-        stored = self.scan()
-        scattered = F.broadcast(batch.where(partition_month().isin(sparse)).select(*FACT_KEY))
-        repeated = stored.where(F.col(MONTH).isin(sparse)).join(scattered, FACT_KEY, "left_semi")
-        return repeated.unionByName(stored.where(in_months(dense))).select(*FACT_KEY)
+        for path, copy in self._copies.abandoned().items():
+            self.append(copy.join(self.scan_in_place(), FACT_KEY, "left_anti"))
+            self._copies.mark_recovered(path)
+
+    def _rows_near(self, batch: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        # A misdated fact may have a key of any month, so they are all passed on.
+        return _near(self.scan(), batch, sizes | {MISDATED: math.inf})
 
     def _write(self, facts: DataFrame, mode: str) -> int:
         observed, counter = counted(facts)
@@ -150,8 +146,30 @@ def _with_month(facts: DataFrame) -> DataFrame:
     return conform(facts, FACT_RATING).withColumn(MONTH, partition_month())
 
 
-def _month_sizes(facts: DataFrame) -> dict[int, int]:
-    return dict(facts.groupBy(partition_month()).count().collect())
+class _Extent(NamedTuple):
+    """The number of facts in each partition, and their days, counted from 1970."""
+
+    month_sizes: dict[int, int]
+    days: set[int]
+
+    @classmethod
+    def of(cls, facts: DataFrame) -> _Extent:
+        days = F.collect_set(F.unix_date("rating_date"))
+        months = facts.groupBy(partition_month()).agg(F.count("*"), days).collect()
+        return cls({row[0]: row[1] for row in months}, {day for row in months for day in row[2]})
+
+
+def _near(stored: DataFrame, batch: DataFrame, sizes: dict[int, float]) -> DataFrame:
+    # A batch is mostly recent rows, plus a few late ones scattered over all of history. Months with
+    # few batch rows are filtered against a broadcast of those rows, so only the months in which the
+    # batch is dense are shuffled.
+    months = sorted(sizes, key=sizes.get)
+    fitting = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, months)))
+    sparse, dense = months[:fitting], months[fitting:]
+
+    scattered = F.broadcast(batch.where(partition_month().isin(sparse)).select(*FACT_KEY))
+    repeated = stored.where(F.col(MONTH).isin(sparse)).join(scattered, FACT_KEY, "left_semi")
+    return stored.where(F.col(MONTH).isin(dense)).unionByName(repeated).drop(MONTH)
 
 
 def _by_movie_range(facts: DataFrame, tasks: int) -> DataFrame:

@@ -6,7 +6,7 @@ per delivery, however often a movie was sent or rated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.ratings import MIN_VOTES, mean_from_totals, rating_totals
@@ -14,6 +14,7 @@ from starhouse.operators.merge import new_rows
 from starhouse.operators.ranking import top_k_per_group
 from starhouse.operators.skew import lookup
 from starhouse.schemas import FACT_KEY
+from starhouse.warehouse.facts import facts_near
 from starhouse.warehouse.load import BY_DELIVERY, as_facts
 
 
@@ -96,7 +97,8 @@ def ranking_history(
 
     The stored facts are summed once. Each delivery then adds only the totals of its new facts.
     """
-    added = new_rows(facts, as_facts(raw_ratings, *BY_DELIVERY), FACT_KEY, BY_DELIVERY)
+    delivered = as_facts(raw_ratings, *BY_DELIVERY)
+    added = new_rows(facts_near(facts, delivered), delivered, FACT_KEY, BY_DELIVERY)
     events = (
         added.groupBy("movie_id", "batch_no")
         .agg(*rating_totals())
@@ -114,15 +116,18 @@ def ranking_history(
         mean.alias("avg_rating"),
     ).where(F.isnotnull("entry") & (F.col("ratings") >= min_votes))
 
+    def is_valid(batch_no: Column) -> Column:
+        started = F.isnull("valid_from") | (F.col("valid_from") <= batch_no)
+        return started & (F.isnull("next") | (batch_no < F.col("next.batch_no")))
+
+    # Of the standings that hold for the same deliveries, only the best can reach a list.
+    order = [F.desc("avg_rating"), F.desc("ratings"), "movie_id"]
     deliveries = raw_ratings.select("batch_no").union(raw_movies.select("batch_no"))
-    started = F.isnull("valid_from") | (F.col("valid_from") <= F.col("batch_no"))
-    still_valid = F.isnull("next") | (F.col("batch_no") < F.col("next.batch_no"))
     contenders = (
-        standings.withColumn("deliveries", deliveries.agg(F.collect_set("batch_no")).scalar())
-        .withColumn("batch_no", F.explode("deliveries"))
-        .where(started & still_valid)
+        top_k_per_group(standings, ["valid_from", "next"], order, limit)
+        .withColumn("deliveries", deliveries.agg(F.collect_set("batch_no")).scalar())
+        .withColumn("batch_no", F.explode(F.filter("deliveries", is_valid)))
     )
-    order = [F.desc("avg_rating"), F.desc("ratings"), "movie_id"]
     return top_k_per_group(contenders, ["batch_no"], order, limit).select(
         "batch_no", "place", "movie_id", "entry.title", "ratings", "avg_rating"
     )

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import run_together
-from starhouse.errors import MissingColumns, MissingKeys
+from starhouse.errors import MissingKeys
 from starhouse.functions.dates import epoch_date
 from starhouse.functions.ratings import known_rating
 from starhouse.operators.merge import new_rows, upsert
 from starhouse.schemas import FACT_KEY, MOVIES_HEADER, RATINGS_HEADER
 from starhouse.scratch import materialize
+from starhouse.sources.raw import require_columns
 from starhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -55,13 +56,6 @@ def as_facts(ratings: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def require_columns(rows: DataFrame, names: Sequence[str], source: str) -> None:
-    """Raise ``MissingColumns`` unless ``rows`` has all the names. Case matters."""
-    missing = [name for name in names if name not in rows.columns]
-    if missing:
-        raise MissingColumns(source, missing)
-
-
 def upsert_movies(warehouse: Warehouse, movies: DataFrame, order: Sequence[str] = BY_ROW) -> None:
     """Insert or overwrite each movie with its last row; rows without an id are skipped."""
     batch = movies.dropna(subset="movie_id")
@@ -91,7 +85,7 @@ def append_by_delivery(warehouse: Warehouse, ratings: DataFrame) -> None:
     The stored keys are searched once for all deliveries.
     """
     batch = as_facts(ratings, *BY_DELIVERY)
-    unseen = materialize(new_rows(warehouse.facts.keys_near(batch), batch, FACT_KEY, BY_DELIVERY))
+    unseen = materialize(new_rows(warehouse.facts.rows_near(batch), batch, FACT_KEY, BY_DELIVERY))
     for (batch_no,) in sorted(unseen.select("batch_no").distinct().collect()):
         added = warehouse.facts.append(unseen.where(F.col("batch_no") == batch_no))
         logger.info("delivery %d added %d facts", batch_no, added)

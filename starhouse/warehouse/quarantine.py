@@ -48,7 +48,7 @@ def load_with_quarantine(warehouse: Warehouse, raw_ratings: DataFrame) -> DataFr
 
     A rerun doubles nothing in either table.
     """
-    stored_keys = warehouse.create().facts.keys_near(as_facts(raw_ratings))
+    stored_keys = warehouse.create().facts.rows_near(as_facts(raw_ratings))
     rows = materialize(classify(raw_ratings, stored_keys), "outcomes")
     inserted = as_facts(rows.where("outcome = 'inserted'"))
     run_together(

@@ -14,6 +14,7 @@ from starhouse.schemas import FACT_KEY
 from starhouse.scratch import materialize, scratch_folder
 from starhouse.sources.tables import Tables
 from starhouse.warehouse import changes, compaction, history, load, metrics, quarantine, transfer
+from starhouse.warehouse.ledger import DeliveryLedger
 from starhouse.warehouse.store import scratch_warehouse
 
 
@@ -49,6 +50,16 @@ def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_int_counts(metrics.metric_changes(before, warehouse.daily_metrics.read()))
 
 
+def delivery_rollback(spark: SparkSession, data_dir: str, batch_no: int = 2) -> DataFrame:
+    """Load all deliveries unchecked, withdraw one again, and list the rows that this alters."""
+    tables = Tables(spark, data_dir)
+    warehouse = scratch_warehouse(spark, tables.facts, tables.movies, tables.users)
+    ledger = DeliveryLedger(warehouse)
+    ledger.load(tables.raw_ratings, tables.raw_movies)
+    metrics.materialize_daily_metrics(warehouse)
+    return ledger.withdraw(batch_no)
+
+
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good landed ratings, quarantine the bad ones, and give each row's outcome."""
     tables = Tables(spark, data_dir)

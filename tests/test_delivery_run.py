@@ -175,12 +175,65 @@ def test_the_command_line_serves_json(spark, warehouse, tmp_path):
 def test_another_installation_can_load_an_export(spark, warehouse, tables, tmp_path):
     assert cli.main(["export", "--warehouse", warehouse.root, "--output", str(tmp_path)]) == 0
     files = ["--ratings", f"{tmp_path}/ratings.csv", "--movies", f"{tmp_path}/movies.csv"]
-    assert cli.main(["run", *files, "--warehouse", f"{tmp_path}/other", "--split-ratings"]) == 0
+    assert cli.main(["run", *files, "--warehouse", f"{tmp_path}/other"]) == 0
     other = Warehouse(spark, f"{tmp_path}/other")
     assert_same_rows(other.facts.read(), rows_of(tables[0]))
     assert_same_rows(other.movies.read(), rows_of(tables[1]))
 
 
+def test_the_command_line_prints_as_many_places_as_asked_for(spark, tmp_path, capsys):
+    facts = frames.facts(spark, [(1, movie, 4.0, 0) for movie in range(80)])
+    catalog = frames.movies(spark, [(movie, "Listed", None) for movie in range(80)])
+    root = Warehouse.copy_of(spark, str(tmp_path), facts, catalog).root
+    cli.main(["top", "movies", "--warehouse", root, "--limit", "70", "--min-votes", "1"])
+    assert capsys.readouterr().out.count("Listed") == 70
+
+
+def test_the_command_line_serves_the_filtered_dashboard(spark, warehouse, tmp_path, capsys):
+    filters = ["--since", "1970-01-02", "--min-votes", "2", "--genre-limit", "1"]
+    arguments = ["dashboard", "--warehouse", warehouse.root, *filters]
+    assert cli.main(arguments) == cli.main([*arguments, "--output", f"{tmp_path}/out"]) == 0
+    assert "Harbor" in capsys.readouterr().out
+    sizes = dict(rows_of(spark.read.parquet(f"{tmp_path}/out").groupBy("section").count()))
+    assert sizes == {"trend": 2, "latest": 2, "titles": 1, "genres": 1}
+
+
+def test_later_stages_need_no_files_and_reports_need_the_admin_stage(spark, tmp_path, capsys):
+    ratings, movies = write_delivery(tmp_path)
+    where = ["--warehouse", f"{tmp_path}/w"]
+    with pytest.raises(SystemExit):
+        cli.main(["run", *where])
+    inputs = ["--ratings", ratings, "--movies", movies, "--missing-words", "Blank"]
+    assert cli.main(["run", *where, "--only", "ingest", *inputs]) == 0
+    assert cli.main(["run", *where, "--only", "load"]) == 0
+    assert (4, None, None) in rows_of(Warehouse(spark, f"{tmp_path}/w").movies.read())
+    for report in ("series", "dashboard"):
+        with pytest.raises(SystemExit):
+            cli.main([report, *where])
+        assert "the admin stage builds it" in capsys.readouterr().err
+    assert cli.main(["run", *where, "--only", "admin"]) == cli.main(["series", *where]) == 0
+
+
+def test_a_migrated_archive_has_a_daily_series(spark, tmp_path, capsys):
+    (tmp_path / "ratings").write_text("1\t2\t3\t86400\n")
+    (tmp_path / "items").write_text("2|Harbor|||" + "|0" * 19)
+    archive = ["--ratings", f"{tmp_path}/ratings", "--items", f"{tmp_path}/items"]
+    where = ["--warehouse", f"{tmp_path}/w"]
+    assert cli.main(["migrate", *archive, *where, "--output", f"{tmp_path}/csv"]) == 0
+    assert cli.main(["series", *where]) == 0
+    assert "1970-01-02" in capsys.readouterr().out
+
+
+def test_only_sound_landed_deliveries_are_loaded(spark, tmp_path):
+    ratings = frames.raw_ratings(spark, [(1, 1, 9.0, 0), (2, 1, 4.0, 0)], batch_no=1)
+    ratings = ratings.union(frames.raw_ratings(spark, [(3, 1, 4.0, 0)], batch_no=2))
+    movies = frames.raw_movies(spark, [(1, None, None)], batch_no=3)
+    warehouse = Warehouse(spark, str(tmp_path))
+    refused = backlog.load_in_stages(ratings, movies, warehouse)
+    assert refused == {1: "rating_range", 3: "movie_fields"}
+    assert rows_of(warehouse.daily_metrics.read()) == [(date(1970, 1, 1), 1, 1, 4.0)]
+
+
 def test_the_command_line_describes_every_query(capsys):
     assert cli.main(["queries"]) == 0
     assert all(line.endswith(".") for line in capsys.readouterr().out.splitlines())

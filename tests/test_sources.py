@@ -2,7 +2,9 @@
 
 import csv
 import gzip
+import io
 import json
+import random
 from itertools import product
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starhouse.errors import MissingColumns
+from starhouse.quality.deliveries import header_report
 from starhouse.sources import archive, legacy, versioned
 from starhouse.sources.csv_files import CsvInput, write_csv
 from starhouse.sources.json_files import write_json
@@ -63,12 +66,47 @@ def test_words_are_missing_values_only_on_request(spark, file):
     assert in_file_order(source.read(["a", "b"], na_values=["NA"]), "a", "b") == [(None, "null")]
 
 
-def test_file_order_survives_many_splits(spark, tmp_path, file):
+@pytest.fixture
+def splitting(spark):
+    """A session that cuts even small files into many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(splitting, file, ending):
+    chance, text = random.Random(1), io.StringIO()
+    parts = ["a", "é", ",", '"', "\n", "\n\n", "\r\n", '",\n"', "\\", "\0", " "]
+    records = [["".join(chance.choices(parts, k=4)) for _ in "ab"] for _ in range(500)]
+    records[99][0], records[200] = "looks,like\nrecords,\n" * 200, ["a", "b"]
+    csv.writer(text, lineterminator=ending).writerows([["a", "b"], *records])
+    content = f'{ending}{text.getvalue()}{ending}  {ending}5" nail,last'
+    rows = CsvInput.at(splitting, file("one.csv", content)).read(["a", "b"])
+    assert rows.select("row_id.block").distinct().count() > 10 and rows.rdd.getNumPartitions() > 1
+    assert in_file_order(rows, "a", "b") == [*map(tuple, records), ('5" nail', "last")]
+
+
+@pytest.mark.parametrize("first, repeats", [("x", 1), ("x\ny", 1), ("x\ny", 200)])
+def test_absent_and_empty_fields_differ_however_a_file_is_read(splitting, file, first, repeats):
+    path = file("in.csv", "a,b,c\n" + f'"{first}",\n\n",",""\n,,,\n' * repeats)
+    rows = CsvInput.at(splitting, path).read(list("abcd"), keep_empty=True)
+    expected = [(first, "", None, None), (",", "", None, None), ("", "", "", None)]
+    assert in_file_order(rows, *"abcd") == expected * repeats
+
+
+def test_a_mark_inside_an_archived_header_is_part_of_the_name_for_every_job(spark, tmp_path):
+    records = small_table(spark, RECORDS, [(1, 1, "\N{BYTE ORDER MARK}a,b", "1,2")])
+    archive.restore_csv(records, str(tmp_path))
+    assert CsvInput.at(spark, str(tmp_path)).headers == [("\N{BYTE ORDER MARK}a", "b")]
+    assert header_report(records, ["a", "b"]).first().missing_columns == "a"
+
+
+def test_file_order_survives_many_splits(splitting, tmp_path, file):
     file("in/1.csv", "n\n" + "".join(f"{n}\n" for n in range(300)))
     file("in/2.csv", "n\n" + "".join(f"{n}\n" for n in range(300, 2_000)))
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    rows = CsvInput.at(splitting, str(tmp_path / "in")).read(["n"], multi_line=False)
+    rows = CsvInput.at(splitting, str(tmp_path / "in")).read(["n"])
     assert rows.rdd.getNumPartitions() > 10
     assert in_file_order(rows, "n") == [(str(n),) for n in range(2_000)]
 
@@ -160,6 +198,13 @@ def test_legacy_flags_are_counted_from_the_end_of_each_line(spark, tmp_path, fil
     assert lines_in(tmp_path / "csv")[1:] == ["1,Usual,Action|Western", "2,Wider,Action|Western"]
 
 
+def test_a_vocabulary_may_have_any_length(spark, tmp_path, file):
+    vocabulary = file("genres", "".join(f"G{n}|{n}\n" for n in range(1_500)))
+    source = file("items", "1|Wide|||" + "".join(f"|{int(n % 700 == 99)}" for n in range(1_500)))
+    legacy.convert_movies(spark, source, vocabulary, f"{tmp_path}/csv", f"{tmp_path}/rejects")
+    assert lines_in(tmp_path / "csv")[1:] == ["1,Wide,G99|G799|G1499"]
+
+
 def test_a_missing_legacy_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         legacy.convert_ratings(spark, f"{tmp_path}/none", f"{tmp_path}/csv", f"{tmp_path}/rejects")

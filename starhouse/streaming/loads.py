@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import run_together
-from starhouse.operators.merge import last_per_key, upsert
-from starhouse.schemas import DIM_MOVIE, RATINGS_HEADER
+from starhouse.operators.merge import last_per_key, new_rows, upsert
+from starhouse.schemas import DIM_MOVIE, FACT_KEY, FACT_RATING, RATINGS_HEADER
 from starhouse.scratch import cached
 from starhouse.sources.csv_files import CsvInput
 from starhouse.sources.raw import RAW_RATINGS, read_ratings
 from starhouse.streaming.job import StreamJob
 from starhouse.streaming.sinks import LogTable, StateTable
-from starhouse.warehouse.load import as_facts, load_facts
+from starhouse.warehouse.load import BY_ROW, as_facts
 from starhouse.warehouse.quarantine import fault
 from starhouse.warehouse.store import Warehouse
 
@@ -77,16 +77,25 @@ class CsvIngest(StreamJob):
 class FactLoad(StreamJob):
     """Inserts arriving ratings and their users into a warehouse.
 
-    The fact table itself remembers which keys were seen, so the stream holds no state.
+    The fact table itself remembers which keys were seen, so the stream holds no state. The facts
+    that each micro-batch adds are logged in ``added`` before they are stored.
     """
 
     def __init__(self, warehouse: Warehouse, root: str) -> None:
         super().__init__(warehouse.spark, root)
         self._warehouse = warehouse.create()
+        self.added = LogTable(self.spark, f"{root}/added", FACT_RATING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._warehouse.users.insert(as_facts(batch))
-        load_facts(self._warehouse, batch)
+        facts, arrived = self._warehouse.facts, as_facts(batch, *BY_ROW)
+        self._warehouse.users.insert(arrived)
+        if self.added.rows_of(batch_id) is None:
+            unseen = new_rows(facts.rows_near(arrived), arrived, FACT_KEY, BY_ROW)
+            self.added.append(batch_id, unseen)
+            facts.append(self.added.rows_of(batch_id))
+        else:
+            # An earlier attempt has logged these facts, and may have stored some of them.
+            facts.insert(arrived, BY_ROW)
 
 
 class MovieUpsert(StreamJob):

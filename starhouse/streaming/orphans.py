@@ -13,6 +13,8 @@ from starhouse.streaming.job import StreamJob
 from starhouse.streaming.sinks import LogTable, StateTable
 
 _ROW = "row_id bigint, batch_no int, movie_id bigint"
+# Up to this many newly listed movies are named in the filter that Parquet skips pages by.
+_MAX_FILTER_IDS = 10_000
 
 
 def combine(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -26,7 +28,8 @@ class OrphanResolution(StreamJob):
     """Holds the ratings of unlisted movies from a ``combine``d stream, without a time limit.
 
     A delivery's movies must be published together, and no later than its ratings. A join of the
-    two streams would buffer every rating for ever; this keeps only those that still wait.
+    two streams would buffer every rating for ever. Here a held rating is written once, sorted by
+    movie, and read again when its movie is listed; only tables of movies are rewritten.
     """
 
     def __init__(self, stored_movies: DataFrame, root: str) -> None:
@@ -34,7 +37,8 @@ class OrphanResolution(StreamJob):
         self._stored = stored_movies.select("movie_id")
         released = f"{_ROW}, released_batch int, title string"
         self._listings = StateTable(self.spark, f"{root}/listings", f"{_ROW}, title string")
-        self._waiting = StateTable(self.spark, f"{root}/waiting", _ROW)
+        self._awaited = StateTable(self.spark, f"{root}/awaited", "movie_id bigint, since bigint")
+        self._held = LogTable(self.spark, f"{root}/held", _ROW)
         self._released = LogTable(self.spark, f"{root}/released", released)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,17 +47,37 @@ class OrphanResolution(StreamJob):
         first_listed = top_k_per_group(listed, ["movie_id"], ["batch_no", F.desc("row_id")], 1)
         self._listings.commit(batch_id, first_listed)
 
-        ratings = union_all([self._waiting.before(batch_id), unknown.where("kind = 'rating'")])
         listings = self._listings.read().selectExpr("movie_id", "batch_no released_batch", "title")
-        matched = lookup(ratings.drop("kind", "title"), listings, ["movie_id"], "left")
+        arrived = unknown.where("kind = 'rating'").drop("kind", "title")
+        arrived = lookup(arrived, listings, ["movie_id"], "left")
+        waiting = arrived.where("released_batch IS NULL").withColumn("since", F.lit(batch_id))
+
+        awaited = self._awaited.before(batch_id)
+        resolved = self._held_for(awaited.join(listings, "movie_id"), batch_id)
+        released = union_all([arrived, resolved]).where("released_batch > batch_no")
+        still_awaited = (
+            union_all([awaited.join(listings, "movie_id", "left_anti"), waiting])
+            .groupBy("movie_id")
+            .agg(F.min("since").alias("since"))
+        )
         run_together(
             self.spark,
-            lambda: self._released.append(batch_id, matched.where("released_batch > batch_no")),
-            lambda: self._waiting.commit(batch_id, matched.where("released_batch IS NULL")),
+            lambda: self._released.append(batch_id, released),
+            lambda: self._held.append(batch_id, waiting.sortWithinPartitions("movie_id")),
+            lambda: self._awaited.commit(batch_id, still_awaited),
         )
 
     def held(self) -> DataFrame:
         """Every rating that was ever held, ``released`` or still ``waiting``."""
-        return stack("status", released=self._released.read(), waiting=self._waiting.read()).select(
+        waiting = lookup(self._held.read(), self._awaited.read(), ["movie_id"], "left_semi")
+        return stack("status", released=self._released.read(), waiting=waiting).select(
             "row_id", "batch_no", "movie_id", "status", "released_batch", "title"
         )
+
+    def _held_for(self, listed: DataFrame, batch_id: int) -> DataFrame:
+        """The ratings that earlier micro-batches held for these movies, with their listings."""
+        oldest = listed.select("movie_id", "since").orderBy("since").take(_MAX_FILTER_IDS + 1)
+        held = self._held.before(batch_id, since=oldest[0].since if oldest else batch_id)
+        if 0 < len(oldest) <= _MAX_FILTER_IDS:
+            held = held.where(f"movie_id IN ({', '.join(f'{row.movie_id}L' for row in oldest)})")
+        return lookup(held, listed, ["movie_id"])

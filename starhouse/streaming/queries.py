@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starhouse.functions.dates import SECONDS_PER_DAY
 from starhouse.schemas import FACT_KEY
 from starhouse.scratch import scratch_folder
 from starhouse.sources.archive import restore_csv
@@ -33,9 +34,9 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert arriving ratings into the warehouse, each key once, and list the added facts."""
     tables = Tables(spark, data_dir)
     warehouse = scratch_warehouse(spark, tables.facts, users=tables.users)
-    replay(tables.raw_ratings, loads.FactLoad(warehouse, scratch_folder(spark, "fact-load")))
-    added = warehouse.facts.read().join(tables.facts, FACT_KEY, "left_anti")
-    return added.select(*FACT_KEY, "rating", "rating_date")
+    job = loads.FactLoad(warehouse, scratch_folder(spark, "fact-load"))
+    replay(tables.raw_ratings, job)
+    return job.added.read().select(*FACT_KEY, "rating", "rating_date")
 
 
 def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,9 @@ def stream_genre_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep rating sessions current, while late ratings extend and join them."""
-    job = sessions.UserSessions(spark, scratch_folder(spark, "sessions"))
+    # An instalment of a replay covers months, so the buckets are wider than for a live stream.
+    root = scratch_folder(spark, "sessions")
+    job = sessions.UserSessions(spark, root, bucket_seconds=60 * SECONDS_PER_DAY)
     replay(Tables(spark, data_dir).raw_ratings, job)
     return job.sessions()
 

@@ -1,74 +1,65 @@
 """Live rating sessions, which a late rating can extend or join.
 
 Spark's session windows either drop late ratings or emit every session again in each micro-batch,
-and they sort all events of a user in one task. Here a micro-batch is reduced to time slots, merged
-with just the stored sessions near it, and logged as the sessions that it opens and supersedes.
+and they sort all events of a user in one task. Here sessions are stored by time bucket and cut at
+the borders. A micro-batch rewrites only the buckets of its own ratings, and no task sees more of a
+user than one bucket. The few pieces at the borders are joined when the table is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.reshape import stack, union_all
+from starhouse.functions.dates import SECONDS_PER_DAY, time_slot
+from starhouse.operators.reshape import union_all
 from starhouse.operators.sequences import number_sessions, slot_spans
 from starhouse.reports.users import SESSION_GAP_SECONDS
 from starhouse.schemas import FACT_KEY
 from starhouse.scratch import cached
 from starhouse.streaming.job import StreamJob, first_arrivals
-from starhouse.streaming.sinks import LogTable
+from starhouse.streaming.sinks import BucketTable
 
-_SESSION = ["user_id", "start_ts", "end_ts", "ratings"]
+_PIECE = "user_id bigint, start_ts bigint, end_ts bigint, ratings bigint"
 
 
 class UserSessions(StreamJob):
-    """Keeps each user's maximal runs of ratings without a pause of more than ``gap_seconds``."""
+    """Keeps each user's maximal runs of ratings without a pause of more than ``gap_seconds``.
+
+    ``bucket_seconds`` should be about the time that a micro-batch covers, and must never change.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS
+        self,
+        spark: SparkSession,
+        root: str,
+        gap_seconds: int = SESSION_GAP_SECONDS,
+        bucket_seconds: int = SECONDS_PER_DAY,
     ) -> None:
         super().__init__(spark, root)
-        self._gap = gap_seconds
-        schema = ", ".join(f"{name} bigint" for name in _SESSION) + ", superseded boolean"
-        self._changes = LogTable(spark, f"{root}/session_changes", schema)
+        self._gap, self._width = gap_seconds, bucket_seconds
+        self._pieces = BucketTable(spark, f"{root}/sessions", _PIECE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.dropna(subset=FACT_KEY), FACT_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ratings = F.count("*").alias("ratings")
-        with cached(slot_spans(batch, ["user_id"], "rating_ts", self._gap, ratings)) as spans:
-            stored = self._stored_near(spans, self._changes.before(batch_id))
-            self._changes.append(batch_id, self._merge(stored, spans))
+        keys, ratings = ["bucket", "user_id"], F.count("*").alias("ratings")
+        events = batch.withColumn("bucket", time_slot(self._width))
+        with cached(slot_spans(events, keys, "rating_ts", self._gap, ratings)) as spans:
+            buckets = [bucket for (bucket,) in spans.select("bucket").distinct().collect()]
+            stored = self._pieces.before(batch_id, buckets)
+            stored = stored.withColumn("bucket", time_slot(self._width, "start_ts"))
+            self._pieces.commit(batch_id, self._merged(union_all([spans, stored]), keys), buckets)
 
     def sessions(self) -> DataFrame:
         """The current sessions, open ones included."""
-        return _current(self._changes.read())
-
-    def _stored_near(self, spans: DataFrame, changes: DataFrame) -> DataFrame:
-        reach = spans.groupBy("user_id").agg(
-            F.min("start_ts").alias("earliest"), F.max("end_ts").alias("latest")
-        )
-        pause = F.try_subtract(F.greatest("start_ts", "earliest"), F.least("end_ts", "latest"))
-        return _current(changes.join(reach, "user_id").where(pause <= self._gap))
-
-    def _merge(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
-        """The sessions that contain a new span, and the stored ones that they absorb."""
-        session = ["user_id", "session_no"]
-        grows = F.bool_or(F.col("origin") == "new").over(Window.partitionBy(*session))
-        pieces = number_sessions(stack("origin", stored=stored, new=spans), ["user_id"], self._gap)
-        pieces = pieces.withColumn("grows", grows).where("grows")
-        merged = pieces.groupBy(*session).agg(
-            F.min("start_ts").alias("start_ts"),
-            F.max("end_ts").alias("end_ts"),
-            F.sum("ratings").alias("ratings"),
-            F.lit(False).alias("superseded"),
-        )
-        absorbed = pieces.where("origin = 'stored'").withColumn("superseded", F.lit(True))
-        return union_all([merged, absorbed])
-
+        pieces, width = self._pieces.read(), F.lit(self._width)
+        room = F.least(F.pmod("start_ts", width) + 1, width - F.pmod("end_ts", width))
+        joined = self._merged(pieces.where(room <= self._gap), ["user_id"])
+        return pieces.where(room > self._gap).unionByName(joined)
 
-def _current(changes: DataFrame) -> DataFrame:
-    """The logged sessions that no later entry supersedes. A session never shrinks back."""
-    latest = changes.groupBy(*_SESSION).agg(F.bool_or("superseded").alias("superseded"))
-    return latest.where("NOT superseded").select(*_SESSION)
+    def _merged(self, pieces: DataFrame, keys: list[str]) -> DataFrame:
+        sessions = number_sessions(pieces, keys, self._gap).groupBy(*keys, "session_no")
+        bounds = F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
+        return sessions.agg(*bounds, F.sum("ratings").alias("ratings")).drop("session_no")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
+from collections import deque
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.sources import files
-from starhouse.sources.parquet import conform, is_complete, read_parquet, write_table
-from starhouse.sources.versioned import VersionedTable
+from starhouse.sources import files, versioned
+from starhouse.sources.parquet import conform, empty_table, is_complete, read_parquet, write_table
 
 _BATCH = "micro_batch"
+_MANIFEST = "_manifest.json"
 
 
-class StateTable(VersionedTable):
+class StateTable(versioned.VersionedTable):
     """A table that each micro-batch replaces. A repeated batch starts from the same version."""
 
     def seed(self, rows: DataFrame) -> None:
@@ -41,11 +46,18 @@ class LogTable:
         """Add the rows of a micro-batch."""
         write_table(conform(rows, self._schema), self._partition(batch_id), replace=True)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of the earlier micro-batches."""
+    def rows_of(self, batch_id: int) -> DataFrame | None:
+        """The rows of one micro-batch, if they are written in full."""
+        path = self._partition(batch_id)
+        if not is_complete(self._spark, path):
+            return None
+        return read_parquet(self._spark, self._schema, path)
+
+    def before(self, batch_id: int, since: int = 0) -> DataFrame:
+        """The rows of the earlier micro-batches, from that numbered ``since`` on."""
         files.make_folder(self._spark, self._path)
         rows = read_parquet(self._spark, f"{self._schema}, {_BATCH} bigint", self._path)
-        return rows.where(F.col(_BATCH) < batch_id).drop(_BATCH)
+        return rows.where(F.col(_BATCH).between(since, batch_id - 1)).drop(_BATCH)
 
     def read(self) -> DataFrame:
         """The rows of all micro-batches that are written in full."""
@@ -55,3 +67,57 @@ class LogTable:
 
     def _partition(self, batch_id: int) -> str:
         return f"{self._path}/{_BATCH}={batch_id}"
+
+
+class BucketTable:
+    """A table of which a micro-batch reads and replaces only some buckets.
+
+    Each commit writes its buckets to a new folder, and then a manifest of the folder that holds
+    each bucket now. A writer later removes the superseded buckets that it wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._own: dict[int, files.OwnFolder] = {}
+        self._superseded: deque[tuple[int, files.OwnFolder, int]] = deque()
+
+    def read(self) -> DataFrame:
+        """All rows as the last complete commit left them."""
+        return self._scan(self._manifest().items())
+
+    def before(self, batch_id: int, buckets: Sequence[int]) -> DataFrame:
+        """The rows of the buckets as the earlier micro-batches left them."""
+        manifest = self._manifest(batch_id)
+        return self._scan((bucket, manifest[bucket]) for bucket in buckets if bucket in manifest)
+
+    def commit(self, batch_id: int, rows: DataFrame, buckets: Sequence[int]) -> None:
+        """Replace the ``buckets`` with the rows, whose ``bucket`` column names each of them."""
+        folder = files.OwnFolder(self._spark, self._path, f"{batch_id:010d}")
+        rows = conform(rows, f"{self._schema}, bucket bigint").hint("rebalance", "bucket")
+        rows.write.partitionBy("bucket").parquet(folder.path)
+        manifest = self._manifest(batch_id) | dict.fromkeys(buckets, folder.path.rpartition("/")[2])
+        files.write_line(self._spark, f"{folder.path}/{_MANIFEST}", json.dumps([*manifest.items()]))
+
+        self._superseded += [(batch_id, self._own[b], b) for b in buckets if b in self._own]
+        self._own |= dict.fromkeys(buckets, folder)
+        while self._superseded and self._superseded[0][0] <= batch_id - versioned.KEPT_VERSIONS:
+            _, old_folder, bucket = self._superseded.popleft()
+            old_folder.remove_bucket(bucket)
+
+    def _manifest(self, before: int | None = None) -> dict[int, str]:
+        for name in reversed(files.child_names(self._spark, self._path)):
+            path = f"{self._path}/{name}/{_MANIFEST}"
+            in_range = before is None or name < f"{before:010d}"
+            if in_range and files.exists(self._spark, path):
+                # A manifest that was cut short belongs to a micro-batch that will be repeated.
+                with suppress(json.JSONDecodeError):
+                    return dict(json.loads(files.first_line(self._spark, path) or ""))
+        return {}
+
+    def _scan(self, places: Iterable[tuple[int, str]]) -> DataFrame:
+        paths = [f"{self._path}/{folder}/bucket={bucket}" for bucket, folder in places]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)

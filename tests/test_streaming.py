@@ -8,11 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from starhouse.registry import named_queries, sql_definitions
 from starhouse.sources import versioned
-from starhouse.streaming import aggregates, loads, queries, replay, sessions
+from starhouse.streaming import aggregates, loads, orphans, queries, replay, sessions
 from starhouse.streaming.job import StreamJob
 from starhouse.streaming.sinks import LogTable
+from starhouse.warehouse.store import Warehouse
 from tests import frames
 from tests.compare import assert_same_rows, assert_same_table, connect
+from tests.odd_tables import DAY
 
 STREAMS = [name for name in named_queries() if name.startswith("stream_")]
 
@@ -94,3 +96,38 @@ def test_readers_do_not_see_a_half_written_micro_batch(spark, tmp_path):
     log.append(1, spark.range(5, 7))
     (tmp_path / "micro_batch=1" / "_SUCCESS").unlink()
     assert_same_rows(log.read(), [(0,)])
+
+
+def test_session_batches_read_only_their_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+    job = sessions.UserSessions(spark, str(tmp_path))
+    read = frames.spy(monkeypatch, job._pieces, "before")
+    for day in range(10):
+        around_midnight = [(user, 1, None, day * DAY + s) for user in range(5) for s in (-9, 9)]
+        job.apply(frames.facts(spark, around_midnight), day)
+        assert read[-1].count() == (5 if day else 0)
+    expected = [(user, day * DAY - 9, day * DAY + 9, 2) for user in range(5) for day in range(10)]
+    assert_same_rows(job.sessions(), expected)
+    assert len(list(tmp_path.glob("sessions/*/bucket=*"))) == 12
+
+
+def test_held_ratings_are_read_again_only_when_their_movie_arrives(spark, tmp_path, monkeypatch):
+    job = orphans.OrphanResolution(frames.movies(spark, []), str(tmp_path))
+    read = frames.spy(monkeypatch, job._held, "before")
+    for number in range(10):
+        ratings = frames.raw_ratings(spark, [(1, movie, None, 0) for movie in (-9, number)], number)
+        movies = frames.raw_movies(spark, [(number - 1, "Late", None)], number)
+        job.apply(orphans.combine(ratings, movies), number)
+    assert [rows.count() for rows in read] == [0] + [2] * 9
+    assert_same_rows(job.held().groupBy("status").count(), [("released", 9), ("waiting", 11)])
+
+
+def test_fact_batches_meet_only_the_stored_facts_that_they_repeat(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    job = loads.FactLoad(warehouse, f"{tmp_path}/job")
+    read = frames.spy(monkeypatch, warehouse.facts, "rows_near")
+    for number in range(10):
+        ratings = [(1, 1, 3.0, (number + step) * 40 * DAY) for step in (0, 1)]
+        job.apply(frames.raw_ratings(spark, ratings, number), number)
+    assert [rows.count() for rows in read] == [0] + [1] * 9
+    assert job.added.read().count() == warehouse.facts.read().count() == 11

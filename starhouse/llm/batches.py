@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from starhouse.llm.ragged import Ragged
 
 CHUNK_BYTES = 2 << 20
-# A task passes its partial counts on when it holds this many.
-_MAX_HELD_COUNTS = 1 << 20
+# A task passes its partial counts on when they take this much room.
+_MAX_HELD_BYTES = 24 << 20
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -69,9 +69,9 @@ def count_terms(docs: DataFrame, terms_of: Callable[[pa.Array], pa.Array], kind:
             for chunk in chunks(batch.column(0)):
                 counts = terms_of(chunk).value_counts().flatten()
                 held.append(pa.table(counts, names=["term", "count"]))
-                if sum(map(len, held)) > _MAX_HELD_COUNTS:
+                if sum(part.nbytes for part in held) > _MAX_HELD_BYTES:
                     held = [merged(held)]
-                    if len(held[0]) > _MAX_HELD_COUNTS * 3 // 4:
+                    if held[0].nbytes > _MAX_HELD_BYTES * 3 // 4:
                         yield from held.pop().to_batches()
         if held:
             yield from merged(held).to_batches()
@@ -82,14 +82,14 @@ def count_terms(docs: DataFrame, terms_of: Callable[[pa.Array], pa.Array], kind:
 
 
 class Memo:
-    """Applies ``compute`` to distinct keys only, and remembers the first ``capacity`` results.
+    """Applies ``compute`` to distinct keys only, and remembers results up to ``max_bytes``.
 
     Words and their contexts follow a power law, so the keys met first are most of those to come.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int) -> None:
         self._compute = compute
-        self._capacity = capacity
+        self._max_bytes = max_bytes
         self._keys: list[pa.Array] = []
         self._values: list[pa.Array] = []
 
@@ -97,6 +97,6 @@ class Memo:
         known = sum(map(len, self._keys))
         coded = pa.concat_arrays([*self._keys, keys]).dictionary_encode()
         values = pa.concat_arrays([*self._values, self._compute(coded.dictionary[known:])])
-        self._keys = [coded.dictionary[: self._capacity]]
-        self._values = [values[: self._capacity]]
+        if coded.dictionary.nbytes + values.nbytes <= self._max_bytes:
+            self._keys, self._values = [coded.dictionary], [values]
         return values.take(coded.indices[known:])

@@ -42,7 +42,7 @@ from starhouse.scratch import materialize_counted
 TABLE_SLOTS = 4_000_037
 
 _WINDOWS_PER_LEARNER = 500_000
-_REMEMBERED_WINDOWS = 600_000
+_MEMO_BYTES = 12 << 20
 # White space other than the single space is free to serve as marks.
 _BEFORE_TEXT, _END_OF_TEXT = "\t", "\n"
 
@@ -73,7 +73,7 @@ class LanguageModel:
         def costs_of(windows: pa.Array) -> pa.Array:
             return pa.array(Mixer(self.counts.value, self.parameters).costs(windows.to_numpy()))
 
-        remembered = Memo(costs_of, _REMEMBERED_WINDOWS)
+        remembered = Memo(costs_of, _MEMO_BYTES)
 
         def kernel(texts: pa.Array) -> list[np.ndarray]:
             windows = byte_windows(texts)

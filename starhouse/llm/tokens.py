@@ -30,7 +30,7 @@ from starhouse.llm.words import split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2_048
 
-_REMEMBERED_WORDS = 400_000
+_MEMO_BYTES = 16 << 20
 
 # The steps of a tokenizer that lower-cases and drops white space, and so works word by word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -97,7 +97,7 @@ class Encoder:
             and settings["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
             and not re.search(r"\s", "".join(self._special_ids))
         )
-        self._memo = Memo(self._encode_words, _REMEMBERED_WORDS)
+        self._memo = Memo(self._encode_words, _MEMO_BYTES)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         if not self._by_word:

@@ -86,7 +86,7 @@ def test_the_word_model_scores_alike_however_many_words_are_broadcast(shuffling_
 
 
 def test_counts_stay_exact_when_a_task_passes_them_on_early(spark, monkeypatch):
-    monkeypatch.setattr(batches, "_MAX_HELD_COUNTS", 50)
+    monkeypatch.setattr(batches, "_MAX_HELD_BYTES", 20_000)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     docs = documents(session, TRAINING)

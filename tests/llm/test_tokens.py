@@ -72,10 +72,10 @@ def test_a_full_memo_computes_further_keys_again():
         computed.append(keys.to_pylist())
         return keys
 
-    memo = Memo(identity, capacity=2)
-    for keys in ([5, 6, 5, 7], [7, 6, 8]):
+    memo = Memo(identity, max_bytes=40)
+    for keys in ([5, 6, 5], [7, 6], [5, 7]):
         assert memo(pa.array(keys)).to_pylist() == keys
-    assert computed == [[5, 6, 7], [7, 8]]
+    assert computed == [[5, 6], [7], [7]]
 
 
 def test_two_short_pieces_replace_one_where_greedy_filling_wastes_a_sequence():

@@ -48,45 +48,29 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each row, add ``end_id``, and cut it only if it has more than ``capacity`` ids.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``token_ids`` as little-endian
-    unsigned 32-bit numbers. A null or empty text is one piece that holds just ``end_id``.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``token_ids`` as little-endian
+    unsigned 32-bit numbers, and their ``ids_crc32``. A null or empty text is one piece that holds
+    just ``end_id``.
     """
     encode = Encoder(docs.sparkSession, tokenizer_path)
     cut = map_texts("text", lambda texts: [_cut(encode(texts), capacity, end_id)], _PIECES)
-    return docs.select("doc_id", cut.alias("cut")).select("doc_id", F.inline("cut.pieces"))
+    pieces = docs.select("doc_id", cut.alias("cut")).select("doc_id", F.inline("cut.pieces"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def pack(pieces: DataFrame, capacity: int = CONTEXT_TOKENS) -> DataFrame:
     """The pieces with a ``sequence_id`` and their ``offset`` there, both gapless from 0.
 
     Pieces of one length are dealt out in order of ``doc_id`` and ``piece``; repeated rows each get
-    a slot. Other columns are carried through two shuffles, so drop those that are not needed.
+    a slot. Only lengths and ids are sorted; other columns pass through a single shuffle.
     """
-    # The stored row number lets even a flood of identical rows be cut into ranges.
-    rows = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie"))
-    rows = materialize(rows.withColumn("length", F.col("row.length")), "pieces")
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(fitting).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces lack a length from 1 to {capacity}")
-
-    slots = small_table(pieces.sparkSession, _SLOTS, _slots(best_two_fit(histogram, capacity)))
-    ranked = number_rows(rows, ["row.doc_id", "row.piece", "tie"], "rank", group=["length"])
-    # A layout uses up a length, or at least halves its stock, so ``capacity`` bounds the slots.
-    placed = ranked.join(F.broadcast(slots), "length")
-    placed = placed.where("rank >= first_rank AND rank < end_rank")
-    sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
-    offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
-    row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
-    return placed.select(row.alias("row")).select("row.*")
-
-
-def packing_manifest(
-    docs: DataFrame, tokenizer_path: str, capacity: int = CONTEXT_TOKENS
-) -> DataFrame:
-    """The packed pieces with ``ids_crc32`` in place of their ids, which are thus never shuffled."""
-    pieces = cut_pieces(docs, tokenizer_path, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
+    # The stored number tells even a flood of identical rows apart.
+    rows = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("no"))
+    rows = materialize(rows, "pieces")
+    places = _places(rows.select("no", "row.doc_id", "row.piece", "row.length"), capacity)
+    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
+    row = row.withField("offset", F.col("offset"))
+    return rows.join(places, "no").select(row.alias("row")).select("row.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -144,6 +128,27 @@ def _tighter_pair(chosen: np.ndarray, unpacked: np.ndarray, capacity: int) -> li
     return [lengths[best], lengths[partners[best]]]
 
 
+def _places(pieces: DataFrame, capacity: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each numbered piece."""
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(pieces.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces lack a length from 1 to {capacity}")
+
+    # A layout uses up a length, or at least halves its stock, so ``capacity`` bounds the slots.
+    slots = small_table(pieces.sparkSession, _SLOTS, _slots(best_two_fit(histogram, capacity)))
+    return (
+        number_rows(pieces, ["doc_id", "piece", "no"], "rank", group=["length"])
+        .join(F.broadcast(slots), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr(
+            "no",
+            "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
+            "first_offset + (rank - first_rank) % per_sequence * length AS offset",
+        )
+    )
+
+
 def _slots(layouts: Iterable[Layout]) -> Iterator[tuple[int, ...]]:
     """For each length of each layout, the ranks of the pieces that it takes and where they go."""
     dealt: Counter[int] = Counter()

@@ -76,7 +76,8 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
-    return packing.packing_manifest(Corpus(spark, data_dir).documents, default_tokenizer())
+    pieces = packing.cut_pieces(Corpus(spark, data_dir).documents, default_tokenizer())
+    return packing.pack(pieces.drop("token_ids"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept, and the corpus folder. All but
 the last return the columns that they were given. Each result is written to the shared checkpoint
@@ -40,8 +40,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing.packing_manifest(docs, default_tokenizer())
+    """Tokenize the documents, and give each piece of ids its place in a training sequence."""
+    return packing.pack(packing.cut_pieces(docs, default_tokenizer()))
 
 
 STAGES = [

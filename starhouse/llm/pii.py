@@ -218,7 +218,9 @@ def mask_pii(
     """
 
     def kernel(texts: pa.Array) -> list[list]:
-        return [[_masked(text, recognizers, min_score) for text in texts.to_pylist()]]
+        # Masking a number can expose one that ran into it, so changed texts are searched again.
+        once = (_masked(text, recognizers, min_score) for text in texts.to_pylist())
+        return [[text and (_masked(text, recognizers, min_score) or text) for text in once]]
 
     masked = map_texts("text", kernel, "text string")["text"].alias("masked")
     doc = F.col("doc").withField("text", F.coalesce("masked", "doc.text"))

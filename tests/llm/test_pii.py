@@ -18,6 +18,7 @@ MASKED = {
     "call 202-555-0143": "call [LOCAL_PHONE]",
     "+1 (202) 555-0143 4111111111111111": "[OTHER_PHONE] [OTHER_CARD]",
     "192.0.2.4 4111 1111 1111 1111": "[IP] [OTHER_CARD]",
+    "192.0.2.4 4111111111111111003": "[IP] [CARD]",
     "from 2001:db8::8a2e:370:7334.": "from [IPV6].",
     f'token = "{KEY}"': 'token = "[SECRET]"',
     "\N{PERFORMING ARTS} 192.0.2.1@example.com!": "\N{PERFORMING ARTS} [EMAIL]!",

@@ -8,6 +8,7 @@ is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -96,9 +97,8 @@ class _Scanner:
 
         for number, template in enumerate(self._templates):
             hits = places[np.isin(keys, self._pairs[number])]
-            for text, first, end, most_covered in _stretches(hits, words):
-                if most_covered / len(template) < self._min_coverage:
-                    continue
+            needed = math.floor(self._min_coverage * len(template))
+            for text, first, end in _stretches(hits, words, needed):
                 covered = _with_neighbour(align(codes[first:end].tolist(), template))
                 has_keys = {template[j] for _, j in covered}.issuperset(self._key_words[number])
                 coverage = len(covered) / len(template)
@@ -115,16 +115,17 @@ def _pair_keys(codes: np.ndarray) -> np.ndarray:
     return (codes[:-1] << 32) + codes[1:]
 
 
-def _stretches(hits: np.ndarray, words: Words) -> Iterator[list[int]]:
-    """Group nearby word pairs: the text, first word and end of each group, and its paired words."""
+def _stretches(hits: np.ndarray, words: Words, needed: int) -> list[list[int]]:
+    """The text, first word and end of each group of nearby pairs that has the ``needed`` words."""
     if not len(hits):
-        return
+        return []
     texts, steps = words.text_of(hits), np.diff(hits, prepend=0)
     opens = run_starts(texts) | (steps > MAX_GAP_WORDS + 2)
     firsts = np.flatnonzero(opens)
     lasts = np.append(firsts[1:], len(hits)) - 1
     paired = np.add.reduceat(np.where(opens, 2, np.minimum(steps, 2)), firsts)
-    yield from np.column_stack([texts[firsts], hits[firsts], hits[lasts] + 2, paired]).tolist()
+    stretches = np.column_stack([texts[firsts], hits[firsts], hits[lasts] + 2])
+    return stretches[paired >= needed].tolist()
 
 
 def _with_neighbour(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

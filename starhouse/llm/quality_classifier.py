@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions.vectors import from_matrix, to_matrix
 from starhouse.llm.batches import map_texts
-from starhouse.llm.ragged import as_lists
 from starhouse.llm.text_features import N_TERMS, term_frequencies
 
 MAX_EXAMPLES = 8_192
@@ -106,13 +106,11 @@ def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray,
     )
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
-        values = term_frequencies(texts).astype(np.float32).ravel()
-        return [as_lists(values, np.arange(len(texts) + 1) * N_TERMS)]
+        return [from_matrix(term_frequencies(texts).astype(np.float32))]
 
     terms = map_texts("text", kernel, "terms array<float>")["terms"].alias("terms")
     table = examples.select("doc_id", "label", terms).toArrow().sort_by("doc_id")
-    values = table["terms"].combine_chunks().flatten().to_numpy()
-    return values.reshape(-1, N_TERMS), table["label"].to_numpy()
+    return to_matrix(table["terms"]).reshape(-1, N_TERMS), table["label"].to_numpy()
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -10,9 +10,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
+from starhouse.llm.__main__ import main
 from starhouse.registry import named_queries, sql_definitions
 from tests.compare import assert_same_rows, assert_same_table, connect, rows_of
 from tests.llm import plain
+from tests.llm.samples import odd_corpus, write_corpus
 
 CORPORA = ("sample", "odd", "empty")
 QUERIES, SQL = named_queries(["llm"]), sql_definitions(["llm"])
@@ -175,3 +177,24 @@ def test_every_document_gets_a_score_that_depends_on_its_text_alone(report, docs
 def test_held_out_documents_of_both_classes_are_recognised(labelled):
     shares = labelled.query("held_out").groupby("quality").predicted.mean()
     assert shares[0] < 0.1 and shares[1] > 0.95
+
+
+@on("quality_scores", "odd")
+def test_held_out_labels_change_no_quality_score(spark, tmp_path, report, query):
+    tables = odd_corpus()
+    tables["labels"] = [(i, 1 - q if in_fold(i, 2, 4) and q else q) for i, q in tables["labels"]]
+    assert tables != odd_corpus()
+    assert_same_rows(QUERIES[query](spark, write_corpus(tmp_path, tables)), rows_of(report))
+
+
+@on("language_model_scores", "odd")
+def test_held_out_texts_change_no_other_probability(spark, tmp_path, report, query):
+    tables, new_id = odd_corpus(), next(n for n in range(1_000, 2_000) if in_fold(n, 1, 5))
+    tables["documents"].append((new_id, "entirely new words " * 500))
+    scores = QUERIES[query](spark, write_corpus(tmp_path, tables))
+    assert_same_rows(scores.where(f"NOT doc_id <=> {new_id}"), rows_of(report))
+
+
+def test_the_command_line_writes_a_querys_result(spark, corpora, tmp_path):
+    main(["stated_licenses", "--data", corpora["odd"], "--output", f"{tmp_path}/out"])
+    assert pq.read_table(tmp_path / "out")["license"].drop_null().to_pylist() == ["MIT"]

@@ -101,7 +101,8 @@ def _cells(segments: DataFrame, width: int) -> DataFrame:
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     cells = members.groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
     link = partial(_link_cells, max_distance=max_distance)
-    return cells.select("members").mapInArrow(link, "a bigint, b bigint")
+    # A repeated task may choose other edges for the same cells. Stored, two choices never mix.
+    return materialize(cells.select("members").mapInArrow(link, "a bigint, b bigint"), "links")
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

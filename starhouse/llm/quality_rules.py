@@ -109,7 +109,7 @@ class Cascade:
 def estimate_rules(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = SAMPLE_ROWS
 ) -> list[Estimate]:
-    """Run each rule alone on about ``sample_rows`` random rows, and time it against an idle rule."""
+    """Run each rule alone on about ``sample_rows`` random rows, timed against an idle rule."""
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
     texts = docs.select("text").sample(fraction, seed=0).select(clean_text("text").alias("text"))
     # Few tasks, so that the clock sees the rules and not the scheduler.

@@ -5,7 +5,7 @@ WITH captures AS (
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(list_transform(
            range(1, 160, 5),
-           lambda first: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[first:first + 4])::INT + 1]
+           lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1]
        ), '') AS payload_digest,
        if(row_number() OVER copies = 1, 'response', 'revisit') AS record_type,
        if(row_number() OVER copies = 1, NULL, first_value(page_id) OVER copies) AS refers_to

@@ -30,7 +30,7 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare rating models on the last three twentieths of the votes in turn, and keep the best."""
+    """Compare rating models on three successive stretches of late votes, and keep the best."""
     model_path = scratch_folder(spark, "rating-model")
     return selection.select_model(Tables(spark, data_dir).facts, model_path)
 

@@ -49,7 +49,8 @@ def test_tiled_counts_equal_plain_counts(spark, min_support, repeats):
 
     def best(order):
         rows = [(*ends, n, p) for a, b, n, p in pairs for ends in ((a, b), (b, a))]
-        rows = sorted(((a, b, n, round(p / norm(a) / norm(b), 2)) for a, b, n, p in rows), key=order)
+        rows = [(a, b, n, round(p / norm(a) / norm(b), 2)) for a, b, n, p in rows]
+        rows.sort(key=order)
         lists = ([row for row in rows if row[0] == item][:3] for item in range(-3, 17))
         return [(a, place, *rest) for own in lists for place, (a, *rest) in enumerate(own, 1)]
 

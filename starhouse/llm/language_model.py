@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.batches import CHUNK_BYTES, Memo, count_terms, map_texts
+from starhouse.llm.batches import CHUNK_BYTES, Measure, Memo, count_terms, map_texts
 from starhouse.llm.mixer import (
     CONTEXT_BYTES,
     ORDERS,
@@ -69,6 +69,10 @@ class LanguageModel:
 
         The end mark counts as a byte, and is all that a null or empty text has.
         """
+        return map_texts(text, *self.measure())
+
+    def measure(self) -> Measure:
+        """The fields of ``score``, to be computed along with others."""
 
         def costs_of(windows: pa.Array) -> pa.Array:
             return pa.array(Mixer(self.counts.value, self.parameters).costs(windows.to_numpy()))
@@ -82,7 +86,7 @@ class LanguageModel:
             bits = Ragged(costs.astype(np.float64), windows.offsets).sums(np.float64)
             return [-bits * math.log10(2), bits / windows.lengths]
 
-        return map_texts(text, kernel, "log10_probability double, bits_per_byte double")
+        return Measure(kernel, "log10_probability double, bits_per_byte double")
 
 
 def byte_windows(texts: pa.Array) -> Ragged:

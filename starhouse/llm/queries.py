@@ -47,15 +47,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = Corpus(spark, data_dir).documents, in_fold(1, 5)
     training = docs.where(~held_out)
     baseline, model = WordModel.train(training), LanguageModel.train(training)
-    return baseline.score(docs, "doc_id", model.score("text").alias("mixed")).select(
+    return baseline.score(docs, model.measure()).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(baseline.n_tokens).cast("long").alias("train_tokens"),
-        F.col("log10_probability").alias("base_score"),
-        F.col("mixed.log10_probability").alias("score"),
-        "mixed.bits_per_byte",
+        F.col("word_score").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
     )
 
 

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.batches import count_terms, map_texts
+from starhouse.llm.batches import Measure, count_terms, map_texts, together
 from starhouse.llm.ragged import Ragged, as_lists, offsets_of
 from starhouse.llm.words import positions_in, split_words
 from starhouse.operators.skew import lookup
@@ -48,16 +48,17 @@ class WordModel:
         return cls(words, n_texts, totals["words"] + n_texts, totals["distinct"] + bool(n_texts))
 
     def score(
-        self, docs: DataFrame, *carried: Column | str, broadcast_words: int = BROADCAST_WORDS
+        self, docs: DataFrame, *also: Measure, broadcast_words: int = BROADCAST_WORDS
     ) -> DataFrame:
-        """Each row's ``carried`` columns, ``n_tokens``, ``n_known`` and ``log10_probability``.
+        """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``word_score`` and further measures.
 
         A token seen ``c`` times among ``N`` tokens, ``V`` of them distinct, has the probability
-        ``(c + 0.5) / (N + 0.5 * (V + 1))``. It is known if ``c`` is not zero.
+        ``(c + 0.5) / (N + 0.5 * (V + 1))``. It is known if ``c`` is not zero. The score is the sum
+        of the tokens' decimal logarithms.
         """
-        common = self._common_words(broadcast_words).alias("common")
-        rows = docs.select(F.struct(*carried).alias("carried"), common)
-        rows = rows.select(F.monotonically_increasing_id().alias("row"), "carried", "common.*")
+        measured = map_texts("text", *together(self._common_words(broadcast_words), *also))
+        rows = docs.select("doc_id", measured.alias("measured"))
+        rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "measured.*")
         rows = materialize(rows, "scored")
 
         # A token's gain is its log probability above that of a token never seen.
@@ -73,15 +74,13 @@ class WordModel:
         return (
             rows.join(rare, "row", "left")
             .fillna(0, ["n_rare", "rare_gain"])
-            .select(
-                "carried.*",
-                n_tokens.alias("n_tokens"),
-                (F.col("n_common") + F.col("n_rare") + min(self.n_texts, 1)).alias("n_known"),
-                (gains + n_tokens * unseen).alias("log10_probability"),
-            )
+            .withColumn("n_tokens", n_tokens)
+            .withColumn("n_known", F.col("n_common") + F.col("n_rare") + min(self.n_texts, 1))
+            .withColumn("word_score", gains + n_tokens * unseen)
+            .drop("row", "n_words", "n_common", "gain", "others", "n_rare", "rare_gain")
         )
 
-    def _common_words(self, limit: int) -> Column:
+    def _common_words(self, limit: int) -> Measure:
         """A text's totals over the broadcast words, and the list of its other words."""
         short = self.words.where(F.octet_length("term") <= _BROADCAST_WORD_BYTES)
         common = short.where(F.col("count") > _count_cutoff(short, limit)).toArrow()
@@ -99,7 +98,7 @@ class WordModel:
             return [words.counts, n_common, gain, others]
 
         fields = "n_words bigint, n_common bigint, gain double, others array<string>"
-        return map_texts("text", kernel, fields)
+        return Measure(kernel, fields)
 
 
 def _count_cutoff(words: DataFrame, limit: int) -> int:

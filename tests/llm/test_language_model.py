@@ -81,7 +81,7 @@ def test_without_training_text_every_byte_costs_eight_bits(spark):
 def test_the_word_model_scores_alike_however_many_words_are_broadcast(shuffling_spark):
     baseline = WordModel.train(documents(shuffling_spark, TRAINING))
     docs = documents(shuffling_spark, [HELD_OUT, None, "unseen " * 9])
-    few, many = (baseline.score(docs, "doc_id", broadcast_words=n) for n in (25, 10**6))
+    few, many = (baseline.score(docs, broadcast_words=n) for n in (25, 10**6))
     assert_same_rows(few, rows_of(many))
 
 

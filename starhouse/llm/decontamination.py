@@ -63,7 +63,9 @@ def find_contamination(
     found, as sorted strings. A row is ``contaminated`` if it has hits and they make up at least
     ``min_hit_percent`` of its words.
 
-    An item without words matches nothing. One with a null id gives hits, but is not listed.
+    An item without words matches nothing. One with a null id gives hits, but is not listed, and a
+    repeated id is listed once. A null or empty document has no words and is clean, as are all if
+    the benchmark is empty. Repeated rows are judged each by itself; no rows give no rows.
     """
     rows = docs.select(F.struct("*").alias("doc"))
     for number, block in enumerate(_blocks(benchmark, block_bytes)):

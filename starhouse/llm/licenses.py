@@ -40,7 +40,9 @@ def scan_licenses(
     A match has a ``license``, its ``terms``, the ``coverage`` of the template, and its ``start``
     and ``end`` in code points. The best comes first: that with the most covered words less missing
     ones, then the earliest. Of overlapping matches only the best is listed, and copies of a notice
-    in close succession count as one. Without matches, ``terms`` is null.
+    in close succession count as one. Without matches, as for a null or empty text, ``terms`` is
+    null. Null ids and repeated rows are listed like any other, further columns are ignored, and an
+    empty table gives no rows.
     """
     scanner = _Scanner(notices, min_coverage)
     found = docs.select("doc_id", map_texts("text", scanner, _MATCHES)["matches"].alias("matches"))

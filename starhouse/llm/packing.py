@@ -50,7 +50,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``token_ids`` as little-endian
     unsigned 32-bit numbers, and their ``ids_crc32``. A null or empty text is one piece that holds
-    just ``end_id``.
+    just ``end_id``. Rows with a null or repeated id are cut like any other, further columns are
+    ignored, and an empty table gives no pieces.
     """
     encode = Encoder(docs.sparkSession, tokenizer_path)
     cut = map_texts("text", lambda texts: [_cut(encode(texts), capacity, end_id)], _PIECES)
@@ -62,7 +63,8 @@ def pack(pieces: DataFrame, capacity: int = CONTEXT_TOKENS) -> DataFrame:
     """The pieces with a ``sequence_id`` and their ``offset`` there, both gapless from 0.
 
     Pieces of one length are dealt out in order of ``doc_id`` and ``piece``; repeated rows each get
-    a slot. Only lengths and ids are sorted; other columns pass through a single shuffle.
+    a slot. Only lengths and ids are sorted; other columns pass through a single shuffle, and any
+    that have the name of a result are replaced. No pieces give no sequences.
     """
     # The stored number tells even a flood of identical rows apart.
     rows = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("no"))

@@ -196,7 +196,9 @@ def find_pii(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, by recognizer and then by position.
 
-    Spans of different kinds may overlap. A null or empty text has an empty list.
+    Spans of different kinds may overlap. A null or empty text has an empty list, and a long one is
+    searched whole. Null ids and repeated rows are listed like any other, further columns are
+    ignored, and an empty table gives no rows.
     """
 
     def kernel(texts: pa.Array) -> list[list]:
@@ -214,7 +216,8 @@ def mask_pii(
     """All rows, with each finding in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
     Overlapping findings become one mark, and ``length_column`` gets the text's new length. Rows
-    without findings are unchanged, so a null text stays null.
+    without findings are unchanged, so a null text stays null. No row is dropped or merged, and
+    further columns are kept whatever their names.
     """
 
     def kernel(texts: pa.Array) -> list[list]:

@@ -62,7 +62,9 @@ class QualityClassifier:
         """Each row's ``doc_id`` and a ``score`` from 0 to 1; higher means that 1 is likelier.
 
         It is the mean label of the nearest examples, and of any tied with the last of them,
-        weighted by cosine. Empty texts are scored like any other. Without examples it is 0.5.
+        weighted by cosine. Without examples it is 0.5. Null and empty texts get the score of having
+        no words. Null ids and repeated rows are scored like any other, further columns are ignored,
+        and an empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(astuple(self))
 

@@ -47,6 +47,9 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id``
     is the smallest id that can be reached over links. It is null only if all those ids are.
+
+    Null and empty texts share the fingerprint zero. Repeated rows are all listed, further columns
+    are ignored, and an empty table gives no rows.
     """
     signed = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     signed = materialize(signed, "fingerprints")
@@ -61,7 +64,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of near duplicates: that with the smallest ``doc_id``.
 
-    Null ids come last. Rows that share the smallest id are told apart by hashes of their content.
+    Null ids come last. Rows that share the smallest id are told apart by hashes of their content,
+    and of identical rows one stays. Null and empty texts form one group. All columns are kept as
+    they are, whatever their names, and an empty table stays empty.
     """
     identity = {"id_hash": F.xxhash64("doc.doc_id"), "text_hash": F.xxhash64("doc.text")}
     keyed = docs.select(F.struct("*").alias("doc")).withColumns(identity)

@@ -55,7 +55,9 @@ def default_tokenizer(folder: str | None = None) -> str:
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = CONTEXT_TOKENS) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, ``n_tokens`` and whether that is ``over_limit``.
 
-    There is no shuffle. A null or empty text has no bytes and no tokens.
+    There is no shuffle. A null or empty text has no bytes and no tokens, and a long one is counted
+    whole. Null ids and repeated rows are listed like any other, further columns are ignored, and an
+    empty table gives no rows.
     """
     encode = Encoder(docs.sparkSession, tokenizer_path)
     counted = map_texts("text", lambda texts: [encode(texts).lengths], "n_tokens bigint")

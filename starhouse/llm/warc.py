@@ -65,6 +65,7 @@ def write_archives(
     response and the others revisit it. Null ids come last, ties go to the first address, and a
     repeated row revisits its twin. Null html is an empty payload, and a null address is written as
     ``about:blank``. Records get fresh ids, and ``captured_at`` or else the present as their date.
+    Payloads may have any size, further columns are ignored, and an empty table gives no records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(

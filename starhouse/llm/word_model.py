@@ -55,6 +55,9 @@ class WordModel:
         A token seen ``c`` times among ``N`` tokens, ``V`` of them distinct, has the probability
         ``(c + 0.5) / (N + 0.5 * (V + 1))``. It is known if ``c`` is not zero. The score is the sum
         of the tokens' decimal logarithms.
+
+        A null or empty text has just its end. Null ids and repeated rows are scored like any other,
+        further columns are ignored, and an empty table gives no rows.
         """
         measured = map_texts("text", *together(self._common_words(broadcast_words), *also))
         rows = docs.select("doc_id", measured.alias("measured"))

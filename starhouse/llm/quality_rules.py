@@ -184,27 +184,37 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    def count(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(_repeated_starts(windows), _covered_words))
+    """Windows are compared by hash first, and only those with a twin are then spelled out."""
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    def window(start: Column) -> Column:
+        return F.slice(words, start + 1, REPEAT_WINDOW)
 
+    def entry(key: Column, start: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"))
 
-def _repeated_starts(windows: Column) -> Column:
-    """The positions of the windows that have a twin, found by sorting twins next to each other."""
+    def count(hashes: Column) -> Column:
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        suspects = _starts_with_twin(F.transform(hashes, entry))
+        spelled = F.transform(suspects, lambda at: entry(F.array_join(window(at), " "), at))
+        repeated = F.sort_array(_starts_with_twin(spelled))
+        return F.when(all_differ, 0).otherwise(_let(repeated, _covered_words))
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    hashes = F.transform(starts, lambda at: F.xxhash64(window(at)))
+    return F.when(F.size(words) > REPEAT_WINDOW, _let(hashes, count)).otherwise(0)
+
+
+def _starts_with_twin(entries: Column) -> Column:
+    """The ``start`` of each entry whose ``key`` recurs, found by sorting twins together."""
 
     def with_twin(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+            return (entry["key"] == before["key"]) | (entry["key"] == after["key"])
 
         return F.filter(ordered, has_twin)["start"]
 
-    entries = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-    return F.sort_array(_let(F.sort_array(entries), with_twin))
+    return _let(F.sort_array(entries), with_twin)
 
 
 def _covered_words(starts: Column) -> Column:

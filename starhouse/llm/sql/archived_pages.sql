@@ -1,6 +1,6 @@
 WITH captures AS (
     SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::TEXT AS bits
-    FROM pages
+    FROM (SELECT page_id, html FROM pages)
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(list_transform(

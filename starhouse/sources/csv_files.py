@@ -126,8 +126,8 @@ class CsvInput:
         schema = ", ".join(f"`{name}` string" for name in [*_spark_names(header), _RAGGED])
         if reading is _Reading.BY_JOINING_LINES:
             records = joined_records(self._spark, paths)
-            parsed = records.withColumn("fields", F.from_csv("text", schema, _DIALECT))
-            return parsed.select("fields.*", "row_id")
+            # As a generator the parser runs once; a plain column is copied into later filters.
+            return records.select(F.inline(F.array(F.from_csv("text", schema, _DIALECT))), "row_id")
         reader = self._spark.read.schema(schema).options(**_DIALECT, header=True)
         records = reader.csv(list(map(files.literal, paths)), multiLine=reading is _Reading.WHOLE)
         return records.withColumn("row_id", files.scan_position())

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starhouse.functions.records import ends_in_quotes
+from starhouse.operators.reshape import union_all
 from starhouse.scratch import materialize
 from starhouse.sources import files
 
 _BLOCK = ["file", "block"]
+_EMPTY = ["", "\r"]
 
 
 class FileShape(NamedTuple):
@@ -32,78 +34,102 @@ class FileShape(NamedTuple):
 
 def file_shapes(spark: SparkSession, paths: Sequence[str]) -> list[FileShape]:
     """The shapes of the files that are not empty, from one parallel scan."""
-    line = _without_return(F.col("line"))
+    line, is_first_block = F.col("line"), F.col("block") == 0
     # Spark's line reader would also cut at a lone CR, and skip a line of control characters.
-    irregular = (
-        ends_in_quotes(line) | line.contains("\r") | line.rlike(r"\A *+[\x00-\x1F][\x00-\x20]*+\z")
-    )
+    lone_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
+    only_controls = (line < "!") & line.rlike(r"\A(?! *\r?\z)[\x00-\x20]*+\z")
     per_file = (
         _lines(spark, paths)
-        .where(line != "")
-        .groupBy("file")
-        .agg(
-            F.substring_index(F.min_by(line, F.struct("block", "record")), "\r", 1),
-            F.bool_or(irregular),
-            F.size(F.collect_set("block")) > 1,
-        )
+        .withColumn("irregular", ends_in_quotes(line) | lone_return | only_controls)
+        .where(is_first_block | F.col("irregular"))
+        .groupBy("file", "split")
+        .agg(F.min_by(line, _header_candidate()), F.collect_set("irregular"))
     )
-    return [
-        FileShape(unquote(file), header, bool(header.strip()) and not is_irregular, split)
-        for file, header, is_irregular, split in sorted(per_file.collect())
-    ]
+    shapes = []
+    for file, split, first_line, irregular in sorted(per_file.collect()):
+        if first_line or split:
+            # Where lines end in CR alone, the first "line" is the whole file.
+            header, _, rest = (first_line or "").partition("\r")
+            line_per_record = bool(header.strip()) and not any(irregular)
+            shapes.append(FileShape(unquote(file), header, line_per_record, split and not rest))
+    return shapes
 
 
 def joined_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` and ``row_id`` of each record after the header, also if it has several lines."""
-    line = F.col("line")
-    ends = {"if_out": ends_in_quotes(line), "if_in": ends_in_quotes(F.concat(F.lit('"'), line))}
+    """The ``text`` and ``row_id`` of each record after the header, also if it has several lines.
+
+    Only the lines with quotes are sorted, and only those of such records are grouped.
+    """
     # Stored, because two scans of a file need not cut it into the same blocks.
-    lines = materialize(_lines(spark, paths).withColumns(ends), "csv-lines")
+    lines = materialize(_lines(spark, paths), "csv-lines")
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.min("record").alias("first"),
+        F.max("record").alias("last"),
+        F.min(_header_candidate()).alias("header"),
+    )
+    blocks = materialize(blocks, "csv-blocks")
+    numbers = materialize(_number_long_records(lines, blocks), "csv-records")
 
+    joined = (
+        lines.join(numbers, "record")
+        .groupBy("file", "number")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "record", "line"))).alias("parts"))
+        .withColumns({"start": F.col("parts")[0], "line": F.array_join("parts.line", "\n")})
+        .select("file", "start.block", "start.record", "line")
+    )
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return (
+        union_all([lines.join(numbers, "record", "left_anti"), joined])
+        .join(F.broadcast(blocks.selectExpr("header AS record")), "record", "left_anti")
+        .where(~line.isin(_EMPTY))
+        .select(text.alias("text"), F.struct(*_BLOCK, "record").alias("row_id"))
+    )
+
+
+def _number_long_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each line of a record with several, and a ``number`` that it shares with the others."""
+    line = F.col("line")
+    ends = {"if_out": ends_in_quotes(line), "if_in": ends_in_quotes(F.concat(F.lit('"'), line))}
+    # A *step* is a line that may change the state, or the start of a block, which keeps it.
+    changing = lines.where(line.contains('"')).withColumns(ends).where("if_out OR NOT if_in")
+    starts = blocks.selectExpr("*", "first - 1 AS record", "false AS if_out", "true AS if_in")
     in_block = Window.partitionBy(*_BLOCK).orderBy("record")
-    lines = lines.withColumns({"if_out": _inside(in_block, 0), "if_in": _inside(in_block, 1)})
-    blocks = lines.groupBy(*_BLOCK).agg(
+    steps = union_all([changing.withColumn("first", F.col("record")), starts]).withColumns(
+        {"if_out": _inside(in_block, 0), "if_in": _inside(in_block, 1)}
+    )
+
+    effects = steps.groupBy(*_BLOCK).agg(
         *(F.max_by(state, "record").alias(state) for state in ends),
         *(F.count_if(~F.col(state)).alias(f"closed_{state}") for state in ends),
-        F.min(F.when(_without_return(line) != "", F.struct("block", "record"))).alias("header"),
-    )
-    in_file = Window.partitionBy("file").orderBy("block")
-    closed = F.expr("if(starts_in, closed_if_in, closed_if_out)")
-    borders = blocks.withColumn("starts_in", _inside(_before(in_file), 0)).select(
-        *_BLOCK,
-        "starts_in",
-        F.zeroifnull(F.sum(closed).over(_before(in_file))).alias("earlier"),
-        F.min("header").over(in_file).alias("header"),
     )
+    earlier_blocks = _before(Window.partitionBy("file").orderBy("block"))
+    closed = F.sum(F.expr("if(starts_in, closed_if_in, closed_if_out)")).over(earlier_blocks)
+    borders = effects.withColumn("starts_in", _inside(earlier_blocks, 0))
+    borders = borders.select(*_BLOCK, "starts_in", F.zeroifnull(closed).alias("closed"))
 
+    inside = F.expr("if(starts_in, if_in, if_out)")
+    until_next = F.coalesce(F.lead("record").over(in_block) - 1, F.max("last").over(in_block))
     # There is one border per split of the scan, so they take less room than the list of its tasks.
-    closes = F.expr("NOT if(starts_in, if_in, if_out)")
-    number = F.col("earlier") + F.count_if(closes).over(_before(in_block))
-    return (
-        lines.join(F.broadcast(borders), _BLOCK)
-        .withColumn("number", number)
-        .groupBy("file", "number")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("block", "record", "line"))).alias("parts"),
-            F.min(F.struct("block", "record")).alias("start"),
-            F.min("header").alias("header"),
-        )
-        .where("start > header")
-        .select(
-            _without_return(F.array_join("parts.line", "\n")).alias("text"),
-            F.struct("file", "start.block", "start.record").alias("row_id"),
-        )
-        .where("text != ''")
+    stretches = steps.join(F.broadcast(borders), _BLOCK).select(
+        "first",
+        F.when(inside, until_next).otherwise(F.col("record")).alias("last"),
+        (F.col("closed") + F.count_if(~inside).over(_before(in_block))).alias("number"),
+        (inside | F.lag(inside).over(in_block)).alias("is_long"),
     )
+    stretches = stretches.where("is_long AND first <= last")
+    return stretches.select(F.explode(F.sequence("first", "last")).alias("record"), "number")
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     scan = spark.read.text(list(map(files.literal, paths)), lineSep="\n")
-    return scan.select(files.scan_position().alias("at"), "value").selectExpr("at.*", "value line")
+    split = F.expr("_metadata.file_block_length < _metadata.file_size AS split")
+    placed = scan.select(files.scan_position().alias("at"), split, F.col("value").alias("line"))
+    return placed.select("at.*", "split", "line")
 
 
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _header_candidate() -> Column:
+    return F.when((F.col("block") == 0) & ~F.col("line").isin(_EMPTY), F.col("record"))
 
 
 def _before(ordered: WindowSpec) -> WindowSpec:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +20,6 @@ _MAX_HELD_BYTES = 24 << 20
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 
-class Measure(NamedTuple):
-    """A kernel and the fields that it returns, as ``map_texts`` takes them."""
-
-    kernel: Kernel
-    returns: str
-
-
-def together(*measures: Measure) -> Measure:
-    """Several measures as one. Apart, each would need its own Python worker in every task."""
-    return Measure(
-        lambda texts: [column for measure in measures for column in measure.kernel(texts)],
-        ", ".join(measure.returns for measure in measures),
-    )
-
-
 def clean_text(text: Column | str) -> Column:
     """The text as every operator reads it: never null, and valid UTF-8."""
     column = F.col(text) if isinstance(text, str) else text
@@ -100,7 +84,7 @@ def count_terms(docs: DataFrame, terms_of: Callable[[pa.Array], pa.Array], kind:
 class Memo:
     """Applies ``compute`` to distinct keys only, and remembers results up to ``max_bytes``.
 
-    Words and their contexts follow a power law, so the keys met first are most of those to come.
+    Words follow a power law, so the keys met first are most of those to come.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int) -> None:

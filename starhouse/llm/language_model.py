@@ -1,21 +1,22 @@
 """A byte-level context-mixing language model, trained on a whole corpus.
 
-The model reads a text as its lower-cased words, one space between them, and an end mark. Training
-has three steps, none of which samples:
-
-1. Spark counts every window of the corpus, so a passage costs the same however often it repeats.
-2. The windows are summed into the hashed table of bit counts, whose size is a parameter.
-3. Tasks learn the mixing weights and the adaptive map online, each on its share of the windows,
-   and their results are averaged.
-
-Scoring does not go on learning, so a score depends on its text alone and not on the row order.
+The model reads a text as its lower-cased words, one space between them, and an end mark. What it
+knows is the count of every window of the corpus. That table grows with the corpus and is never held
+in one place: it is cut into *shards* by the last three bytes of context, so a shard has all counts
+of its long contexts. Those of the shorter contexts are broadcast. Windows that share three bytes
+differ only in the other three, so both they and the broadcast are bounded by the alphabet, at a
+few million rows for valid UTF-8.
+
+Each shard learns the mixing weights and the adaptive map online, and the results are averaged.
+Scoring does not go on learning, so a score depends on its text alone and not on the row order, and
+a window is priced once however often it occurs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,69 +25,89 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.batches import CHUNK_BYTES, Measure, Memo, count_terms, map_texts
-from starhouse.llm.mixer import (
-    CONTEXT_BYTES,
-    ORDERS,
-    Mixer,
-    context_key,
-    decision_cells,
-    initial_parameters,
-    table_cells,
-)
+from starhouse.llm.batches import count_terms
+from starhouse.llm.lexicon import Lexicon, Sums, commonest, score_texts
+from starhouse.llm.mixer import ORDERS, BitCounts, Mixer, context_key, initial_parameters
 from starhouse.llm.ragged import Ragged, as_lists, offsets_of
-from starhouse.llm.words import split_words
-from starhouse.scratch import materialize_counted
+from starhouse.llm.words import positions_in, split_words
+from starhouse.scratch import materialize, materialize_counted
 
-# A prime, since contexts are hashed by their remainder. A slot takes 8 bytes of the broadcast.
-TABLE_SLOTS = 4_000_037
+SHARD_WINDOWS = 125_000
+# At 12 bytes each.
+BROADCAST_WINDOWS = 1_000_000
 
-_WINDOWS_PER_LEARNER = 500_000
-_MEMO_BYTES = 12 << 20
+_SHARD_BYTES = 3
 # White space other than the single space is free to serve as marks.
 _BEFORE_TEXT, _END_OF_TEXT = "\t", "\n"
 
+_ShardWork = Callable[[Mixer, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The broadcast table of bit counts, and the learned weights and map."""
+    """The counted windows, the counts of the short contexts, and the learned weights and map."""
 
-    counts: Broadcast
+    windows: DataFrame
+    n_windows: int
+    shard_windows: int
+    short_contexts: Broadcast
     parameters: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, table_slots: int = TABLE_SLOTS) -> LanguageModel:
+    def train(cls, docs: DataFrame, shard_windows: int = SHARD_WINDOWS) -> LanguageModel:
         """Learn from every row, repeats included. Without rows, every byte costs eight bits."""
         windows = count_terms(docs, lambda texts: pa.array(byte_windows(texts).values), "bigint")
         windows, n_windows = materialize_counted(windows, "windows")
-        counts = docs.sparkSession.sparkContext.broadcast(_bit_counts(windows, table_slots))
-        if not n_windows:
-            return cls(counts, initial_parameters())
-        return cls(counts, _learn(windows, counts, math.ceil(n_windows / _WINDOWS_PER_LEARNER)))
+        counted = windows, n_windows, shard_windows, _short_contexts(windows)
+        model = cls(*counted, initial_parameters())
+        return replace(model, parameters=model._learned()) if n_windows else model
 
-    def score(self, text: Column | str) -> Column:
-        """A struct of the text's ``log10_probability`` and its ``bits_per_byte``.
+    def score(self, docs: DataFrame, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
+        """Each row's ``doc_id``, ``log10_probability`` and ``bits_per_byte``.
 
-        The end mark counts as a byte, and is all that a null or empty text has.
+        The end mark counts as a byte, and is all that a null or empty text has. Null ids and
+        repeated rows are scored like any other, further columns are ignored, and an empty table
+        gives no rows.
         """
-        return map_texts(text, *self.measure())
+        return score_texts(docs, self.lexicon(broadcast_windows))
+
+    def lexicon(self, broadcast_windows: int = BROADCAST_WINDOWS) -> Lexicon:
+        """The columns of ``score``, to be computed along with those of other models."""
 
-    def measure(self) -> Measure:
-        """The fields of ``score``, to be computed along with others."""
+        def values_of(terms: DataFrame) -> DataFrame:
+            asked, n_asked = materialize_counted(terms.distinct(), "asked")
+            return materialize(self._costs(asked, n_asked), "costs")
 
-        def costs_of(windows: pa.Array) -> pa.Array:
-            return pa.array(Mixer(self.counts.value, self.parameters).costs(windows.to_numpy()))
+        common = commonest(self.windows, broadcast_windows)
+        costs = self._costs(common, min(broadcast_windows, self.n_windows))
+        return Lexicon(lambda texts: as_lists(*byte_windows(texts)), costs, values_of, _report)
 
-        remembered = Memo(costs_of, _MEMO_BYTES)
+    def _learned(self) -> np.ndarray:
+        rows = self.windows.withColumn("asked", F.lit(True))
+        learned = self._in_shards(rows, self.n_windows, _learn, "place bigint, value float")
+        means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
+        return means.sort_by("place")["value"].to_numpy()
 
-        def kernel(texts: pa.Array) -> list[np.ndarray]:
-            windows = byte_windows(texts)
-            parts = np.split(windows.values, range(0, len(windows.values), 2 * CHUNK_BYTES)[1:])
-            costs = np.concatenate([remembered(pa.array(part)).to_numpy() for part in parts])
-            bits = Ragged(costs.astype(np.float64), windows.offsets).sums(np.float64)
-            return [-bits * math.log10(2), bits / windows.lengths]
+    def _costs(self, asked: DataFrame, n_asked: int) -> DataFrame:
+        """The ``value``, in bits, of each of the distinct windows in ``term``."""
+        rows = self.windows.withColumn("asked", F.lit(False))
+        rows = rows.union(asked.select("term", F.lit(0), F.lit(True)))
+        return self._in_shards(rows, self.n_windows + n_asked, _price, "term bigint, value float")
 
-        return Measure(kernel, "log10_probability double, bits_per_byte double")
+    def _in_shards(self, rows: DataFrame, n_rows: int, work: _ShardWork, returns: str) -> DataFrame:
+        """Give each shard's ``asked`` windows to ``work``, with a mixer for their contexts."""
+        short_contexts, parameters = self.short_contexts, self.parameters
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                shard = pa.Table.from_batches(held).sort_by("term")
+                windows, counts, asked = (column.to_numpy() for column in shard.columns)
+                known = _bit_counts(windows[asked], windows, counts, short_contexts.value)
+                yield pa.record_batch(work(Mixer(known, parameters), windows[asked], counts[asked]))
+
+        shards = max(math.ceil(n_rows / self.shard_windows), 1)
+        context = F.shiftright(context_key(F.col("term"), _SHARD_BYTES), 8)
+        return rows.repartition(shards, context).mapInArrow(run, returns)
 
 
 def byte_windows(texts: pa.Array) -> Ragged:
@@ -96,31 +117,47 @@ def byte_windows(texts: pa.Array) -> Ragged:
     marked = pc.binary_join_element_wise(7 * _BEFORE_TEXT, spaced, _END_OF_TEXT, "")
     data, offsets = Ragged.of_bytes(marked)
     eights = np.ndarray(len(data) - 7, ">i8", data, strides=1).astype(np.int64)
-    eights &= (1 << 8 * (CONTEXT_BYTES + 1)) - 1
+    eights &= (1 << 8 * ORDERS) - 1
     return Ragged(eights[data[7:] != ord(_BEFORE_TEXT)], offsets_of(np.diff(offsets) - 7))
 
 
-def _bit_counts(windows: DataFrame, table_slots: int) -> np.ndarray:
-    total = F.sum("count").alias("count")
-    keys = F.array(*(context_key(F.col("term"), order) for order in range(ORDERS)))
-    contexts = windows.select(F.explode(keys).alias("key"), "count").groupBy("key").agg(total)
-    cell = F.explode(decision_cells(F.col("key"), table_slots)).alias("cell")
-    filled = contexts.select(cell, "count").groupBy("cell").agg(total)
-    filled = filled.select(F.col("cell").cast("int"), F.col("count").cast("float")).toArrow()
-    table = np.zeros(table_cells(table_slots), np.float32)
-    table[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-    return table
-
-
-def _learn(windows: DataFrame, counts: Broadcast, learners: int) -> np.ndarray:
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(counts.value, initial_parameters())
-        for batch in batches:
-            mixer.learn(batch["term"].to_numpy(), batch["count"].to_numpy())
-        values = mixer.parameters
-        yield pa.record_batch({"place": np.arange(len(values)), "value": values})
-
-    shuffled = windows.repartition(learners, "term").sortWithinPartitions(F.xxhash64("term"))
-    learned = shuffled.mapInArrow(learn, "place bigint, value float")
-    means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
-    return means.sort_by("place")["value"].to_numpy()
+def _short_contexts(windows: DataFrame) -> Broadcast:
+    """The windows cut to the longest context that spans shards, and their counts."""
+    ending = (F.col("term") % (1 << 8 * _SHARD_BYTES)).alias("term")
+    counted = windows.groupBy(ending).agg(F.sum("count")).toArrow()
+    columns = tuple(column.to_numpy() for column in counted.columns)
+    return windows.sparkSession.sparkContext.broadcast(columns)
+
+
+def _bit_counts(
+    asked: np.ndarray, windows: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray]
+) -> BitCounts:
+    """The bit counts of just those contexts that the ``asked`` windows have."""
+    keys, occurrences = [], []
+    for order in range(ORDERS):
+        terms, times = short if order < _SHARD_BYTES else (windows, counts)
+        offered, wanted = context_key(terms, order), context_key(asked, order)
+        needed = positions_in(pa.array(offered >> 8), pa.array(wanted >> 8)) >= 0
+        keys.append(offered[needed])
+        occurrences.append(times[needed])
+    return BitCounts(np.concatenate(keys), np.concatenate(occurrences))
+
+
+def _learn(mixer: Mixer, windows: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Meet the windows in mixed order, and frequent ones many times rather than in one big step."""
+    importance = counts / counts.mean()
+    visits = np.ceil(importance).astype(np.int64)
+    order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(windows)), visits))
+    mixer.learn(windows[order], (importance / visits)[order])
+    return {"place": np.arange(len(mixer.parameters)), "value": mixer.parameters}
+
+
+def _price(mixer: Mixer, windows: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    return {"term": windows, "value": mixer.costs(windows)}
+
+
+def _report(bits: Sums) -> list[Column]:
+    return [
+        (-bits.total * math.log10(2)).alias("log10_probability"),
+        (bits.total / bits.n_terms).alias("bits_per_byte"),
+    ]

@@ -3,54 +3,71 @@
 A *window* is a byte and the bytes before it, packed into one integer with the byte lowest. Its
 byte is predicted as eight binary decisions, high bit first:
 
-1. Each context length looks up how often a 0 and a 1 followed, in a hashed table, and offers
-   their log odds.
-2. A gate picks a set of weights by how much evidence there is, and the odds are added up with them.
+1. Each context length looks up how often a 0 and a 1 followed, in a hash table, and offers their
+   log odds.
+2. Gates pick weights by the evidence and by where the word began, and the odds are added up with
+   them.
 3. An adaptive map, chosen by the bits so far, corrects the sum.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 CONTEXT_BYTES = 5
 ORDERS = CONTEXT_BYTES + 1
 
 _PRIOR_COUNT = 0.2
-_EVIDENCE_LEVELS = 12
-_GATES = (ORDERS + 1) * _EVIDENCE_LEVELS
+_EVIDENCE_LEVELS = 16
+# A predictor's weight is the sum of two. One goes by the longest context that has evidence, the
+# other by its own evidence and whether it is unanimous; both by the place in the word.
+_SHARED_GATES = (ORDERS, ORDERS, ORDERS + 1)
+_OWN_GATES = (ORDERS, ORDERS, _EVIDENCE_LEVELS, 2)
+_N_SHARED = math.prod(_SHARED_GATES)
+_N_WEIGHTS = _N_SHARED + math.prod(_OWN_GATES)
 _MAX_LOGIT = 12
 _KNOTS = 2 * _MAX_LOGIT + 2
-_N_WEIGHTS = ORDERS * _GATES
-_WEIGHT_RATE, _MAP_RATE = 0.05, 0.01
+_WEIGHT_RATE, _MAP_RATE = 0.03, 0.02
 _LEARNING_BATCH, _SCORING_BATCH = 256, 2_048
 
+Windows = TypeVar("Windows", Column, np.ndarray)
 
-def context_key(window: Column, order: int) -> Column:
+
+def context_key(window: Windows, order: int) -> Windows:
     """The window cut to ``order`` bytes of context, with a leading 1 that tells orders apart."""
     span = 1 << 8 * (order + 1)
     return window % span + span
 
 
-def decision_cells(key: Column, table_slots: int) -> Column:
-    """The eight cells of the flat count table that one occurrence of a context key adds to."""
-    byte = key % 256
-    origin = (key - byte) % table_slots
-    return F.array(*(2 * origin + F.shiftright(byte + 256, bit) for bit in range(8)))
+def initial_parameters() -> np.ndarray:
+    """Even weights for every gate, followed by a map that corrects nothing."""
+    return np.concatenate([np.full(_N_WEIGHTS, 0.5 / ORDERS), np.zeros(256 * _KNOTS)])
+
 
+class BitCounts:
+    """A hash table from a context and the bits so far to how often a 0 and a 1 came next.
 
-def table_cells(table_slots: int) -> int:
-    """The size of the count table: two cells per slot, and room for the last context's tree."""
-    return 2 * (table_slots + 256)
+    It is sized by its content and checks its keys, so no two contexts ever share their counts.
+    """
 
+    def __init__(self, keys: np.ndarray, occurrences: np.ndarray) -> None:
+        """Count the bits of context keys, which may repeat."""
+        key_of, keys = pd.factorize(keys)
+        occurrences = np.tile(np.bincount(key_of, occurrences), 8)
+        slots, nodes = pd.factorize(_nodes(keys).ravel())
+        # A context that is missing finds the last slot, which stays empty.
+        cells = np.bincount(2 * slots + _bits(keys).ravel(), occurrences, 2 * len(nodes) + 2)
+        self._slots, self._counts = pd.Index(nodes), cells.reshape(-1, 2)
 
-def initial_parameters() -> np.ndarray:
-    """Even weights for every gate, followed by a map that corrects nothing."""
-    return np.concatenate([np.full(_N_WEIGHTS, 1 / ORDERS), np.zeros(256 * _KNOTS)])
+    def get(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The zeros and the ones that followed each node."""
+        counts = self._counts.take(self._slots.get_indexer(nodes.ravel()), axis=0)
+        return counts[:, 0].reshape(nodes.shape), counts[:, 1].reshape(nodes.shape)
 
 
 class _Decisions(NamedTuple):
@@ -61,9 +78,9 @@ class _Decisions(NamedTuple):
 
 
 class Mixer:
-    """Predicts bytes from a table of ``counts`` with the weights and map in ``parameters``."""
+    """Predicts bytes from bit ``counts`` with the weights and map in ``parameters``."""
 
-    def __init__(self, counts: np.ndarray, parameters: np.ndarray) -> None:
+    def __init__(self, counts: BitCounts, parameters: np.ndarray) -> None:
         self._counts = counts
         self.parameters = parameters.astype(np.float32)
         self._squared_gradients = np.ones(len(parameters))
@@ -79,7 +96,7 @@ class Mixer:
             costs[batch] = sum(surprise.reshape(8, -1))
         return costs
 
-    def learn(self, windows: np.ndarray, occurrences: np.ndarray) -> None:
+    def learn(self, windows: np.ndarray, importance: np.ndarray) -> None:
         """Predict the counted windows in order, and step down the gradient after every few."""
         size = len(self.parameters)
         rates = np.where(np.arange(size) < _N_WEIGHTS, _WEIGHT_RATE, _MAP_RATE)
@@ -89,12 +106,11 @@ class Mixer:
             mixed = self._mix(decisions)
             refined, knots, shares = self._refine(mixed, decisions.prefixes)
 
-            times = np.tile(occurrences[batch], 8)
-            mixed_error = times * (decisions.bits - _squash(mixed))
+            times = np.tile(importance[batch], 8)
+            pulls = (times * (decisions.bits - _squash(mixed)) * decisions.odds).ravel()
             final_error = times * (decisions.bits - _squash(refined))
-            weights = np.arange(ORDERS)[:, None] * _GATES + decisions.gates
             gradient = (
-                np.bincount(weights.ravel(), (mixed_error * decisions.odds).ravel(), size)
+                sum(np.bincount(gates.ravel(), pulls, size) for gates in decisions.gates)
                 + np.bincount(knots, final_error * (1 - shares), size)
                 + np.bincount(knots + 1, final_error * shares, size)
             )
@@ -107,25 +123,22 @@ class Mixer:
         A window that is itself ``counted`` is taken out again. Otherwise long contexts would seem
         to know every byte that they saw once, and the weights would not suit new text.
         """
-        table_slots = len(self._counts) // 2 - 256
-        byte = windows & 255
-        paths = (byte + 256) >> np.arange(8)[:, None]
-        spans = 1 << 8 * (np.arange(ORDERS)[:, None] + 1)
-        origins = ((windows & (spans - 1)) + spans - byte) % table_slots
-        cells = (2 * origins[:, None] + paths).reshape(ORDERS, -1)
-        agreeing = self._counts.take(cells) - np.float32(counted)
-        opposing = self._counts.take(cells ^ 1)
-
-        bits = (paths.ravel() & 1).astype(np.float32)
-        odds = np.log((agreeing + _PRIOR_COUNT) / (opposing + _PRIOR_COUNT)) * (2 * bits - 1)
-        seen = agreeing + opposing
-        rarest = np.where(seen > 0, seen, np.inf).min(axis=0)
-        level = np.minimum(np.log2(2 * rarest) / 2, _EVIDENCE_LEVELS - 1).astype(np.int64)
-        gates = (seen > 0).sum(axis=0) * _EVIDENCE_LEVELS + level
-        return _Decisions(bits, paths.ravel() >> 1, odds, gates)
+        nodes = np.stack([_nodes(context_key(windows, order)).ravel() for order in range(ORDERS)])
+        bits = _bits(windows).ravel()
+        zeros, ones = self._counts.get(nodes)
+        zeros = (zeros - counted * (1 - bits)).astype(np.float32)
+        ones = (ones - counted * bits).astype(np.float32)
+        odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
+
+        seen = zeros + ones
+        order, place = np.arange(ORDERS)[:, None], np.tile(_place_in_word(windows), 8)
+        level = np.minimum(np.frexp(seen)[1], _EVIDENCE_LEVELS - 1)
+        shared = np.ravel_multi_index((order, place, (seen > 0).sum(axis=0)), _SHARED_GATES)
+        own = np.ravel_multi_index((order, place, level, zeros * ones == 0), _OWN_GATES)
+        return _Decisions(bits, nodes[0] & 255, odds, np.stack([shared, _N_SHARED + own]))
 
     def _mix(self, decisions: _Decisions) -> np.ndarray:
-        weights = self.parameters[:_N_WEIGHTS].reshape(ORDERS, _GATES).take(decisions.gates, axis=1)
+        weights = self.parameters.take(decisions.gates).sum(axis=0)
         return np.clip((weights * decisions.odds).sum(axis=0), -_MAX_LOGIT, _MAX_LOGIT)
 
     def _refine(self, mixed: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -137,5 +150,22 @@ class Mixer:
         return mixed + correction, knots, shares
 
 
+def _bits(keys: np.ndarray) -> np.ndarray:
+    """The eight bits of each key's byte, one row per bit."""
+    return (keys >> np.arange(8)[:, None]) & 1
+
+
+def _nodes(keys: np.ndarray) -> np.ndarray:
+    """For each of those bits, the key with its byte cut to a leading 1 and the higher bits."""
+    byte = keys & 255
+    return keys - byte + ((byte + 256) >> np.arange(1, 9)[:, None])
+
+
+def _place_in_word(windows: np.ndarray) -> np.ndarray:
+    """How many bytes of each window's context follow its last space or mark."""
+    context = (windows >> 8 * np.arange(1, ORDERS)[:, None]) & 255
+    return np.logical_and.accumulate(context > ord(" ")).sum(axis=0)
+
+
 def _squash(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits))

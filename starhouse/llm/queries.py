@@ -8,9 +8,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.concurrency import run_together
 from starhouse.llm import decontamination, licenses, packing, pii, quality_rules, simhash, warc
 from starhouse.llm.corpus import Corpus, in_fold
 from starhouse.llm.language_model import LanguageModel
+from starhouse.llm.lexicon import score_texts
 from starhouse.llm.quality_classifier import QualityClassifier
 from starhouse.llm.tokens import count_tokens, default_tokenizer
 from starhouse.llm.word_model import WordModel
@@ -46,8 +48,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = Corpus(spark, data_dir).documents, in_fold(1, 5)
     training = docs.where(~held_out)
-    baseline, model = WordModel.train(training), LanguageModel.train(training)
-    return baseline.score(docs, model.measure()).select(
+    baseline, model = run_together(
+        spark, lambda: WordModel.train(training), lambda: LanguageModel.train(training)
+    )
+    return score_texts(docs, *run_together(spark, baseline.lexicon, model.lexicon)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -1,24 +1,19 @@
-"""A smoothed model of single words: the baseline that a language model is compared with.
-
-The vocabulary grows with the corpus and stays a table. Only its commonest words are broadcast;
-they are most of any text and would be the hot keys of a join. All other words are joined.
-"""
+"""A smoothed model of single words: the baseline that a language model is compared with."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.batches import Measure, count_terms, map_texts, together
-from starhouse.llm.ragged import Ragged, as_lists, offsets_of
-from starhouse.llm.words import positions_in, split_words
-from starhouse.operators.skew import lookup
-from starhouse.scratch import materialize, materialize_observed
+from starhouse.llm.batches import count_terms
+from starhouse.llm.lexicon import Lexicon, Sums, commonest, score_texts
+from starhouse.llm.ragged import as_lists
+from starhouse.llm.words import split_words
+from starhouse.scratch import materialize_observed
 
 SMOOTHING = 0.5
 BROADCAST_WORDS = 250_000
@@ -47,10 +42,8 @@ class WordModel:
         n_texts = docs.count()
         return cls(words, n_texts, totals["words"] + n_texts, totals["distinct"] + bool(n_texts))
 
-    def score(
-        self, docs: DataFrame, *also: Measure, broadcast_words: int = BROADCAST_WORDS
-    ) -> DataFrame:
-        """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``word_score`` and further measures.
+    def score(self, docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+        """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and ``word_score``.
 
         A token seen ``c`` times among ``N`` tokens, ``V`` of them distinct, has the probability
         ``(c + 0.5) / (N + 0.5 * (V + 1))``. It is known if ``c`` is not zero. The score is the sum
@@ -59,57 +52,27 @@ class WordModel:
         A null or empty text has just its end. Null ids and repeated rows are scored like any other,
         further columns are ignored, and an empty table gives no rows.
         """
-        measured = map_texts("text", *together(self._common_words(broadcast_words), *also))
-        rows = docs.select("doc_id", measured.alias("measured"))
-        rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "measured.*")
-        rows = materialize(rows, "scored")
-
-        # A token's gain is its log probability above that of a token never seen.
-        gain = F.log10(1 + F.col("count") / SMOOTHING)
-        rare = (
-            lookup(rows.select("row", F.explode("others").alias("term")), self.words, ["term"])
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(gain).alias("rare_gain"))
-        )
-        n_tokens = F.col("n_words") + 1
-        unseen = math.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_distinct + 1)))
-        gains = F.col("gain") + F.col("rare_gain") + math.log10(1 + self.n_texts / SMOOTHING)
-        return (
-            rows.join(rare, "row", "left")
-            .fillna(0, ["n_rare", "rare_gain"])
-            .withColumn("n_tokens", n_tokens)
-            .withColumn("n_known", F.col("n_common") + F.col("n_rare") + min(self.n_texts, 1))
-            .withColumn("word_score", gains + n_tokens * unseen)
-            .drop("row", "n_words", "n_common", "gain", "others", "n_rare", "rare_gain")
-        )
+        return score_texts(docs, self.lexicon(broadcast_words))
 
-    def _common_words(self, limit: int) -> Measure:
-        """A text's totals over the broadcast words, and the list of its other words."""
+    def lexicon(self, broadcast_words: int = BROADCAST_WORDS) -> Lexicon:
+        """The columns of ``score``, to be computed along with those of other models."""
+        # A token's value is its log probability above that of a token never seen.
+        value = F.log10(1 + F.col("count") / SMOOTHING).alias("value")
         short = self.words.where(F.octet_length("term") <= _BROADCAST_WORD_BYTES)
-        common = short.where(F.col("count") > _count_cutoff(short, limit)).toArrow()
-        terms = common["term"].cast(pa.string()).combine_chunks()
-        gains = np.append(np.log10(1 + common["count"].to_numpy() / SMOOTHING), 0)
-        shared = self.words.sparkSession.sparkContext.broadcast((terms, gains))
-
-        def kernel(texts: pa.Array) -> list:
-            known_terms, known_gains = shared.value
-            words = split_words(texts)
-            places = positions_in(words.values, known_terms)
-            n_common = Ragged(places >= 0, words.offsets).sums()
-            gain = Ragged(known_gains[places], words.offsets).sums(np.float64)
-            others = as_lists(words.values.filter(places < 0), offsets_of(words.counts - n_common))
-            return [words.counts, n_common, gain, others]
-
-        fields = "n_words bigint, n_common bigint, gain double, others array<string>"
-        return Measure(kernel, fields)
-
-
-def _count_cutoff(words: DataFrame, limit: int) -> int:
-    """The lowest count that at most ``limit`` words exceed."""
-    levels = words.groupBy("count").agg(F.count("*").alias("words"))
-    above = 0
-    for count, n_words in levels.orderBy(F.desc("count")).limit(limit + 1).collect():
-        above += n_words
-        if above > limit:
-            return count
-    return 0
+        common = commonest(short, broadcast_words).select("term", value)
+        return Lexicon(_words, common, lambda _: self.words.select("term", value), self._report)
+
+    def _report(self, sums: Sums) -> list[Column]:
+        n_tokens = sums.n_terms + 1
+        unseen = math.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_distinct + 1)))
+        end = math.log10(1 + self.n_texts / SMOOTHING)
+        return [
+            n_tokens.alias("n_tokens"),
+            (sums.n_valued + min(self.n_texts, 1)).alias("n_known"),
+            (sums.total + end + n_tokens * unseen).alias("word_score"),
+        ]
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    words = split_words(texts)
+    return as_lists(words.values, words.offsets)

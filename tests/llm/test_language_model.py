@@ -19,16 +19,26 @@ from tests.llm.samples import documents, prose
 
 TRAINING = [None, "", *(prose(seed, 400) for seed in range(60))]
 HELD_OUT = prose(100, 3_000)
-SLOTS = 1_000_003
+SHARD_WINDOWS = 10_000
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.train(documents(spark, TRAINING), SLOTS)
+    return LanguageModel.train(documents(spark, TRAINING), SHARD_WINDOWS)
 
 
 def scores(spark, model, *texts):
-    return rows_of(documents(spark, texts).select(model.score("text").alias("s")).select("s.*"))
+    return rows_of(model.score(documents(spark, texts)).orderBy("doc_id").drop("doc_id"))
+
+
+def windows_of(*texts):
+    return byte_windows(pa.array([text or "" for text in texts])).values
+
+
+def bit_counts(texts):
+    """The counts of all contexts in one table, without Spark."""
+    keys = np.concatenate([mixer.context_key(windows_of(*texts), order) for order in range(6)])
+    return mixer.BitCounts(keys, np.ones(len(keys)))
 
 
 def test_windows_hold_each_byte_and_the_five_before_it_within_one_text():
@@ -38,22 +48,43 @@ def test_windows_hold_each_byte_and_the_five_before_it_within_one_text():
     assert spelled[-2:] == [b"bcdefg", b"cdefg\n"] and list(windows.lengths) == [5, 1, 8]
 
 
-def test_the_table_counts_every_bit_of_every_text_under_every_context(spark):
-    texts, expected = ["é ab ab", "é ab ab", None], np.zeros(mixer.table_cells(101))
+def test_the_table_counts_every_bit_of_every_text_under_every_context():
+    texts, expected = ["é ab ab", "é ab ab", None], Counter()
     for text in texts:
         data = b"\t" * 5 + " ".join(plain.words(text)).encode() + b"\n"
         for at in range(5, len(data)):
             for order in range(6):
-                origin = int.from_bytes(b"\1" + data[at - order : at] + b"\0", "big") % 101
-                for done in range(1, 9):
-                    expected[2 * origin + int("1" + f"{data[at]:08b}"[:done], 2)] += 1
-    assert (LanguageModel.train(documents(spark, texts), 101).counts.value == expected).all()
+                origin = int.from_bytes(b"\1" + data[at - order : at] + b"\0", "big")
+                for done, bit in enumerate(f"{data[at]:08b}"):
+                    expected[origin + int("1" + f"{data[at]:08b}"[:done], 2), int(bit)] += 1
+    nodes = [*{node for node, _ in expected}, int.from_bytes(b"\1new\1", "big")]
+    for bit, counts in enumerate(bit_counts(texts).get(np.array(nodes))):
+        assert list(counts) == [expected[node, bit] for node in nodes]
+
+
+@pytest.mark.parametrize("broadcast_windows", [0, 2_000, 10**6])
+def test_shards_and_joins_score_as_one_table_of_all_counts_does(shuffling_spark, broadcast_windows):
+    model = LanguageModel.train(documents(shuffling_spark, TRAINING), SHARD_WINDOWS)
+    assert model.n_windows > 2 * SHARD_WINDOWS
+    texts, whole = [HELD_OUT, None, "unseen " * 900], bit_counts(TRAINING)
+    costs = [mixer.Mixer(whole, model.parameters).costs(windows_of(text)) for text in texts]
+    scored = model.score(documents(shuffling_spark, texts), broadcast_windows).orderBy("doc_id")
+    expected = [bits.mean(dtype=float) for bits in costs]
+    assert [bits_per_byte for *_, bits_per_byte in rows_of(scored)] == pytest.approx(expected)
+
+
+def test_text_in_another_script_leaves_a_contexts_counts_alone():
+    # Made up for the test: random Cyrillic letters, with very many distinct contexts.
+    other = "".join(random.Random(0).choices("абвгдежзиклмнопрстуфхцчшщыэюя", k=200_000))
+    nodes = (mixer.context_key(windows_of(HELD_OUT)[5:], 5) & ~255) + 1
+    alone, crowded = bit_counts(TRAINING), bit_counts([*TRAINING, other])
+    assert np.array_equal(alone.get(nodes), crowded.get(nodes))
 
 
 @pytest.mark.parametrize("context", [b"anbe ", b"\t\t\t\t\t", b"zzzzz"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
     windows = int.from_bytes(context, "big") * 256 + np.arange(256)
-    costs = mixer.Mixer(model.counts.value, model.parameters).costs(windows)
+    costs = mixer.Mixer(bit_counts(TRAINING), model.parameters).costs(windows)
     assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -73,7 +104,7 @@ def test_garbled_text_costs_far_more_and_case_and_spacing_cost_nothing(spark, mo
 
 
 def test_without_training_text_every_byte_costs_eight_bits(spark):
-    untrained = LanguageModel.train(documents(spark, []), 101)
+    untrained = LanguageModel.train(documents(spark, []))
     expected = [pytest.approx((-n_bytes * math.log10(256), 8)) for n_bytes in (4, 1)]
     assert scores(spark, untrained, "abc", None) == expected
 

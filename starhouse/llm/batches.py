@@ -60,8 +60,12 @@ def count_terms(docs: DataFrame, terms_of: Callable[[pa.Array], pa.Array], kind:
     """
 
     def merged(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("term", use_threads=False)
-        return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        by_term = pa.concat_tables(parts).group_by("term", use_threads=False)
+        sums = by_term.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        parts.clear()
+        # Workers are reused, and NumPy cannot use the memory that Arrow keeps for later.
+        pa.default_memory_pool().release_unused()
+        return sums
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []

@@ -32,7 +32,7 @@ from starhouse.llm.ragged import Ragged, as_lists, offsets_of
 from starhouse.llm.words import positions_in, split_words
 from starhouse.scratch import materialize, materialize_counted
 
-SHARD_WINDOWS = 125_000
+SHARD_WINDOWS = 60_000
 # At 12 bytes each.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -116,9 +116,10 @@ def byte_windows(texts: pa.Array) -> Ragged:
     spaced = pc.binary_join(as_lists(words.values, words.offsets), " ")
     marked = pc.binary_join_element_wise(7 * _BEFORE_TEXT, spaced, _END_OF_TEXT, "")
     data, offsets = Ragged.of_bytes(marked)
-    eights = np.ndarray(len(data) - 7, ">i8", data, strides=1).astype(np.int64)
-    eights &= (1 << 8 * ORDERS) - 1
-    return Ragged(eights[data[7:] != ord(_BEFORE_TEXT)], offsets_of(np.diff(offsets) - 7))
+    eights = np.ndarray(len(data) - 7, "<i8", data, strides=1)
+    windows = eights[data[7:] != ord(_BEFORE_TEXT)].byteswap(inplace=True)
+    windows &= (1 << 8 * ORDERS) - 1
+    return Ragged(windows, offsets_of(np.diff(offsets) - 7))
 
 
 def _short_contexts(windows: DataFrame) -> Broadcast:

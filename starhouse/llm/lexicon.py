@@ -24,6 +24,8 @@ from starhouse.llm.words import positions_in
 from starhouse.operators.skew import lookup
 from starhouse.scratch import materialize
 
+# There may be a term for every byte, and each takes some thirty bytes while it is looked up.
+_CHUNK_BYTES = 768 << 10
 _PARTIAL_SUMS = "struct<n_terms bigint, n_common bigint, total double, others array<{}>>"
 
 
@@ -73,6 +75,7 @@ def score_texts(docs: DataFrame, *lexicons: Lexicon) -> DataFrame:
         "text",
         lambda texts: [_partial_sums(terms_of(texts), *table.value) for terms_of, table in readers],
         ", ".join(f"{name} {_PARTIAL_SUMS.format(kind)}" for name, kind in zip(names, kinds)),
+        _CHUNK_BYTES,
     )
     rows = docs.select("doc_id", partial_sums.alias("sums"))
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*")

@@ -1,9 +1,10 @@
 """Finding passages of benchmark items in training documents.
 
 Each task cuts its documents into shards, builds an FM-index over the words of a shard, and searches
-it for every window of the benchmark. The documents are never shuffled, so a passage that millions
-of them share is no hot key. The benchmark is broadcast in blocks of a checked size, and each block
-takes one pass over the documents.
+it for every window of the benchmark. The search shuffles nothing, so a passage that millions of
+documents share is no hot key. The benchmark is broadcast in blocks of a checked size, and each
+block takes one pass over the documents. Passes after the first store only their hits, and one join
+brings all of those back to the documents.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -23,6 +24,8 @@ from starhouse.llm.fm_index import FmIndex
 from starhouse.llm.ragged import Ragged, as_lists, owners, ranges
 from starhouse.llm.words import NON_ALPHANUMERIC, Words, positions_in, split_words
 from starhouse.operators.ranking import running_total
+from starhouse.operators.reshape import union_all
+from starhouse.operators.skew import lookup
 from starhouse.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -68,14 +71,19 @@ def find_contamination(
     the benchmark is empty. Repeated rows are judged each by itself; no rows give no rows.
     """
     rows = docs.select(F.struct("*").alias("doc"))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = _search(docs.sparkSession, _phrases(block, window_words), shard_bytes)
-        if number == 0:
-            rows = rows.withColumn("found", found)
-        else:
-            # Storing the rows between passes keeps all but one block out of a task's memory.
-            rows = materialize(rows, "searched").withColumn("more", found)
-            rows = rows.select("doc", _combined(F.col("found"), F.col("more")).alias("found"))
+    searches = (
+        _search(docs.sparkSession, _phrases(block, window_words), shard_bytes)
+        for block in _blocks(benchmark, block_bytes)
+    )
+    first = next(searches)
+    # A pass of its own for each further block keeps all but one out of a task's memory.
+    if hits := [materialize(_hits(rows, search), "hits") for search in searches]:
+        found, more = F.col("found"), F.col("more")
+        rows = _with_hits(rows, union_all(hits)).withColumn("found", first)
+        merged = F.when(more.isNull(), found).otherwise(_combined(found, more))
+        rows = rows.select("doc", merged.alias("found"))
+    else:
+        rows = rows.withColumn("found", first)
 
     sizes = F.transform("found.spans", lambda span: span["end_word"] - span["first_word"])
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
@@ -136,6 +144,25 @@ def _search(spark: SparkSession, phrases: _Phrases, shard_bytes: int) -> Column:
     return map_texts("doc.text", kernel, _FINDINGS, shard_bytes)
 
 
+def _text_digest() -> Column:
+    return F.sha2(clean_text("doc.text"), 256).alias("digest")
+
+
+def _hits(rows: DataFrame, search: Column) -> DataFrame:
+    """The ``items`` and ``spans`` of each distinct text that has any, by its ``digest``."""
+    found = rows.select(_text_digest(), search.alias("found")).where(F.size("found.spans") > 0)
+    return found.select("digest", "found.items", "found.spans").distinct()
+
+
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows with the hits of all blocks as ``more``, which is null without any."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("items", "spans"))
+    by_text = materialize(hits.groupBy("digest").agg(F.struct(*lists).alias("more")), "hits")
+    # The id gives the copies of one text different salts.
+    keyed = rows.select("doc", _text_digest(), F.xxhash64("doc.doc_id").alias("id_hash"))
+    return lookup(keyed, by_text, ["digest"], "left")
+
+
 def _search_shard(words: Words, phrases: _Phrases) -> list:
     coded = words.values.dictionary_encode()
     # No phrase holds the boundary symbol, so none can match across two documents.
@@ -187,7 +214,7 @@ def _merged_spans(words: Words, first_words: np.ndarray, lengths: np.ndarray) ->
 
 
 def _combined(left: Column, right: Column) -> Column:
-    """The findings of two benchmark blocks as one."""
+    """The findings of one benchmark block, with the items and spans of others merged in."""
 
     def extend(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))

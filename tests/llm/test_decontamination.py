@@ -67,6 +67,15 @@ def test_blocks_and_shards_change_nothing(tables, limits):
     ]
 
 
+def test_hits_of_further_blocks_reach_every_copy_of_a_text_once(shuffling_spark):
+    rows = [(doc_id, text) for doc_id in (None, 1, 1, *range(2, 20)) for text in CUT]
+    docs = small_table(shuffling_spark, "doc_id bigint, text string", rows)
+    docs = docs.withColumns({"digest": docs.text, "more": docs.doc_id})
+    benchmark = small_table(shuffling_spark, "item_id bigint, text string", ITEMS)
+    whole, cut = (find_contamination(docs, benchmark, 3, block_bytes=n) for n in (999, 25))
+    assert sorted(map(repr, rows_of(cut))) == sorted(map(repr, rows_of(whole)))
+
+
 def test_an_empty_benchmark_contaminates_nothing(tables):
     docs, benchmark = tables
     assert drop_contaminated(find_contamination(docs, benchmark.limit(0))).count() == len(CUT)

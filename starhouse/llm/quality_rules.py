@@ -8,6 +8,7 @@ no Python runs on executors. The thresholds follow those usual for web text (Rae
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -66,8 +67,12 @@ DEFAULT_RULES = (
 
 
 def blocked_words(words: Iterable[str], max_percent: int = 1) -> Rule:
-    """A rule against texts in which the listed words, in any case, exceed a share of all words."""
-    pattern = r"(?iU)\b(?:" + "|".join(rf"\Q{word}\E" for word in words) + r")\b"
+    """A rule against texts in which the listed words, in any case, exceed a share of all words.
+
+    Words are taken literally. Empty ones are ignored, and without any the rule rejects nothing.
+    """
+    listed = "|".join(re.escape(word) for word in words if word) or "(?!)"
+    pattern = rf"(?iU)(?<!\w)(?:{listed})(?!\w)"
     return Rule(
         "blocked_words",
         lambda m: 100 * F.regexp_count(m["text"], F.lit(pattern)) > max_percent * m["n_words"],

@@ -52,6 +52,15 @@ def test_blocked_words_count_as_whole_words_in_any_case(spark):
     assert rows_of(kept.select("doc_id")) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize(
+    "words, kept", [([], [0, 1, 2]), (["", "d**"], [0, 2]), ([r"a\E(", "é b"], [0, 1])]
+)
+def test_blocked_words_may_be_absent_or_hold_any_character(spark, words, kept):
+    docs = documents(spark, ["plain text", "what a d** thing", r"odd a\E( word"])
+    cascade = Cascade([quality_rules.blocked_words(words)])
+    assert [row[0] for row in rows_of(docs.where(cascade.accepts(F.col("text"))))] == kept
+
+
 @pytest.mark.parametrize("apply", [quality_rules.assess_quality, quality_rules.drop_low_quality])
 def test_the_rules_need_no_python_and_no_shuffle(spark, corpora, apply):
     plan = plan_of(apply(spark.read.parquet(f"{corpora['empty']}/documents.parquet")))

@@ -174,7 +174,7 @@ def _spark_names(header: Header) -> list[str]:
 def write_csv(rows: DataFrame, path: str) -> int:
     """Replace the output at ``path`` with CSV parts that each have a header; count the rows."""
     observed, counter = counted(rows)
-    files.replacing(observed, path).csv(
+    files.exporting(observed, path).csv(
         path,
         header=True,
         escape='"',

@@ -11,8 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-# What a write leaves in its folder: parts, markers and their checksums.
-_OUTPUT_FILE = re.compile(r"\.?(part-|_).*")
+_EXPORT_STEM = "part-starhouse"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -81,16 +80,22 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         stream.write(bytearray(f"{line}\n", "utf-8"))
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str, stem: str = "part") -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, and nothing else.
 
-    Spark's overwrite empties whatever folder it is given, so a mistyped path is refused here.
+    Spark's overwrite empties whatever folder it is given, so a mistyped path is refused here. An
+    output holds only parts whose names begin with ``stem``, markers, and the checksums of both.
     """
     names = child_names(rows.sparkSession, path)
-    foreign = [name for name in names if not _OUTPUT_FILE.fullmatch(name)]
+    foreign = [name for name in names if not name.removeprefix(".").startswith((f"{stem}-", "_"))]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").option("mapreduce.output.basename", stem)
+
+
+def exporting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """``replacing`` with part names of its own, so no other job's table passes for an export."""
+    return replacing(rows, path, _EXPORT_STEM)
 
 
 class OwnFolder:

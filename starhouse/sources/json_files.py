@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starhouse.sources.files import replacing
+from starhouse.sources.files import exporting
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
@@ -12,5 +12,5 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
 
     Nulls are written out, so that every object has the same members.
     """
-    replacing(rows, path).json(path, ignoreNullFields=False)
+    exporting(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")

@@ -131,7 +131,7 @@ def _convert(lines: DataFrame, columns: list[Column], csv_path: str, rejects: st
     written, _ = run_together(
         lines.sparkSession,
         lambda: write_csv(kept, csv_path),
-        lambda: files.replacing(rejected, rejects).text(rejects),
+        lambda: files.exporting(rejected, rejects).text(rejects),
     )
     conversion = Conversion(written, **left_out.get)
     logger.info("%s: %s", csv_path, conversion)

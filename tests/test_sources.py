@@ -129,6 +129,17 @@ def test_an_export_never_replaces_a_folder_of_other_things(spark, tmp_path, file
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("export", [write_csv, write_json])
+def test_an_export_replaces_an_export_but_not_another_jobs_table(spark, tmp_path, export):
+    spark.range(5).write.csv(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError, match="part-0"):
+        export(spark.range(1), f"{tmp_path}/theirs")
+    assert spark.read.csv(f"{tmp_path}/theirs").count() == 5
+    for parts in (3, 1):
+        export(spark.range(parts, numPartitions=parts), f"{tmp_path}/ours")
+        assert len(list((tmp_path / "ours").glob("part-*"))) == parts
+
+
 def test_any_mix_of_awkward_characters_survives_both_formats(spark, tmp_path):
     characters = 'a",\\\n\r \t\0#\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
     texts = ["".join(text) for size in (1, 2, 3) for text in product(characters, repeat=size)]

@@ -47,7 +47,7 @@ _BSD_CONDITIONS = (
     " with the distribution."
 )
 
-NOTICES = (
+_WORDINGS = (
     Notice("MIT", "permissive", "under the MIT License", "MIT"),
     Notice(
         "MIT",
@@ -110,3 +110,9 @@ NOTICES = (
     ),
     Notice("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved"),
 )
+_TAGS = tuple(
+    Notice(license_id, terms, f"SPDX-License-Identifier: {license_id}", f"SPDX {license_id}")
+    for license_id, terms in dict.fromkeys(notice[:2] for notice in _WORDINGS)
+)
+
+NOTICES = _WORDINGS + _TAGS

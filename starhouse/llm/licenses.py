@@ -2,13 +2,15 @@
 
 A template word is *covered* if it is aligned together with a neighbour, so stray common words count
 for nothing. That also gives an exact filter: only stretches with enough of a template's word pairs
-can reach the coverage, and only those are aligned. Case and punctuation are ignored, and nothing
-is shuffled.
+can reach the coverage, and only those are aligned. A stretch is aligned a window at a time, so every
+notice in it is found in time linear in its length. Case and punctuation are ignored, and nothing is
+shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.batches import map_texts
 from starhouse.llm.license_notices import NOTICES, TERMS, Notice
-from starhouse.llm.patience import align
+from starhouse.llm.patience import Pair, align
 from starhouse.llm.ragged import as_lists, run_starts
 from starhouse.llm.words import NON_ALPHANUMERIC, Words, positions_in, split_words
 
@@ -27,6 +29,8 @@ MIN_COVERAGE = 0.8
 # A notice may be interrupted by this many words at a time, such as names and addresses.
 MAX_GAP_WORDS = 20
 
+# A window has room for the word pairs of this many copies of its template.
+_WINDOW_TEMPLATES = 2
 _MATCHES = (
     "matches array<struct<license string, terms string, coverage double, start bigint, end bigint>>"
 )
@@ -39,9 +43,9 @@ def scan_licenses(
 
     A match has a ``license``, its ``terms``, the ``coverage`` of the template, and its ``start``
     and ``end`` in code points. The best comes first: that with the most covered words less missing
-    ones, then the earliest. Of overlapping matches only the best is listed, and copies of a notice
-    in close succession count as one. Without matches, as for a null or empty text, ``terms`` is
-    null. Null ids and repeated rows are listed like any other, further columns are ignored, and an
+    ones, then the earliest. Every copy of a notice is listed, but of overlapping matches only the
+    best. Without matches, as for a null or empty text, ``terms`` is null; a long text is searched
+    whole. Null ids and repeated rows are listed like any other, further columns are ignored, and an
     empty table gives no rows.
     """
     scanner = _Scanner(notices, min_coverage)
@@ -100,13 +104,35 @@ class _Scanner:
         for number, template in enumerate(self._templates):
             hits = places[np.isin(keys, self._pairs[number])]
             needed = math.floor(self._min_coverage * len(template))
-            for text, first, end in _stretches(hits, words, needed):
-                covered = _with_neighbour(align(codes[first:end].tolist(), template))
-                has_keys = {template[j] for _, j in covered}.issuperset(self._key_words[number])
-                coverage = len(covered) / len(template)
-                if covered and has_keys and coverage >= self._min_coverage:
-                    span = first + covered[0][0], first + covered[-1][0] + 1
-                    yield _Match(text, len(template) - 2 * len(covered), *span, number, coverage)
+            for text, stretch in _stretches(hits, words, needed):
+                yield from self._matches_in(text, stretch, codes, number)
+
+    def _matches_in(
+        self, text: int, hits: list[int], codes: np.ndarray, number: int
+    ) -> Iterator[_Match]:
+        """Every match of one notice in a stretch, whose ``hits`` start its known word pairs."""
+        size = len(self._templates[number])
+        unsearched = [(0, len(hits))]
+        while unsearched:
+            low, high = unsearched.pop()
+            if low >= high:
+                continue
+            first, last = hits[low], hits[min(low + _WINDOW_TEMPLATES * size, high) - 1]
+            if covered := self._covered(codes[first : last + 2].tolist(), number):
+                start, end = first + covered[0][0], first + covered[-1][0] + 1
+                yield _Match(text, size - 2 * len(covered), start, end, number, len(covered) / size)
+                unsearched += [(low, bisect_left(hits, start - 1)), (bisect_left(hits, end), high)]
+            else:
+                unsearched.append((low + 1, high))
+
+    def _covered(self, window: list[int], number: int) -> list[Pair]:
+        """The covered words of a notice if they are enough and include its key words, else none."""
+        template, key_words = self._templates[number], set(self._key_words[number])
+        if len(window) / len(template) < self._min_coverage or not key_words.issubset(window):
+            return []
+        covered = _with_neighbour(align(window, template))
+        has_keys = key_words.issubset(template[j] for _, j in covered)
+        return covered if has_keys and len(covered) / len(template) >= self._min_coverage else []
 
 
 def _split(texts: list[str]) -> Words:
@@ -117,20 +143,19 @@ def _pair_keys(codes: np.ndarray) -> np.ndarray:
     return (codes[:-1] << 32) + codes[1:]
 
 
-def _stretches(hits: np.ndarray, words: Words, needed: int) -> list[list[int]]:
-    """The text, first word and end of each group of nearby pairs that has the ``needed`` words."""
+def _stretches(hits: np.ndarray, words: Words, needed: int) -> Iterator[tuple[int, list[int]]]:
+    """The text and the hits of each group of nearby pairs that has the ``needed`` words."""
     if not len(hits):
-        return []
+        return
     texts, steps = words.text_of(hits), np.diff(hits, prepend=0)
     opens = run_starts(texts) | (steps > MAX_GAP_WORDS + 2)
-    firsts = np.flatnonzero(opens)
-    lasts = np.append(firsts[1:], len(hits)) - 1
-    paired = np.add.reduceat(np.where(opens, 2, np.minimum(steps, 2)), firsts)
-    stretches = np.column_stack([texts[firsts], hits[firsts], hits[lasts] + 2])
-    return stretches[paired >= needed].tolist()
+    bounds = np.append(np.flatnonzero(opens), len(hits))
+    paired = np.add.reduceat(np.where(opens, 2, np.minimum(steps, 2)), bounds[:-1])
+    for group in np.flatnonzero(paired >= needed):
+        yield int(texts[bounds[group]]), hits[bounds[group] : bounds[group + 1]].tolist()
 
 
-def _with_neighbour(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _with_neighbour(pairs: list[Pair]) -> list[Pair]:
     aligned = set(pairs)
     return [(i, j) for i, j in pairs if (i - 1, j - 1) in aligned or (i + 1, j + 1) in aligned]
 

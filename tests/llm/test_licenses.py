@@ -1,5 +1,7 @@
 """Patience alignment, and notices that were edited, repeated or merely resemble one."""
 
+import random
+import re
 from itertools import combinations, pairwise
 
 from hypothesis import given, settings
@@ -64,7 +66,24 @@ def test_several_notices_are_all_listed_and_the_strictest_terms_hold(spark):
         ["GPL-2.0", "MIT"],
         "copyleft",
     )
-    assert (len(repeated.matches), len(apart.matches)) == (1, 2)
+    assert (len(repeated.matches), len(apart.matches)) == (5_000, 2)
+
+
+def test_fragments_of_a_notice_hide_none_of_its_copies(spark):
+    chance, notice = random.Random(1), "all rights reserved"
+    parts = [notice, "all rights", "rights reserved", "all", "reserved"]
+    texts = [" and ".join(chance.choices(parts, k=12)) for _ in range(300)]
+    for text, row in zip(texts, scan(spark, *texts), strict=True):
+        for copy in re.finditer(notice, text):
+            assert any(m.start < copy.end() and copy.start() < m.end for m in row.matches), text
+
+
+def test_an_edited_copy_is_found_before_an_exact_one(spark):
+    original = next(notice.text for notice in NOTICES if notice.license == "ISC")
+    edited = original.replace("with or without fee", "freely")
+    [row] = scan(spark, f"{edited} {original}")
+    found = [(match.start, match.coverage == 1) for match in row.matches]
+    assert found == [(len(edited) + 1, True), (0, False)]
 
 
 def test_scattered_words_and_unknown_licenses_match_nothing(spark):

@@ -8,6 +8,7 @@ shuffled.
 from __future__ import annotations
 
 import ipaddress
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,6 +28,29 @@ CONTEXT_PENALTY = 0.25
 # Words that suggest that a number identifies a thing and not a person.
 IMPERSONAL_WORDS = "build commit checksum invoice isbn order release serial sku tracking version"
 
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_IBAN_LENGTHS = {code: size for size, codes in IBAN_COUNTRIES.items() for code in codes.split()}
 _SPANS = "spans array<struct<kind string, start bigint, end bigint, score double>>"
 
 
@@ -43,9 +67,10 @@ class Span(NamedTuple):
 class Recognizer:
     """One way to find a ``kind`` of personal data.
 
-    Matches are leftmost and do not overlap; one that ``confirms`` refuses is dropped. ``trigger``
-    is a cheap pattern that every match contains. A ``fallback`` reports only what earlier
-    recognizers have not covered.
+    Matches are leftmost and do not overlap. One that ``confirms`` refuses is dropped, unless it ran
+    on into the next word, and the start of it that ``shortened`` gives is confirmed. ``trigger`` is
+    a cheap pattern that every match contains. A ``fallback`` reports only what earlier recognizers
+    have not covered.
     """
 
     kind: str
@@ -55,12 +80,20 @@ class Recognizer:
     confirms: Callable[[str], bool] = bool
     trigger: str = "[0-9]"
     fallback: bool = False
+    shortened: Callable[[str], str] | None = None
 
     def find(self, text: str) -> Iterator[Span]:
         """The confirmed matches with their scores."""
-        for match in regex.finditer(self.pattern, text):
-            if self.confirms(match[0]):
-                yield Span(self.kind, *match.span(), self._score(text, *match.span()))
+        search, end = regex.compile(self.pattern).search, 0
+        while end < len(text) and (match := search(text, end)):
+            start, found = match.start(), self._confirmed(match[0])
+            end = start + max(len(found or match[0]), 1)
+            if found:
+                yield Span(self.kind, start, end, self._score(text, start, end))
+
+    def _confirmed(self, candidate: str) -> str:
+        options = [candidate, self.shortened(candidate)] if self.shortened else [candidate]
+        return next(filter(self.confirms, options), "")
 
     def _score(self, text: str, start: int, end: int) -> float:
         before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
@@ -88,6 +121,12 @@ def passes_mod_97(candidate: str) -> bool:
     return len(compact) >= 15 and int(number) % 97 == 1
 
 
+def _cut_to_iban_length(candidate: str) -> str:
+    """The groups of four that the country's numbers have; all of them for an unknown country."""
+    length = _IBAN_LENGTHS.get(candidate[:2], len(candidate))
+    return " ".join(candidate.split(" ")[: math.ceil(length / 4)])
+
+
 def _is_card(candidate: str) -> bool:
     return 16 <= len(_digits(candidate)) <= 19 and passes_luhn(candidate)
 
@@ -138,10 +177,11 @@ RECOGNIZERS = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, _is_phone),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}[0-9])?)\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
         0.85,
         "iban account bank transfer",
         passes_mod_97,
+        shortened=_cut_to_iban_length,
     ),
     Recognizer(
         "ipv6",

@@ -13,6 +13,9 @@ KEY = "0123456789abcdef0123456789abcdef"
 MASKED = {
     "Pay GB82 WEST 1234 5698 7654 32 now": "Pay [IBAN] now",
     "Pay GB82WEST12345698765432.": "Pay [IBAN].",
+    "Pay BE68 5390 0754 7034 2024 EUR": "Pay [IBAN] 2024 EUR",
+    "Pay BE68 5390 0754 7034 BE68 5390 0754 7034": "Pay [IBAN] [IBAN]",
+    "Pay MT84 MALT 0110 0001 2345 MTLC AST0 01S": "Pay [IBAN]",
     "Amex 3782 822463 10005": "Amex [OTHER_CARD]",
     "SSN: 123-45-6789": "SSN: [SSN]",
     "call 202-555-0143": "call [LOCAL_PHONE]",

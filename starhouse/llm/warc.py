@@ -18,7 +18,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,7 +27,6 @@ from starhouse.llm.warc_format import (
     BLANK_LINE,
     REVISIT_PROFILE,
     Record,
-    base32,
     format_record,
     parse_records,
     sha1_of,
@@ -48,12 +47,16 @@ RECORDS = pa.schema(
         "date": pa.string(),
         "payload_digest": pa.string(),
         "refers_to_record": pa.string(),
+        "content_type": pa.string(),
+        "http_headers": pa.binary(),
         "payload": pa.binary(),
     }
 )
 
 _PAGE_FIELD = "Starhouse-Page-ID"
 _BATCH_BYTES = 8 << 20
+_HTTP_RESPONSE = "application/http; msgtype=response"
+_PAGE_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 
 def write_archives(
@@ -67,28 +70,35 @@ def write_archives(
     ``about:blank``. Records get fresh ids, and ``captured_at`` or else the present as their date.
     Payloads may have any size, further columns are ignored, and an empty table gives no records.
     """
+    date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce("url", F.lit("about:blank")).alias("url"),
+        "url",
+        F.lit(date).alias("date"),
+        F.lit(_HTTP_RESPONSE).alias("content_type"),
         payload.alias("payload"),
-        F.sha1(payload).alias("digest"),
-        F.length(payload).alias("size"),
+        F.sha1(payload).alias("payload_digest"),
     )
-    is_small = F.col("size") < min_payload_bytes
-    # Each task passes on one copy of a payload, so a page that is everywhere is shuffled rarely.
-    first = [F.asc_nulls_last("page_id"), "url"]
-    originals = top_k_per_group(captures.where(~is_small), ["digest"], first, 1)
-    parts = [originals.withColumn("name", F.col("digest")), _revisits(captures.where(~is_small))]
-    if min_payload_bytes > 0:
-        name = F.concat(F.lit("small-"), F.monotonically_increasing_id())
-        parts.append(captures.where(is_small).withColumn("name", name))
+    http_headers = F.format_string(f"{_PAGE_HEADERS}%d{BLANK_LINE.decode()}", F.length("payload"))
+    derived = {
+        "payload_digest": _base32(F.col("payload_digest")),
+        "http_headers": http_headers.cast("binary"),
+    }
+    _write_captures(captures.withColumns(derived), folder, min_payload_bytes)
 
-    date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    render = partial(_render, namespace=uuid.uuid4(), date=date)
-    members = union_all(parts).mapInArrow(render, "member binary")
-    members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
-    _name_archives(pages.sparkSession, folder)
+
+def deduplicate_archives(records: DataFrame, folder: str) -> None:
+    """Write the responses and revisits of ``read_archives`` anew, with each payload stored once.
+
+    Of the responses with one digest, that with the smallest ``page_id`` stays; null ids come last,
+    and ties go to the earliest date. The others, and all old revisits, revisit it. A revisit whose
+    response is not among the records keeps the reference that it had. Records get fresh ids and
+    keep their addresses, dates and HTTP headers. Those of other types are left out, further
+    columns are ignored, and an empty table gives no records.
+    """
+    captures = _captures(records.select(*RECORDS.names)).drop("record_id", "record_type")
+    _write_captures(captures, folder, min_payload_bytes=0)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +119,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``payload_bytes`` is the size of the full payload, and ``refers_to`` the smallest ``page_id`` of
     the responses with a revisit's digest. Both are null for a revisit without such a response.
     """
-    captures = records.where(F.col("record_type").isin("response", "revisit"))
-    headers = captures.withColumn("size", F.length("payload").cast("long")).drop("payload")
-    headers = materialize(headers, "headers")
+    headers = _captures(records).withColumn("size", F.length("payload").cast("long"))
+    headers = materialize(headers.drop("payload", "http_headers"), "headers")
     responses = headers.where("record_type = 'response'").withColumnRenamed("size", "payload_bytes")
     originals = responses.groupBy("payload_digest").agg(
         F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes")
@@ -120,57 +129,84 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return union_all([responses, lookup(revisits, originals, ["payload_digest"], "left")])
 
 
+def _captures(records: DataFrame) -> DataFrame:
+    return records.where(F.col("record_type").isin("response", "revisit"))
+
+
+def _base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 as WARC headers spell it; every ten digits make eight."""
+    parts = (F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in range(1, 40, 10))
+    digits = (string.digits + string.ascii_uppercase)[:32]
+    return F.translate(F.concat(*parts), digits, f"{string.ascii_uppercase}234567")
+
+
+def _write_captures(captures: DataFrame, folder: str, min_payload_bytes: int) -> None:
+    captures = captures.fillna({"url": "about:blank"})
+    is_small = (F.length("payload") < min_payload_bytes).eqNullSafe(True)
+    shareable = captures.where(~is_small)
+    # Each task passes on one copy of a payload, so a page that is everywhere is shuffled rarely.
+    originals = top_k_per_group(shareable.dropna(subset="payload"), ["payload_digest"], _order(), 1)
+    parts = [originals.withColumn("name", F.col("payload_digest")), _revisits(shareable)]
+    if min_payload_bytes > 0:
+        name = F.concat(F.lit("small-"), F.monotonically_increasing_id())
+        parts.append(captures.where(is_small).withColumn("name", name))
+
+    members = union_all(parts).mapInArrow(partial(_render, namespace=uuid.uuid4()), "member binary")
+    members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
+    _name_archives(captures.sparkSession, folder)
+
+
+def _order() -> list[Column | str]:
+    """The first response in this order is the original of its payload."""
+    return [F.isnull("page_id"), "page_id", "date", "url", "http_headers"]
+
+
 def _revisits(captures: DataFrame) -> DataFrame:
-    """The headers of all but the first capture of each payload, with the address of the first."""
-    headers = captures.drop("payload").withColumn("row", F.monotonically_increasing_id())
-    headers = materialize(headers, "headers")
-    priority = F.struct(F.isnull("page_id"), "page_id", "url", "row")
+    """The headers of all captures but the originals, with the address and date of theirs."""
+    marks = {"row": F.monotonically_increasing_id(), "is_response": F.isnotnull("payload")}
+    headers = materialize(captures.withColumns(marks).drop("payload"), "headers")
+    priority = F.when(F.col("is_response"), F.struct(*_order(), "row"))
     originals = (
-        headers.groupBy("digest")
-        .agg(F.min(priority).alias("original"), F.count("*").alias("captures"))
+        headers.groupBy("payload_digest")
+        .agg(F.min(priority).alias("first"), F.count("*").alias("captures"))
         .where("captures > 1")
-        .drop("captures")
+        .select("payload_digest", "first.row", "first.url", "first.date")
+        .toDF("payload_digest", "original_row", "original_url", "original_date")
     )
     return (
-        lookup(headers, originals, ["digest"])
-        .where("row != original.row")
-        .withColumns({"name": F.col("row").cast("string"), "original_url": F.col("original.url")})
-        .drop("row", "original")
+        lookup(headers, originals, ["payload_digest"], "left")
+        .where("NOT is_response OR row != original_row")
+        .withColumn("name", F.col("row").cast("string"))
+        .drop(*marks, "original_row")
     )
 
 
-def _render(
-    batches: Iterator[pa.RecordBatch], namespace: uuid.UUID, date: str
-) -> Iterator[pa.RecordBatch]:
+def _render(batches: Iterator[pa.RecordBatch], namespace: uuid.UUID) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         captures = (capture.as_py() for capture in batch.to_struct_array())
-        members = [_member(_record(capture, namespace, date)) for capture in captures]
+        members = [_member(_record(capture, namespace)) for capture in captures]
         yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
 
-def _record(capture: dict, namespace: uuid.UUID, date: str) -> bytes:
-    is_revisit = capture["payload"] is None
+def _record(capture: dict, namespace: uuid.UUID) -> bytes:
+    is_revisit, digest = capture["payload"] is None, capture["payload_digest"]
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": f"<{uuid.uuid5(namespace, capture['name']).urn}>",
-        "WARC-Date": date,
+        "WARC-Date": capture["date"],
         "WARC-Target-URI": _uri(capture["url"]),
-        "WARC-Payload-Digest": f"sha1:{base32(bytes.fromhex(capture['digest']))}",
+        "WARC-Payload-Digest": f"sha1:{digest}" if digest and ":" not in digest else digest,
         _PAGE_FIELD: capture["page_id"],
-        "Content-Type": "application/http; msgtype=response",
+        "Content-Type": capture["content_type"],
     }
     if is_revisit:
-        fields |= {
-            "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": f"<{uuid.uuid5(namespace, capture['digest']).urn}>",
-            "WARC-Refers-To-Target-URI": _uri(capture["original_url"]),
-            "WARC-Refers-To-Date": date,
-        }
-    http_headers = (
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        f"Content-Length: {capture['size']}"
-    )
-    return format_record(fields, http_headers.encode() + BLANK_LINE + (capture["payload"] or b""))
+        fields["WARC-Profile"] = REVISIT_PROFILE
+        fields["WARC-Refers-To"] = capture.get("refers_to_record")
+    if capture["original_url"] is not None:
+        fields["WARC-Refers-To"] = f"<{uuid.uuid5(namespace, digest).urn}>"
+        fields["WARC-Refers-To-Target-URI"] = _uri(capture["original_url"])
+        fields["WARC-Refers-To-Date"] = capture["original_date"]
+    return format_record(fields, capture["http_headers"] + (capture["payload"] or b""))
 
 
 def _uri(url: str) -> str:
@@ -226,5 +262,7 @@ def _columns(record: Record) -> dict:
         "date": field("warc-date"),
         "payload_digest": stated_digest if payload is None else sha1_of(payload),
         "refers_to_record": field("warc-refers-to"),
+        "content_type": field("content-type"),
+        "http_headers": record.block[: len(record.block) - len(payload or b"")],
         "payload": payload,
     }

@@ -27,14 +27,9 @@ class Record(NamedTuple):
         return self.block.partition(BLANK_LINE)[2] if is_http else self.block
 
 
-def base32(digest: bytes) -> str:
-    """A digest as WARC headers spell it."""
-    return base64.b32encode(digest).decode("ascii")
-
-
 def sha1_of(content: bytes) -> str:
-    """The base32 SHA-1 of the content."""
-    return base32(hashlib.sha1(content, usedforsecurity=False).digest())
+    """The SHA-1 of the content in base32, as WARC headers spell it."""
+    return base64.b32encode(hashlib.sha1(content, usedforsecurity=False).digest()).decode("ascii")
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:

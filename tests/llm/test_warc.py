@@ -85,6 +85,49 @@ def test_a_revisit_without_its_response_is_kept_unresolved(spark, tmp_path):
     assert rows_of(resolved.select("payload_digest", "payload_bytes")) == [("GONE", None)]
 
 
+def crawled(kind, day, http_headers, payload=b"", digest=None):
+    fields = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": f"<urn:old:{day}>",
+        "WARC-Date": f"2001-01-0{day}T00:00:00Z",
+        "WARC-Target-URI": f"http://example.com/{day}",
+        "WARC-Payload-Digest": digest,
+        "WARC-Refers-To": digest and "<urn:old:0>",
+        "Content-Type": "application/http; msgtype=response" if http_headers else "text/dns",
+    }
+    return format_record(fields, http_headers + payload)
+
+
+def test_other_crawls_are_deduplicated_and_keep_their_dates_and_headers(shuffling_spark, tmp_path):
+    found, gone = b"HTTP/1.1 200 OK" + BLANK_LINE, b"HTTP/1.0 410 Gone" + BLANK_LINE
+    logo = b"\x89PNG" + BLANK_LINE + b"\xff\0"
+    crawls = [
+        crawled("response", 3, gone, logo) + crawled("request", 7, found),
+        crawled("response", 2, found, logo) + crawled("response", 4, b"", b"192.0.2.1"),
+        crawled("revisit", 1, found, digest=f"sha1:{sha1_of(logo)}"),
+        crawled("revisit", 5, found, digest="sha256:ELSEWHERE") * 2,
+    ]
+    for number, crawl in enumerate(crawls):
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(crawl))
+
+    records = warc.read_archives(shuffling_spark, str(tmp_path))
+    for folder in (f"{tmp_path}/once", f"{tmp_path}/twice"):
+        warc.deduplicate_archives(records, folder)
+        records = warc.read_archives(shuffling_spark, folder)
+        rows = records.orderBy("date").collect()
+        assert [(r.date[9], r.url[-1], r.record_type, r.http_headers, r.payload) for r in rows] == [
+            ("1", "1", "revisit", found, None),
+            ("2", "2", "response", found, logo),
+            ("3", "3", "revisit", gone, None),
+            ("4", "4", "response", b"", b"192.0.2.1"),
+            *[("5", "5", "revisit", found, None)] * 2,
+        ]
+        new, old = rows[1].record_id, "<urn:old:0>"
+        assert [row.refers_to_record for row in rows] == [new, None, new, None, old, old]
+        assert len({row.record_id for row in rows if "old" not in row.record_id}) == len(rows)
+        assert (rows[3].content_type, rows[4].payload_digest) == ("text/dns", "sha256:ELSEWHERE")
+
+
 @pytest.mark.parametrize("size", [1, 3, 1_000])
 def test_records_are_found_however_the_file_is_cut_into_chunks(size):
     blocks = [b"", b"\r\n", b"\r\n\r\nWARC/1.1\r\n\r\n", b"\xff"]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starhouse.llm.corpus import clean_text
 from starhouse.llm.ragged import Ragged
 
 CHUNK_BYTES = 2 << 20
@@ -20,12 +21,6 @@ _MAX_HELD_BYTES = 24 << 20
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 
-def clean_text(text: Column | str) -> Column:
-    """The text as every operator reads it: never null, and valid UTF-8."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
-
-
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``chunk_bytes``, or of one text that is longer."""
     texts = texts.cast(pa.string())

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.batches import CHUNK_BYTES, clean_text, map_texts
+from starhouse.llm.batches import CHUNK_BYTES, map_texts
+from starhouse.llm.corpus import clean_text
 from starhouse.llm.fm_index import FmIndex
 from starhouse.llm.ragged import Ragged, as_lists, owners, ranges
 from starhouse.llm.words import NON_ALPHANUMERIC, Words, positions_in, split_words

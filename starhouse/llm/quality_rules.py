@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.batches import clean_text
+from starhouse.llm.corpus import clean_text
 from starhouse.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -140,12 +140,21 @@ def estimate_rules(
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """The rows that no rule rejects. By default, null and empty texts have too few words."""
+    """The rows that no rule rejects, with all their columns, whatever their names.
+
+    By default, null and empty texts have too few words; a long text is measured whole. Null ids and
+    repeated rows are judged like any other, and an empty table stays empty.
+    """
     return docs.where(Cascade.ordered(estimate_rules(docs, rules)).accepts(clean_text("text")))
 
 
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """Each row's ``doc_id``, all counts of ``measure``, and whether it is ``kept``."""
+    """Each row's ``doc_id``, all counts of ``measure``, and whether it is ``kept``.
+
+    All counts of a null or empty text are zero, and a long one is measured whole. A count right at
+    a threshold passes. Null ids and repeated rows are listed like any other, further columns are
+    ignored, and an empty table gives no rows.
+    """
     cascade = Cascade.ordered(estimate_rules(docs, rules))
     text, words = F.col("text"), F.col("words")
     counts = measure(text, words)

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starhouse.llm.batches import Memo, clean_text, map_texts
+from starhouse.llm.batches import Memo, map_texts
 from starhouse.llm.bpe import MergeTable
+from starhouse.llm.corpus import clean_text
 from starhouse.llm.ragged import Ragged, as_lists, offsets_of
 from starhouse.llm.words import split_words
 

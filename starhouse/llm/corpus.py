@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Corpus:
-    """Lazy scans of a corpus folder."""
+    """Scans of a corpus folder."""
 
     spark: SparkSession
     folder: str
@@ -21,7 +23,7 @@ class Corpus:
     @property
     def documents(self) -> DataFrame:
         """The texts to train on: ``doc_id``, ``text`` and any further columns."""
-        return self._read("documents")
+        return spread_over_cores(self._read("documents"))
 
     @property
     def benchmark(self) -> DataFrame:
@@ -39,6 +41,23 @@ class Corpus:
         return self._read("pages")
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """The same rows, from a copy in more files if a few large row groups would leave cores idle.
+
+    Spark cuts a file into splits by size, but a Parquet row group goes whole to one of them. Only
+    a table with fewer row groups than half the cores is ever copied.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) >= cores:
+        return scan
+    split = scan.metadataColumn("_metadata")
+    places = scan.select(split["file_path"], split["file_block_start"])
+    tasks = min(scan.rdd.getNumPartitions(), cores)
+    if tasks <= 2 or 2 * places.distinct().count() >= tasks:
+        return scan
+    return materialize(scan.repartition(cores), "spread")
+
+
 def clean_text(text: Column | str) -> Column:
     """The text as every operator reads it: never null, and valid UTF-8."""
     column = F.col(text) if isinstance(text, str) else text

@@ -11,7 +11,7 @@ import logging
 import re
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ SYMBOLS = r"[#*$%&|<>]+"
 REPEAT_WINDOW = 5
 SAMPLE_ROWS = 2_000
 
+# Common English insults and swear words. Those with an everyday second meaning are left out.
+ABUSIVE_WORDS = (
+    "asshole bastard bitch cretin dickhead dimwit disgusting dumb dumbass fool fuck fucker fucking"
+    " halfwit idiot idiotic imbecile jackass loser moron moronic nitwit pathetic scum scumbag shit"
+    " slut stupid twat wanker whore worthless"
+).split()
+
 # A rule that seems to cost less than this on the sample is within the noise of the clock.
 _MIN_SECONDS = 0.005
 
@@ -48,6 +55,19 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
+def blocked_words(words: Iterable[str], max_percent: int = 1) -> Rule:
+    """A rule against texts in which the listed words, in any case, exceed a share of all words.
+
+    Words are taken literally. Empty ones are ignored, and without any the rule rejects nothing.
+    """
+    listed = "|".join(re.escape(word) for word in words if word) or "(?!)"
+    pattern = rf"(?iU)(?<!\w)(?:{listed})(?!\w)"
+    return Rule(
+        "blocked_words",
+        lambda m: 100 * F.regexp_count(m["text"], F.lit(pattern)) > max_percent * m["n_words"],
+    )
+
+
 BASE_RULES = (
     Rule("too_few_words", lambda m: m["n_words"] < 10),
     Rule("repeated_passages", lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"]),
@@ -55,7 +75,11 @@ BASE_RULES = (
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule("many_symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
-    Rule("repeated_lines", lambda m: 10 * m["n_dup_lines"] > 3 * F.size(_lines(m["text"]))),
+    # One repeat is no fault even in a text of few lines: a heading often returns as the footer.
+    Rule(
+        "repeated_lines",
+        lambda m: (m["n_dup_lines"] > 1) & (10 * m["n_dup_lines"] > 3 * F.size(_lines(m["text"]))),
+    ),
     Rule("short_words", lambda m: m["word_chars"] < 3 * m["n_words"]),
     Rule("long_words", lambda m: m["word_chars"] > 12 * m["n_words"]),
     Rule("shouting", lambda m: 2 * _characters_in(m["text"], r"\p{Lu}+") > m["word_chars"]),
@@ -64,19 +88,8 @@ DEFAULT_RULES = (
         lambda m: 2 * _characters_in(m["text"], r"[^\p{L}\p{M}\s]+") > m["word_chars"],
     ),
 )
-
-
-def blocked_words(words: Iterable[str], max_percent: int = 1) -> Rule:
-    """A rule against texts in which the listed words, in any case, exceed a share of all words.
-
-    Words are taken literally. Empty ones are ignored, and without any the rule rejects nothing.
-    """
-    listed = "|".join(re.escape(word) for word in words if word) or "(?!)"
-    pattern = rf"(?iU)(?<!\w)(?:{listed})(?!\w)"
-    return Rule(
-        "blocked_words",
-        lambda m: 100 * F.regexp_count(m["text"], F.lit(pattern)) > max_percent * m["n_words"],
-    )
+# An abusive text may be well written, so this rule is not among the defaults.
+ABUSE_RULE = replace(blocked_words(ABUSIVE_WORDS), name="abusive")
 
 
 @dataclass(frozen=True)
@@ -148,9 +161,13 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     return docs.where(Cascade.ordered(estimate_rules(docs, rules)).accepts(clean_text("text")))
 
 
-def assess_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def assess_quality(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, flags: Sequence[Rule] = ()
+) -> DataFrame:
     """Each row's ``doc_id``, all counts of ``measure``, and whether it is ``kept``.
 
+    Each rule in ``flags`` adds a column of its name, which says whether it would reject the row.
+
     All counts of a null or empty text are zero, and a long one is measured whole. A count right at
     a threshold passes. Null ids and repeated rows are listed like any other, further columns are
     ignored, and an empty table gives no rows.
@@ -163,8 +180,10 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Da
         .withColumn("words", _words(text))
         .withColumns(counts)
     )
-    verdict = cascade.first_rejection({name: F.col(name) for name in measured.columns})
-    return measured.select("doc_id", *counts, verdict.isNull().alias("kept"))
+    inputs = {name: F.col(name) for name in measured.columns}
+    kept = cascade.first_rejection(inputs).isNull().alias("kept")
+    flagged = (rule.rejects(inputs).alias(rule.name) for rule in flags)
+    return measured.select("doc_id", *counts, kept, *flagged)
 
 
 def measure(text: Column, words: Column) -> dict[str, Column]:

@@ -34,11 +34,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality counts, whether it is too short or repetitive, and the verdict."""
-    assessed = quality_rules.assess_quality(Corpus(spark, data_dir).documents)
-    counts = {name: F.col(name) for name in assessed.columns if name != "kept"}
+    """Each document's quality counts, the verdict, and whether it is abusive.
+
+    ``base_failed`` marks those that are too short or too repetitive.
+    """
+    docs, verdicts = Corpus(spark, data_dir).documents, ("kept", "abusive")
+    assessed = quality_rules.assess_quality(docs, flags=[quality_rules.ABUSE_RULE])
+    counts = {name: F.col(name) for name in assessed.columns if name not in verdicts}
     base_failed = reduce(or_, (rule.rejects(counts) for rule in quality_rules.BASE_RULES))
-    return assessed.select(*counts, base_failed.alias("base_failed"), "kept")
+    return assessed.select(*counts, base_failed.alias("base_failed"), *verdicts)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,16 @@ SELECT doc_id,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
        NOT base_failed
            AND 10 * n_symbols <= n_words
-           AND 10 * n_dup_lines <= 3 * len(lines)
+           AND (n_dup_lines <= 1 OR 10 * n_dup_lines <= 3 * len(lines))
            AND word_chars BETWEEN 3 * n_words AND 12 * n_words
            AND 2 * length(regexp_replace(body, '\P{Lu}+', '', 'g')) <= word_chars
-           AND 2 * length(regexp_replace(body, '[^\p{L}\p{M}]+', '', 'g')) >= word_chars AS kept
+           AND 2 * length(regexp_replace(body, '[^\p{L}\p{M}]+', '', 'g')) >= word_chars AS kept,
+       n_words < 100 * len(list_filter(
+           regexp_extract_all(lower(body), '[\p{L}\p{M}\p{Nd}\p{Pc}]+'),
+           lambda word: word IN (
+               'asshole', 'bastard', 'bitch', 'cretin', 'dickhead', 'dimwit', 'disgusting', 'dumb',
+               'dumbass', 'fool', 'fuck', 'fucker', 'fucking', 'halfwit', 'idiot', 'idiotic',
+               'imbecile', 'jackass', 'loser', 'moron', 'moronic', 'nitwit', 'pathetic', 'scum',
+               'scumbag', 'shit', 'slut', 'stupid', 'twat', 'wanker', 'whore', 'worthless'
+           ))) AS abusive
 FROM texts LEFT JOIN repeats USING (row_no)

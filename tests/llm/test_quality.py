@@ -32,6 +32,21 @@ def test_each_rule_rejects_its_own_kind_of_junk_and_nothing_else(spark):
     assert rows_of(kept.select("doc_id")) == [(0,)]
 
 
+def test_a_heading_that_returns_as_the_footer_rejects_nothing(spark):
+    body = " ".join(prose(0, 200).split())
+    docs = documents(spark, [f"Harbor news\n{body}\nHarbor news"])
+    assert quality_rules.drop_low_quality(docs).count() == 1
+
+
+def test_abuse_is_flagged_and_dropped_only_on_request(spark):
+    texts = [f"{prose(7, 60)} What a stupid idea, you Nitwit!", f"{prose(0, 200)} A stupid slip."]
+    docs, abuse = documents(spark, [*texts, None]), quality_rules.ABUSE_RULE
+    assessed = quality_rules.assess_quality(docs, flags=[abuse]).select("kept", "abusive")
+    assert rows_of(assessed) == [(True, True), (True, False), (False, False)]
+    kept = quality_rules.drop_low_quality(docs, [*quality_rules.BASE_RULES, abuse])
+    assert rows_of(kept.select("doc_id")) == [(1,)]
+
+
 def test_rules_are_ordered_by_rejections_per_second():
     figures = {"dear": (90, 9.0), "idle": (0, 0.1), "sharp": (20, 1.0), "useless": (0, 5.0)}
     cascade = Cascade.ordered(Estimate(Rule(name, None), *seen) for name, seen in figures.items())

@@ -81,16 +81,15 @@ class FmIndex:
         """Backward search: the first row that begins with each phrase, and how many do.
 
         A phrase is ``symbols[start:start + length]``. A symbol that the sequence lacks must be
-        given as -1.
+        given as -1. Most phrases have such a symbol, and are settled without a single rank.
         """
+        lacking = offsets_of(symbols < 0)
+        alive = np.flatnonzero(lacking[starts] == lacking[starts + lengths])
         rows = np.zeros((2, len(starts)), np.int64)
-        rows[1] = self._first_row[-1]
-        alive = np.arange(len(starts))
+        rows[1, alive] = self._first_row[-1]
         for matched in range(lengths.max(initial=0)):
             alive = alive[(lengths[alive] > matched) & (rows[0, alive] < rows[1, alive])]
             wanted = symbols[starts[alive] + lengths[alive] - 1 - matched]
-            rows[:, alive[wanted < 0]] = 0
-            alive, wanted = alive[wanted >= 0], wanted[wanted >= 0]
             rows[:, alive] = self._first_row[wanted] + self._preceding.rank(wanted, rows[:, alive])
         return rows[0], rows[1] - rows[0]
 

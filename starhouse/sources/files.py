@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 _EXPORT_STEM = "part-starhouse"
+_MARKERS = ("_SUCCESS", "_temporary")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -80,22 +82,29 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         stream.write(bytearray(f"{line}\n", "utf-8"))
 
 
-def replacing(rows: DataFrame, path: str, stem: str = "part") -> DataFrameWriter:
+def replacing(
+    rows: DataFrame, path: str, stem: str = "part", companions: Sequence[str] = ()
+) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, and nothing else.
 
     Spark's overwrite empties whatever folder it is given, so a mistyped path is refused here. An
-    output holds only parts whose names begin with ``stem``, markers, and the checksums of both.
+    output holds only parts whose names begin with ``stem``, Spark's markers, the files named in
+    ``companions``, and the checksums of all these.
     """
-    names = child_names(rows.sparkSession, path)
-    foreign = [name for name in names if not name.removeprefix(".").startswith((f"{stem}-", "_"))]
+
+    def is_output(name: str) -> bool:
+        name = re.sub(r"^\.(.+)\.crc$", r"\1", name)
+        return name.startswith(f"{stem}-") or name in (*_MARKERS, *companions)
+
+    foreign = [name for name in child_names(rows.sparkSession, path) if not is_output(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
     return rows.write.mode("overwrite").option("mapreduce.output.basename", stem)
 
 
-def exporting(rows: DataFrame, path: str) -> DataFrameWriter:
+def exporting(rows: DataFrame, path: str, companions: Sequence[str] = ()) -> DataFrameWriter:
     """``replacing`` with part names of its own, so no other job's table passes for an export."""
-    return replacing(rows, path, _EXPORT_STEM)
+    return replacing(rows, path, _EXPORT_STEM, companions)
 
 
 class OwnFolder:

@@ -132,6 +132,6 @@ class RawZone:
     def _replace(self, path: str, csv_path: str, read: Callable, na_values: Sequence[str]) -> int:
         source = CsvInput.at(self._spark, csv_path)
         observed, counter = counted(read(source, na_values))
-        files.replacing(observed, path).parquet(path)
+        files.exporting(observed, path, [_HEADERS_FILE]).parquet(path)
         files.write_line(self._spark, f"{path}/{_HEADERS_FILE}", json.dumps(source.headers))
         return counter.get["rows"]

@@ -122,11 +122,19 @@ def test_written_csv_is_read_back_by_another_parser(spark, tmp_path):
     assert titles == {str(n): title or "" for n, title in enumerate(TITLES)}
 
 
-def test_an_export_never_replaces_a_folder_of_other_things(spark, tmp_path, file):
-    file("notes.txt", "keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", "_notes.txt", "._notes", "_notes/draft.txt"])
+def test_an_export_never_replaces_a_folder_of_other_things(spark, tmp_path, file, name):
+    file(name, "keep me")
+    with pytest.raises(FileExistsError, match=name.partition("/")[0]):
         write_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
+
+
+def test_an_ingest_never_replaces_another_jobs_table(spark, tmp_path, file):
+    spark.range(5).write.parquet(f"{tmp_path}/raw/ratings_raw")
+    with pytest.raises(FileExistsError, match="part-0"):
+        RawZone(spark, f"{tmp_path}/raw").ingest(file("r.csv", "a\n"), file("m.csv", "a\n"))
+    assert spark.read.parquet(f"{tmp_path}/raw/ratings_raw").count() == 5
 
 
 @pytest.mark.parametrize("export", [write_csv, write_json])

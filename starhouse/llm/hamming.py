@@ -88,7 +88,8 @@ def _cells(segments: DataFrame, width: int) -> DataFrame:
     variants = variants.withColumn("variant", F.expr("value & ~shiftleft(1L, wildcard)"))
     with_zero = variants.where("value = variant").select(*signature, F.col("size").alias("zeros"))
     with_one = variants.where("value != variant").select(*signature, F.col("size").alias("ones"))
-    adjacent = with_zero.join(with_one, signature).select(
+    # Size estimates ignore exploded rows, so Spark would otherwise broadcast all the variants.
+    adjacent = with_zero.join(with_one.hint("merge"), signature).select(
         "cell",
         "segment",
         F.explode(F.array("variant", F.expr("variant | shiftleft(1L, wildcard)"))).alias("value"),

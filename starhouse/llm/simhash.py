@@ -81,7 +81,7 @@ def drop_near_duplicates(
     # Repeated rows are cut before the one shuffle of the texts, which the join then reuses.
     other_columns = F.xxhash64(F.col("doc").dropFields("text").cast("string"))
     single = top_k_per_group(keyed, list(identity), [other_columns], 1)
-    return single.join(keepers, list(identity), "left_semi").select("doc.*")
+    return single.join(keepers.hint("merge"), list(identity), "left_semi").select("doc.*")
 
 
 def _labelled(signed: DataFrame, priority: Column, max_distance: int) -> DataFrame:

@@ -4,10 +4,11 @@ import random
 
 import pytest
 
-from starhouse.llm import simhash
+from starhouse.llm import hamming, simhash
 from starhouse.llm.hamming import spanning_links
 from starhouse.sources.parquet import small_table
-from tests.compare import rows_of
+from tests import frames
+from tests.compare import plan_of, rows_of
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents
 
@@ -50,3 +51,10 @@ def test_bytes_that_are_not_utf_8_are_read_as_the_replacement_character(spark):
     broken = spark.sql("SELECT cast(x'61ff20' AS string) AS text")
     [(bits,)] = rows_of(broken.select(simhash.fingerprint("text")))
     assert bits % 2**64 == plain.simhash("a\N{REPLACEMENT CHARACTER}")
+
+
+def test_dropping_duplicates_broadcasts_neither_variants_nor_keepers(spark, monkeypatch):
+    searches = frames.spy(monkeypatch, hamming, "_cells")
+    kept = simhash.drop_near_duplicates(documents(spark, ["a b c", "A b c", "d e f"]))
+    assert [plan_of(rows).count("Broadcast") for rows in (*searches, kept)] == [0, 0]
+    assert sorted(rows_of(kept.select("text"))) == [("a b c",), ("d e f",)]

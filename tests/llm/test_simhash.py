@@ -58,3 +58,10 @@ def test_dropping_duplicates_broadcasts_neither_variants_nor_keepers(spark, monk
     kept = simhash.drop_near_duplicates(documents(spark, ["a b c", "A b c", "d e f"]))
     assert [plan_of(rows).count("Broadcast") for rows in (*searches, kept)] == [0, 0]
     assert sorted(rows_of(kept.select("text"))) == [("a b c",), ("d e f",)]
+
+
+def test_grouping_never_broadcasts_the_variants_of_the_fingerprints(spark, monkeypatch):
+    searches = frames.spy(monkeypatch, hamming, "_cells")
+    groups = simhash.near_duplicate_groups(documents(spark, ["a b c", "A b c", "d e f"]))
+    assert [plan_of(rows).count("Broadcast") for rows in searches] == [0]
+    assert groups.select("component_id").distinct().count() == 2

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.functions.arrays import unpack
 from starhouse.operators import neighbours, sparse_product
 from starhouse.operators.components import connected_components
 from starhouse.operators.cooccurrence import Cooccurrence
@@ -65,6 +66,20 @@ def test_twin_baskets_pass_on_only_each_items_shortlist(spark, monkeypatch):
     assert [rows.count() for rows in passed_on] == [30_000]
 
 
+def test_entries_are_stored_once_however_many_blocks_there_are(spark, monkeypatch):
+    stored = frames.spy(monkeypatch, sparse_product, "_blocks")
+    entries = spark.range(4_000).selectExpr("id div 40", "id * 7 % 173", "1 + id % 9 / 2")
+    in_one_block = rows_of(Cooccurrence(entries, min_support=1).most_similar(3, places=6))
+    monkeypatch.setattr(sparse_product, "WORK_PER_BLOCK", 1_000)
+    assert_same_rows(Cooccurrence(entries, min_support=1).most_similar(3, places=6), in_one_block)
+    sizes = [block_sizes(blocks) for blocks in stored]
+    assert [(len(each), sum(each)) for each in sizes] == [(1, 4_000), (9, 4_000)]
+
+
+def block_sizes(blocks):
+    return [len(sparse_product._Block(*unpack(row)).weight) for row in blocks.toArrow()["block"]]
+
+
 def test_a_key_with_few_rows_but_most_pairs_is_spread_over_all_tasks(shuffling_spark):
     rows = shuffling_spark.range(40_000).selectExpr("if(id < 800, 0, id) AS key", "id")
     pairs = pair_join(rows, rows.withColumnRenamed("id", "other"), ["key"])

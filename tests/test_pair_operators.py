@@ -194,3 +194,17 @@ def test_best_products_skip_any_number_of_excluded_items_and_survive_copies(shuf
 def test_with_few_vectors_all_others_are_neighbours(spark, count):
     found = nearest_neighbours(unit_vectors(spark, count)[1], limit=5).select("id", "neighbour")
     assert_same_rows(found, [(a, b) for a, b in product(range(count), repeat=2) if a != b])
+
+
+def test_a_query_is_stored_once_however_many_cells_it_visits(spark, monkeypatch):
+    stored = frames.spy(monkeypatch, neighbours, "materialize")
+    at_home, onward = (frames.spy(monkeypatch, neighbours, name) for name in ("lookup", "_stops"))
+    nearest_neighbours(unit_vectors(spark, 5_000)[1], limit=5, cell_size=64)
+    [tours] = [rows.toArrow() for rows in stored if "visitors" in rows.columns]
+    assert sum(len(unpack(queries)[0]) for queries in tours["queries"]) <= 5_000
+
+    stops = onward[0].toArrow()
+    visits = [int.from_bytes(bits, "big").bit_count() for bits in stops["visitors"].to_pylist()]
+    work = at_home[0].selectExpr("sum(size(queries) * size(members))").first()[0]
+    work += sum(n * len(unpack(members)[0]) for n, members in zip(visits, stops["members"]))
+    assert sum(visits) > 5 * 5_000 and work < 5_000**2 / 3

@@ -22,6 +22,9 @@ SALT = "_salt"
 # At 24 bytes each, this many keys are safe to broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Sorts and aggregations hold a task's rows in memory, so larger inputs get more tasks.
+ROWS_PER_TASK = 500_000
+
 # Keys are counted in this many hash buckets, so measuring shuffles a histogram and not the keys.
 _BUCKETS = 65_536
 _SHARES_PER_PARTITION = 2
@@ -35,6 +38,11 @@ def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
 
 
+def _histogram(rows: DataFrame, keys: Sequence[str], work: str | None = None) -> dict[str, list]:
+    load = (F.sum(work) if work else F.count("*")).alias("count")
+    return rows.groupBy(_bucket(keys).alias("bucket")).agg(load).toArrow().to_pydict()
+
+
 @dataclass(frozen=True)
 class Salting:
     """How the hot keys of a table are split. Both sides must give the keys the same types."""
@@ -45,9 +53,12 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], work: str | None = None) -> Salting:
         """Find the buckets above a fair share of the rows, or of their ``work``; 4,096 at most."""
-        shares = min(_SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SHARES)
-        load = (F.sum(work) if work else F.count("*")).alias("count")
-        histogram = rows.groupBy(_bucket(keys).alias("bucket")).agg(load).toArrow().to_pydict()
+        return cls.of(keys, _histogram(rows, keys, work), shuffle_partitions(rows.sparkSession))
+
+    @classmethod
+    def of(cls, keys: Sequence[str], histogram: dict[str, list], partitions: int) -> Salting:
+        """The salting that evens out a measured histogram over so many partitions."""
+        shares = min(_SHARES_PER_PARTITION * partitions, _MAX_SHARES)
         fair_share = max(sum(histogram["count"]) / shares, 1)
         buckets_by_ways = defaultdict(list)
         for bucket, count in zip(histogram["bucket"], histogram["count"]):
@@ -98,13 +109,24 @@ def treat_hot_keys_apart(
     rows: DataFrame,
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
-    hot: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """The union of two plans for the same result: one for the ordinary keys, one for the hot."""
-    salting = Salting.measure(rows, keys)
+    """The union of two plans for the same result: one for the ordinary keys, one for the hot.
+
+    The ordinary rows come partitioned by key, in as many tasks as their number calls for, so
+    grouping them needs no further shuffle. The hot rows stay where they are; by default they take
+    the same plan, which should then start with an aggregation. If ``rows`` are dear to compute,
+    name a table with keys ``like`` theirs to be measured instead.
+    """
+    histogram = _histogram(rows if like is None else like, keys)
+    needed = math.ceil(sum(histogram["count"]) / ROWS_PER_TASK)
+    tasks = max(needed, shuffle_partitions(rows.sparkSession))
+    salting = Salting.of(keys, histogram, tasks)
+    result = ordinary(rows.where(~salting.is_hot()).repartition(tasks, *keys))
     if not salting.has_hot_keys:
-        return ordinary(rows)
-    return ordinary(rows.where(~salting.is_hot())).unionByName(hot(rows.where(salting.is_hot())))
+        return result
+    return result.unionByName((hot or ordinary)(rows.where(salting.is_hot())))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -21,7 +21,7 @@ from starhouse.functions.ratings import (
 )
 from starhouse.operators.ranking import top_k_per_group
 from starhouse.operators.sequences import sessionize
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import lookup, treat_hot_keys_apart
 from starhouse.schemas import FACT_KEY
 
 SESSION_GAP_SECONDS = 1_800
@@ -72,21 +72,26 @@ def genre_affinity(facts: DataFrame, movies: DataFrame, limit: int = 3) -> DataF
     catalog = movies.select("movie_id", named_genres().alias("genres"))
     # Every vote has exactly one first genre, so those add up to the user's votes.
     user_votes = F.sum("as_first_genre").over(Window.partitionBy("user_id"))
-    affinities = (
-        lookup(facts.where(is_vote()).select(*FACT_KEY, "rating"), catalog, ["movie_id"])
-        .select("user_id", "rating", F.posexplode("genres").alias("index", "genre"))
-        .groupBy("user_id", "genre")
-        .agg(
-            F.count("*").alias("votes"),
-            rounded_mean("rating").alias("avg_rating"),
-            F.count_if(F.col("index") == 0).alias("as_first_genre"),
-        )
-        .withColumn("vote_share", F.col("votes") / user_votes)
-    )
     order = [F.desc("votes"), F.desc("avg_rating"), "genre"]
-    return top_k_per_group(affinities, ["user_id"], order, limit).select(
-        "user_id", "place", "genre", "votes", "avg_rating", "vote_share"
-    )
+
+    def favourites(rows: DataFrame) -> DataFrame:
+        affinities = (
+            rows.select("user_id", "rating", F.posexplode("genres").alias("index", "genre"))
+            .groupBy("user_id", "genre")
+            .agg(
+                F.count("*").alias("votes"),
+                rounded_mean("rating").alias("avg_rating"),
+                F.count_if(F.col("index") == 0).alias("as_first_genre"),
+            )
+            .withColumn("vote_share", F.col("votes") / user_votes)
+        )
+        return top_k_per_group(affinities, ["user_id"], order, limit).select(
+            "user_id", "place", "genre", "votes", "avg_rating", "vote_share"
+        )
+
+    votes = facts.where(is_vote()).select(*FACT_KEY, "rating")
+    labelled = lookup(votes, catalog, ["movie_id"])
+    return treat_hot_keys_apart(labelled, ["user_id"], favourites, like=votes)
 
 
 def sessions(facts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -208,3 +208,10 @@ def test_a_query_is_stored_once_however_many_cells_it_visits(spark, monkeypatch)
     work = at_home[0].selectExpr("sum(size(queries) * size(members))").first()[0]
     work += sum(n * len(unpack(members)[0]) for n, members in zip(visits, stops["members"]))
     assert sum(visits) > 5 * 5_000 and work < 5_000**2 / 3
+
+
+def test_no_block_of_pairs_or_triples_grows_with_the_input(spark, monkeypatch):
+    stored = frames.spy(monkeypatch, sparse_product, "_blocks")
+    entries = spark.range(24_000).selectExpr("id div 6", "if(id % 6 = 0, -1, id % 600)", "1")
+    assert Cooccurrence(entries, min_support=2, tile_items=40).triples().count() == 100 * 20
+    assert len(stored) == 2 and all(max(block_sizes(blocks)) < 2 * 40**2 for blocks in stored)

@@ -14,7 +14,7 @@ from starhouse.functions.genres import named_genres
 from starhouse.functions.ratings import MIN_VOTES, is_vote
 from starhouse.operators.ranking import number_rows, top_k_per_group
 from starhouse.operators.reshape import union_all
-from starhouse.operators.skew import lookup, lookups
+from starhouse.operators.skew import lookup, lookups, treat_hot_keys_apart
 from starhouse.scratch import materialize, materialize_observed
 from starhouse.sources.parquet import write_table
 
@@ -25,7 +25,8 @@ VOTER_DAMPING = 4
 
 def predict_genres(facts: DataFrame, movies: DataFrame, min_voters: int = MIN_VOTES) -> DataFrame:
     """Each listed movie with enough voters: whether it is ``labelled``, and its predicted genre."""
-    pairs = materialize(facts.where(is_vote()).select("user_id", "movie_id").distinct(), "voters")
+    votes = facts.where(is_vote()).select("user_id", "movie_id")
+    pairs = materialize(treat_hot_keys_apart(votes, ["user_id"], lambda rows: rows.distinct()))
     catalog = (
         movies.join(pairs.groupBy("movie_id").count(), "movie_id", "left")
         .withColumn("genres", F.coalesce(named_genres(), F.array()))
@@ -45,10 +46,10 @@ def predict_genres(facts: DataFrame, movies: DataFrame, min_voters: int = MIN_VO
     # Without evidence the largest genre wins, once the movie's own part is taken out. It is among
     # the first few, since that part lowers only the movie's own genres.
     ranks = F.sequence(F.lit(1), F.size("genres").cast("long") + 1)
-    fallbacks = lookup(known.select("movie_id", F.explode(ranks).alias("rank")), volumes, ["rank"])
+    fallbacks = known.select("movie_id", F.explode(ranks).alias("rank"))
     options = (
-        union_all([_evidence(pairs, catalog), fallbacks])
-        .groupBy("movie_id", "genre")
+        union_all([_evidence(pairs, catalog, volumes), fallbacks])
+        .groupBy("movie_id", "rank")
         .agg(F.max("evidence").alias("evidence"), F.max("own_part").alias("own_part"))
     )
 
@@ -56,7 +57,7 @@ def predict_genres(facts: DataFrame, movies: DataFrame, min_voters: int = MIN_VO
     own = F.array_contains("genres", F.col("genre")).cast("long")
     expected_share = F.try_divide("volume", (sums["all"] or 0) - F.size("genres") * own_volume)
     options = (
-        lookups(materialize(options, "options"), [(volumes, ["genre"]), (known, ["movie_id"])])
+        lookups(materialize(options, "options"), [(volumes, ["rank"]), (known, ["movie_id"])])
         .withColumn("evidence", F.zeroifnull(F.col("evidence") - own * F.col("own_part")))
         .withColumn("volume", F.col("volume") - own * own_volume)
         .withColumn("excess", F.col("evidence") - F.sum("evidence").over(movie) * expected_share)
@@ -75,27 +76,38 @@ def suggest_genres(facts: DataFrame, movies: DataFrame, suggestions_path: str) -
     return predictions
 
 
-def _evidence(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per movie and genre: its voters' weighted movies of the genre, and what one movie adds."""
+def _evidence(pairs: DataFrame, catalog: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Per movie and genre ``rank``: its voters' weighted movies there, and what one movie adds."""
+    placed = catalog.select("movie_id", F.posexplode("genres").alias("index", "genre"))
+    placed = materialize(lookup(placed, volumes, ["genre"]).select("movie_id", "index", "rank"))
+    # A mix travels with each of its voter's movies, so a genre and its count share one number.
+    entry = F.shiftleft(F.col("rank").cast("long"), 32) + F.col("movies")
     # A movie is in one row per genre, or in one without any; its first rows count the movies.
     weight = F.floor(VOTER_WEIGHT / (F.sum("first_rows") + VOTER_DAMPING))
-    profiles = (
-        lookup(pairs, catalog, ["movie_id"], "left")
-        .select("user_id", F.posexplode_outer("genres").alias("index", "genre"))
-        .groupBy("user_id", "genre")
-        .agg(
-            F.count("*").alias("movies"),
-            F.count_if(F.zeroifnull("index") == 0).alias("first_rows"),
+
+    def profiles_of(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("user_id", "rank")
+            .agg(
+                F.count("*").alias("movies"),
+                F.count_if(F.zeroifnull("index") == 0).alias("first_rows"),
+            )
+            .groupBy("user_id")
+            .agg(weight.alias("weight"), F.collect_list(entry).alias("mix"))
         )
-        .groupBy("user_id")
-        .agg(weight.alias("weight"), F.collect_list(F.struct("genre", "movies")).alias("mix"))
-    )
-    return (
-        lookup(pairs, materialize(profiles, "genre-profiles"), ["user_id"])
-        .select("movie_id", "weight", F.inline("mix"))
-        .groupBy("movie_id", "genre")
-        .agg(
-            F.sum(F.col("weight") * F.col("movies")).alias("evidence"),
-            F.sum("weight").alias("own_part"),
+
+    def evidence_of(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("movie_id", "weight", F.explode("mix").alias("entry"))
+            .selectExpr("*", "shiftright(entry, 32) AS rank", "entry & 4294967295 AS movies")
+            .groupBy("movie_id", "rank")
+            .agg(
+                F.sum(F.col("weight") * F.col("movies")).alias("evidence"),
+                F.sum("weight").alias("own_part"),
+            )
         )
-    )
+
+    labelled = lookup(pairs, placed, ["movie_id"], "left")
+    profiles = treat_hot_keys_apart(labelled, ["user_id"], profiles_of, like=pairs)
+    voters = lookup(pairs, materialize(profiles, "genre-profiles"), ["user_id"])
+    return treat_hot_keys_apart(voters, ["movie_id"], evidence_of, like=pairs)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starhouse.learning import genres
 from starhouse.operators import skew
 from starhouse.reports import users
 from tests import frames
@@ -40,3 +41,9 @@ def assert_tasks(monkeypatch):
 
 def test_genre_affinity(assert_tasks, facts, catalog):
     assert_tasks(12, users, lambda: users.genre_affinity(facts, catalog))
+
+
+def test_genre_predictions(assert_tasks, facts, catalog):
+    distinct = facts.dropDuplicates(["user_id", "movie_id"])
+    tasks = -(-distinct.count() // 50)
+    assert_tasks(tasks, genres, lambda: genres.predict_genres(distinct, catalog))

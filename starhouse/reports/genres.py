@@ -9,7 +9,7 @@ from starhouse.functions.genres import distinct_genres
 from starhouse.functions.numbers import zero_if_null
 from starhouse.functions.ratings import is_vote, mean_from_totals, merged_vote_totals, vote_totals
 from starhouse.operators.reshape import suffixed
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import lookup, treat_hot_keys_apart
 from starhouse.reports.movies import movie_votes
 from starhouse.schemas import FACT_KEY
 
@@ -30,19 +30,21 @@ def period_cube(facts: DataFrame, movies: DataFrame) -> DataFrame:
     catalog = movies.select("movie_id", distinct_genres().alias("genres"))
     and_total = F.explode(F.concat(F.coalesce("genres", F.array()), F.array(F.lit(None))))
 
+    def movie_months(rows: DataFrame) -> DataFrame:
+        months = rows.groupBy("movie_id", "year", "month").agg(*vote_totals())
+        return months.withColumns(_first_appearances("movies", "movie_id"))
+
+    def user_months(rows: DataFrame) -> DataFrame:
+        months = rows.select(and_total.alias("genre"), "user_id", "year", "month").distinct()
+        return months.withColumns(_first_appearances("users", "user_id", "genre"))
+
     of_movies = (
-        votes.groupBy("movie_id", "year", "month")
-        .agg(*vote_totals())
-        .withColumns(_first_appearances("movies", "movie_id"))
+        treat_hot_keys_apart(votes, ["movie_id"], movie_months)
         .join(catalog, "movie_id", "left")
         .withColumn("genre", and_total)
     )
-    of_users = (
-        lookup(votes.select(*FACT_KEY, "year", "month"), catalog, ["movie_id"], "left")
-        .select(and_total.alias("genre"), "user_id", "year", "month")
-        .distinct()
-        .withColumns(_first_appearances("users", "user_id", "genre"))
-    )
+    labelled = lookup(votes.select(*FACT_KEY, "year", "month"), catalog, ["movie_id"], "left")
+    of_users = treat_hot_keys_apart(labelled, ["user_id"], user_months, like=votes)
 
     marks = [f"{name}_{span}" for name in ("users", "movies") for span in _SPANS]
     sums = [*merged_vote_totals(), *(F.sum(name).alias(name) for name in marks)]

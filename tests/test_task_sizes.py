@@ -4,6 +4,7 @@ import pytest
 
 from starhouse.learning import genres
 from starhouse.operators import skew
+from starhouse.reports import genres as genre_reports
 from starhouse.reports import users
 from tests import frames
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -47,3 +48,7 @@ def test_genre_predictions(assert_tasks, facts, catalog):
     distinct = facts.dropDuplicates(["user_id", "movie_id"])
     tasks = -(-distinct.count() // 50)
     assert_tasks(tasks, genres, lambda: genres.predict_genres(distinct, catalog))
+
+
+def test_the_period_cube(assert_tasks, facts, catalog):
+    assert_tasks(12, genre_reports, lambda: genre_reports.period_cube(facts, catalog))

@@ -3,7 +3,7 @@
 import pytest
 
 from starhouse.learning import genres
-from starhouse.operators import skew
+from starhouse.operators import sequences, skew
 from starhouse.reports import genres as genre_reports
 from starhouse.reports import users
 from tests import frames
@@ -40,6 +40,10 @@ def assert_tasks(monkeypatch):
     return check
 
 
+def test_sessions(assert_tasks, facts):
+    assert_tasks(12, sequences, lambda: users.sessions(facts))
+
+
 def test_genre_affinity(assert_tasks, facts, catalog):
     assert_tasks(12, users, lambda: users.genre_affinity(facts, catalog))
 

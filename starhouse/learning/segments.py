@@ -9,8 +9,8 @@ from starhouse.functions.genres import named_genres
 from starhouse.functions.ratings import is_vote
 from starhouse.learning.clusters import assign_clusters
 from starhouse.operators.ranking import number_rows
-from starhouse.operators.skew import lookup
-from starhouse.scratch import materialize_counted
+from starhouse.operators.skew import lookup, treat_hot_keys_apart
+from starhouse.scratch import materialize, materialize_counted
 from starhouse.sources.parquet import write_table
 
 
@@ -57,20 +57,26 @@ def taste_segments(
 
 def _mixes(facts: DataFrame, catalog: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
     """Each user's number of ``movies`` with a genre, and the genres' shares as a sparse ``mix``."""
-    rated = facts.where(is_vote()).select("user_id", "movie_id").distinct()
+    votes = facts.where(is_vote()).select("user_id", "movie_id")
     placed = catalog.select("movie_id", F.posexplode("genres").alias("place", "genre"))
-    # A movie is in one row per genre; its first rows count the movies.
-    counts = (
-        lookup(rated, lookup(placed, genres, ["genre"]).drop("genre"), ["movie_id"])
-        .groupBy("user_id", "index")
-        .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("first_rows"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("first_rows").alias("movies"),
-            F.sum("count").alias("total"),
-            F.sort_array(F.collect_list(F.struct("index", "count"))).alias("entries"),
+    placed = materialize(lookup(placed, genres, ["genre"]).drop("genre"), "movie-genres")
+
+    def counts_of(rows: DataFrame) -> DataFrame:
+        # A movie is in one row per genre; its first rows count the movies.
+        return (
+            rows.distinct()
+            .groupBy("user_id", "index")
+            .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("first_rows"))
+            .groupBy("user_id")
+            .agg(
+                F.sum("first_rows").alias("movies"),
+                F.sum("count").alias("total"),
+                F.sort_array(F.collect_list(F.struct("index", "count"))).alias("entries"),
+            )
         )
-    )
+
+    rated = lookup(votes, placed, ["movie_id"])
+    counts = treat_hot_keys_apart(rated, ["user_id"], counts_of, like=votes)
     mix = F.struct(
         F.lit(n_genres).alias("size"),
         F.col("entries.index").alias("indices"),

@@ -2,7 +2,8 @@
 
 import pytest
 
-from starhouse.learning import genres
+from starhouse.functions.genres import named_genres
+from starhouse.learning import genres, segments
 from starhouse.operators import sequences, skew
 from starhouse.reports import genres as genre_reports
 from starhouse.reports import users
@@ -56,3 +57,13 @@ def test_genre_predictions(assert_tasks, facts, catalog):
 
 def test_the_period_cube(assert_tasks, facts, catalog):
     assert_tasks(12, genre_reports, lambda: genre_reports.period_cube(facts, catalog))
+
+
+def test_genre_mixes(assert_tasks, spark, facts, catalog):
+    kinds = spark.range(3).selectExpr("concat('Kind ', id) AS genre", "int(id) AS index")
+
+    def mixes():
+        found = segments._mixes(facts, catalog.withColumn("genres", named_genres()), kinds, 3)
+        return found.selectExpr("user_id", "movies", "to_json(mix)")
+
+    assert_tasks(12, segments, mixes)

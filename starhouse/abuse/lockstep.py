@@ -8,7 +8,7 @@ pair is found there. The held-back movies are checked only for pairs found that
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import time_slot
@@ -16,7 +16,7 @@ from starhouse.functions.ratings import is_vote
 from starhouse.operators.ranking import top_k_per_group
 from starhouse.operators.reshape import both_sides, both_ways
 from starhouse.operators.sequences import slot_spans
-from starhouse.operators.skew import lookup, lookups, pair_join
+from starhouse.operators.skew import lookup, lookups, pair_join, treat_hot_keys_apart
 from starhouse.schemas import FACT_KEY
 from starhouse.scratch import materialize
 
@@ -55,9 +55,20 @@ def _spans_in_company(votes: DataFrame, seconds: int) -> DataFrame:
     """
     slot = time_slot(seconds)
     placed = votes.select(*FACT_KEY, "rating", F.explode(F.array(slot, slot + 1)).alias("cell"))
-    cells = placed.groupBy(*_CELL).agg((F.min("user_id") < F.max("user_id")).alias("shared"))
-    in_company = lookup(placed, cells.where("shared"), _CELL)
-    spans = slot_spans(in_company, [*_CELL, "user_id"], "rating_ts", seconds)
+
+    def spans_of(in_company: DataFrame) -> DataFrame:
+        return slot_spans(in_company, [*_CELL, "user_id"], "rating_ts", seconds)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        cell = Window.partitionBy(*_CELL)
+        shared = F.min("user_id").over(cell) < F.max("user_id").over(cell)
+        return spans_of(rows.withColumn("shared", shared).where("shared"))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy(*_CELL).agg((F.min("user_id") < F.max("user_id")).alias("shared"))
+        return spans_of(lookup(rows, cells.where("shared"), _CELL))
+
+    spans = treat_hot_keys_apart(placed, ["movie_id", "cell"], ordinary=by_window, hot=by_join)
     return materialize(spans.drop("slot"), "spans")
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starhouse.abuse import lockstep
 from starhouse.functions.genres import named_genres
 from starhouse.learning import genres, segments
 from starhouse.operators import sequences, skew
@@ -67,3 +68,7 @@ def test_genre_mixes(assert_tasks, spark, facts, catalog):
         return found.selectExpr("user_id", "movies", "to_json(mix)")
 
     assert_tasks(12, segments, mixes)
+
+
+def test_lockstep_raters(assert_tasks, facts):
+    assert_tasks(24, lockstep, lambda: lockstep._spans_in_company(facts, 900))

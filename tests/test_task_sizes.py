@@ -8,6 +8,7 @@ from starhouse.learning import genres, segments
 from starhouse.operators import sequences, skew
 from starhouse.reports import genres as genre_reports
 from starhouse.reports import users
+from starhouse.similarity import movies
 from tests import frames
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -72,3 +73,7 @@ def test_genre_mixes(assert_tasks, spark, facts, catalog):
 
 def test_lockstep_raters(assert_tasks, facts):
     assert_tasks(24, lockstep, lambda: lockstep._spans_in_company(facts, 900))
+
+
+def test_also_liked(assert_tasks, facts):
+    assert_tasks(12, movies, lambda: movies.also_liked(facts))

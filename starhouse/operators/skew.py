@@ -114,16 +114,17 @@ def treat_hot_keys_apart(
 ) -> DataFrame:
     """The union of two plans for the same result: one for the ordinary keys, one for the hot.
 
-    The ordinary rows come partitioned by key, in as many tasks as their number calls for, so
-    grouping them needs no further shuffle. The hot rows stay where they are; by default they take
-    the same plan, which should then start with an aggregation. If ``rows`` are dear to compute,
-    name a table with keys ``like`` theirs to be measured instead.
+    Rows that outgrow one task are partitioned by key, in as many tasks as their number calls for,
+    so grouping them needs no further shuffle. Those of hot keys stay where they are; by default
+    they take the same plan, which should then start with an aggregation. If ``rows`` are dear to
+    compute, name a table with keys ``like`` theirs to be measured instead.
     """
     histogram = _histogram(rows if like is None else like, keys)
     needed = math.ceil(sum(histogram["count"]) / ROWS_PER_TASK)
     tasks = max(needed, shuffle_partitions(rows.sparkSession))
     salting = Salting.of(keys, histogram, tasks)
-    result = ordinary(rows.where(~salting.is_hot()).repartition(tasks, *keys))
+    usual = rows.where(~salting.is_hot())
+    result = ordinary(usual.repartition(tasks, *keys) if needed > 1 else usual)
     if not salting.has_hot_keys:
         return result
     return result.unionByName((hot or ordinary)(rows.where(salting.is_hot())))

@@ -77,3 +77,7 @@ def test_lockstep_raters(assert_tasks, facts):
 
 def test_also_liked(assert_tasks, facts):
     assert_tasks(12, movies, lambda: movies.also_liked(facts))
+
+
+def test_rows_that_fit_one_task_keep_their_layout(facts):
+    assert "Exchange" not in plan_of(skew.treat_hot_keys_apart(facts, ["user_id"], lambda r: r))

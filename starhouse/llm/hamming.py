@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.reshape import union_all
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import shuffled_lookup
 from starhouse.scratch import materialize, materialize_observed
 
 BITS = 64
@@ -48,7 +48,7 @@ def spanning_links(
         width = open_bits // n_segments
         segments = _segments(crowded, n_segments, width)
         cells, sizes = materialize_observed(_cells(segments, width), "cells", most=F.max("size"))
-        members = lookup(segments, cells, _VALUE).select(
+        members = shuffled_lookup(segments, cells, _VALUE).select(
             F.col("next_cell").alias("cell"), "fingerprint", "rest", "size"
         )
         if (sizes["most"] or 0) <= cell_size:

@@ -22,7 +22,7 @@ from starhouse.llm.ragged import Ragged, as_lists, offsets_of
 from starhouse.llm.words import split_words
 from starhouse.operators.components import connected_components
 from starhouse.operators.ranking import top_k_per_group
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import shuffled_lookup
 from starhouse.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -55,8 +55,9 @@ def near_duplicate_groups(
     signed = materialize(signed, "fingerprints")
     nodes = materialize(_labelled(signed, F.col("doc_id"), max_distance), "nodes")
     leaders = nodes.groupBy("label").agg(F.min("first").alias("component_id"))
-    groups = lookup(nodes, leaders, ["label"]).select("fingerprint", "component_id")
-    return lookup(signed, groups, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    groups = shuffled_lookup(nodes, leaders, ["label"]).select("fingerprint", "component_id")
+    grouped = shuffled_lookup(signed, groups, ["fingerprint"])
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -89,7 +90,8 @@ def _labelled(signed: DataFrame, priority: Column, max_distance: int) -> DataFra
     distinct = signed.groupBy("fingerprint").agg(F.min(priority).alias("first"))
     distinct = materialize(distinct, "distinct")
     labels = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
-    labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
+    labels = labels.toDF("fingerprint", "label").hint("merge")
+    labelled = distinct.join(labels, "fingerprint", "left")
     return labelled.withColumn("label", F.coalesce("label", "fingerprint"))
 
 

@@ -65,3 +65,10 @@ def test_grouping_never_broadcasts_the_variants_of_the_fingerprints(spark, monke
     groups = simhash.near_duplicate_groups(documents(spark, ["a b c", "A b c", "d e f"]))
     assert [plan_of(rows).count("Broadcast") for rows in searches] == [0]
     assert groups.select("component_id").distinct().count() == 2
+
+
+def test_no_table_with_a_row_per_document_is_broadcast(spark, monkeypatch):
+    labelled = frames.spy(monkeypatch, simhash, "_labelled")
+    groups = simhash.near_duplicate_groups(documents(spark, ["a b c"] * 40 + ["d e f"]))
+    assert [plan_of(rows).count("Broadcast") for rows in (*labelled, groups)] == [0, 0]
+    assert sorted(size for _, size in rows_of(groups.groupBy("component_id").count())) == [1, 40]

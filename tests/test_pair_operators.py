@@ -215,3 +215,10 @@ def test_no_block_of_pairs_or_triples_grows_with_the_input(spark, monkeypatch):
     entries = spark.range(24_000).selectExpr("id div 6", "if(id % 6 = 0, -1, id % 600)", "1")
     assert Cooccurrence(entries, min_support=2, tile_items=40).triples().count() == 100 * 20
     assert len(stored) == 2 and all(max(block_sizes(blocks)) < 2 * 40**2 for blocks in stored)
+
+
+def test_a_query_passes_on_one_shortlist_for_all_the_cells_that_it_visits(spark, monkeypatch):
+    onward = frames.spy(monkeypatch, neighbours, "_stops")
+    nearest_neighbours(unit_vectors(spark, 2_000)[1], limit=5, cell_size=16)
+    found = onward[0].mapInArrow(neighbours._score_tours, neighbours._FOUND)
+    assert max(length for _, length in rows_of(found.groupBy("id").count())) == 5 + 1

@@ -1,6 +1,7 @@
 """Models learn nothing from what they are tested on, and detectors find what is planted."""
 
 import random
+import re
 from functools import partial
 
 import pytest
@@ -15,7 +16,7 @@ from starhouse.learning.clusters import assign_clusters
 from starhouse.reports.charts import trending_movies
 from starhouse.sources.tables import Tables
 from tests import frames
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.odd_tables import DAY, odd_tables, write_tables
 
 
@@ -156,3 +157,12 @@ def test_a_flood_of_millions_of_pairs_is_checked_only_for_users_in_step_elsewher
     in_step = spark.range(8).selectExpr("id % 2", "1 + id div 2", "id % 2 * 900")
     facts = flood.union(in_step).withColumn("rating", F.lit(5.0))
     assert rows_of(lockstep.lockstep_raters(facts)) == [(0, 1, 5, 5, 5)]
+
+
+def test_residuals_are_averaged_where_the_users_biases_were_joined(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(ratings, "BlockGraph", lambda links: links)
+    columns = "id % 50 AS user_id", "if(id < 200, 0, id % 31) AS movie_id", "3F AS rating"
+    votes = shuffling_spark.range(600).selectExpr(*columns)
+    residuals = ratings.train_biases(votes, damping=5.0).residuals(votes)
+    assert not re.search(r"hashpartitioning\(user_id\S+ movie_id", plan_of(residuals))
+    assert_same_rows(residuals, {(user, movie, 0.0) for user, movie, _ in rows_of(votes)})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import time_slot
-from starhouse.operators.skew import lookup, treat_hot_keys_apart
+from starhouse.operators.skew import aggregate, lookup, treat_hot_keys_apart
 from starhouse.scratch import materialize
 
 _PAIRING_SLOT_SECONDS = 6 * 3_600
@@ -49,19 +49,19 @@ def sessionize(
     events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, *measures: Column
 ) -> DataFrame:
     """One row per key and ``session_no``, with ``start_ts``, ``end_ts`` and the measures."""
-
-    def summed(numbered: DataFrame) -> DataFrame:
-        bounds = F.min(time).alias("start_ts"), F.max(time).alias("end_ts")
-        return numbered.groupBy(*keys, "session_no").agg(*bounds, *measures)
+    session, slot = [*keys, "session_no"], [*keys, "slot"]
+    bounds = F.min(time).alias("start_ts"), F.max(time).alias("end_ts")
 
     def by_event(rows: DataFrame) -> DataFrame:
         instants = rows.withColumns({"start_ts": F.col(time), "end_ts": F.col(time)})
-        return summed(number_sessions(instants, keys, gap_seconds))
+        return number_sessions(instants, keys, gap_seconds).groupBy(session).agg(*bounds, *measures)
 
     def by_slot(rows: DataFrame) -> DataFrame:
-        slots = number_sessions(slot_spans(rows, keys, time, gap_seconds), keys, gap_seconds)
         slotted = rows.withColumn("slot", time_slot(gap_seconds, time))
-        return summed(lookup(slotted, materialize(slots, "slots"), [*keys, "slot"]))
+        slots = number_sessions(aggregate(slotted, slot, *bounds), keys, gap_seconds)
+        slots = materialize(slots.select(*slot, "session_no"), "slots")
+        numbered = materialize(lookup(slotted, slots, slot), "numbered")
+        return aggregate(numbered, session, *bounds, *measures)
 
     return treat_hot_keys_apart(events, keys, ordinary=by_event, hot=by_slot)
 

@@ -130,6 +130,11 @@ def treat_hot_keys_apart(
     return result.unionByName((hot or ordinary)(rows.where(salting.is_hot())))
 
 
+def aggregate(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """The ``measures`` per key, in as many tasks as the number of rows calls for."""
+    return treat_hot_keys_apart(rows, keys, lambda part: part.groupBy(*keys).agg(*measures))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size for ``table`` is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,5 +1,7 @@
 """Jobs that group facts take more tasks for more rows, and give the same result in any number."""
 
+import re
+
 import pytest
 
 from starhouse.abuse import lockstep
@@ -47,6 +49,15 @@ def test_sessions(assert_tasks, facts):
     assert_tasks(12, sequences, lambda: users.sessions(facts))
 
 
+def test_the_sessions_of_a_hot_user(facts, monkeypatch):
+    expected = rows_of(users.sessions(facts, gap_seconds=2))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    found = users.sessions(facts, gap_seconds=2)
+    # Users with more than ten facts are now hot, and they have 590 in all.
+    assert re.search(r"session_no\S+ 30\), REPARTITION_BY_NUM", plan_of(found))
+    assert_same_rows(found, expected)
+
+
 def test_genre_affinity(assert_tasks, facts, catalog):
     assert_tasks(12, users, lambda: users.genre_affinity(facts, catalog))
 
